@@ -1,0 +1,145 @@
+"""Stream forms of the operators that look back in time. Their input is on-time rows with the catalogue's timing.
+
+State supplies only what came before a row. Speeds, statistics and coasting boxes are then computed by the same
+column expressions as in the batch jobs.
+"""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewatch.arrays import follow_to_root
+from lanewatch.functions.numeric import nan_to_null
+from lanewatch.functions.traffic import is_plausible, roi_area, step_speed, window_start
+from lanewatch.operators.detection import sound_vehicle_boxes
+from lanewatch.operators.features import ROLLING_ROWS, base_signals, fill_missing, rolling_statistics
+from lanewatch.operators.indicators import in_windows, window_measures, window_totals
+from lanewatch.operators.lookup import newest_reading
+from lanewatch.operators.recordings import TRACK_LATENESS_SEC, WINDOW_LATENESS_SEC, in_video, with_window_time
+from lanewatch.operators.steps import box_area, filter_roi
+from lanewatch.operators.tracking import MOTION_STATE, centred_boxes
+from lanewatch.schemas import BOX, CAMERA_SETTINGS, MEASURES, RECORDING, SIGNALS, WINDOW_START
+from lanewatch.streaming.ordered_state import in_time_order
+from lanewatch.vision.linking import TrackerSettings, link_detections
+
+# Tracks with neighbouring ids share a state entry: a call for each would be slow, one for a recording unbounded.
+TRACKS_PER_STATE = 256
+
+_LINK_INPUT = pa.schema({"frame_idx": pa.int64(), **dict.fromkeys(BOX, pa.float64()), "embedding": pa.list_(pa.float32())})
+
+
+def live_track_states(detections: DataFrame, settings: TrackerSettings = TrackerSettings()) -> DataFrame:
+    """Each vehicle detection with its ``track_id`` and its track's state, exactly as the batch tracker gives them."""
+
+    def link(due: pd.DataFrame, waiting: pd.DataFrame, recent: pd.DataFrame | None):
+        stretch = pd.concat([recent, due, waiting], ignore_index=True)
+        previous, state = link_detections(pa.Table.from_pandas(stretch, _LINK_INPUT), settings)
+        numbered = np.zeros(0, dtype=int) if recent is None else recent["track_id"].to_numpy()
+        fresh = slice(len(numbered), len(numbered) + len(due))
+        started = (0 if recent is None else recent["started"].max()) + np.cumsum(previous[fresh] < 0)
+        parent = np.arange(fresh.stop)
+        parent[fresh] = np.where(previous[fresh] < 0, parent[fresh], previous[fresh])
+        due = due.assign(track_id=np.append(numbered, started)[follow_to_root(parent)[fresh]], started=started)
+        recent = pd.concat([recent, due])
+        recent = recent[recent["frame_idx"] >= due["frame_idx"].max() - settings.look_back]
+        return due.assign(**{name: values[fresh] for name, values in state.items()}, embedding=None), recent
+
+    return in_time_order(
+        centred_boxes(sound_vehicle_boxes(detections).where(in_video())),
+        keys=["video_path"],
+        order=["frame_idx", "detection_id"],
+        values=[*BOX, "embedding"],
+        # How long a track coasts after a detection is known once the frames up to max_gap later are complete.
+        due_sec=F.try_divide(F.col("frame_idx") + settings.max_gap, "fps") + TRACK_LATENESS_SEC,
+        step=link,
+        adds=f"track_id long, {MOTION_STATE}",
+    )
+
+
+def _pair_rows(due: pd.DataFrame, _waiting: pd.DataFrame, last_rows: pd.DataFrame | None):
+    rows = pd.concat([last_rows, due.assign(crossed=False)], ignore_index=True)
+    earlier = rows.groupby("track_id")[["y_center", "time_sec"]].shift()
+    crosses = (earlier["y_center"] > rows["counting_line_y"]) & (rows["counting_line_y"] >= rows["y_center"])
+    crossings = (crosses | rows["crossed"]).groupby(rows["track_id"]).cumsum()
+    rows["crossed"] = crossings > 0
+    paired = rows.assign(prev_y=earlier["y_center"], prev_t=earlier["time_sec"], first_crossing=crosses & (crossings == 1))
+    return paired.tail(len(due)), rows.drop_duplicates("track_id", keep="last")
+
+
+def live_track_events(tracks: DataFrame, camera_config: DataFrame, whole_windows: bool = False) -> DataFrame:
+    """Each track row inside the ROI with its ``speed_mps`` and whether it is the vehicle's ``first_crossing``.
+
+    With ``whole_windows``, rows wait for the end of their window, so that a window comes out in one micro-batch.
+    """
+    time, length = F.col("time_sec"), F.col("time_window_sec")
+    kept = filter_roi(tracks, camera_config).withColumns(
+        {
+            "track_group": F.floor(F.col("track_id") / TRACKS_PER_STATE),
+            "box_area": box_area(),
+            "roi_area": roi_area(F.col("roi")),
+        }
+    )
+    paired = in_time_order(
+        kept,
+        keys=["track_group", *RECORDING],
+        order=["track_id", "time_sec", "frame_idx"],
+        values=["y_center", "box_area", "roi_area", *CAMERA_SETTINGS],
+        due_sec=(window_start(time, length) + length if whole_windows else time) + TRACK_LATENESS_SEC,
+        step=_pair_rows,
+        adds="prev_y double, prev_t double, first_crossing boolean",
+    )
+    speed = step_speed(F.col("y_center") - F.col("prev_y"), time - F.col("prev_t"), F.col("meters_per_pixel_y"))
+    return paired.withColumn("speed_mps", F.when(is_plausible(speed), speed))
+
+
+def closed_windows(events: DataFrame) -> DataFrame:
+    """The indicators in one micro-batch of :func:`live_track_events` with whole windows."""
+    motion = in_windows(events, "time_sec").withColumns(
+        {"speed_sum": F.col("speed_mps"), "speed_samples": F.col("speed_mps").isNotNull().cast("int")}
+    )
+    return window_measures(window_totals(motion, events))
+
+
+_LAGS = {(n, signal): f"{signal}_{n}" for n in range(1, ROLLING_ROWS) for signal in SIGNALS}
+
+
+def _look_back(due: pd.DataFrame, _waiting: pd.DataFrame, earlier: pd.DataFrame | None):
+    rows = pd.concat([earlier, due], ignore_index=True)
+    lagged = rows.assign(**{column: rows[signal].shift(n) for (n, signal), column in _LAGS.items()})
+    return lagged.tail(len(due)), rows.tail(ROLLING_ROWS - 1)
+
+
+def live_window_features(windows: DataFrame) -> DataFrame:
+    """Each window with its signals and rolling features, looking back by start time and not by arrival."""
+    lagged = in_time_order(
+        base_signals(windows.withColumns({name: nan_to_null(name) for name in MEASURES})),
+        keys=RECORDING,
+        order=[WINDOW_START],
+        values=[*MEASURES, *SIGNALS],
+        due_sec=F.col(WINDOW_START) + WINDOW_LATENESS_SEC,
+        step=_look_back,
+        adds=", ".join(f"{column} double" for column in _LAGS.values()),
+    )
+    previous = {
+        f"previous_{n}": F.struct(*(F.col(_LAGS[n, signal]).alias(signal) for signal in SIGNALS))
+        for n in range(1, ROLLING_ROWS)
+    }
+    return fill_missing(rolling_statistics(lagged.withColumns(previous).drop(*_LAGS.values())))
+
+
+def live_camera_status(windows: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each camera's newest reading and running totals, for update mode. A window counts however late it is sent."""
+    # Copies share their sent_at, so with it in the key Spark can forget the windows that the watermark has passed.
+    once = windows.dropDuplicates(["video_path", WINDOW_START, "sent_at"]).drop("sent_at")
+    return (
+        with_window_time(once, videos)
+        .groupBy("camera_id")
+        .agg(
+            newest_reading().alias("newest"),
+            F.count("*").alias("windows"),
+            F.sum(F.zeroifnull("flow_count")).alias("vehicles"),
+        )
+        .select("camera_id", "newest.*", "windows", "vehicles")
+    )

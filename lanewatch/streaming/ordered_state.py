@@ -1,0 +1,79 @@
+"""Stateful processing in time order, for rows that arrive out of order and more than once."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from lanewatch.functions.clock import wall_clock
+
+# A key's memory is kept this long after its recording has ended, and for good if the end is not known.
+RETENTION_SEC = 30 * 86_400
+
+# (rows now due, rows still waiting, memory or None) -> (the due rows with their added columns, new memory)
+Step = Callable[[pd.DataFrame, pd.DataFrame, pd.DataFrame | None], tuple[pd.DataFrame, pd.DataFrame]]
+
+
+def _pack(rows: pd.DataFrame | None) -> bytes | None:
+    return None if rows is None or rows.empty else pa.ipc.serialize_pandas(rows, preserve_index=False).to_pybytes()
+
+
+def _unpack(data: bytes | None) -> pd.DataFrame | None:
+    return None if data is None else pa.ipc.deserialize_pandas(data, use_threads=False)
+
+
+def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column) -> DataFrame:
+    end_sec = F.try_divide("frame_count", "fps")
+    forget_sec = F.when(end_sec > 0, F.greatest(end_sec, due_sec) + RETENTION_SEC)
+    return stream.select(
+        *columns,
+        "sent_at",
+        F.unix_millis(wall_clock("started_at", due_sec)).alias("due_ms"),
+        F.unix_millis(wall_clock("started_at", forget_sec)).cast("double").alias("forget_ms"),
+    )
+
+
+def in_time_order(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    due_sec: Column,
+    step: Step,
+    adds: str,
+) -> DataFrame:
+    """Hold each key's rows until the feed's clock passes their ``due_sec``, then give them to ``step`` in ``order``.
+
+    ``stream`` has a watermark on ``sent_at`` and the catalogue's timing columns; ``due_sec`` counts from the
+    video's start. Rows equal in ``order`` count once. The result has the ``keys``, ``order`` and ``values``
+    columns and those that ``step`` adds, which ``adds`` declares.
+    """
+    order = list(order)
+    rows = _with_deadlines(stream, [*keys, *order, *values], due_sec)
+    schema = T.StructType([*rows.select(*keys, *order, *values).schema, *T.StructType.fromDDL(adds)])
+
+    def update(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, memory = state.get if state.exists else (None, None)
+        arrived = [chunk.drop(columns="sent_at") for chunk in arrivals if len(chunk)]
+        if held is None and not arrived:
+            state.remove()
+            return
+        now_ms = state.getCurrentWatermarkMs()
+        known = pd.concat([_unpack(held), *arrived]).drop_duplicates(order).sort_values(order, ignore_index=True)
+        due, waiting = known[known["due_ms"] < now_ms], known[known["due_ms"] >= now_ms]
+        if len(due):
+            result, remembered = step(due, waiting, _unpack(memory))
+            memory = _pack(remembered)
+            yield result[schema.names]
+        state.update((_pack(waiting), memory))
+        wake_ms = waiting["due_ms"].min() if len(waiting) else known["forget_ms"].max()
+        if pd.notna(wake_ms):
+            state.setTimeoutTimestamp(max(int(wake_ms), now_ms, 1))
+
+    return rows.groupBy(*keys).applyInPandasWithState(
+        update, schema, "waiting binary, memory binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
