@@ -18,7 +18,7 @@ from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, require_both
 from lanewatch.operators.features import feature_array, select_features
 from lanewatch.schemas import LABEL, WINDOW
 from lanewatch.session import task_count
-from lanewatch.storage import materialize, scratch_folder
+from lanewatch.storage import cached, materialize, scratch_folder
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
@@ -110,12 +110,9 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSet
         RandomForestClassifier(numTrees=trees, seed=seed, **parameters).fit(examples).save(f"{folder}/{first_tree}")
         return _node_table(spark.read.parquet(f"{folder}/{first_tree}/data"), first_tree, features)
 
-    examples.persist().count()
-    try:
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            parts = list(pool.map(fit_from, range(1, settings.trees + 1, TREES_PER_FIT)))
-    finally:
-        examples.unpersist()
+    with cached(examples), ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        examples.count()
+        parts = list(pool.map(fit_from, range(1, settings.trees + 1, TREES_PER_FIT)))
     return Forest(reduce(lambda nodes, part: nodes.union(part), parts), tuple(features))
 
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,3 +107,12 @@ def materialize(table: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``table`` on the executors within the block. Lost partitions are computed again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

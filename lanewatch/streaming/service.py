@@ -27,15 +27,8 @@ class Service:
     def for_each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Hand each micro-batch, computed once, to ``handle``. After a stop the last one may be handed over again."""
-
-        def once(batch: DataFrame, batch_id: int) -> None:
-            try:
-                handle(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
-
-        self._start(name, stream.writeStream.outputMode(mode).foreachBatch(once))
+        """Hand each micro-batch to ``handle``. After a stop the last one may be handed over again."""
+        self._start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch's rows to a table, replacing those of an earlier attempt, and return them."""

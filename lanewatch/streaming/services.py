@@ -4,6 +4,8 @@ Rows that are not on time go to the table ``late_rows``, from where a batch corr
 """
 
 import logging
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from lanewatch.sources import inbox
 from lanewatch.sources.keyed_table import KeyedTable
 from lanewatch.sources.readers import read_camera_config, read_videos
 from lanewatch.sources.writers import write_table
+from lanewatch.storage import cached
 from lanewatch.streaming import operators
 from lanewatch.streaming.feed import Feed, with_feed_clock
 from lanewatch.streaming.service import Service
@@ -58,6 +61,11 @@ def _checked_calibrations(spark: SparkSession, camera_config: str) -> DataFrame:
     return calibrations
 
 
+def _close_windows(service: Service, events: DataFrame, batch_id: int) -> DataFrame:
+    with cached(events):
+        return service.append_batch("timeseries", operators.closed_windows(events), batch_id)
+
+
 def stream_tracks(
     spark: SparkSession, detections: Feed, videos: str, output: str, tracker: TrackerSettings = TrackerSettings()
 ) -> Service:
@@ -80,12 +88,9 @@ def stream_track_events(spark: SparkSession, tracks: Feed, videos: str, camera_c
 def stream_timeseries(spark: SparkSession, tracks: Feed, videos: str, camera_config: str, output: str) -> Service:
     """Emit flow, speed and occupancy for each window once it has closed. Appends to ``timeseries``."""
     service, calibrations = Service(spark, tracks, output), read_camera_config(spark, camera_config)
-
-    def close_windows(events: DataFrame, batch_id: int) -> None:
-        service.append_batch("timeseries", operators.closed_windows(events), batch_id)
-
     rows = _on_time(service, schemas.TRACKS, read_videos(spark, videos), "time_sec", TRACK_LATENESS_SEC)
-    service.for_each_batch("timeseries", operators.live_track_events(rows, calibrations, whole_windows=True), close_windows)
+    events = operators.live_track_events(rows, calibrations, whole_windows=True)
+    service.for_each_batch("timeseries", events, partial(_close_windows, service))
     return service
 
 
@@ -121,7 +126,7 @@ def stream_tracks_to_alerts(
     service, catalogue = Service(spark, tracks, output), read_videos(spark, videos)
 
     def rate(events: DataFrame, batch_id: int) -> None:
-        closed = service.append_batch("timeseries", operators.closed_windows(events), batch_id)
+        closed = _close_windows(service, events, batch_id)
         windows = closed.withColumn("is_new", F.lit(True))
         # Spark allows no further state after an aggregation, so each recording's last windows are handed on in a
         # table. Two folders take turns: a repeated batch still finds the one that its predecessor wrote.
@@ -144,14 +149,19 @@ def camera_status_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def stream_camera_status(spark: SparkSession, timeseries: Feed, videos: str, output: str) -> Service:
-    """Keep each camera's newest reading and running totals in ``status``.
+    """Keep each camera's newest reading and running totals in ``status``, and a log of its ``changes``.
 
     Totals live in the state store and replace the stored ones, so a repeated batch adds nothing.
     """
     service, table = Service(spark, timeseries, output), camera_status_table(spark, output)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        logged = service.append_batch("changes", changed, batch_id)
+        table.replace(logged, logged)
+
     windows = with_feed_clock(timeseries.open(spark, schemas.with_sent_at(schemas.TIMESERIES)))
     status = operators.live_camera_status(windows, read_videos(spark, videos))
-    service.for_each_batch("status", status, lambda changed, _: table.replace(changed, changed), mode="update")
+    service.for_each_batch("status", status, upsert, mode="update")
     return service
 
 
@@ -163,17 +173,14 @@ def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Servic
     service = Service(spark, files, output)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = [inbox.parse_files(batch, layout).persist() for layout in inbox.LAYOUTS]
-        try:
+        with ExitStack() as caches:
             outcomes = inbox.unknown_files(batch)
-            for layout, rows in zip(inbox.LAYOUTS, parsed):
+            for layout in inbox.LAYOUTS:
+                rows = caches.enter_context(cached(inbox.parse_files(batch, layout)))
                 service.append_batch(layout.kind, inbox.accepted_records(rows, layout), batch_id)
                 outcomes = outcomes.union(rows.select(*outcomes.columns))
             service.append_batch("quarantine", inbox.quarantined(outcomes), batch_id)
             service.append_batch("ledger", inbox.ledger(outcomes), batch_id)
-        finally:
-            for rows in parsed:
-                rows.unpersist()
 
     service.for_each_batch("ingest", files.open(spark, schemas.INBOX_FILES), load)
     return service

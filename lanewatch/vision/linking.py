@@ -129,11 +129,16 @@ def _candidates(
 
 
 def _link_neighbours(stretch: _Stretch, settings: TrackerSettings) -> np.ndarray:
-    """Match each frame's boxes to the previous frame's, cheapest pairs first."""
+    """Match each frame's boxes to the previous frame's, cheapest pairs first.
+
+    Glare can change a vehicle's look for a frame, so boxes that look unlike are still matched if neither has another
+    candidate.
+    """
     everyone = np.arange(len(stretch.frame))
     end, start, cost, unlike = _candidates(stretch, everyone, everyone, np.zeros((len(everyone), 2)), 1, settings)
     order = np.lexsort((start, end, cost))
-    order = order[~unlike[order]]
+    only_choice = (np.bincount(end)[end] == 1) & (np.bincount(start)[start] == 1)
+    order = order[(~unlike | only_choice)[order]]
     end, start = end[order], start[order]
     previous = np.full(len(everyone), -1)
     while len(end):
