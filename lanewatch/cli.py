@@ -127,7 +127,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lanewatch").setLevel(logging.INFO)
-    spark = build_session(given.master)
+    spark = SparkSession.getActiveSession() or build_session(given.master)
     try:
         result = given.job(spark, **{name: bind(spark, given) for name, bind in given.bindings.items()})
     except (InputError, FileNotFoundError) as error:

@@ -24,8 +24,8 @@ from lanewatch.storage import cached, materialize, scratch_folder
 MAX_DEPTH = 30
 # A fit alternates between a Spark job and single-threaded bookkeeping that grows with its trees. Several small
 # fits side by side fill each other's pauses, and bagged trees are independent, so they add up to the same forest.
-TREES_PER_FIT = 25
-CONCURRENT_FITS = 8
+TREES_PER_FIT = 50
+CONCURRENT_FITS = 4
 # Every task reports statistics for every open node, so small tasks cost more than they save.
 ROWS_PER_TASK = 100_000
 # A node's id holds its tree in the upper bits.

@@ -97,7 +97,7 @@ def window_totals(motion: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def window_measures(totals: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
-    """Turn :func:`window_totals` into the four measures."""
+    """Turn :func:`window_totals` into the four measures, for the windows that have any."""
     speed = F.try_divide("speed_sum", "speed_samples")
     return totals.select(
         *keys,
@@ -105,7 +105,7 @@ def window_measures(totals: DataFrame, keys: Sequence[str] = WINDOW) -> DataFram
         speed.alias("speed_mean_mps"),
         F.try_divide("occupancy_sum", "frames").alias("occupancy_mean"),
         mps_to_kmh(speed).alias("speed_mean_kmh"),
-    )
+    ).dropna(how="all", subset=MEASURES)
 
 
 def _track_totals(kept: DataFrame) -> DataFrame:

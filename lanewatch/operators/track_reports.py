@@ -36,6 +36,7 @@ def directional_flow(steps: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*TRACK, "direction").orderBy(WINDOW_START)
     return (
         per_track.withColumn("counted", F.col("crosses") & (F.count_if("crosses").over(so_far) == 1))
+        .where(F.col("counted") | (F.col("speed_samples") > 0))
         .groupBy(*WINDOW, "direction")
         .agg(
             F.count_if("counted").alias("flow_count"),

@@ -28,10 +28,8 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, infer_others
     return table.fillna("", [key for key in schemas.RECORDING if key in table.columns])
 
 
-def _declared(found: T.StructField, wanted: T.DataType) -> Column:
+def _cast(found: T.StructField, wanted: T.DataType) -> Column:
     column = F.col(found.name)
-    if found.dataType == wanted:
-        return column
     if isinstance(wanted, T.StructType):
         return F.struct(*(column[field.name].cast(field.dataType).alias(field.name) for field in wanted))
     if isinstance(wanted, T.IntegralType) and isinstance(found.dataType, T.StringType):
@@ -62,12 +60,13 @@ def read_table(
         table = spark.read.json(path, multiLine=True, mode="FAILFAST")
     else:
         table = spark.read.parquet(path)
-    absent_keys = {key: F.lit(value) for key, value in (recording or {}).items() if key not in table.columns}
-    table = table.drop(CAMERA_FOLDER).select(*(value.alias(key) for key, value in absent_keys.items()), "*")
+    if absent_keys := [F.lit(value).alias(key) for key, value in (recording or {}).items() if key not in table.columns]:
+        table = table.select(*absent_keys, "*")
     require_columns(table, [column for column in schema.names if column not in optional], path)
-    present = [field for field in schema if field.name in table.columns]
-    table = table.withColumns({field.name: _declared(table.schema[field.name], field.dataType) for field in present})
-    return table if keep_others else table.select(*(field.name for field in present))
+    present = [column for column in schema.names if column in table.columns]
+    if mistyped := [column for column in present if table.schema[column].dataType != schema[column].dataType]:
+        table = table.withColumns({column: _cast(table.schema[column], schema[column].dataType) for column in mistyped})
+    return table.drop(CAMERA_FOLDER) if keep_others else table.select(*present)
 
 
 def read_camera_config(spark: SparkSession, path: str, recording: RecordingKeys = None) -> DataFrame:

@@ -62,7 +62,9 @@ class OnnxDetector:
             outputs = network.run([self._letterbox(pictures[n], scale) for n in batch])
             found += [self._objects(n, output.T) for n, output in zip(batch, outputs)]
         boxes = Boxes(*map(np.concatenate, zip(*found)))
-        return boxes._replace(corners=np.clip(boxes.corners / scale, 0, [pictures.shape[2], pictures.shape[1]] * 2))
+        corners = np.clip(boxes.corners / scale, 0, [pictures.shape[2], pictures.shape[1]] * 2)
+        in_picture = (corners[:, 2:] > corners[:, :2]).all(axis=1)
+        return Boxes(*(values[in_picture] for values in boxes._replace(corners=corners)))
 
     def _letterbox(self, picture: np.ndarray, scale: float) -> np.ndarray:
         rows, columns = picture.shape[:2]

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from lanewatch.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,18 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(path)
+    return path
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

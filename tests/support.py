@@ -1,11 +1,15 @@
 """Helpers for comparing tables."""
 
+import csv
+import io
 import math
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -17,6 +21,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def records_of(data_dir: str, table: str) -> list[dict]:
+    """A table of a data folder as dictionaries."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of all CSV files under a folder, in the order of the files' names."""
+    return [row for file in sorted(folder.rglob("*.csv")) for row in csv.DictReader(io.StringIO(file.read_text()))]
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -41,12 +55,12 @@ def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, tolerance) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=0, abs_tol=tolerance)
+        return math.isclose(a, b, rel_tol=0, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """Both hold the same rows, in any order. NaN equals nothing, since no result should contain it."""
+    """Both hold the same rows, in any order. NaN and null are different values."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"\n     got {got}\nexpected {wanted}"
@@ -68,3 +82,9 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert got == wanted, f"\n     got {got}\nexpected {wanted}"
     assert_same_rows(result, expected)
     assert result.num_rows, "the comparison says nothing without rows"
+
+
+def brute_force_auc(rows) -> float:
+    """The share of pairs of a risky and a safe row that ``risk_prob`` orders rightly, ties counting half."""
+    safe, risky = (np.array([row["risk_prob"] for row in rows if row["risk_label"] == label]) for label in (0, 1))
+    return float((np.sign(risky[:, None] - safe) + 1).mean() / 2)

@@ -85,3 +85,8 @@ every_query = pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__nam
 @every_query
 def test_on_sample_tables(spark, sample_dir, query, sql):
     assert_same_table(query(spark, sample_dir), run_sql(sample_dir, sql))
+
+
+@every_query
+def test_on_odd_tables(spark, odd_dir, query, sql):
+    assert_same_table(query(spark, odd_dir), run_sql(odd_dir, sql))
