@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# An estimated percentile is off by at most one part in this many, in rank.
+PERCENTILE_ACCURACY = 2_000
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name. A name that comes from a file may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """The value, with null in place of NaN."""
     return F.when(~F.isnan(value), as_column(value))
@@ -36,6 +44,11 @@ def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def percentiles(value: Column, percents: Iterable[int]) -> Column:
+    """Aggregate: an array of estimated percentiles, from a mergeable summary of bounded size."""
+    return F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of several columns."""
     return reduce(add, terms)

@@ -5,7 +5,9 @@ cameras up to a checked size are fitted in one grouped job, each group growing s
 few larger cameras are fitted by MLlib, across the whole cluster.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,18 @@ from lanewatch.ml.forest import Forest
 from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, label_counts, stratified_split
 from lanewatch.ml.training import NODE_BITS, ForestSettings, features_per_split, fit_forest
 from lanewatch.operators.features import feature_array, select_features
-from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW
+from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW, extended
 from lanewatch.session import task_count
 from lanewatch.storage import materialize, scratch_folder
 
 # The most rows that one group may hold; a camera with more goes to MLlib.
-MAX_GROUP_ROWS = 50_000
-# A group grows as many trees as keep rows times trees below this, which evens out the groups' work.
-SAMPLES_PER_GROUP = 100_000
+MAX_GROUP_ROWS = 100_000
+# Trees are grown together in numbers that keep rows times trees near this.
+SAMPLES_AT_ONCE = 100_000
+# Each of a camera's groups needs a copy of its rows, so their number is limited.
+MAX_GROUPS_PER_CAMERA = 8
 
-_NODES = T.StructType([T.StructField("camera_id", T.StringType()), *FOREST_NODES, T.StructField("gain", T.DoubleType())])
+_NODES = extended(FOREST_NODES, gain=T.DoubleType(), camera_id=T.StringType())
 
 
 def _impurity(weights: np.ndarray) -> np.ndarray:
@@ -88,8 +92,9 @@ def _grow_trees(rows: pa.Table, tree: np.ndarray, features: Sequence[str], seed:
             "right_id": pa.array(first_id + len(tree) + left + 1, mask=leaf),
             "leaf_prob": pa.array(totals[1] / totals.sum(axis=0), mask=~leaf),
             "gain": pa.array(gain, mask=leaf),
+            "camera_id": pa.repeat(rows["camera_id"][0], len(tree)),
         }
-        levels.append(pa.table({"camera_id": pa.repeat(rows["camera_id"][0], len(tree)), **level}))
+        levels.append(pa.table(level))
         going = ~leaf[node]
         node, row, weights = node[going], row[going], weights[:, going]
         node = left[node] + (values[row, feature[node]] > threshold[node])
@@ -106,24 +111,29 @@ def fit_camera_forests(
     """Fit each camera's forest to its own labelled, weighted windows. No camera affects another's model."""
 
     def fit_group(rows: pa.Table) -> pa.Table:
-        first, count = rows["first_tree"][0].as_py(), rows["trees"][0].as_py()
-        trees = np.arange(first, min(first + count, settings.trees + 1))
-        return _grow_trees(rows.sort_by([(key, "ascending") for key in WINDOW]), trees, features, settings.seed)
+        rows = rows.sort_by([(key, "ascending") for key in WINDOW])
+        trees = np.arange(1 + rows["group"][0].as_py(), 1 + settings.trees, rows["groups"][0].as_py())
+        together = batched(trees, math.ceil(SAMPLES_AT_ONCE / len(rows)))
+        return pa.concat_tables(_grow_trees(rows, np.array(some), features, settings.seed) for some in together)
 
     spark = training.sparkSession
     sizes = training.groupBy("camera_id").count()
     fits_a_group = F.col("count") <= max_group_rows
+    wanted = F.ceil(F.col("count") * settings.trees / SAMPLES_AT_ONCE)
+    tasks = 2 * task_count(spark)
     groups = (
         sizes.where(fits_a_group)
-        .select("camera_id", F.ceil(SAMPLES_PER_GROUP / F.col("count")).alias("trees"))
-        .withColumn("first_tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees), "trees")))
+        .select("camera_id", F.least(wanted, F.lit(min(MAX_GROUPS_PER_CAMERA, settings.trees))).alias("groups"))
+        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        # A busy camera's groups go to neighbouring tasks, where hashing could pile them onto one.
+        .withColumn("task", F.pmod(F.hash("camera_id") + F.col("group"), tasks).cast("int"))
     )
     folder = scratch_folder(spark, "forests")
     (
         training.select(*WINDOW, LABEL, "weight", feature_array(features).alias("features"))
         .join(groups, "camera_id")
-        .repartition(2 * task_count(spark), "camera_id", "first_tree")
-        .groupBy("camera_id", "first_tree")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "camera_id", "group")
         .applyInArrow(fit_group, _NODES)
         .write.parquet(f"{folder}/grouped")
     )

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewatch.functions.numeric import ratio_or_zero, total
+from lanewatch.functions.numeric import named, percentiles, ratio_or_zero, total
 from lanewatch.ml.forest import Forest
 from lanewatch.ml.scoring import make_scorer
 from lanewatch.ml.splits import SEED, shuffle_key
 from lanewatch.operators.features import select_features
 from lanewatch.operators.ordered import with_running_total
-from lanewatch.operators.track_reports import QUANTILE_ACCURACY
 from lanewatch.schemas import LABEL, SIGNAL_NAMES, WINDOW
 from lanewatch.storage import materialize
 
@@ -25,7 +24,7 @@ def dataset_summary(rows: DataFrame) -> DataFrame:
     """One row per feature, in the model's order: the sample counts, its range, and its mean for each label."""
 
     def describe(position: int, name: str) -> Column:
-        value = F.col(name).cast("double")
+        value = named(name).cast("double")
         return F.struct(
             F.lit(name).alias("feature"),
             F.lit(position).alias("position"),
@@ -46,7 +45,7 @@ def feature_quantiles(rows: DataFrame) -> DataFrame:
     percents = (5, 50, 95)
 
     def estimate(name: str) -> Column:
-        values = F.percentile_approx(F.col(name).cast("double"), [p / 100 for p in percents], QUANTILE_ACCURACY)
+        values = percentiles(named(name).cast("double"), percents)
         return F.struct(F.lit(name).alias("feature"), values.alias("values"))
 
     return (
@@ -115,7 +114,7 @@ def with_donor(rows: DataFrame, columns: Sequence[str], row_count: int, seed: in
     # Held-out rows were picked for their low shuffle keys, so the key is hashed again to forget that.
     draw = F.xxhash64(shuffle_key(seed))
     circle = Window.partitionBy(F.pmod(draw, max(1, math.ceil(row_count / _ROWS_PER_SHUFFLE)))).orderBy(draw, *WINDOW)
-    values = F.struct(*columns)
+    values = F.struct(*map(named, columns))
     return rows.withColumn("donor", F.coalesce(F.lead(values).over(circle), F.first(values).over(circle)))
 
 
@@ -130,17 +129,20 @@ def signal_importances(forest: Forest, held_out: DataFrame, seed: int = SEED) ->
 
     def trial(signal: str, moved: Sequence[str]) -> DataFrame:
         shuffled = rows.withColumns({name: F.col("donor")[name] for name in moved})
-        return score(shuffled).select(F.lit(signal).alias("signal"), F.lit(len(moved)).alias("features"), LABEL, "risk_prob")
+        scores = score(shuffled).select(LABEL, "risk_prob")
+        return scores.withColumns({"signal": F.lit(signal), "features": F.lit(len(moved))})
 
     trials = trial("none", [])
     for signal in SIGNAL_NAMES:
         trials = trials.union(trial(signal, [name for name in forest.features if name.startswith(signal)]))
     areas = materialize(roc_auc(materialize(trials), ["signal", "features"]))
     is_base = F.col("signal") == "none"
+    base_auc = areas.where(is_base).select("roc_auc").scalar()
     return areas.where(~is_base).select(
         "signal",
         "features",
         F.lit(test_rows).cast("long").alias("test_rows"),
-        areas.where(is_base).select("roc_auc").scalar().alias("base_auc"),
+        base_auc.alias("base_auc"),
         F.col("roc_auc").alias("shuffled_auc"),
-    ).withColumn("auc_drop", F.col("base_auc") - F.col("shuffled_auc"))
+        (base_auc - F.col("roc_auc")).alias("auc_drop"),
+    )

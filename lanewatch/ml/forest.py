@@ -13,7 +13,7 @@ from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.numeric import ratio_or_zero
 from lanewatch.schemas import FEATURES, FOREST_NODES
 from lanewatch.sources.writers import write_by_camera, write_table
-from lanewatch.storage import any_data_file, exists
+from lanewatch.storage import any_data_file, exists, is_complete
 
 
 @dataclass(frozen=True)
@@ -31,20 +31,26 @@ class Forest:
 
 
 def save_model(forest: Forest, path: str) -> None:
-    """Store a forest, replacing an earlier one. The feature list goes into the table's schema, so it is one write."""
+    """Store a forest in the folder ``path``, replacing an earlier one and leaving other files there alone.
+
+    The feature list goes into the table's schema, so nodes and features are committed in one write.
+    """
     nodes = forest.nodes.withMetadata("feature", {"features": list(forest.features), "keys": list(forest.keys)})
-    # Without rows a table divided by camera has no file, and so no schema.
-    if "camera_id" in forest.keys and not nodes.isEmpty():
-        write_by_camera(nodes, path, ["node_id"])
+    if "camera_id" in forest.keys:
+        write_by_camera(nodes, f"{path}/nodes", ["node_id"])
     else:
-        write_table(nodes, path)
+        write_table(nodes, f"{path}/nodes")
 
 
 def load_model(spark: SparkSession, path: str) -> Forest:
-    """Open a stored forest. A plain table of nodes is taken to use the standard features."""
-    if not exists(spark, path) or any_data_file(spark, path) is None:
+    """Open a saved forest, or a plain table of nodes, which is taken to use the standard features."""
+    if exists(spark, f"{path}/nodes"):
+        table, usable = f"{path}/nodes", is_complete(spark, f"{path}/nodes")
+    else:
+        table, usable = path, exists(spark, path) and any_data_file(spark, path)
+    if not usable:
         raise FileNotFoundError(f"No model has been saved at {path}")
-    nodes = spark.read.parquet(path, recursiveFileLookup=True)
+    nodes = spark.read.parquet(table, recursiveFileLookup=True)
     require_columns(nodes, FOREST_NODES.names, f"the model at {path}")
     saved = nodes.schema["feature"].metadata
     return Forest(nodes, tuple(saved.get("features", FEATURES)), tuple(saved.get("keys", ())))

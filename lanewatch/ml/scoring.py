@@ -18,10 +18,12 @@ from lanewatch.ml.forest import Forest
 from lanewatch.operators.features import feature_array
 from lanewatch.schemas import FOREST_NODES, WINDOW
 from lanewatch.session import task_count
+from lanewatch.storage import materialize
 
 # A packed node takes 29 bytes, so a broadcast forest takes at most about 90 MB.
 MAX_BROADCAST_NODES = 3_000_000
-ROWS_PER_GROUP = 100_000
+NODES_PER_GROUP = 500_000
+ROWS_PER_GROUP = 50_000
 # How many (row, tree) pairs descend together: enough to hide NumPy's overhead, few enough to stay in cache.
 _WALKERS = 32_768
 
@@ -44,7 +46,8 @@ def _pack(nodes: pa.Table, features: Sequence[str]) -> Trees:
     def child(side: str) -> np.ndarray:
         wanted = nodes[side].fill_null(0).to_numpy()
         at = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
-        refuse(~is_leaf & (nodes[side].is_null().to_numpy() | (ids[at] != wanted) | (tree[at] != tree)), "lacks a child")
+        found = nodes[side].is_valid().to_numpy() & (ids[at] == wanted) & (tree[at] == tree)
+        refuse(~is_leaf & ~found, "lacks a child")
         return np.where(is_leaf, np.arange(len(ids)), at)
 
     tree_no = np.unique(tree, return_inverse=True)[1]
@@ -101,8 +104,8 @@ def _broadcast_scorer(forest: Forest) -> Scorer:
     return lambda windows: windows.withColumn("risk_prob", risk_prob(feature_array(forest.features)))
 
 
-def _with_parts(table: DataFrame, keys: Sequence[str], name: str, rows_per_part: int) -> DataFrame:
-    return table.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+def _parts(table: DataFrame, name: str, rows_per_part: int) -> DataFrame:
+    return table.groupBy("model").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
 
 
 def _every(count: str) -> Column:
@@ -123,9 +126,8 @@ def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: in
 
     def score(windows: DataFrame) -> DataFrame:
         rows = windows.select(model, *WINDOW, feature_array(features).alias("features"))
-        grid = _with_parts(rows, ["model"], "row_parts", rows_per_group).join(
-            _with_parts(nodes, ["model"], "tree_parts", nodes_per_group), "model"
-        )
+        row_parts, tree_parts = _parts(rows, "row_parts", rows_per_group), _parts(nodes, "tree_parts", nodes_per_group)
+        grid = materialize(row_parts.join(tree_parts, "model"))
         row_cells = (
             rows.join(grid, "model")
             .withColumn("row_part", F.pmod(F.xxhash64(*WINDOW), F.col("row_parts")))
@@ -164,7 +166,7 @@ def make_scorer(forest: Forest, max_nodes: int = MAX_BROADCAST_NODES, rows_per_g
     if size is not None and size <= max_nodes:
         with_probability = _broadcast_scorer(forest)
     else:
-        with_probability = _distributed_scorer(forest, max_nodes, rows_per_group)
+        with_probability = _distributed_scorer(forest, min(max_nodes, NODES_PER_GROUP), rows_per_group)
 
     def score(windows: DataFrame) -> DataFrame:
         require_columns(windows, (*forest.keys, *forest.features), "the windows to score")

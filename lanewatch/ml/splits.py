@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, require_columns
+from lanewatch.functions.numeric import named
 from lanewatch.operators.ordered import with_rank
 from lanewatch.schemas import LABEL, RECORDING, WINDOW
 
@@ -50,6 +51,11 @@ def _held_out(count: Column, share: float) -> Column:
     return _div(count * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
 
 
+def _join_per_label(rows: DataFrame, per_label: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Without groups the table has two rows. With them, Spark decides by its size.
+    return rows.join(per_label if by else F.broadcast(per_label), [*by, LABEL])
+
+
 def shuffle_key(seed: int) -> Column:
     """A pseudo-random number for each window that depends only on the seed and the window's key."""
     return F.xxhash64(F.lit(seed), *WINDOW)
@@ -72,7 +78,8 @@ def stratified_split(
     )
     draw = shuffle_key(seed)
     drawn = with_rank(rows, "_drawn", [*by, LABEL], [draw, *WINDOW], block=F.shiftright(draw, 64 - _HASH_BITS))
-    return drawn.join(quotas, [*by, LABEL]).select(*rows.columns, (F.col("_drawn") <= F.col("_quota")).alias("is_test"))
+    is_test = F.col("_drawn") <= F.col("_quota")
+    return _join_per_label(drawn, quotas, by).select(*map(named, rows.columns), is_test.alias("is_test"))
 
 
 def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,9 +87,8 @@ def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = split.groupBy(*by, LABEL).agg(
         F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows")
     )
-    both = counts.groupBy(*by).agg(
-        F.sum("train_rows").alias("all_rows"), F.collect_list(F.struct(LABEL, "train_rows", "test_rows")).alias("labels")
-    )
+    labels = F.collect_list(F.struct(LABEL, "train_rows", "test_rows"))
+    both = counts.groupBy(*by).agg(F.sum("train_rows").alias("all_rows"), labels.alias("labels"))
     weighted = both.select(*by, F.inline("labels"), "all_rows")
     return weighted.withColumn("weight", F.try_divide("all_rows", 2 * F.col("train_rows"))).drop("all_rows")
 
@@ -90,7 +96,7 @@ def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def balanced_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The training rows, each with its label's ``weight``."""
     weights = class_weights(split, by).select(*by, LABEL, "weight")
-    return split.where(~F.col("is_test")).join(weights, [*by, LABEL]).select(*split.columns, "weight")
+    return _join_per_label(split.where(~F.col("is_test")), weights, by).select(*map(named, split.columns), "weight")
 
 
 def later_recordings_split(rows: DataFrame, videos: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -107,4 +113,5 @@ def camera_folds(rows: DataFrame, folds: int) -> DataFrame:
     if folds < 2:
         raise InputError(f"Cross-validation needs at least 2 folds, not {folds}")
     cameras = with_rank(rows.select("camera_id").distinct(), "number", [], ["camera_id"])
-    return rows.join(cameras.select("camera_id", ((F.col("number") - 1) % folds).cast("int").alias("fold")), "camera_id")
+    fold = ((F.col("number") - 1) % folds).cast("int")
+    return rows.join(cameras.select("camera_id", fold.alias("fold")), "camera_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.arrays import component_labels
+from lanewatch.session import task_count
 from lanewatch.storage import materialize
 
 SPAN_FRAMES = 16_384
@@ -32,7 +33,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str], span: int = SPAN
     spans = edges.select(*keys, (F.col("position") / span).cast("long").alias("position"), "a", "b")
     labels = spans.withColumnsRenamed({"a": "node", "b": "component"}).schema
     nodes = materialize(
-        spans.groupBy(*keys, "position")
+        spans.repartition(task_count(edges.sparkSession), *keys, "position")
+        .groupBy(*keys, "position")
         .applyInArrow(_label_span, labels)
         .groupBy(*keys, "node")
         .agg(

@@ -39,8 +39,7 @@ _FINDINGS = pa.schema(
 
 def _findings(frames: pa.RecordBatch, rows: np.ndarray, **found) -> pa.RecordBatch:
     found |= {key: frames[key].take(rows) for key in ("video_path", "frame_idx")}
-    columns = [pa.array(found[f.name]).cast(f.type) if f.name in found else pa.nulls(len(rows), f.type) for f in _FINDINGS]
-    return pa.record_batch(columns, schema=_FINDINGS)
+    return pa.record_batch({name: found.get(name, pa.nulls(len(rows))) for name in _FINDINGS.names}).cast(_FINDINGS)
 
 
 def _decode(frames: pa.RecordBatch, perception: Perception) -> tuple[list[dict[int, np.ndarray]], dict[int, str]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.errors import InputError, require_columns
-from lanewatch.functions.numeric import nan_to_null
+from lanewatch.functions.numeric import named, nan_to_null
 from lanewatch.functions.rolling import delta, rolling_cv, rolling_mean, rolling_std
 from lanewatch.functions.traffic import mps_to_kmh
 from lanewatch.operators.labels import LEAD_TIME_SEC, label_risky_windows
@@ -83,7 +83,7 @@ def select_features(rows: DataFrame) -> list[str]:
 def feature_array(features: Sequence[str]) -> Column:
     """The named features as one array of doubles, with 0 for any that is still missing."""
     zero = F.lit(0.0)
-    return F.array(*(F.nanvl(F.coalesce(F.col(name).cast("double"), zero), zero) for name in features))
+    return F.array(*(F.nanvl(F.coalesce(named(name).cast("double"), zero), zero) for name in features))
 
 
 def feature_matrix(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanewatch.functions.numeric import ColumnOrName, as_column
+from lanewatch.functions.numeric import ColumnOrName, as_column, named
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
 
@@ -65,7 +65,7 @@ def with_running_total(
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return blocked.join(offsets, [*keys, "_block"]).select(
-        *rows.columns, (F.col("_offset") + F.sum("_amount").over(so_far)).alias(name)
+        *map(named, rows.columns), (F.col("_offset") + F.sum("_amount").over(so_far)).alias(name)
     )
 
 
@@ -79,10 +79,20 @@ def with_rank(
     return with_running_total(rows, name, F.lit(1), keys, order, block).drop("_range")
 
 
+def _count_up_to(ascending: Column, limit: Column) -> Column:
+    """How many of a block's sorted marks are at most ``limit``, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) <= limit, count + stride).otherwise(count)
+
+    strides = [2**n for n in reversed(range((BLOCK_SEC + 2).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def with_neighbours(probes: DataFrame, at: Column, marks: DataFrame, mark: str, keys: Sequence[str]) -> DataFrame:
     """As-of join: add ``mark_before`` and ``mark_after``, the series' closest marks on each side of ``at``.
 
-    Both sides include ``at`` itself and reach any distance. There should be at most one mark per second,
+    Both sides include ``at`` itself and reach any distance. There must be at most one mark per second,
     which bounds a block. Probes only join to their block, so a crowd of equal probes is ordinary join skew.
     """
     asked = probes.withColumn("_block", time_block(at))
@@ -97,11 +107,11 @@ def with_neighbours(probes: DataFrame, at: Column, marks: DataFrame, mark: str,
         F.max(F.array_max("_marks")).over(others.orderBy("_block")),
         F.min(F.array_min("_marks")).over(others.orderBy(F.desc("_block"))),
     )
-    index = blocks.withColumn("_marks", F.concat("_marks", outside))
-    return asked.join(index, [*keys, "_block"], "left").select(
-        *probes.columns,
-        F.array_max(F.filter("_marks", lambda time: time <= at)).alias("mark_before"),
-        F.array_min(F.filter("_marks", lambda time: time >= at)).alias("mark_after"),
+    index = blocks.withColumn("_marks", F.sort_array(F.concat("_marks", F.array_compact(outside))))
+    found = asked.join(index, [*keys, "_block"], "left").withColumn("_passed", _count_up_to(F.col("_marks"), at))
+    before, beyond = F.get("_marks", F.col("_passed") - 1), F.get("_marks", "_passed")
+    return found.select(
+        *probes.columns, before.alias("mark_before"), F.when(before == at, before).otherwise(beyond).alias("mark_after")
     )
 
 

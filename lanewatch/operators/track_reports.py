@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.clock import calendar_day, wall_clock
-from lanewatch.functions.numeric import is_finite, nan_to_null
+from lanewatch.functions.numeric import is_finite, nan_to_null, percentiles
 from lanewatch.functions.traffic import MAX_SPEED_MPS, crosses_down, crosses_up, mps_to_kmh
 from lanewatch.operators.calibration import usable_cameras
 from lanewatch.operators.indicators import in_windows
 from lanewatch.operators.steps import filter_roi, in_view, instant_speeds, track_steps
 from lanewatch.schemas import RECORDING, TRACK, WINDOW, WINDOW_START
 
-# Quantile estimates are off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 2_000
 # A distinct-count sketch with 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -129,7 +127,7 @@ def track_quality_audit(tracks: DataFrame, camera_config: DataFrame) -> DataFram
 def speed_percentiles(steps: DataFrame) -> DataFrame:
     """Each camera's estimated 15th, 50th and 85th percentile speed, the figures that speed limits are set by."""
     percents = (15, 50, 85)
-    estimates = F.percentile_approx(mps_to_kmh("speed_mps"), [p / 100 for p in percents], QUANTILE_ACCURACY)
+    estimates = percentiles(mps_to_kmh("speed_mps"), percents)
     return (
         instant_speeds(steps)
         .groupBy("camera_id")

@@ -56,11 +56,17 @@ def _link_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int)
         last = itself.copy()
         np.maximum.at(last, first, itself)
         keys = {name: stretch[name] for name in ("video_path", "detection_id", "frame_idx")}
-        pieces = {"piece": ids[last[first]], "opens": first == itself, "continues": pa.array(ids[previous], mask=previous < 0)}
+        pieces = {
+            "piece": ids[last[first]],
+            "opens": first == itself,
+            "continues": pa.array(ids[previous], mask=previous < 0),
+        }
         return pa.table(keys | state | pieces).filter(own)
 
     frame = F.col("frame_idx")
-    needed_by = F.sequence(*(F.floor((frame + reach) / block_frames) for reach in (-settings.max_gap, settings.look_back)))
+    needed_by = F.sequence(
+        F.floor((frame - settings.max_gap) / block_frames), F.floor((frame + settings.look_back) / block_frames)
+    )
     return (
         centred_boxes(boxes)
         .select(F.explode(needed_by).alias("block"), "video_path", "detection_id", frame, *BOX, "embedding")

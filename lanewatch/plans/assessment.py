@@ -8,13 +8,11 @@ from lanewatch.ml.forest import load_model
 from lanewatch.ml.scoring import predict_risk
 from lanewatch.operators.alerts import alert_episodes
 from lanewatch.operators.lookup import TARGET_SEC, assessment_text, display_signals, locate_requests, nearest_window
-from lanewatch.schemas import LABEL, SIGNALS, WINDOW, WINDOW_ORDER, WINDOW_START
+from lanewatch.schemas import LABEL, RATING, SIGNALS, WINDOW, WINDOW_ORDER, WINDOW_START
 from lanewatch.sources.readers import RecordingKeys, read_requests, read_risk_windows
 from lanewatch.sources.writers import store, write_by_camera, write_table
 from lanewatch.storage import materialize
 
-RATING = ("risk_prob", "risk_class")
-
 
 def _rate(windows: DataFrame, model: str) -> DataFrame:
     return display_signals(predict_risk(load_model(windows.sparkSession, model), windows))

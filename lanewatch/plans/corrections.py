@@ -75,7 +75,9 @@ def upsert_camera_configs(spark: SparkSession, config_files: str, warehouse: str
     return table.read().join(actions, "camera_id", "left").fillna({"action": "kept"})
 
 
-def recalibrate_timeseries(spark: SparkSession, tracks: str, config_files: str, warehouse: str, output: str) -> DataFrame:
+def recalibrate_timeseries(
+    spark: SparkSession, tracks: str, config_files: str, warehouse: str, output: str
+) -> DataFrame:
     """Apply new calibration files and rebuild the indicators of the cameras that got one.
 
     Returns the whole series, with the window length used and whether the camera was ``recalibrated``.

@@ -1,30 +1,30 @@
 """All stages in one run that can be stopped and started again.
 
 Each stage writes to its own folder and then leaves a receipt naming what it was computed from. A stage is reused
-only if its receipt matches the present paths, settings and preceding stage, so half-written or outdated output is
-never read. Files that change under an unchanged path are not noticed: run the first stage by name to take them in.
+only if its receipt matches the present input files, settings and preceding stage, so half-written or outdated output
+is never read.
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.errors import InputError
+from lanewatch.ml.training import ForestSettings
 from lanewatch.operators.features import clean_windows, risk_windows
 from lanewatch.operators.labels import LEAD_TIME_SEC
 from lanewatch.operators.lookup import TARGET_SEC
-from lanewatch.ml.training import ForestSettings
 from lanewatch.plans.assessment import assess_risk
 from lanewatch.plans.footage import extract_tracks
+from lanewatch.plans.receipts import Receipt, fingerprint
 from lanewatch.plans.series import build_risk_windows, build_timeseries
 from lanewatch.plans.training import train_risk_model
 from lanewatch.schemas import RECORDING
 from lanewatch.sources.readers import RecordingKeys, read_accidents, read_risk_windows, read_timeseries
 from lanewatch.sources.writers import store
-from lanewatch.storage import exists, matching, read_text, write_text
+from lanewatch.storage import matching
 from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 
@@ -36,33 +36,32 @@ class _Stage:
     name: str
     job: Callable[..., DataFrame]
     inputs: Mapping[str, str]
-    settings: Mapping[str, object] = field(default_factory=dict)
+    settings: Mapping[str, object]
 
 
 def _run(spark: SparkSession, stages: Sequence[_Stage], output: str, only: str | None) -> DataFrame:
     if only is not None and only not in (names := [stage.name for stage in stages]):
         raise InputError(f"Unknown stage {only!r}; the stages are {', '.join(names)}")
-    preceding_run = ""
+    own_folders = tuple(f"{output}/{stage.name}/" for stage in stages)
+    preceding_run = None
     for stage in stages:
-        receipt_path = f"{output}/{stage.name}/_RECEIPT"
-        origin = f"{dict(stage.inputs)} {dict(stage.settings)} after {preceding_run}"
-        run, _, noted = read_text(spark, receipt_path).partition("\n") if exists(spark, receipt_path) else ("", "", "")
-        if noted == origin and stage.name != only:
+        for what, path in stage.inputs.items():
+            if not matching(spark, path):
+                raise FileNotFoundError(f"Stage {stage.name} cannot find its {what} at {path}")
+        given = fingerprint(spark, [path for path in stage.inputs.values() if not path.startswith(own_folders)])
+        receipt = Receipt(spark, f"{output}/{stage.name}/_RECEIPT", given, stage.inputs, stage.settings, preceding_run)
+        if stage.name != only and receipt.run_id():
             log.info("Reusing stage %s", stage.name)
         elif only not in (None, stage.name):
-            raise InputError(f"Stage {only} needs stage {stage.name}, which has not finished with these settings")
+            raise InputError(f"Stage {only} needs stage {stage.name}, which has not finished with this input")
         else:
-            for what, path in stage.inputs.items():
-                if not matching(spark, path):
-                    raise FileNotFoundError(f"Stage {stage.name} cannot find its {what} at {path}")
             log.info("Running stage %s", stage.name)
-            write_text(spark, receipt_path, "")
+            receipt.void()
             result = stage.job(spark, **stage.inputs, **stage.settings, output=f"{output}/{stage.name}")
-            run = uuid.uuid4().hex
-            write_text(spark, receipt_path, f"{run}\n{origin}")
+            receipt.issue()
             if stage.name == only:
                 return result
-        preceding_run = run
+        preceding_run = receipt.run_id()
     return spark.read.parquet(f"{output}/assessment/assessments")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewatch.operators.detection import VEHICLE_CLASSES, place_boxes, scan_frames, unreadable_frames, vehicle_boxes
 from lanewatch.operators.recordings import unreadable_videos
 from lanewatch.operators.tracking import associate_tracks, confirmed_tracks, track_records
+from lanewatch.plans.receipts import Receipt, fingerprint
 from lanewatch.sources.readers import read_detections, read_frames, read_videos
 from lanewatch.sources.writers import store, write_by_camera, write_table
 from lanewatch.storage import materialize
@@ -70,7 +71,15 @@ def extract_tracks(
 ) -> DataFrame:
     """Detect the vehicles in every frame and follow them. A missing or unreadable frame counts as empty.
 
-    Writes ``tracks`` per camera, and everything that :func:`detect_objects` writes.
+    Writes ``tracks`` per camera, and everything that :func:`detect_objects` writes. Detection is by far the larger
+    cost, so a run that was stopped after it carries on from the stored detections.
     """
-    vehicles = detect_objects(spark, frames, videos, output, perception, VEHICLE_CLASSES)
-    return _follow_vehicles(vehicles, read_videos(spark, videos), output, tracker, file_format)
+    catalogue = read_videos(spark, videos)
+    detected = Receipt(spark, f"{output}/_DETECTED", fingerprint(spark, [frames, videos]), perception)
+    if not detected.run_id():
+        detected.void()
+        detect_objects(spark, frames, videos, output, perception, VEHICLE_CLASSES)
+        detected.issue()
+    tracks = _follow_vehicles(read_detections(spark, f"{output}/detections"), catalogue, output, tracker, file_format)
+    detected.void()
+    return tracks

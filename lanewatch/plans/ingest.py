@@ -22,8 +22,8 @@ from lanewatch.storage import materialize
 def load_camera_configs(spark: SparkSession, config_files: str, output: str) -> DataFrame:
     """Read calibration JSON files. Writes all ``calibrations`` with their status, and the bad ones' text."""
     files = store(parse_calibration_files(read_table(spark, config_files, CONFIG_FILES)), f"{output}/calibrations")
-    rejected = files.where(F.col("status") != "ok")
-    write_table(rejected.select("file_path", "camera_id", F.col("status").alias("reason"), "body"), f"{output}/quarantine")
+    rejected = files.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    write_table(rejected.select("file_path", "camera_id", "reason", "body"), f"{output}/quarantine")
     return files
 
 

@@ -7,7 +7,7 @@ WITH named AS (
     SELECT camera_id, video_path, 'videos' AS source, NULL::DOUBLE AS seconds FROM videos
     UNION ALL SELECT camera_id, video_path, 'tracks', NULL FROM tracks
     UNION ALL SELECT camera_id, video_path, 'windows', NULL FROM traffic_windows
-    UNION ALL SELECT camera_id, video_path, 'accidents', if(isnan(accident_time_sec), NULL, accident_time_sec) FROM accidents
+    UNION ALL SELECT camera_id, video_path, 'accidents', accident_time_sec FROM accidents
 ),
 calibrations AS (
     SELECT camera_id, CASE
@@ -18,15 +18,15 @@ calibrations AS (
     FROM camera_config
 ),
 catalogue AS (
-    SELECT *, CASE WHEN if(isnan(fps), NULL, fps) > 0 AND frame_count > 0 AND frame_width > 0 THEN 'ok' ELSE 'unreadable' END
-        AS video
+    SELECT *, if(fps > 0 AND NOT isnan(fps) AND frame_count > 0 AND frame_width > 0, 'ok', 'unreadable') AS video
     FROM videos
 )
 SELECT camera_id, video_path, coalesce(calibration, 'missing') AS config_status,
     coalesce(video, 'missing') AS video_status, count(*) FILTER (source = 'tracks') AS track_rows,
     count(*) FILTER (source = 'windows') AS window_rows, count(*) FILTER (source = 'accidents') AS accident_rows,
     count(*) FILTER (
-        source = 'accidents' AND (seconds IS NULL OR seconds < 0 OR (video = 'ok' AND seconds > frame_count / fps))
+        source = 'accidents'
+        AND (seconds IS NULL OR isnan(seconds) OR seconds < 0 OR (video = 'ok' AND seconds > frame_count / fps))
     ) AS stray_accidents
 FROM named LEFT JOIN calibrations USING (camera_id) LEFT JOIN catalogue USING (camera_id, video_path) GROUP BY ALL
 """
@@ -50,7 +50,8 @@ judged AS (
     FROM documents
 ),
 files AS (
-    SELECT file_path, camera_id, saved_at, status, good[1] AS x_min, good[2] AS x_max, good[3] AS y_min, good[4] AS y_max,
+    SELECT file_path, camera_id, saved_at, status, good[1] AS x_min, good[2] AS x_max, good[3] AS y_min,
+        good[4] AS y_max,
         good[5] AS meters_per_pixel_y, good[6] AS counting_line_y, good[7]::BIGINT AS time_window_sec
     FROM judged
 )
@@ -73,7 +74,9 @@ FROM camera_config ANTI JOIN newest USING (camera_id)
 
 RECALIBRATED_TIMESERIES = f"""
 WITH used_tracks AS (FROM tracks),
-used_config AS (SELECT *, struct_pack(x_min, x_max, y_min, y_max) AS roi FROM ({MERGED_CALIBRATIONS})), {INDICATOR_STEPS}
+used_config AS (
+    SELECT *, struct_pack(x_min, x_max, y_min, y_max) AS roi FROM ({MERGED_CALIBRATIONS})
+), {INDICATOR_STEPS}
 SELECT series.*, time_window_sec, action <> 'kept' AS recalibrated FROM series JOIN used_config USING (camera_id)
 """
 

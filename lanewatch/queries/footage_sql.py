@@ -19,7 +19,9 @@ WHERE frame_idx BETWEEN 1 AND frame_count AND class_id IN (2, 3, 5, 7) AND isfin
 
 VEHICLE_BOXES_BY_FRAME = f"""
 WITH {_READABLE},
-grid AS (SELECT *, unnest(generate_series(1, frame_count)) AS frame_idx FROM readable SEMI JOIN detections USING (video_path)),
+grid AS (
+    SELECT *, unnest(generate_series(1, frame_count)) AS frame_idx FROM readable SEMI JOIN detections USING (video_path)
+),
 filled AS (
     SELECT video_path, frame_idx,
         list(struct_pack(detection_id, x1, y1, width, height, confidence, class_id) ORDER BY detection_id) AS boxes
@@ -53,9 +55,9 @@ candidates AS (
     SELECT camera_id, video_path, a.track_id AS lost, b.track_id AS found, b.head.f - a.tail.f AS gap,
         a.tail.x + coalesce((a.tail.x - a.head.x) / nullif(a.tail.f - a.head.f, 0), 0) * gap AS x,
         a.tail.y + coalesce((a.tail.y - a.head.y) / nullif(a.tail.f - a.head.f, 0), 0) * gap AS y,
-        greatest(least(x + a.tail.w / 2, b.head.x + b.head.w / 2) - greatest(x - a.tail.w / 2, b.head.x - b.head.w / 2), 0)
-        * greatest(least(y + a.tail.h / 2, b.head.y + b.head.h / 2) - greatest(y - a.tail.h / 2, b.head.y - b.head.h / 2), 0)
-            AS shared,
+        least(x + a.tail.w / 2, b.head.x + b.head.w / 2) - greatest(x - a.tail.w / 2, b.head.x - b.head.w / 2) AS wide,
+        least(y + a.tail.h / 2, b.head.y + b.head.h / 2) - greatest(y - a.tail.h / 2, b.head.y - b.head.h / 2) AS high,
+        greatest(wide, 0) * greatest(high, 0) AS shared,
         shared / (a.tail.w * a.tail.h + b.head.w * b.head.h - shared) AS iou
     FROM ends a JOIN ends b USING (camera_id, video_path) WHERE b.head.f - a.tail.f BETWEEN 1 AND 30
 ),

@@ -4,8 +4,10 @@ from lanewatch.queries.tracks_sql import TRAFFIC_TIMESERIES
 from lanewatch.schemas import FEATURES, MEASURES, ROLLING, SIGNAL_NAMES, SIGNALS
 
 DISTINCT_WINDOWS = """
-SELECT DISTINCT camera_id, video_path, window_start_sec, flow_count, if(isnan(speed_mean_mps), NULL, speed_mean_mps) AS speed_mean_mps,
-    if(isnan(occupancy_mean), NULL, occupancy_mean) AS occupancy_mean, if(isnan(speed_mean_kmh), NULL, speed_mean_kmh) AS speed_mean_kmh
+SELECT DISTINCT camera_id, video_path, window_start_sec, flow_count,
+    if(isnan(speed_mean_mps), NULL, speed_mean_mps) AS speed_mean_mps,
+    if(isnan(occupancy_mean), NULL, occupancy_mean) AS occupancy_mean,
+    if(isnan(speed_mean_kmh), NULL, speed_mean_kmh) AS speed_mean_kmh
 """
 HISTORY = f"series AS ({DISTINCT_WINDOWS} FROM traffic_windows)"
 
@@ -51,7 +53,9 @@ changes AS (
 )
 """
 ACCIDENT_TIMES = """
-accident_times AS (SELECT DISTINCT camera_id, video_path, accident_time_sec FROM accidents WHERE isfinite(accident_time_sec))
+accident_times AS (
+    SELECT DISTINCT camera_id, video_path, accident_time_sec FROM accidents WHERE isfinite(accident_time_sec)
+)
 """
 
 LABELLED_WINDOWS = f"WITH {HISTORY}, {LABELLED} SELECT * FROM labelled"
@@ -79,9 +83,12 @@ GROUP BY ALL
 
 CLASS_WEIGHTS = f"""
 WITH {HISTORY}, {LABELLED},
-sizes AS (SELECT risk_label, count(*) AS m, sum(m) OVER () AS n, (n * 3 + 9) // 10 AS t FROM labelled GROUP BY risk_label),
+sizes AS (
+    SELECT risk_label, count(*) AS m, sum(m) OVER () AS n, (n * 3 + 9) // 10 AS t FROM labelled GROUP BY risk_label
+),
 held AS (
-    SELECT *, t * m // n + (t * m % n > 0 AND row_number() OVER (ORDER BY t * m % n DESC, risk_label) = 1)::INT AS held_out
+    SELECT *, t * m // n + (t * m % n > 0 AND row_number()
+        OVER (ORDER BY t * m % n DESC, risk_label) = 1)::INT AS held_out
     FROM sizes
 )
 SELECT risk_label, (m - held_out)::BIGINT AS train_rows, held_out::BIGINT AS test_rows,
@@ -131,7 +138,8 @@ shown AS (
     SELECT request_id, window_start_sec,
         printf('%02d:%02d', floor(window_start_sec / 60)::BIGINT, (window_start_sec % 60 + 60) % 60) AS mmss,
         printf('%.2f', coalesce(flow_count, 0)::DOUBLE) AS flow_text,
-        printf('%.2f', coalesce(speed_mean_kmh, 0)) AS speed_text, printf('%.3f', coalesce(occupancy_mean, 0)) AS occ_text
+        printf('%.2f', coalesce(speed_mean_kmh, 0)) AS speed_text,
+        printf('%.3f', coalesce(occupancy_mean, 0)) AS occ_text
     FROM chosen
 )
 SELECT * FROM (SELECT request_id FROM risk_requests) LEFT JOIN shown USING (request_id)
@@ -151,7 +159,8 @@ LATEST_WINDOW = f"SELECT * EXCLUDE (windows, vehicles) FROM ({CAMERA_STATUS})"
 SHARP_CHANGES = f"""
 WITH {HISTORY}, {LABELLED}, {_CHANGES}
 SELECT camera_id, video_path, window_start_sec, speed_delta_1, flow_delta_1,
-    row_number() OVER (PARTITION BY camera_id, video_path ORDER BY speed_delta_1 NULLS LAST, window_start_sec) AS drop_rank
+    row_number()
+        OVER (PARTITION BY camera_id, video_path ORDER BY speed_delta_1 NULLS LAST, window_start_sec) AS drop_rank
 FROM changes WHERE sharp
 """
 
@@ -185,12 +194,14 @@ joined AS (
     FROM rated WINDOW recording AS (PARTITION BY camera_id, video_path ORDER BY window_start_sec)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT true) OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec)
+    SELECT *, count(*) FILTER (continues IS NOT true)
+        OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec)
         AS episode
     FROM joined WHERE slow
 ),
 episodes AS (
-    SELECT camera_id, video_path, min(window_start_sec) AS start_sec, max(window_start_sec + time_window_sec) AS end_sec,
+    SELECT camera_id, video_path, min(window_start_sec) AS start_sec,
+        max(window_start_sec + time_window_sec) AS end_sec,
         count(*) AS windows, min(speed_mean_mps) AS speed_min_mps
     FROM numbered GROUP BY camera_id, video_path, episode
 )

@@ -9,7 +9,8 @@ ON_TIME_TIMESERIES = f"WITH {ON_TIME_TRACKS} SELECT * FROM series"
 ON_TIME_TRACK_EVENTS = f"""
 WITH {ON_TIME_TRACKS}
 SELECT camera_id, video_path, track_id, frame_idx, time_sec, speed_mps,
-    crosses AND row_number() OVER (PARTITION BY camera_id, video_path, track_id, crosses ORDER BY time_sec, frame_idx) = 1
+    crosses AND row_number()
+        OVER (PARTITION BY camera_id, video_path, track_id, crosses ORDER BY time_sec, frame_idx) = 1
         AS first_crossing
 FROM steps
 """

@@ -10,6 +10,7 @@ from lanewatch.operators.indicators import traffic_timeseries
 from lanewatch.plans import assessment, end_to_end, training
 from lanewatch.queries.folder import DataFolder
 from lanewatch.schemas import LABEL, WINDOW
+from lanewatch.sources.readers import read_risk_windows
 from lanewatch.storage import materialize
 from lanewatch.vision.detectors import Perception
 
@@ -71,7 +72,8 @@ def assess_with_camera_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's latest window, rated by its own camera's saved forest."""
     data = DataFolder(spark, data_dir)
     models = f"{data.output}/models"
-    forest.save_model(fit_balanced_camera_forests(hold_out_by_camera(spark.read.parquet(data.stored_risk_windows))), models)
+    split = hold_out_by_camera(read_risk_windows(spark, data.stored_risk_windows))
+    forest.save_model(fit_balanced_camera_forests(split), models)
     return assessment.assess_with_camera_models(spark, data.stored_risk_windows, models, data.output)
 
 

@@ -15,7 +15,9 @@ walk AS (
     SELECT n, CASE WHEN value <= threshold THEN left_id ELSE right_id END
     FROM walk JOIN forest_nodes USING (node_id) JOIN cells USING (n, feature)
 ),
-votes AS (SELECT n, avg(leaf_prob) AS risk_prob FROM walk JOIN forest_nodes USING (node_id) WHERE feature IS NULL GROUP BY n),
+votes AS (
+    SELECT n, avg(leaf_prob) AS risk_prob FROM walk JOIN forest_nodes USING (node_id) WHERE feature IS NULL GROUP BY n
+),
 scored AS (
     SELECT *, (risk_prob > 0.5)::INT AS prediction,
         CASE WHEN risk_prob >= 0.8 THEN 'High' WHEN risk_prob >= 0.4 THEN 'Medium' ELSE 'Low' END AS risk_class
@@ -52,7 +54,9 @@ FROM overall
 """
 
 ALERT_EPISODES = f"""{_JUDGED},
-placed AS (SELECT *, row_number() OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec) AS place FROM judged),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec) AS place FROM judged
+),
 runs AS (
     SELECT *, place - row_number() OVER (PARTITION BY camera_id, video_path ORDER BY place) AS run
     FROM placed WHERE risk_prob >= 0.4
@@ -80,7 +84,8 @@ ALERT_THRESHOLD_SWEEP = f"""{_JUDGED},
 tried AS (SELECT risk_prob, risk_label, unnest(range(1, 100))::INT AS threshold_pct FROM judged),
 decided AS (SELECT *, risk_prob >= threshold_pct / 100 AS alerts FROM tried)
 SELECT threshold_pct, count(*) FILTER (alerts AND risk_label = 1) AS true_alerts,
-    count(*) FILTER (alerts AND risk_label = 0) AS false_alerts, count(*) FILTER (NOT alerts AND risk_label = 1) AS missed,
+    count(*) FILTER (alerts AND risk_label = 0) AS false_alerts,
+        count(*) FILTER (NOT alerts AND risk_label = 1) AS missed,
     count(*) FILTER (NOT alerts AND risk_label = 0) AS quiet,
     coalesce(true_alerts / nullif(true_alerts + false_alerts, 0), 0) AS "precision",
     coalesce(true_alerts / nullif(true_alerts + missed, 0), 0) AS recall,
@@ -103,7 +108,8 @@ hours AS (
     FROM scored s JOIN videos USING (video_path) GROUP BY ALL
 )
 SELECT hour_start,
-    (row_number() OVER (PARTITION BY hour_start ORDER BY high_windows DESC, medium_windows DESC, camera_id))::INT AS rank,
+    (row_number()
+        OVER (PARTITION BY hour_start ORDER BY high_windows DESC, medium_windows DESC, camera_id))::INT AS rank,
     camera_id, high_windows, medium_windows, peak_prob
 FROM hours WHERE high_windows + medium_windows > 0 QUALIFY rank <= 5
 """

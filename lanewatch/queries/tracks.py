@@ -85,7 +85,9 @@ def window_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series put together from the three single measures, as a cross-check of the one-pass form."""
-    return indicators.merge_indicators(*(part(spark, data_dir) for part in (window_flow, window_speed, window_occupancy)))
+    return indicators.merge_indicators(
+        window_flow(spark, data_dir), window_speed(spark, data_dir), window_occupancy(spark, data_dir)
+    )
 
 
 def directional_flow(spark: SparkSession, data_dir: str) -> DataFrame:

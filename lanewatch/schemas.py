@@ -12,6 +12,7 @@ WINDOW = (*RECORDING, WINDOW_START)
 # The order of one camera's windows.
 WINDOW_ORDER = ("video_path", WINDOW_START)
 LABEL = "risk_label"
+RATING = ("risk_prob", "risk_class")
 
 BOX = ("x_center", "y_center", "width", "height")
 CORNERS = ("x1", "y1", "x2", "y2")
@@ -33,9 +34,14 @@ def _struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A copy of a schema with further columns at its end."""
+    return T.StructType([*schema, *_struct(**columns)])
+
+
 def with_sent_at(schema: T.StructType) -> T.StructType:
     """The schema of a table as roadside units deliver it: each row says when it was first sent."""
-    return T.StructType([*schema.fields, T.StructField("sent_at", _TIMESTAMP)])
+    return extended(schema, sent_at=_TIMESTAMP)
 
 
 CALIBRATION = _struct(
@@ -75,15 +81,11 @@ TRACKS = _struct(
     track_id=_LONG,
     **dict.fromkeys(BOX, _DOUBLE),
 )
-TIMESERIES = _struct(
-    camera_id=_STRING,
-    video_path=_STRING,
-    window_start_sec=_LONG,
-    flow_count=_LONG,
-    speed_mean_mps=_DOUBLE,
-    occupancy_mean=_DOUBLE,
-    speed_mean_kmh=_DOUBLE,
-)
+_WINDOW_KEY = _struct(camera_id=_STRING, video_path=_STRING, window_start_sec=_LONG)
+_MEASURE_TYPES = dict.fromkeys(MEASURES, _DOUBLE) | {"flow_count": _LONG}
+TIMESERIES = extended(_WINDOW_KEY, **_MEASURE_TYPES)
+LABELLED_KEYS = extended(_WINDOW_KEY, risk_label=_INT)
+RISK_WINDOWS = extended(TIMESERIES, risk_label=_INT, **dict.fromkeys((*SIGNALS, *ROLLING), _DOUBLE))
 ACCIDENTS = _struct(
     camera_id=_STRING,
     video_path=_STRING,
@@ -92,14 +94,7 @@ ACCIDENTS = _struct(
     description=_STRING,
     severity=_STRING,
 )
-CAMERA_STATUS = T.StructType(
-    [
-        *TIMESERIES[: len(WINDOW)],
-        *_struct(window_time=_TIMESTAMP),
-        *TIMESERIES[len(WINDOW) :],
-        *_struct(windows=_LONG, vehicles=_LONG),
-    ]
-)
+CAMERA_STATUS = extended(_WINDOW_KEY, window_time=_TIMESTAMP, **_MEASURE_TYPES, windows=_LONG, vehicles=_LONG)
 RISK_REQUESTS = _struct(request_id=_LONG, camera_id=_STRING, video_path=_STRING, target_sec=_DOUBLE)
 FOREST_NODES = _struct(
     node_id=_LONG,

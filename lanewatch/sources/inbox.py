@@ -151,12 +151,13 @@ def parse_files(inbox: DataFrame, layout: Layout) -> DataFrame:
     return records.withColumn("reason", reason).select(*carried, "record_no", "reason", offending, *values.values())
 
 
-def unknown_files(inbox: DataFrame) -> DataFrame:
-    """Refusals, shaped like those of :func:`parse_files`, for the files of no known kind."""
+def parse_all_files(inbox: DataFrame) -> DataFrame:
+    """:func:`parse_files` for every kind, with the columns of all. Files of no known kind are refused."""
     unknown = inbox.where(~F.col("kind").isin(*(layout.kind for layout in LAYOUTS)))
-    return unknown.select(*SOURCE, "kind", "saved_at").withColumns(
-        {"record_no": F.lit(0), "reason": F.lit("unknown kind"), "record": F.lit(None).cast("string")}
-    )
+    parsed = unknown.drop("body").withColumns({"record_no": F.lit(0), "reason": F.lit("unknown kind")})
+    for layout in LAYOUTS:
+        parsed = parsed.unionByName(parse_files(inbox, layout), allowMissingColumns=True)
+    return parsed
 
 
 def accepted_records(parsed: DataFrame, layout: Layout) -> DataFrame:

@@ -4,7 +4,7 @@ Files made for a single camera often lack ``camera_id`` and ``video_path``. Ever
 ``recording`` mapping with the values to use for key columns that the file does not have.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,33 @@ from pyspark.sql import types as T
 
 from lanewatch import schemas
 from lanewatch.errors import require_columns
+from lanewatch.functions.numeric import named
 from lanewatch.sources.writers import CAMERA_FOLDER, CSV_DIALECT
 from lanewatch.storage import any_data_file
 
 RecordingKeys = Mapping[str, str] | None
 
+_NUMBER = r"(?i)\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|infinity) *\z"
+_TRUTH = r"(?i)\A(?:true|false)\z"
+
+
+def _infer_types(text: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cast each of the named text columns to double or boolean if all of its cells allow that."""
+    number, truth, other = 1, 2, 4
+
+    def kind(cell: Column) -> Column:
+        return F.when(cell.rlike(_NUMBER), number).when(cell.rlike(_TRUTH), truth).when(cell.isNotNull(), other)
+
+    kinds = text.agg(*(F.bit_or(kind(named(name))).alias(name) for name in names)).first()
+    types = {None: "double", number: "double", truth: "boolean"}
+    return text.withColumns({name: named(name).cast(types.get(kinds[name], "string")) for name in names})
+
 
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType, infer_others: bool) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    table = reader.csv(path, inferSchema=infer_others)
-    if infer_others:
-        # Declared columns stay text until they are cast, or a camera named 007 would become the number 7.
-        fields = [T.StructField(f.name, T.StringType()) if f.name in schema.names else f for f in table.schema]
-        table = reader.csv(path, schema=T.StructType(fields))
+    table = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False).drop(CAMERA_FOLDER)
+    # Only undeclared columns are inferred, or a camera named 007 would become the number 7.
+    if infer_others and (others := [name for name in table.columns if name not in schema.names]):
+        table = _infer_types(table, others)
     return table.fillna("", [key for key in schemas.RECORDING if key in table.columns])
 
 
@@ -107,9 +121,7 @@ def read_accidents(spark: SparkSession, path: str, recording: RecordingKeys = No
 
 def read_risk_windows(spark: SparkSession, path: str, recording: RecordingKeys = None) -> DataFrame:
     """Windows with whatever features their files hold, and the label if there is one."""
-    keys = [schemas.TIMESERIES[key] for key in schemas.WINDOW]
-    schema = T.StructType([*keys, T.StructField(schemas.LABEL, T.IntegerType())])
-    return read_table(spark, path, schema, [schemas.LABEL], recording, keep_others=True)
+    return read_table(spark, path, schemas.LABELLED_KEYS, [schemas.LABEL], recording, keep_others=True)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -8,18 +8,12 @@ from lanewatch.schemas import RECORDING, WINDOW_ORDER
 from lanewatch.sources.keyed_table import KeyedTable
 
 
-def _extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
-    return T.StructType([*schema, *(T.StructField(name, kind) for name, kind in columns.items())])
-
-
 class Warehouse:
     """A folder of :class:`KeyedTable` objects. ``source_file`` names the delivery that a row came from, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
-        calibrations = _extended(schemas.CAMERA_CONFIG, source_file=T.StringType())
-        history = _extended(schemas.TIMESERIES, source_file=T.StringType())
-        features = dict.fromkeys((*schemas.SIGNALS, *schemas.ROLLING), T.DoubleType())
-        risk_windows = _extended(schemas.TIMESERIES, risk_label=T.IntegerType(), **features)
+        calibrations = schemas.extended(schemas.CAMERA_CONFIG, source_file=T.StringType())
+        history = schemas.extended(schemas.TIMESERIES, source_file=T.StringType())
 
         self.calibrations = KeyedTable(spark, f"{path}/calibrations", calibrations, ["camera_id"])
         # Indicators that can be computed again, because their tracks are kept.
@@ -27,4 +21,4 @@ class Warehouse:
         # Indicators whose tracks are gone.
         self.history = KeyedTable(spark, f"{path}/history", history, RECORDING)
         self.accidents = KeyedTable(spark, f"{path}/accidents", schemas.ACCIDENTS, RECORDING)
-        self.risk_windows = KeyedTable(spark, f"{path}/risk_windows", risk_windows, RECORDING)
+        self.risk_windows = KeyedTable(spark, f"{path}/risk_windows", schemas.RISK_WINDOWS, RECORDING)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lanewatch.session import task_count
+from lanewatch.storage import any_data_file
 
 CAMERA_FOLDER = "camera"
 # RFC 4180: quotes are doubled, backslashes are ordinary and white space is kept.
@@ -40,13 +41,12 @@ def write_by_camera(table: DataFrame, path: str, order: Sequence[str], file_form
 
     Range partitioning spreads a busy camera over several tasks. It samples ``table`` first, so pass a stored one.
     """
-    (
-        _writer(
-            table.withColumn(CAMERA_FOLDER, _camera_folder())
-            .repartitionByRange(task_count(table.sparkSession), CAMERA_FOLDER, *order)
-            .sortWithinPartitions(CAMERA_FOLDER, *order),
-            file_format,
-        )
-        .partitionBy(CAMERA_FOLDER)
-        .save(path)
+    arranged = (
+        table.withColumn(CAMERA_FOLDER, _camera_folder())
+        .repartitionByRange(task_count(table.sparkSession), CAMERA_FOLDER, *order)
+        .sortWithinPartitions(CAMERA_FOLDER, *order)
     )
+    _writer(arranged, file_format).partitionBy(CAMERA_FOLDER).save(path)
+    if any_data_file(table.sparkSession, path) is None:
+        # Without rows there are no camera folders, and only an empty file can tell readers the columns.
+        write_table(table, path, file_format)

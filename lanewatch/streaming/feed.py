@@ -12,6 +12,7 @@ from lanewatch.storage import matching, modified_at, set_modified
 
 # Files may overtake each other by this much of their rows' ``sent_at`` without any row being lost.
 DISORDER_SEC = 10
+REPLAY_BATCH_ROWS = 1_000_000
 _END_OF_TIME = "2200-01-01 00:00:00Z"
 
 
@@ -45,8 +46,12 @@ def close_feed(spark: SparkSession, path: str) -> None:
 
 
 def replay(table: DataFrame, path: str, order: str = "sent_at", batches: int = 3) -> Feed:
-    """Lay out recorded rows, unchanged, as a closed feed in a new folder: for backfills and for rehearsals."""
+    """Lay out recorded rows, unchanged, as a closed feed in a new folder: for backfills and for rehearsals.
+
+    A large table gets more micro-batches than ``batches``, so that their size does not grow with it.
+    """
     spark = table.sparkSession
+    batches = max(batches, math.ceil(table.count() / REPLAY_BATCH_ROWS))
     table.repartitionByRange(max(batches * task_count(spark) - 1, 1), order).write.parquet(path)
     # The file source goes by modification time, while the range order is in the files' names.
     files = matching(spark, f"{path}/part-*")

@@ -27,7 +27,9 @@ from lanewatch.vision.linking import TrackerSettings, link_detections
 # Tracks with neighbouring ids share a state entry: a call for each would be slow, one for a recording unbounded.
 TRACKS_PER_STATE = 256
 
-_LINK_INPUT = pa.schema({"frame_idx": pa.int64(), **dict.fromkeys(BOX, pa.float64()), "embedding": pa.list_(pa.float32())})
+_LINK_INPUT = pa.schema(
+    {"frame_idx": pa.int64(), **dict.fromkeys(BOX, pa.float64()), "embedding": pa.list_(pa.float32())}
+)
 
 
 def live_track_states(detections: DataFrame, settings: TrackerSettings = TrackerSettings()) -> DataFrame:
@@ -64,7 +66,8 @@ def _pair_rows(due: pd.DataFrame, _waiting: pd.DataFrame, last_rows: pd.DataFram
     crosses = (earlier["y_center"] > rows["counting_line_y"]) & (rows["counting_line_y"] >= rows["y_center"])
     crossings = (crosses | rows["crossed"]).groupby(rows["track_id"]).cumsum()
     rows["crossed"] = crossings > 0
-    paired = rows.assign(prev_y=earlier["y_center"], prev_t=earlier["time_sec"], first_crossing=crosses & (crossings == 1))
+    first_crossing = crosses & (crossings == 1)
+    paired = rows.assign(prev_y=earlier["y_center"], prev_t=earlier["time_sec"], first_crossing=first_crossing)
     return paired.tail(len(due)), rows.drop_duplicates("track_id", keep="last")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,14 +19,26 @@ RETENTION_SEC = 30 * 86_400
 Step = Callable[[pd.DataFrame, pd.DataFrame, pd.DataFrame | None], tuple[pd.DataFrame, pd.DataFrame]]
 
 
-def _pack(rows: pd.DataFrame | None) -> bytes | None:
-    return None if rows is None or rows.empty else pa.ipc.serialize_pandas(rows, preserve_index=False).to_pybytes()
+def _pack(rows: pd.DataFrame) -> bytes | None:
+    if rows.empty:
+        return None
+    table, sink = pa.table({name: column.to_numpy() for name, column in rows.items()}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _unpack(data: bytes | None) -> pd.DataFrame | None:
     return None if data is None else pa.ipc.deserialize_pandas(data, use_threads=False)
 
 
+def _distinct_in_order(rows: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
+    columns = [rows[name].to_numpy() for name in reversed(order)]
+    at = np.lexsort(columns)
+    differs = np.any([column[at[1:]] != column[at[:-1]] for column in columns], axis=0)
+    return rows.take(at[np.append(True, differs)])
+
+
 def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column) -> DataFrame:
     end_sec = F.try_divide("frame_count", "fps")
     forget_sec = F.when(end_sec > 0, F.greatest(end_sec, due_sec) + RETENTION_SEC)
@@ -52,23 +65,23 @@ def in_time_order(
     video's start. Rows equal in ``order`` count once. The result has the ``keys``, ``order`` and ``values``
     columns and those that ``step`` adds, which ``adds`` declares.
     """
-    order = list(order)
     rows = _with_deadlines(stream, [*keys, *order, *values], due_sec)
     schema = T.StructType([*rows.select(*keys, *order, *values).schema, *T.StructType.fromDDL(adds)])
 
-    def update(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held, memory = state.get if state.exists else (None, None)
-        arrived = [chunk.drop(columns="sent_at") for chunk in arrivals if len(chunk)]
+        arrived = [chunk.drop(columns=[*keys, "sent_at"]) for chunk in arrivals if len(chunk)]
         if held is None and not arrived:
             state.remove()
             return
         now_ms = state.getCurrentWatermarkMs()
-        known = pd.concat([_unpack(held), *arrived]).drop_duplicates(order).sort_values(order, ignore_index=True)
-        due, waiting = known[known["due_ms"] < now_ms], known[known["due_ms"] >= now_ms]
+        known = _distinct_in_order(pd.concat([_unpack(held), *arrived], ignore_index=True), order)
+        is_due = known["due_ms"].to_numpy() < now_ms
+        due, waiting = known[is_due], known[~is_due]
         if len(due):
             result, remembered = step(due, waiting, _unpack(memory))
             memory = _pack(remembered)
-            yield result[schema.names]
+            yield result.assign(**dict(zip(keys, key)))[schema.names]
         state.update((_pack(waiting), memory))
         wake_ms = waiting["due_ms"].min() if len(waiting) else known["forget_ms"].max()
         if pd.notna(wake_ms):

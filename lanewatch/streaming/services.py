@@ -4,7 +4,6 @@ Rows that are not on time go to the table ``late_rows``, from where a batch corr
 """
 
 import logging
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from lanewatch.ml.scoring import make_scorer
 from lanewatch.operators.alerts import raises_alert
 from lanewatch.operators.calibration import usable_cameras
 from lanewatch.operators.features import ROLLING_ROWS, window_features
+from lanewatch.operators.ordered import last_rows
 from lanewatch.operators.recordings import (
     TRACK_LATENESS_SEC,
     WINDOW_LATENESS_SEC,
@@ -26,9 +26,8 @@ from lanewatch.operators.recordings import (
     with_punctuality,
     with_window_time,
 )
-from lanewatch.operators.ordered import last_rows
 from lanewatch.operators.tracking import confirmed_tracks, track_records
-from lanewatch.schemas import RECORDING, SIGNALS, TRACK, WINDOW, WINDOW_START
+from lanewatch.schemas import RATING, RECORDING, SIGNALS, TRACK, WINDOW, WINDOW_START
 from lanewatch.sources import inbox
 from lanewatch.sources.keyed_table import KeyedTable
 from lanewatch.sources.readers import read_camera_config, read_videos
@@ -47,7 +46,8 @@ def _on_time(
 ) -> DataFrame:
     """The feed's on-time rows. Starts the query that sets the others aside."""
     delivered = schemas.with_sent_at(schema)
-    rows = with_punctuality(with_feed_clock(service.feed.open(service.spark, delivered)), videos, time_sec, lateness_sec)
+    arriving = with_feed_clock(service.feed.open(service.spark, delivered))
+    rows = with_punctuality(arriving, videos, time_sec, lateness_sec)
     service.append("late_rows", rows.where(~F.col("on_time")).select(*delivered.names))
     return rows.where("on_time")
 
@@ -66,6 +66,11 @@ def _close_windows(service: Service, events: DataFrame, batch_id: int) -> DataFr
         return service.append_batch("timeseries", operators.closed_windows(events), batch_id)
 
 
+def _publish(service: Service, rated: DataFrame, batch_id: int) -> None:
+    scores = service.append_batch("scores", rated, batch_id)
+    service.append_batch("alerts", scores.where(raises_alert()), batch_id)
+
+
 def stream_tracks(
     spark: SparkSession, detections: Feed, videos: str, output: str, tracker: TrackerSettings = TrackerSettings()
 ) -> Service:
@@ -107,8 +112,8 @@ def stream_risk_alerts(spark: SparkSession, timeseries: Feed, videos: str, model
     service, score = Service(spark, timeseries, output), make_scorer(load_model(spark, model))
 
     def rate(features: DataFrame, batch_id: int) -> None:
-        rated = score(features).select(*WINDOW, *SIGNALS, "risk_prob", "risk_class")
-        service.append_batch("alerts", service.append_batch("scores", rated, batch_id).where(raises_alert()), batch_id)
+        with cached(features):
+            _publish(service, score(features).select(*WINDOW, *SIGNALS, *RATING), batch_id)
 
     rows = _on_time(service, schemas.TIMESERIES, read_videos(spark, videos), WINDOW_START, WINDOW_LATENESS_SEC)
     service.for_each_batch("alerts", operators.live_window_features(rows), rate)
@@ -135,8 +140,7 @@ def stream_tracks_to_alerts(
             windows = windows.union(recent.withColumn("is_new", F.lit(False)))
         write_table(last_rows(windows, RECORDING, WINDOW_START, ROLLING_ROWS - 1), f"{output}/_recent/{batch_id % 2}")
         rated = score(with_window_time(window_features(windows).where("is_new"), catalogue))
-        rated = rated.select(*WINDOW, "window_time", *SIGNALS, "risk_prob", "risk_class")
-        service.append_batch("alerts", service.append_batch("scores", rated, batch_id).where(raises_alert()), batch_id)
+        _publish(service, rated.select(*WINDOW, "window_time", *SIGNALS, *RATING), batch_id)
 
     rows = _on_time(service, schemas.TRACKS, catalogue, "time_sec", TRACK_LATENESS_SEC)
     service.for_each_batch("alerts", operators.live_track_events(rows, calibrations, whole_windows=True), rate)
@@ -172,15 +176,12 @@ def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Servic
     """
     service = Service(spark, files, output)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as caches:
-            outcomes = inbox.unknown_files(batch)
+    def load(parsed: DataFrame, batch_id: int) -> None:
+        with cached(parsed):
             for layout in inbox.LAYOUTS:
-                rows = caches.enter_context(cached(inbox.parse_files(batch, layout)))
-                service.append_batch(layout.kind, inbox.accepted_records(rows, layout), batch_id)
-                outcomes = outcomes.union(rows.select(*outcomes.columns))
-            service.append_batch("quarantine", inbox.quarantined(outcomes), batch_id)
-            service.append_batch("ledger", inbox.ledger(outcomes), batch_id)
+                service.append_batch(layout.kind, inbox.accepted_records(parsed, layout), batch_id)
+            service.append_batch("quarantine", inbox.quarantined(parsed), batch_id)
+            service.append_batch("ledger", inbox.ledger(parsed), batch_id)
 
-    service.for_each_batch("ingest", files.open(spark, schemas.INBOX_FILES), load)
+    service.for_each_batch("ingest", inbox.parse_all_files(files.open(spark, schemas.INBOX_FILES)), load)
     return service

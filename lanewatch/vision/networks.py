@@ -1,12 +1,13 @@
 """Detection and appearance networks in ONNX format. They need the ``onnx`` extra on the executors."""
 
 import os
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from lanewatch.storage import exists, modified_at
 from lanewatch.vision.detectors import Boxes, BrightBlobs, Perception
 from lanewatch.vision.images import resample
 from lanewatch.vision.linking import overlap
@@ -103,16 +104,26 @@ class OnnxEmbedder:
         return np.concatenate(vectors).reshape(len(boxes.picture), -1)
 
 
-def _load_shipped(model: type, file_name: str):
-    return model(SparkFiles.get(file_name))
+@dataclass(frozen=True)
+class _Shipped:
+    """Loads a network from the executor's own copy of its file. ``version`` tells restarted jobs of new weights."""
+
+    model: type
+    file_name: str
+    version: int
+
+    def __call__(self):
+        return self.model(SparkFiles.get(self.file_name))
 
 
 def onnx_perception(spark: SparkSession, detector_path: str | None, embedder_path: str | None = None) -> Perception:
     """Ship network files to the executors, once each. Without a detection network, bright blobs are detected."""
 
-    def shipped(model: type, path: str):
+    def shipped(model: type, path: str) -> _Shipped:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"No network at {path}")
         spark.sparkContext.addFile(path)
-        return partial(_load_shipped, model, os.path.basename(path))
+        return _Shipped(model, os.path.basename(path), modified_at(spark, path))
 
     return Perception(
         make_detector=shipped(OnnxDetector, detector_path) if detector_path else BrightBlobs,

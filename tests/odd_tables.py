@@ -57,8 +57,9 @@ def _tracks(pick):
                 if pick(range(12)) == 0:
                     time, delays = pick([time - 0.25, time - 90, nan, inf, -inf]), [9_000]
                 x = pick([50.0] * 12 + [0.0, 100.0, 100.5, None, nan, inf])
-                box = x, pick([y] * 20 + [None, nan]), pick([40.0] * 9 + [0.0, None, nan]), pick([80.0] * 9 + [900.0, None])
-                yield camera, video, frame, time, track, *box, _sent(pick, time, delays)
+                centre = x, pick([y] * 20 + [None, nan])
+                size = pick([40.0] * 9 + [0.0, None, nan]), pick([80.0] * 9 + [900.0, None])
+                yield camera, video, frame, time, track, *centre, *size, _sent(pick, time, delays)
 
 
 def _windows(pick):
@@ -76,10 +77,13 @@ def _windows(pick):
 
 def _accidents(pick, windows):
     for camera, video, start, *_ in windows[::6]:
-        time = pick([start + offset for offset in (0.0, 0.5, 0.75, -0.25, 60.0, 300.0, 300.25, 900.0)] + [None, nan, inf])
+        time = pick(
+            [start + offset for offset in (0.0, 0.5, 0.75, -0.25, 60.0, 300.0, 300.25, 900.0)] + [None, nan, inf]
+        )
         for _ in range(pick([1, 1, 2])):
             severity = pick(["low", " Medium ", "HIGH", "\thigh", "unsure", "", None])
-            yield pick([camera] * 9 + ["north"]), pick([video] * 9 + [video.strip()]), pick([1, None]), time, None, severity
+            as_typed = pick([camera] * 9 + ["north"]), pick([video] * 9 + [video.strip()])
+            yield *as_typed, pick([1, None]), time, None, severity
     for camera, video in RECORDINGS[::2]:
         yield camera, video, 1, pick([75.0, 360.0, -1.0]), "made-up crash", "low"
 
@@ -87,7 +91,8 @@ def _accidents(pick, windows):
 def _requests(pick, windows):
     ids = count()
     for camera, video, start, *_ in windows[::3] + [(*RECORDINGS[-1], 0)]:
-        yield next(ids), camera, video, pick([start + 0.0, start + 30.0, start - 3.5, start + 50_000.0, -1e9, 1e12, None, nan, -inf])
+        target = pick([start + 0.0, start + 30.0, start - 3.5, start + 50_000.0, -1e9, 1e12, None, nan, -inf])
+        yield next(ids), camera, video, target
 
 
 def _detections(pick):
@@ -129,7 +134,9 @@ def _config_files(pick):
 
 def _inbox_files(pick):
     """Deliberately corrupted CSV files."""
-    numbers = ["", "2.0", "2.", "+7", "-60", ".5", "2.5", "1e2", "1.5E-3", '"60"', '""', "1e999", "NaN", "Infinity", " 2"]
+    numbers = [
+        "", "2.0", "2.", "+7", "-60", ".5", "2.5", "1e2", "1.5E-3", '"60"', '""', "1e999", "NaN", "Infinity", " 2"
+    ]
     numbers += ["2d", "0x1F", "1_0", "٣", "#ERR", "2147483648", "9223372036854775807", "9223372036854775808", '"2\n"']
     texts = ["", '""', " Low ", "back\\slash\\", '"a, ""b""\r\n\r\nc\\"', '5" nail', "橋", f'"{'""ab,' * 9_000}"']
 

@@ -66,4 +66,6 @@ def write_grid_detector(path: Path) -> str:
 
 def write_quadrant_embedder(path: Path) -> str:
     """Gives the mean brightness of each quarter of a crop, one crop at a time."""
-    return _write(path, [1, 1, 8, 8], [_node("AveragePool", ["pictures"], "result", kernel_shape=[4, 4], strides=[4, 4])])
+    return _write(
+        path, [1, 1, 8, 8], [_node("AveragePool", ["pictures"], "result", kernel_shape=[4, 4], strides=[4, 4])]
+    )

@@ -25,14 +25,19 @@ def crowded_road(seed: int, frames: int) -> list[tuple]:
         lane, hidden = chance.choice([100, 140, 300]), range(first + 9, first + 9 + chance.choice([0, 5, 30, 31]))
         for frame in range(first, first + chance.choice([2, 60, 250])):
             if chance.random() < seen and frame not in hidden:
-                boxes += vehicle([frame], lane + chance.gauss(0, 2), 500 - speed * first + chance.gauss(0, 2), speed, look)
+                boxes += vehicle(
+                    [frame], lane + chance.gauss(0, 2), 500 - speed * first + chance.gauss(0, 2), speed, look
+                )
     return boxes
 
 
 def write_scene(folder: str, boxes: list[tuple], frame_count: int, seed: int = 0) -> str:
     """Write one video's data folder. Rows are shuffled, partly repeated, and sent up to two minutes late."""
     chance = random.Random(seed)
-    rows = [(n, "road", *box, START + timedelta(seconds=box[0] / FPS + chance.choice([0, 1, 45, 120]))) for n, box in enumerate(boxes)]
+    rows = [
+        (n, "road", *box, START + timedelta(seconds=box[0] / FPS + chance.choice([0, 1, 45, 120])))
+        for n, box in enumerate(boxes)
+    ]
     rows += rows[::7]
     write_rows(f"{folder}/detections.parquet", with_sent_at(DETECTIONS), chance.sample(rows, len(rows)))
     write_rows(f"{folder}/videos.parquet", VIDEOS, [("road", "north", START, FPS, frame_count, 1280)])

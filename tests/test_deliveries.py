@@ -26,7 +26,9 @@ def undisputed(records: list[tuple]) -> list[tuple]:
 
 
 def newest(data_dir: str, layout) -> dict:
-    return {recording(file): (file, records) for file, records in read_inbox(records_of(data_dir, "inbox_files"), layout)}
+    return {
+        recording(file): (file, records) for file, records in read_inbox(records_of(data_dir, "inbox_files"), layout)
+    }
 
 
 @pytest.mark.parametrize(
@@ -67,7 +69,9 @@ def test_each_file_is_a_series_of_its_own(spark, data_dir, folder):
     windows = [("", file["file_path"], *record) for file, records in files for record in undisputed(records)]
     write_rows(f"{folder}/traffic_windows.parquet", TIMESERIES, windows)
     features = deliveries.features_from_timeseries_files(spark, data_dir)
-    expected = run_sql(folder, f"SELECT video_path, {', '.join(features.columns[1:])} FROM ({history_sql.WINDOW_FEATURES})")
+    expected = run_sql(
+        folder, f"SELECT video_path, {', '.join(features.columns[1:])} FROM ({history_sql.WINDOW_FEATURES})"
+    )
     assert_same_rows(features, expected)
 
 
@@ -75,7 +79,9 @@ def test_the_newest_file_replaces_its_recording(spark, data_dir):
     winners = newest(data_dir, TIMESERIES_FILES)
     history = rows_of(run_sql(data_dir, f"WITH {history_sql.HISTORY} FROM series"))
     expected = [(*row, None) for row in history if row[:2] not in winners]
-    expected += [(*key, *record, file["file_path"]) for key, (file, records) in winners.items() for record in undisputed(records)]
+    expected += [
+        (*key, *record, file["file_path"]) for key, (file, records) in winners.items() for record in undisputed(records)
+    ]
     assert_same_rows(deliveries.merge_timeseries_files(spark, data_dir), expected)
 
 
@@ -93,7 +99,9 @@ def test_corrected_accident_lists_change_labels_both_ways(spark, data_dir):
 def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, folder):
     tracks, videos, cameras, files, inbox, windows, accidents = (
         f"{odd_dir}/{table}.parquet"
-        for table in ("tracks", "videos", "camera_config", "config_files", "inbox_files", "traffic_windows", "accidents")
+        for table in (
+            "tracks", "videos", "camera_config", "config_files", "inbox_files", "traffic_windows", "accidents"
+        )
     )
     warehouse = f"{folder}/warehouse"
     corrections.store_calibrations(spark, cameras, warehouse)

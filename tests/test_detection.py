@@ -15,6 +15,8 @@ from tests.odd_tables import START, write_rows
 from tests.onnx_models import write_grid_detector, write_quadrant_embedder
 from tests.support import assert_same_rows, csv_rows, run_sql
 
+GREYS = [0, 127, 128, 250, 255]
+
 
 def flood_fill(picture: np.ndarray) -> list[tuple]:
     unseen, objects = {(int(y), int(x)) for y, x in np.argwhere(picture >= 128)}, []
@@ -36,7 +38,7 @@ def pgm(picture: np.ndarray) -> bytes:
 
 
 @settings(deadline=None)
-@given(arrays(np.uint8, array_shapes(min_dims=3, max_dims=3, max_side=7), elements=st.sampled_from([0, 127, 128, 250, 255])))
+@given(arrays(np.uint8, array_shapes(min_dims=3, max_dims=3, max_side=7), elements=st.sampled_from(GREYS)))
 def test_blobs_equal_a_flood_fill(pictures):
     found = zip(*(values.tolist() for values in BrightBlobs()(pictures)))
     expected = [(n, *blob) for n, picture in enumerate(pictures) for blob in flood_fill(picture)]
@@ -46,7 +48,8 @@ def test_blobs_equal_a_flood_fill(pictures):
 def test_detections_of_the_sample_frames_equal_a_flood_fill(spark, sample_dir):
     frames = run_sql(
         sample_dir,
-        """SELECT DISTINCT video_path, frame_idx, frame_idx / fps, frame_width, image FROM frames JOIN videos USING (video_path)
+        """SELECT DISTINCT video_path, frame_idx, frame_idx / fps, frame_width, image
+        FROM frames JOIN videos USING (video_path)
         WHERE fps > 0 AND frame_width > 0 AND frame_idx BETWEEN 1 AND frame_count AND image IS NOT NULL""",
     )
     expected = []
@@ -72,7 +75,8 @@ def inputs(folder):
     picture[16:32, 32:40], picture[16:32, 40:48] = 255, 153
     # Made-up frames, some of them deliberately corrupted.
     images = [pgm(picture), None, pgm(picture)[:-1], b"P6" + pgm(picture)[2:], pgm(np.zeros((8, 8))), pgm(picture)]
-    frames = [("road", n, image) for n, image in enumerate(images, 1)] + [("stuck", 1, images[0]), ("stray", 1, images[0])]
+    frames = [("road", n, image) for n, image in enumerate(images, 1)]
+    frames += [("stuck", 1, images[0]), ("stray", 1, images[0])]
     Path(folder, "frames").mkdir()
     for copy in range(2):
         write_rows(f"{folder}/frames/{copy}.parquet", FRAMES, frames * 2)

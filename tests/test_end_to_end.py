@@ -1,6 +1,8 @@
+import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanewatch.errors import InputError
@@ -8,9 +10,11 @@ from lanewatch.ml.training import ForestSettings
 from lanewatch.operators.indicators import traffic_timeseries
 from lanewatch.operators.lookup import nearest_window
 from lanewatch.plans import end_to_end, training
+from lanewatch.plans.footage import extract_tracks
 from lanewatch.queries import footage, history_sql, models
 from lanewatch.queries.folder import DataFolder
 from lanewatch.schemas import SIGNALS, WINDOW
+from lanewatch.sources.readers import read_tracks
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -20,6 +24,10 @@ def run(spark, odd_dir, folder):
     return partial(end_to_end.tracks_to_assessment, spark, *inputs, folder, forest=ForestSettings(trees=3))
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
 def files(folder: str, stage: str) -> set[Path]:
     return set(Path(folder, stage).rglob("part-*"))
 
@@ -44,9 +52,6 @@ def test_every_video_of_the_footage_is_rated(spark, small_dir):
 
 
 def test_a_stopped_run_carries_on_to_the_same_result(run, folder, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
-
     unbroken = rows_of(run())
     indicators = files(folder, "indicators")
     run(stage="features")
@@ -64,6 +69,30 @@ def test_a_stopped_run_carries_on_to_the_same_result(run, folder, monkeypatch):
     assert files(folder, "training") == model
 
 
+def test_changed_input_files_are_noticed(spark, odd_dir, folder):
+    tracks, camera_config, accidents = DataFolder(spark, odd_dir).paths("tracks", "camera_config", "accidents")
+    labels = shutil.copy(accidents, folder)
+    run = partial(end_to_end.tracks_to_assessment, spark, tracks, camera_config, labels, folder)
+    run(stage="indicators")
+    run(stage="features")
+    pq.write_table(pq.read_table(accidents)[1:], labels)
+    with pytest.raises(InputError, match="needs stage features"):
+        run(stage="training")
+
+
+def test_tracking_that_was_stopped_does_not_detect_again(spark, small_dir, folder, monkeypatch):
+    run = partial(extract_tracks, spark, *DataFolder(spark, small_dir).paths("frames", "videos"), folder)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("lanewatch.plans.footage.write_by_camera", stop)
+        run()
+    detections = files(folder, "detections")
+    run()
+    resumed = rows_of(read_tracks(spark, f"{folder}/tracks"))
+    assert files(folder, "detections") == detections
+    assert_same_rows(run(), resumed, tolerance=0)
+    assert files(folder, "detections") != detections
+
+
 def test_inputs_are_checked_before_a_stage_starts(spark, run, folder):
     with pytest.raises(InputError, match="Unknown stage"):
         run(stage="tracking")

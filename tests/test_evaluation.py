@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, brute_force_auc, rows_of, run_sql
 
 
 def test_a_hand_worked_report(spark):
-    scored = spark.createDataFrame(list(zip(map(int, "0000000111"), map(int, "0000011110"))), "risk_label int, prediction int")
+    scored = spark.createDataFrame(
+        list(zip(map(int, "0000000111"), map(int, "0000011110"))), "risk_label int, prediction int"
+    )
     expected = [
         ("0", 0.833333, 0.714286, 0.769231, 7),
         ("1", 0.5, 0.666667, 0.571429, 3),
@@ -31,18 +33,24 @@ def test_the_roc_area_counts_every_pair(spark):
     scores = [chance.choice([0.0, 0.5, 1.0, chance.random(), chance.random() / 1e7]) for _ in range(900)]
     rows = [("mixed", int(chance.random() < 0.2 + score / 2), score) for score in scores] + [("calm", 0, 0.3)]
     scored = spark.createDataFrame(rows, "camera_id string, risk_label int, risk_prob double")
-    assert_same_rows(roc_auc(scored, ["camera_id"]), [("mixed", brute_force_auc(scored.collect()[:-1])), ("calm", None)])
+    assert_same_rows(
+        roc_auc(scored, ["camera_id"]), [("mixed", brute_force_auc(scored.collect()[:-1])), ("calm", None)]
+    )
 
 
 def test_a_score_exactly_on_a_cut_off_alerts(spark):
     scores = [float(np.nextafter(n / 100, toward)) for n in range(101) for toward in (0, n / 100, 1)]
-    sweep = alert_threshold_sweep(spark.createDataFrame([(1, score) for score in scores], "risk_label int, risk_prob double"))
+    sweep = alert_threshold_sweep(
+        spark.createDataFrame([(1, score) for score in scores], "risk_label int, risk_prob double")
+    )
     expected = [(n, sum(score >= n / 100 for score in scores)) for n in range(1, 100)]
     assert_same_rows(sweep.select("threshold_pct", "true_alerts"), expected)
 
 
 def test_every_row_donates_its_features_exactly_once(spark):
-    rows = spark.range(3_000).selectExpr("'north' camera_id", "'road' video_path", "id window_start_sec", "id a", "-id b")
+    rows = spark.range(3_000).selectExpr(
+        "'north' camera_id", "'road' video_path", "id window_start_sec", "id a", "-id b"
+    )
     pairs = [(row.a, *row.donor) for row in with_donor(rows, ["a", "b"], 3_000).collect()]
     assert sorted(pair[1:] for pair in pairs) == [(n, -n) for n in range(3_000)]
     assert abs(np.corrcoef(np.array(pairs).T)[0, 1]) < 0.1
@@ -60,7 +68,9 @@ def test_speed_percentiles(spark, data_dir):
     for camera, *_, speed in rows_of(run_sql(data_dir, tracks_sql.INSTANT_SPEEDS)):
         speeds[camera].append(speed * 3.6)
     result = rows_of(tracks.speed_percentiles(spark, data_dir))
-    assert {camera: samples for camera, samples, *_ in result} == {camera: len(values) for camera, values in speeds.items()}
+    assert {camera: samples for camera, samples, *_ in result} == {
+        camera: len(values) for camera, values in speeds.items()
+    }
     for camera, _, *estimates in result:
         assert_near_in_rank(speeds[camera], dict(zip((0.15, 0.5, 0.85), estimates)))
 
@@ -92,5 +102,7 @@ def test_distinct_vehicles(spark, data_dir):
 
 def test_sketches_of_separate_runs_merge(spark, odd_dir):
     data = DataFolder(spark, odd_dir)
-    early, late = (daily_vehicle_sketches(data.tracks.where(half), data.videos) for half in ("frame_idx < 240", "frame_idx >= 240"))
+    early, late = (
+        daily_vehicle_sketches(data.tracks.where(half), data.videos) for half in ("frame_idx < 240", "frame_idx >= 240")
+    )
     assert_same_rows(distinct_vehicles(early.union(late)), tracks.distinct_vehicles(spark, odd_dir))

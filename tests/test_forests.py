@@ -110,7 +110,9 @@ def test_distributed_scoring_equals_broadcast_scoring(forest, unseen):
 
 
 def test_a_fit_does_not_depend_on_the_layout_of_its_rows(forest, training):
-    assert_same_rows(fit_forest(training.orderBy("noise").repartition(5), FEATURES, SMALL).nodes, forest.nodes, tolerance=0)
+    assert_same_rows(
+        fit_forest(training.orderBy("noise").repartition(5), FEATURES, SMALL).nodes, forest.nodes, tolerance=0
+    )
 
 
 def test_several_fits_make_up_one_forest_of_different_bounded_trees(training):

@@ -50,7 +50,9 @@ def test_running_totals_carry_across_blocks(series):
 
 def test_ranks_hold_for_any_order(series):
     order = [F.desc_nulls_first("value"), "time"]
-    assert_same_rows(with_rank(series, "rank", ["key"], order), series.select("*", F.row_number().over(whole_series(*order))))
+    assert_same_rows(
+        with_rank(series, "rank", ["key"], order), series.select("*", F.row_number().over(whole_series(*order)))
+    )
 
 
 def test_neighbours_are_found_at_any_distance(spark, series):
@@ -71,7 +73,9 @@ def test_neighbours_are_found_at_any_distance(spark, series):
 
 def test_spans_meet_each_of_their_points_once(spark, series):
     spans = [(key, time, time + length) for key, time, _ in ROWS[::15] for length in (0, 700, 50_000)]
-    expected = [(*span, time, value) for span in spans for k, time, value in ROWS if k == span[0] and span[1] <= time <= span[2]]
+    expected = [
+        (*span, time, value) for span in spans for k, time, value in ROWS if k == span[0] and span[1] <= time <= span[2]
+    ]
     table = spark.createDataFrame(spans, "key string, low long, high long")
     assert_same_rows(join_spans(table, F.col("low"), F.col("high"), series, "time", ["key"], 1_000), expected)
 

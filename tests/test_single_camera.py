@@ -61,7 +61,9 @@ def test_indicators_and_features_match_the_hand_worked_values(spark, files):
     series = build_timeseries(spark, f"{files}/tracks.csv", f"{files}/camera.json", f"{files}/out", RECORDING)
     assert_same_rows(series.drop(*RECORDING), TIMESERIES, 1e-6)
 
-    rows = build_risk_windows(spark, f"{files}/out/timeseries", f"{files}/out", f"{files}/accidents.csv", recording=RECORDING)
+    rows = build_risk_windows(
+        spark, f"{files}/out/timeseries", f"{files}/out", f"{files}/accidents.csv", recording=RECORDING
+    )
     speed = [name for name in FEATURES if name.startswith("speed") and name[-1].isdigit()]
     assert_same_rows(rows.select("window_start_sec", "risk_label", "flow_mean_3", *speed), ROLLED, 1e-6)
 
@@ -77,8 +79,12 @@ def test_a_shorter_lead_time_labels_fewer_windows(spark, files):
 
 
 def test_speed_in_metres_per_second_is_enough_and_other_numbers_become_features(spark, files):
-    (files / "series.csv").write_text("window_start_sec,flow_count,speed_mean_mps,occupancy_mean,rain_mm,sky\n0,2.0,10,,4,grey\n")
-    rows = build_risk_windows(spark, f"{files}/series.csv", f"{files}/out", f"{files}/accidents.csv", recording=RECORDING)
+    (files / "series.csv").write_text(
+        "window_start_sec,flow_count,speed_mean_mps,occupancy_mean,rain_mm,sky\n0,2.0,10,,4,grey\n"
+    )
+    rows = build_risk_windows(
+        spark, f"{files}/series.csv", f"{files}/out", f"{files}/accidents.csv", recording=RECORDING
+    )
     assert_same_rows(rows.select("flow_count", "speed_t", "occ_t"), [(2, 36.0, 0.0)])
     features = load_feature_matrix(spark, f"{files}/out/risk_windows").first().features
     assert features[:7] == [2, 10, 0, 4, 2, 36, 0]
@@ -104,7 +110,9 @@ def test_an_invalid_calibration_is_reported_and_replaces_the_earlier_output(spar
     (files / "camera.json").write_text(json.dumps(CALIBRATION | {"roi": CALIBRATION["roi"] | {"x_max": 0}}))
     assert build_timeseries(spark, *arguments).isEmpty()
     assert csv_rows(files / "out/timeseries") == []
-    assert csv_rows(files / "out/unusable_cameras") == [{"camera_id": "007", "track_rows": "19", "config_status": "bad_roi"}]
+    assert csv_rows(files / "out/unusable_cameras") == [
+        {"camera_id": "007", "track_rows": "19", "config_status": "bad_roi"}
+    ]
 
 
 @pytest.mark.usefixtures("spark")
@@ -115,12 +123,16 @@ def test_the_command_line_runs_from_tracks_to_a_rating(files, capsys):
         main(["tracks-to-assessment", *options])
     main(["tracks-to-assessment", *options, "--camera-id=007", "--video-path=v", "--lead-time-sec=60", "--trees=5"])
     assert "02:00" in capsys.readouterr().out
-    (line,) = [line for file in (files / "out/assessment/printable").glob("*.txt") for line in file.read_text().splitlines()]
+    (line,) = [
+        line for file in (files / "out/assessment/printable").glob("*.txt") for line in file.read_text().splitlines()
+    ]
     assert line.startswith("007 v at 02:00: flow 0.00 vehicles, speed 0.00 km/h, occupancy 0.010, risk 0.")
 
 
 def test_options_become_the_jobs_arguments():
-    given = build_parser().parse_args("stream-tracks --detections d --videos v --output o --max-age 9 --stop-when-drained".split())
+    given = build_parser().parse_args(
+        "stream-tracks --detections d --videos v --output o --max-age 9 --stop-when-drained".split()
+    )
     arguments = {name: bind(None, given) for name, bind in given.bindings.items()}
     assert (arguments["detections"].path, arguments["detections"].stop_when_drained) == ("d", True)
     assert (arguments["tracker"].max_age, arguments["tracker"].n_init) == (9, 3)

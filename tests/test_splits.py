@@ -32,7 +32,9 @@ def test_labels_share_the_held_out_places_by_largest_remainder(spark):
     split = stratified_split(spark.createDataFrame(rows, LABELLED), by=["camera_id"])
     held = Counter((row.camera_id, row.risk_label) for row in split.where("is_test").collect())
     assert places(7, 3) == [2, 1]
-    assert held == {(f"{safe}+{risky}", label): n for safe, risky in sizes for label, n in enumerate(places(safe, risky))}
+    assert held == {
+        (f"{safe}+{risky}", label): n for safe, risky in sizes for label, n in enumerate(places(safe, risky))
+    }
 
 
 def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark):
@@ -47,7 +49,9 @@ def test_the_history_is_split_exactly(spark, data_dir):
     split = models.stratified_split(spark, data_dir)
     assert_same_rows(split.drop("is_test"), run_sql(data_dir, history_sql.LABELLED_WINDOWS).select(split.columns[:-1]))
     counts = Counter(row[3:] for row in rows_of(split))
-    assert [counts[0, True], counts[1, True]] == places(*(counts[label, True] + counts[label, False] for label in (0, 1)))
+    assert [counts[0, True], counts[1, True]] == places(
+        *(counts[label, True] + counts[label, False] for label in (0, 1))
+    )
 
 
 @pytest.mark.parametrize("labels", [[0, 0, 0, 1], [1, 1, 1], [], [0, 0, 1, 1, 2], [0, 0, 1, 1, None]])
@@ -57,7 +61,9 @@ def test_labels_that_cannot_be_split_are_refused(spark, labels):
 
 
 def test_weights_count_training_rows_only(spark):
-    split = spark.createDataFrame(labelled([0] * 7 + [1] * 8), LABELLED).withColumn("is_test", F.col("window_start_sec") >= 600)
+    split = spark.createDataFrame(labelled([0] * 7 + [1] * 8), LABELLED).withColumn(
+        "is_test", F.col("window_start_sec") >= 600
+    )
     assert_same_rows(balanced_weights(split).select("risk_label", "weight"), [(0, 10 / 14)] * 7 + [(1, 10 / 6)] * 3)
 
 
@@ -71,8 +77,12 @@ def test_both_sides_are_written(spark, folder):
 
 def test_the_latest_recordings_are_held_out_whole(spark):
     days = {"a": 0, "b": 5, "c": 3, "Z": 3, "é": 3, "d": 1, "e": 2}
-    videos = spark.createDataFrame([(v, START + timedelta(d)) for v, d in days.items()], "video_path string, started_at timestamp")
-    rows = spark.createDataFrame([("north", video, start, 0) for video in [*days, "unlisted"] for start in (0, 60)], LABELLED)
+    videos = spark.createDataFrame(
+        [(v, START + timedelta(d)) for v, d in days.items()], "video_path string, started_at timestamp"
+    )
+    rows = spark.createDataFrame(
+        [("north", video, start, 0) for video in [*days, "unlisted"] for start in (0, 60)], LABELLED
+    )
     split = later_recordings_split(rows, videos).select("video_path", "is_test")
     assert_same_rows(split, [(video, video in "béc") for video in days] * 2)
 

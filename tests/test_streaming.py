@@ -94,7 +94,9 @@ def test_rolling_features_survive_restarts_and_set_late_rows_aside(spark, odd_di
 def test_windows_and_alerts_come_out_while_running_and_once_despite_a_crash(spark, odd_dir, folder, crash_and_restart):
     feed = replayed(spark, odd_dir, "tracks", folder)
     lookups = [f"{odd_dir}/{table}.parquet" for table in ("videos", "camera_config", "forest_nodes")]
-    service = crash_and_restart(lambda: services.stream_tracks_to_alerts(spark, feed, *lookups, f"{folder}/out"), "alerts")
+    service = crash_and_restart(
+        lambda: services.stream_tracks_to_alerts(spark, feed, *lookups, f"{folder}/out"), "alerts"
+    )
     assert_same_rows(service.read("timeseries"), run_sql(odd_dir, live_sql.ON_TIME_TIMESERIES))
     assert_same_rows(service.read("alerts"), run_sql(odd_dir, live_sql.ON_TIME_TRACK_ALERTS))
     assert spark.read.parquet(f"{folder}/out/timeseries").select("batch").distinct().count() > 2
@@ -110,7 +112,9 @@ def test_the_alert_table_holds_the_medium_and_high_scores_once(spark, odd_dir, f
 
 def test_a_repeated_batch_does_not_change_the_camera_status(spark, odd_dir, folder, crash_and_restart):
     feed = replayed(spark, odd_dir, "traffic_windows", folder)
-    crash_and_restart(lambda: services.stream_camera_status(spark, feed, f"{odd_dir}/videos.parquet", folder), "changes")
+    crash_and_restart(
+        lambda: services.stream_camera_status(spark, feed, f"{odd_dir}/videos.parquet", folder), "changes"
+    )
     assert_same_rows(services.camera_status_table(spark, folder).read(), run_sql(odd_dir, history_sql.CAMERA_STATUS))
 
 
@@ -118,7 +122,9 @@ def expected_ledger(data_dir: str) -> list[tuple]:
     layouts, ledger = {layout.kind: layout for layout in LAYOUTS}, []
     for file in records_of(data_dir, "inbox_files"):
         result = file["kind"] in layouts and read_file(file["body"], layouts[file["kind"]])
-        ledger.append((file["file_path"], file["kind"], *(("loaded", len(result[0]), result[1]) if result else ("refused", 0, 0))))
+        ledger.append(
+            (file["file_path"], file["kind"], *(("loaded", len(result[0]), result[1]) if result else ("refused", 0, 0)))
+        )
     return ledger
 
 

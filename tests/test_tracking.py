@@ -32,8 +32,12 @@ SCENES = {
     "stranger where a lost vehicle would be": [vehicle([1, 2, 3], look=RED), vehicle([8, 9, 10], look=BLUE)],
     "look-alike far away": [vehicle([1, 2, 3], look=RED), vehicle([5, 6, 7], x=900.0, look=RED)],
     "too fast to overlap itself": [vehicle(range(1, 8), speed=-110.0, look=RED)],
-    "passing through each other": [vehicle(range(1, 30), look=RED), vehicle(range(1, 30), y=600.0, speed=15.0, look=BLUE)],
-    "useless looks": [[box for n, look in enumerate([RED, [], [0.0, 0.0], [None, 1.0], None], 1) for box in vehicle([n], look=look)]],
+    "passing through each other": [
+        vehicle(range(1, 30), look=RED), vehicle(range(1, 30), y=600.0, speed=15.0, look=BLUE)
+    ],
+    "useless looks": [
+        [box for n, look in enumerate([RED, [], [0.0, 0.0], [None, 1.0], None], 1) for box in vehicle([n], look=look)]
+    ],
 }
 
 
@@ -58,7 +62,9 @@ def test_a_confirmed_track_coasts_through_gaps_and_to_the_end_of_the_video(spark
     assert len(csv_rows(Path(folder, "out/tracks/camera=north"))) == 12
 
 
-@pytest.mark.parametrize("settings", [TrackerSettings(), TrackerSettings(max_age=3, n_init=2)], ids=["default", "hasty"])
+@pytest.mark.parametrize(
+    "settings", [TrackerSettings(), TrackerSettings(max_age=3, n_init=2)], ids=["default", "hasty"]
+)
 def test_blocks_do_not_change_the_result(spark, folder, settings):
     data = DataFolder(spark, write_scene(folder, crowded_road(seed=1, frames=1_500), frame_count=1_600))
     boxes = vehicle_boxes(data.detections, data.videos)
