@@ -52,7 +52,9 @@ def replay(table: DataFrame, path: str, order: str = "sent_at", batches: int = 3
     """
     spark = table.sparkSession
     batches = max(batches, math.ceil(table.count() / REPLAY_BATCH_ROWS))
-    table.repartitionByRange(max(batches * task_count(spark) - 1, 1), order).write.parquet(path)
+    # The row number lets a crowd of rows sent at the same moment be cut into several files.
+    numbered = table.withColumn("_row", F.monotonically_increasing_id())
+    numbered.repartitionByRange(max(batches * task_count(spark) - 1, 1), order, "_row").drop("_row").write.parquet(path)
     # The file source goes by modification time, while the range order is in the files' names.
     files = matching(spark, f"{path}/part-*")
     newest_sec = modified_at(spark, files[0]) // 1000

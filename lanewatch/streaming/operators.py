@@ -5,12 +5,12 @@ column expressions as in the batch jobs.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.arrays import follow_to_root
+from lanewatch.arrays import first_of_each, follow_to_root
 from lanewatch.functions.numeric import nan_to_null
 from lanewatch.functions.traffic import is_plausible, roi_area, step_speed, window_start
 from lanewatch.operators.detection import sound_vehicle_boxes
@@ -27,26 +27,31 @@ from lanewatch.vision.linking import TrackerSettings, link_detections
 # Tracks with neighbouring ids share a state entry: a call for each would be slow, one for a recording unbounded.
 TRACKS_PER_STATE = 256
 
-_LINK_INPUT = pa.schema(
-    {"frame_idx": pa.int64(), **dict.fromkeys(BOX, pa.float64()), "embedding": pa.list_(pa.float32())}
-)
+
+def _with_columns(rows: pa.Table, **columns: ArrayLike) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
+def _stacked(*parts: pa.Table | None) -> pa.Table:
+    return pa.concat_tables([part for part in parts if part is not None], promote_options="default")
 
 
 def live_track_states(detections: DataFrame, settings: TrackerSettings = TrackerSettings()) -> DataFrame:
     """Each vehicle detection with its ``track_id`` and its track's state, exactly as the batch tracker gives them."""
 
-    def link(due: pd.DataFrame, waiting: pd.DataFrame, recent: pd.DataFrame | None):
-        stretch = pd.concat([recent, due, waiting], ignore_index=True)
-        previous, state = link_detections(pa.Table.from_pandas(stretch, _LINK_INPUT), settings)
-        numbered = np.zeros(0, dtype=int) if recent is None else recent["track_id"].to_numpy()
+    def link(due: pa.Table, waiting: pa.Table, recent: pa.Table | None) -> tuple[pa.Table, pa.Table]:
+        previous, state = link_detections(_stacked(recent, due, waiting), settings)
+        numbered = recent["track_id"].to_numpy() if recent else np.zeros(0, dtype=int)
         fresh = slice(len(numbered), len(numbered) + len(due))
-        started = (0 if recent is None else recent["started"].max()) + np.cumsum(previous[fresh] < 0)
+        tracks_so_far = (recent["tracks_so_far"][-1].as_py() if recent else 0) + np.cumsum(previous[fresh] < 0)
         parent = np.arange(fresh.stop)
         parent[fresh] = np.where(previous[fresh] < 0, parent[fresh], previous[fresh])
-        due = due.assign(track_id=np.append(numbered, started)[follow_to_root(parent)[fresh]], started=started)
-        recent = pd.concat([recent, due])
-        recent = recent[recent["frame_idx"] >= due["frame_idx"].max() - settings.look_back]
-        return due.assign(**{name: values[fresh] for name, values in state.items()}, embedding=None), recent
+        track_id = np.append(numbered, tracks_so_far)[follow_to_root(parent)[fresh]]
+        due = _with_columns(due, track_id=track_id, tracks_so_far=tracks_so_far)
+        recent = _stacked(recent, due)
+        frames = recent["frame_idx"].to_numpy()
+        state = {name: values[fresh] for name, values in state.items()} | {"embedding": pa.nulls(len(due))}
+        return _with_columns(due, **state), recent.filter(frames >= frames[-1] - settings.look_back)
 
     return in_time_order(
         centred_boxes(sound_vehicle_boxes(detections).where(in_video())),
@@ -60,15 +65,18 @@ def live_track_states(detections: DataFrame, settings: TrackerSettings = Tracker
     )
 
 
-def _pair_rows(due: pd.DataFrame, _waiting: pd.DataFrame, last_rows: pd.DataFrame | None):
-    rows = pd.concat([last_rows, due.assign(crossed=False)], ignore_index=True)
-    earlier = rows.groupby("track_id")[["y_center", "time_sec"]].shift()
-    crosses = (earlier["y_center"] > rows["counting_line_y"]) & (rows["counting_line_y"] >= rows["y_center"])
-    crossings = (crosses | rows["crossed"]).groupby(rows["track_id"]).cumsum()
-    rows["crossed"] = crossings > 0
-    first_crossing = crosses & (crossings == 1)
-    paired = rows.assign(prev_y=earlier["y_center"], prev_t=earlier["time_sec"], first_crossing=first_crossing)
-    return paired.tail(len(due)), rows.drop_duplicates("track_id", keep="last")
+def _pair_rows(due: pa.Table, _waiting: pa.Table, last_rows: pa.Table | None) -> tuple[pa.Table, pa.Table]:
+    """Remembers each track's last row, and whether the track had ``crossed`` by then."""
+    rows = _stacked(last_rows, _with_columns(due, crossed=pa.nulls(len(due), pa.bool_()))).sort_by("track_id")
+    track, y, time, line = (rows[name].to_numpy() for name in ("track_id", "y_center", "time_sec", "counting_line_y"))
+    opens = first_of_each(track)
+    prev_y, prev_t = (np.where(opens, np.nan, np.roll(values, 1)) for values in (y, time))
+    crossings = np.flatnonzero(((prev_y > line) & (line >= y)) | rows["crossed"].fill_null(False).to_numpy())
+    first_crossing = np.zeros(len(rows), dtype=bool)
+    first_crossing[crossings[first_of_each(track[crossings])]] = True
+    paired = _with_columns(rows, prev_y=prev_y, prev_t=prev_t, first_crossing=first_crossing)
+    last_rows = _with_columns(rows, crossed=np.isin(track, track[crossings])).filter(np.roll(opens, -1))
+    return paired.filter(rows["crossed"].is_null()), last_rows
 
 
 def live_track_events(tracks: DataFrame, camera_config: DataFrame, whole_windows: bool = False) -> DataFrame:
@@ -108,10 +116,14 @@ def closed_windows(events: DataFrame) -> DataFrame:
 _LAGS = {(n, signal): f"{signal}_{n}" for n in range(1, ROLLING_ROWS) for signal in SIGNALS}
 
 
-def _look_back(due: pd.DataFrame, _waiting: pd.DataFrame, earlier: pd.DataFrame | None):
-    rows = pd.concat([earlier, due], ignore_index=True)
-    lagged = rows.assign(**{column: rows[signal].shift(n) for (n, signal), column in _LAGS.items()})
-    return lagged.tail(len(due)), rows.tail(ROLLING_ROWS - 1)
+def _look_back(due: pa.Table, _waiting: pa.Table, earlier: pa.Table | None) -> tuple[pa.Table, pa.Table]:
+    """Remembers a recording's last windows as they came, with their nulls."""
+    rows = _stacked(earlier, due)
+    lags = {
+        column: pa.chunked_array([pa.nulls(n, pa.float64()), *rows[signal].chunks])[: len(rows)]
+        for (n, signal), column in _LAGS.items()
+    }
+    return _with_columns(rows, **lags)[-len(due) :], rows[-(ROLLING_ROWS - 1) :]
 
 
 def live_window_features(windows: DataFrame) -> DataFrame:

@@ -5,38 +5,38 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewatch.functions.clock import wall_clock
+from lanewatch.schemas import extended
 
 # A key's memory is kept this long after its recording has ended, and for good if the end is not known.
 RETENTION_SEC = 30 * 86_400
 
 # (rows now due, rows still waiting, memory or None) -> (the due rows with their added columns, new memory)
-Step = Callable[[pd.DataFrame, pd.DataFrame, pd.DataFrame | None], tuple[pd.DataFrame, pd.DataFrame]]
+Step = Callable[[pa.Table, pa.Table, pa.Table | None], tuple[pa.Table, pa.Table]]
 
 
-def _pack(rows: pd.DataFrame) -> bytes | None:
-    if rows.empty:
-        return None
-    table, sink = pa.table({name: column.to_numpy() for name, column in rows.items()}), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write(table)
+def _pack(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write(rows)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(data: bytes | None) -> pd.DataFrame | None:
-    return None if data is None else pa.ipc.deserialize_pandas(data, use_threads=False)
+def _unpack(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
 
 
-def _distinct_in_order(rows: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
+def _distinct_in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     columns = [rows[name].to_numpy() for name in reversed(order)]
     at = np.lexsort(columns)
-    differs = np.any([column[at[1:]] != column[at[:-1]] for column in columns], axis=0)
-    return rows.take(at[np.append(True, differs)])
+    repeats = np.all([column[at[1:]] == column[at[:-1]] for column in columns], axis=0)
+    return rows.take(np.delete(at, np.flatnonzero(repeats)))
 
 
 def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column) -> DataFrame:
@@ -46,10 +46,29 @@ def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column)
         *columns,
         "sent_at",
         F.unix_millis(wall_clock("started_at", due_sec)).alias("due_ms"),
-        F.unix_millis(wall_clock("started_at", forget_sec)).cast("double").alias("forget_ms"),
+        F.unix_millis(wall_clock("started_at", forget_sec)).alias("forget_ms"),
     )
 
 
+def _bundled(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Pack each key's distinct rows into bundles where they are read.
+
+    Copies and repeated keys then stay out of the shuffle, and a busy key's task gets a few ready-made arrays.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch)
+            payload = table.drop_columns([*keys, "sent_at"])
+            groups = table.append_column("at", [np.arange(len(table))]).group_by(keys, use_threads=False)
+            groups = groups.aggregate([("sent_at", "max"), ("at", "list")])
+            bundles = [_pack(_distinct_in_order(payload.take(at.values), order)) for at in groups["at_list"]]
+            labels = groups.select([*keys, "sent_at_max"]).rename_columns([*keys, "sent_at"])
+            yield from labels.append_column("bundle", pa.array(bundles, pa.binary())).to_batches()
+
+    return rows.mapInArrow(bundle, extended(rows.select(*keys, "sent_at").schema, bundle=T.BinaryType()))
+
+
 def in_time_order(
     stream: DataFrame,
     keys: Sequence[str],
@@ -69,24 +88,27 @@ def in_time_order(
     schema = T.StructType([*rows.select(*keys, *order, *values).schema, *T.StructType.fromDDL(adds)])
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now_ms = state.getCurrentWatermarkMs()
         held, memory = state.get if state.exists else (None, None)
-        arrived = [chunk.drop(columns=[*keys, "sent_at"]) for chunk in arrivals if len(chunk)]
-        if held is None and not arrived:
+        arrived = [_unpack(bundle) for chunk in arrivals if len(chunk) for bundle in chunk["bundle"]]
+        if not held and not arrived:
             state.remove()
             return
-        now_ms = state.getCurrentWatermarkMs()
-        known = _distinct_in_order(pd.concat([_unpack(held), *arrived], ignore_index=True), order)
+        # A row that is overdue on arrival is a repeated delivery of one that has already taken effect.
+        parts = [part.filter(part["due_ms"].to_numpy() >= now_ms) for part in arrived]
+        known = _distinct_in_order(pa.concat_tables([_unpack(held), *parts] if held else parts), order)
         is_due = known["due_ms"].to_numpy() < now_ms
-        due, waiting = known[is_due], known[~is_due]
+        due, waiting = known.filter(is_due), known.filter(~is_due)
         if len(due):
-            result, remembered = step(due, waiting, _unpack(memory))
+            result, remembered = step(due, waiting, memory and _unpack(memory))
             memory = _pack(remembered)
-            yield result.assign(**dict(zip(keys, key)))[schema.names]
-        state.update((_pack(waiting), memory))
-        wake_ms = waiting["due_ms"].min() if len(waiting) else known["forget_ms"].max()
-        if pd.notna(wake_ms):
-            state.setTimeoutTimestamp(max(int(wake_ms), now_ms, 1))
-
-    return rows.groupBy(*keys).applyInPandasWithState(
+            yield result.select(schema.names[len(keys) :]).to_pandas(use_threads=False).assign(**dict(zip(keys, key)))
+        state.update((_pack(waiting) if len(waiting) else None, memory))
+        wake_ms = pc.min(waiting["due_ms"]) if len(waiting) else pc.max(pa.concat_tables([due, *arrived])["forget_ms"])
+        if wake_ms.is_valid:
+            state.setTimeoutTimestamp(max(wake_ms.as_py(), now_ms, 1))
+
+    by_key = _bundled(rows, keys, order).groupBy(*keys)
+    return by_key.applyInPandasWithState(
         update, schema, "waiting binary, memory binary", "append", GroupStateTimeout.EventTimeTimeout
     )
