@@ -50,8 +50,8 @@ def live_track_states(detections: DataFrame, settings: TrackerSettings = Tracker
         due = _with_columns(due, track_id=track_id, tracks_so_far=tracks_so_far)
         recent = _stacked(recent, due)
         frames = recent["frame_idx"].to_numpy()
-        state = {name: values[fresh] for name, values in state.items()} | {"embedding": pa.nulls(len(due))}
-        return _with_columns(due, **state), recent.filter(frames >= frames[-1] - settings.look_back)
+        linked = _with_columns(due, **{name: values[fresh] for name, values in state.items()})
+        return linked, recent.filter(frames >= frames[-1] - settings.look_back)
 
     return in_time_order(
         centred_boxes(sound_vehicle_boxes(detections).where(in_video())),
@@ -62,7 +62,7 @@ def live_track_states(detections: DataFrame, settings: TrackerSettings = Tracker
         due_sec=F.try_divide(F.col("frame_idx") + settings.max_gap, "fps") + TRACK_LATENESS_SEC,
         step=link,
         adds=f"track_id long, {MOTION_STATE}",
-    )
+    ).drop("embedding")
 
 
 def _pair_rows(due: pa.Table, _waiting: pa.Table, last_rows: pa.Table | None) -> tuple[pa.Table, pa.Table]:

@@ -13,9 +13,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewatch.functions.clock import wall_clock
 from lanewatch.schemas import extended
+from lanewatch.session import task_count
 
 # A key's memory is kept this long after its recording has ended, and for good if the end is not known.
 RETENTION_SEC = 30 * 86_400
+BUNDLE_ROWS = 10_000
+
+_STATE = "waiting binary, memory binary"
 
 # (rows now due, rows still waiting, memory or None) -> (the due rows with their added columns, new memory)
 Step = Callable[[pa.Table, pa.Table, pa.Table | None], tuple[pa.Table, pa.Table]]
@@ -69,6 +73,22 @@ def _bundled(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return rows.mapInArrow(bundle, extended(rows.select(*keys, "sent_at").schema, bundle=T.BinaryType()))
 
 
+def _unbundled(bundles: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Deal a key's bundles out to different tasks and unpack them, so that what follows is spread evenly."""
+
+    def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [_unpack(bundle) for bundle in batch["bundle"].to_pylist()]
+            labels = batch.select(keys).take(np.repeat(np.arange(len(parts)), [len(part) for part in parts]))
+            rows = pa.table([*labels.columns, *pa.concat_tables(parts).combine_chunks().columns], schema.names)
+            yield from rows.to_batches(BUNDLE_ROWS)
+
+    tasks = task_count(bundles.sparkSession)
+    # This has to be a column of its own: Spark cannot shuffle the state operator's rows without a projection.
+    dealt = bundles.withColumn("task", F.pmod(F.hash(*keys).cast("long") + F.col("part"), tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").mapInArrow(unbundle, schema)
+
+
 def in_time_order(
     stream: DataFrame,
     keys: Sequence[str],
@@ -82,7 +102,8 @@ def in_time_order(
 
     ``stream`` has a watermark on ``sent_at`` and the catalogue's timing columns; ``due_sec`` counts from the
     video's start. Rows equal in ``order`` count once. The result has the ``keys``, ``order`` and ``values``
-    columns and those that ``step`` adds, which ``adds`` declares.
+    columns and those that ``step`` adds, which ``adds`` declares. It begins after a shuffle, so a micro-batch of it
+    can be read several times without touching the state again.
     """
     rows = _with_deadlines(stream, [*keys, *order, *values], due_sec)
     schema = T.StructType([*rows.select(*keys, *order, *values).schema, *T.StructType.fromDDL(adds)])
@@ -102,13 +123,18 @@ def in_time_order(
         if len(due):
             result, remembered = step(due, waiting, memory and _unpack(memory))
             memory = _pack(remembered)
-            yield result.select(schema.names[len(keys) :]).to_pandas(use_threads=False).assign(**dict(zip(keys, key)))
+            result = result.select(schema.names[len(keys) :])
+            packed = [_pack(result.slice(at, BUNDLE_ROWS)) for at in range(0, len(result), BUNDLE_ROWS)]
+            yield pd.DataFrame({**dict(zip(keys, key)), "part": range(len(packed)), "bundle": packed})
         state.update((_pack(waiting) if len(waiting) else None, memory))
         wake_ms = pc.min(waiting["due_ms"]) if len(waiting) else pc.max(pa.concat_tables([due, *arrived])["forget_ms"])
         if wake_ms.is_valid:
             state.setTimeoutTimestamp(max(wake_ms.as_py(), now_ms, 1))
 
-    by_key = _bundled(rows, keys, order).groupBy(*keys)
-    return by_key.applyInPandasWithState(
-        update, schema, "waiting binary, memory binary", "append", GroupStateTimeout.EventTimeTimeout
+    bundles = extended(rows.select(*keys).schema, part=T.IntegerType(), bundle=T.BinaryType())
+    results = (
+        _bundled(rows, keys, order)
+        .groupBy(*keys)
+        .applyInPandasWithState(update, bundles, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
+    return _unbundled(results, keys, schema)
