@@ -20,6 +20,7 @@ from lanewatch.ml.forest import Forest
 from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, label_counts, stratified_split
 from lanewatch.ml.training import NODE_BITS, ForestSettings, features_per_split, fit_forest
 from lanewatch.operators.features import feature_array, select_features
+from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW, extended
 from lanewatch.session import task_count
 from lanewatch.storage import materialize, scratch_folder
@@ -117,7 +118,7 @@ def fit_camera_forests(
         return pa.concat_tables(_grow_trees(rows, np.array(some), features, settings.seed) for some in together)
 
     spark = training.sparkSession
-    sizes = training.groupBy("camera_id").count()
+    sizes = materialize(training.groupBy("camera_id").count())
     fits_a_group = F.col("count") <= max_group_rows
     wanted = F.ceil(F.col("count") * settings.trees / SAMPLES_AT_ONCE)
     tasks = 2 * task_count(spark)
@@ -129,9 +130,9 @@ def fit_camera_forests(
         .withColumn("task", F.pmod(F.hash("camera_id") + F.col("group"), tasks).cast("int"))
     )
     folder = scratch_folder(spark, "forests")
+    examples = training.select(*WINDOW, LABEL, "weight", feature_array(features).alias("features"))
     (
-        training.select(*WINDOW, LABEL, "weight", feature_array(features).alias("features"))
-        .join(groups, "camera_id")
+        join_lookup(examples, groups, "camera_id")
         .repartitionById(tasks, "task")
         .groupBy("task", "camera_id", "group")
         .applyInArrow(fit_group, _NODES)
@@ -151,7 +152,7 @@ def camera_label_counts(rows: DataFrame) -> DataFrame:
 
 def hold_out_by_camera(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """A stored stratified split of each camera that can be trained."""
-    trainable = rows.join(materialize(camera_label_counts(rows).where("trained")), "camera_id", "left_semi")
+    trainable = join_lookup(rows, materialize(camera_label_counts(rows).where("trained")), "camera_id", "left_semi")
     return materialize(stratified_split(trainable, test_share, seed, by=["camera_id"]))
 
 

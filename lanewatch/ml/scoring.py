@@ -16,6 +16,7 @@ from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.risk import classify_risk, predict_label
 from lanewatch.ml.forest import Forest
 from lanewatch.operators.features import feature_array
+from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import FOREST_NODES, WINDOW
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
@@ -129,13 +130,13 @@ def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: in
         row_parts, tree_parts = _parts(rows, "row_parts", rows_per_group), _parts(nodes, "tree_parts", nodes_per_group)
         grid = materialize(row_parts.join(tree_parts, "model"))
         row_cells = (
-            rows.join(grid, "model")
+            join_lookup(rows, grid, "model")
             .withColumn("row_part", F.pmod(F.xxhash64(*WINDOW), F.col("row_parts")))
             .withColumn("tree_part", _every("tree_parts"))
             .select(*cell, *WINDOW, "features")
         )
         node_cells = (
-            nodes.join(grid, "model")
+            join_lookup(nodes, grid, "model")
             .withColumn("tree_part", F.pmod(F.xxhash64("tree_id"), F.col("tree_parts")))
             .withColumn("row_part", _every("row_parts"))
             .select(*cell, *FOREST_NODES.names)

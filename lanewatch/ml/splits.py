@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, require_columns
 from lanewatch.functions.numeric import named
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.ordered import with_rank
 from lanewatch.schemas import LABEL, RECORDING, WINDOW
+from lanewatch.storage import materialize
 
 TEST_SHARE = 0.3
 SEED = 42
@@ -51,11 +53,6 @@ def _held_out(count: Column, share: float) -> Column:
     return _div(count * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
 
 
-def _join_per_label(rows: DataFrame, per_label: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Without groups the table has two rows. With them, Spark decides by its size.
-    return rows.join(per_label if by else F.broadcast(per_label), [*by, LABEL])
-
-
 def shuffle_key(seed: int) -> Column:
     """A pseudo-random number for each window that depends only on the seed and the window's key."""
     return F.xxhash64(F.lit(seed), *WINDOW)
@@ -79,7 +76,7 @@ def stratified_split(
     draw = shuffle_key(seed)
     drawn = with_rank(rows, "_drawn", [*by, LABEL], [draw, *WINDOW], block=F.shiftright(draw, 64 - _HASH_BITS))
     is_test = F.col("_drawn") <= F.col("_quota")
-    return _join_per_label(drawn, quotas, by).select(*map(named, rows.columns), is_test.alias("is_test"))
+    return join_lookup(drawn, quotas, [*by, LABEL]).select(*map(named, rows.columns), is_test.alias("is_test"))
 
 
 def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +93,8 @@ def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def balanced_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The training rows, each with its label's ``weight``."""
     weights = class_weights(split, by).select(*by, LABEL, "weight")
-    return _join_per_label(split.where(~F.col("is_test")), weights, by).select(*map(named, split.columns), "weight")
+    training = split.where(~F.col("is_test"))
+    return join_lookup(training, weights, [*by, LABEL]).select(*map(named, split.columns), "weight")
 
 
 def later_recordings_split(rows: DataFrame, videos: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -105,7 +103,7 @@ def later_recordings_split(rows: DataFrame, videos: DataFrame, test_share: float
     latest_first = [F.desc(name) for name in ("started_at", "video_path", "camera_id")]
     places = recordings.agg(_held_out(F.count("*"), test_share)).scalar()
     sides = with_rank(recordings, "age", [], latest_first).select(*RECORDING, (F.col("age") <= places).alias("is_test"))
-    return rows.join(sides, list(RECORDING))
+    return join_lookup(rows, materialize(sides), RECORDING)
 
 
 def camera_folds(rows: DataFrame, folds: int) -> DataFrame:
@@ -114,4 +112,4 @@ def camera_folds(rows: DataFrame, folds: int) -> DataFrame:
         raise InputError(f"Cross-validation needs at least 2 folds, not {folds}")
     cameras = with_rank(rows.select("camera_id").distinct(), "number", [], ["camera_id"])
     fold = ((F.col("number") - 1) % folds).cast("int")
-    return rows.join(cameras.select("camera_id", fold.alias("fold")), "camera_id")
+    return join_lookup(rows, materialize(cameras.select("camera_id", fold.alias("fold"))), "camera_id")

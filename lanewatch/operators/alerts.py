@@ -7,6 +7,7 @@ from lanewatch.functions.clock import hour_start
 from lanewatch.functions.numeric import ratio_or_zero
 from lanewatch.functions.risk import HIGH_RISK, MEDIUM_RISK, classify_risk
 from lanewatch.operators.calibration import with_window_length
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.labels import ACCIDENT_TIME, LEAD_TIME_SEC, accident_times
 from lanewatch.operators.ordered import join_spans, time_block, with_running_total
 from lanewatch.operators.recordings import with_window_time
@@ -48,7 +49,7 @@ def accident_warning_times(
     """How long before each accident an alert would have gone out. A window can warn only once it has closed."""
     time, end = F.col(ACCIDENT_TIME), F.col(WINDOW_START) + F.col("time_window_sec")
     windows = with_window_length(scored, camera_config)
-    filmed = accident_times(accidents).join(windows.select(*RECORDING).distinct(), list(RECORDING))
+    filmed = join_lookup(accident_times(accidents), windows.select(*RECORDING).distinct(), RECORDING)
     warnings = (
         join_spans(filmed, time - lead_time_sec, time, windows, WINDOW_START, RECORDING, lead_time_sec)
         .where(end <= time)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.numeric import any_of, nan_to_null
+from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import CAMERA_SETTINGS, ROI_EDGES
 
 
@@ -24,10 +25,15 @@ def usable_cameras(camera_config: DataFrame) -> DataFrame:
     return camera_config.where(calibration_status() == "ok").select("camera_id", "roi", *CAMERA_SETTINGS)
 
 
+def with_calibration(rows: DataFrame, camera_config: DataFrame) -> DataFrame:
+    """Add each row's calibration, leaving out cameras that have no usable one."""
+    return join_lookup(rows, usable_cameras(camera_config), "camera_id")
+
+
 def with_config_status(rows: DataFrame, camera_config: DataFrame) -> DataFrame:
     """Add each row's ``config_status``: its camera's calibration status, or ``missing``."""
     statuses = camera_config.select("camera_id", calibration_status().alias("config_status"))
-    return rows.join(statuses, "camera_id", "left").fillna({"config_status": "missing"})
+    return join_lookup(rows, statuses, "camera_id", "left").fillna({"config_status": "missing"})
 
 
 def unusable_cameras(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def unusable_cameras(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
 def with_window_length(rows: DataFrame, camera_config: DataFrame) -> DataFrame:
     """Add ``time_window_sec``, leaving out cameras that have no positive one."""
     lengths = camera_config.where(F.col("time_window_sec") > 0).select("camera_id", "time_window_sec")
-    return rows.join(lengths, "camera_id")
+    return join_lookup(rows, lengths, "camera_id")
 
 
 def newest_calibrations(parsed_files: DataFrame) -> DataFrame:

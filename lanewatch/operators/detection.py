@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanewatch.functions.numeric import all_of, is_finite, nan_to_null
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.recordings import frame_clock, frame_seconds, is_readable
 from lanewatch.schemas import CORNERS
 from lanewatch.session import task_count
@@ -181,8 +182,7 @@ def detection_class_mix(detections: DataFrame, videos: DataFrame) -> DataFrame:
     names = [F.when(F.col("class_id") == class_id, name) for class_id, name in VEHICLE_CLASSES.items()]
     share = F.col("detections") / F.sum("detections").over(Window.partitionBy("camera_id"))
     return (
-        detections.dropDuplicates(["detection_id", "video_path"])
-        .join(videos, "video_path")
+        join_lookup(detections.dropDuplicates(["detection_id", "video_path"]), videos, "video_path")
         .groupBy("camera_id", F.coalesce(*names, F.lit("other")).alias("vehicle_class"))
         .agg(F.count("*").alias("detections"), F.avg(nan_to_null("confidence")).alias("confidence_mean"))
         .select("camera_id", "vehicle_class", "detections", share.alias("share"), "confidence_mean")

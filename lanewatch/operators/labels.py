@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewatch.errors import InputError
 from lanewatch.functions.numeric import is_finite, is_positive
 from lanewatch.operators.calibration import with_window_length
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.ordered import with_neighbours
 from lanewatch.schemas import LABEL, RECORDING, WINDOW, WINDOW_START
 
@@ -100,7 +101,7 @@ def forward_labels(
         "video_path", F.try_divide("frame_count", "fps").alias("length_sec")
     )
     labelled = label_risky_windows(with_next_accident(closed, accidents), accidents, lead_time_sec, "window_end_sec")
-    return labelled.join(lengths, "video_path", "left").select(
+    return join_lookup(labelled, lengths, "video_path", "left").select(
         *WINDOW,
         end,
         F.coalesce(F.col("next_accident_sec") < end, F.lit(False)).alias("has_accident"),

@@ -1,11 +1,14 @@
 """Finding the window for a moment, and showing it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, require_columns
 from lanewatch.functions.formatting import format_metric, format_mmss
 from lanewatch.functions.numeric import is_finite, nan_to_null
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.ordered import with_neighbours
 from lanewatch.operators.recordings import with_window_time
 from lanewatch.schemas import MEASURES, RECORDING, WINDOW, WINDOW_START
@@ -44,24 +47,22 @@ def locate_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
     return found.select("request_id", *RECORDING, start.alias(WINDOW_START))
 
 
+def answer_requests(located: DataFrame, windows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give located requests the columns that ``describe`` gives their windows. Each window is described once."""
+    requested = windows.join(located.select(*WINDOW).distinct(), list(WINDOW), "left_semi")
+    return join_lookup(located, describe(requested), WINDOW, "left")
+
+
 def request_readings(requests: DataFrame, windows: DataFrame) -> DataFrame:
     """Answer each request with its window's readings as text. A missing reading shows as 0."""
-
-    def shown(measure: str, digits: int) -> Column:
-        return F.when(F.col(WINDOW_START).isNotNull(), format_metric(F.zeroifnull(measure), digits))
-
-    return (
-        locate_requests(requests, windows)
-        .join(windows, list(WINDOW), "left")
-        .select(
-            "request_id",
-            WINDOW_START,
-            format_mmss(WINDOW_START).alias("mmss"),
-            shown("flow_count", 2).alias("flow_text"),
-            shown("speed_mean_kmh", 2).alias("speed_text"),
-            shown("occupancy_mean", 3).alias("occ_text"),
-        )
-    )
+    texts = {
+        "mmss": format_mmss(WINDOW_START),
+        "flow_text": format_metric(F.zeroifnull("flow_count"), 2),
+        "speed_text": format_metric(F.zeroifnull("speed_mean_kmh"), 2),
+        "occ_text": format_metric(F.zeroifnull("occupancy_mean"), 3),
+    }
+    answers = answer_requests(locate_requests(requests, windows), windows, lambda rows: rows.withColumns(texts))
+    return answers.select("request_id", WINDOW_START, *texts)
 
 
 def newest_reading() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.clock import sent_within, wall_clock
 from lanewatch.functions.numeric import ColumnOrName, all_of, is_positive, nan_to_null
 from lanewatch.operators.calibration import with_config_status
+from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import RECORDING, WINDOW_START
 
 # How long after the moment it describes a row may be sent and still count as on time.
@@ -30,7 +31,7 @@ def frame_seconds() -> Column:
 
 def frame_clock(rows: DataFrame, videos: DataFrame) -> DataFrame:
     """Add ``time_sec`` and the catalogue's columns to the rows that lie within a readable video."""
-    return rows.join(videos, "video_path").where(in_video()).withColumn("time_sec", frame_seconds())
+    return join_lookup(rows, videos, "video_path").where(in_video()).withColumn("time_sec", frame_seconds())
 
 
 def _video_status() -> Column:
@@ -51,7 +52,7 @@ def unreadable_videos(rows: DataFrame, videos: DataFrame) -> DataFrame:
 def with_window_time(windows: DataFrame, videos: DataFrame) -> DataFrame:
     """Add ``window_time``, the wall-clock start of each window, leaving out videos that are not listed."""
     return (
-        windows.join(videos.select("video_path", "started_at"), "video_path")
+        join_lookup(windows, videos.select("video_path", "started_at"), "video_path")
         .withColumn("window_time", wall_clock("started_at", WINDOW_START))
         .drop("started_at")
     )
@@ -59,7 +60,7 @@ def with_window_time(windows: DataFrame, videos: DataFrame) -> DataFrame:
 
 def with_punctuality(rows: DataFrame, videos: DataFrame, time_sec: ColumnOrName, lateness_sec: float) -> DataFrame:
     """Add the catalogue's timing columns and ``on_time``. Rows of unlisted videos are never on time."""
-    listed = rows.join(videos.drop("camera_id"), "video_path", "left")
+    listed = join_lookup(rows, videos.drop("camera_id"), "video_path", "left")
     return listed.withColumn("on_time", sent_within("sent_at", wall_clock("started_at", time_sec), lateness_sec))
 
 
@@ -78,7 +79,7 @@ def validate_recordings(
     counted = [
         tracks.groupBy(*RECORDING).agg(F.count("*").alias("track_rows")),
         windows.groupBy(*RECORDING).agg(F.count("*").alias("window_rows")),
-        accidents.join(catalogue, list(RECORDING), "left")
+        join_lookup(accidents, catalogue, RECORDING, "left")
         .groupBy(*RECORDING)
         .agg(F.count("*").alias("accident_rows"), F.count_if(stray).alias("stray_accidents")),
     ]

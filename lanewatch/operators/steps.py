@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.numeric import is_finite, nan_to_null
 from lanewatch.functions.traffic import crosses_up, in_roi, is_plausible, roi_area, step_speed, window_start
-from lanewatch.operators.calibration import usable_cameras
+from lanewatch.operators.calibration import with_calibration
 from lanewatch.schemas import CAMERA_SETTINGS, RECORDING, TRACK
 
 # No segment spans more than this, however long a vehicle stands or a camera's windows are.
@@ -25,7 +25,7 @@ def in_view() -> Column:
 
 def filter_roi(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
     """The track rows centred inside their camera's ROI, with the calibration attached."""
-    return tracks.join(usable_cameras(camera_config), "camera_id").where(in_view())
+    return with_calibration(tracks, camera_config).where(in_view())
 
 
 def box_area() -> Column:

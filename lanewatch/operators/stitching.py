@@ -7,6 +7,7 @@ from lanewatch.errors import InputError
 from lanewatch.functions.numeric import all_of, is_finite
 from lanewatch.functions.traffic import box_iou
 from lanewatch.operators.components import connected_components
+from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import BOX, RECORDING, TRACK
 from lanewatch.storage import materialize
 
@@ -67,7 +68,7 @@ def stitch_track_fragments(tracks: DataFrame, max_gap_frames: int = 30, min_iou:
     vehicles = connected_components(_continuations(ends, max_gap_frames, min_iou), RECORDING)
     vehicles = vehicles.toDF(*TRACK, "vehicle_id")
     sizes = vehicles.groupBy(*RECORDING, "vehicle_id").agg(F.count("*").alias("fragments"))
-    return ends.join(vehicles.join(sizes, [*RECORDING, "vehicle_id"]), list(TRACK), "left").select(
+    return ends.join(join_lookup(vehicles, sizes, [*RECORDING, "vehicle_id"]), list(TRACK), "left").select(
         *TRACK,
         F.coalesce("vehicle_id", "track_id").alias("vehicle_id"),
         F.coalesce("fragments", F.lit(1)).alias("fragments"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lanewatch.functions.clock import calendar_day, wall_clock
 from lanewatch.functions.numeric import is_finite, nan_to_null, percentiles
 from lanewatch.functions.traffic import MAX_SPEED_MPS, crosses_down, crosses_up, mps_to_kmh
-from lanewatch.operators.calibration import usable_cameras
+from lanewatch.operators.calibration import with_calibration
 from lanewatch.operators.indicators import in_windows
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.steps import filter_roi, in_view, instant_speeds, track_steps
 from lanewatch.schemas import RECORDING, TRACK, WINDOW, WINDOW_START
 
@@ -66,7 +67,7 @@ def counting_line_sweep(steps: DataFrame, camera_config: DataFrame, positions: i
     crossed["current_vehicles"] = F.col("crosses")
     regions = camera_config.select("camera_id", "roi")
     per_camera = (
-        steps.join(regions, "camera_id")
+        join_lookup(steps, regions, "camera_id")
         .groupBy(*TRACK)
         .agg(*(F.bool_or(condition).alias(name) for name, condition in crossed.items()))
         .groupBy("camera_id")
@@ -86,7 +87,7 @@ def counting_line_sweep(steps: DataFrame, camera_config: DataFrame, positions: i
 
 def track_quality_audit(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
     """Account per recording for every row and step that the indicators leave out."""
-    calibrated = tracks.join(usable_cameras(camera_config), "camera_id")
+    calibrated = with_calibration(tracks, camera_config)
     usable = is_finite("time_sec") & nan_to_null("x_center").isNotNull() & nan_to_null("y_center").isNotNull()
     dropped = ~F.coalesce(in_view(), F.lit(False))
     # Kept rows are told apart by the steps below, so only dropped rows need their identity shuffled here.
@@ -140,7 +141,7 @@ def daily_vehicle_sketches(tracks: DataFrame, videos: DataFrame) -> DataFrame:
     """A mergeable sketch of the vehicles that each camera followed on each UTC day."""
     vehicle = F.xxhash64("video_path", "track_id")
     return (
-        tracks.join(videos.select("video_path", "started_at"), "video_path")
+        join_lookup(tracks, videos.select("video_path", "started_at"), "video_path")
         .groupBy("camera_id", calendar_day(wall_clock("started_at", "time_sec")).alias("day"))
         .agg(F.count("*").alias("observations"), F.hll_sketch_agg(vehicle, SKETCH_PRECISION).alias("sketch"))
     )

@@ -7,7 +7,14 @@ from lanewatch.functions.formatting import format_mmss
 from lanewatch.ml.forest import load_model
 from lanewatch.ml.scoring import predict_risk
 from lanewatch.operators.alerts import alert_episodes
-from lanewatch.operators.lookup import TARGET_SEC, assessment_text, display_signals, locate_requests, nearest_window
+from lanewatch.operators.lookup import (
+    TARGET_SEC,
+    answer_requests,
+    assessment_text,
+    display_signals,
+    locate_requests,
+    nearest_window,
+)
 from lanewatch.schemas import LABEL, RATING, SIGNALS, WINDOW, WINDOW_ORDER, WINDOW_START
 from lanewatch.sources.readers import RecordingKeys, read_requests, read_risk_windows
 from lanewatch.sources.writers import store, write_by_camera, write_table
@@ -41,9 +48,8 @@ def assess_requests(spark: SparkSession, requests: str, risk_windows: str, model
     """Answer patrols' requests in bulk, scoring each requested window once. Writes ``answers``."""
     windows = read_risk_windows(spark, risk_windows)
     located = materialize(locate_requests(read_requests(spark, requests), windows))
-    rated = _rate(windows.join(located.select(*WINDOW).distinct(), list(WINDOW)), model)
-    answers = located.join(rated, list(WINDOW), "left").select("request_id", WINDOW_START, *SIGNALS, *RATING)
-    return store(answers, f"{output}/answers")
+    answers = answer_requests(located, windows, lambda requested: _rate(requested, model))
+    return store(answers.select("request_id", WINDOW_START, *SIGNALS, *RATING), f"{output}/answers")
 
 
 def assess_with_camera_models(spark: SparkSession, risk_windows: str, models: str, output: str) -> DataFrame:

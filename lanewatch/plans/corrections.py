@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewatch.operators import features
 from lanewatch.operators.calibration import newest_calibrations
 from lanewatch.operators.indicators import traffic_timeseries
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.labels import LEAD_TIME_SEC, label_risky_windows
 from lanewatch.operators.recordings import TRACK_LATENESS_SEC, with_punctuality
 from lanewatch.plans.ingest import load_camera_configs, parse_inbox
@@ -87,8 +88,8 @@ def recalibrate_timeseries(
     cameras = materialize(cameras.withColumn("recalibrated", F.col("action") != "kept"))
     changed = cameras.where("recalibrated")
     rebuilt = materialize(traffic_timeseries(read_tracks(spark, tracks), changed))
-    table.replace(table.read().join(changed, "camera_id", "left_semi"), rebuilt)
-    return table.read().join(cameras.select("camera_id", "time_window_sec", "recalibrated"), "camera_id")
+    table.replace(join_lookup(table.read(), changed, "camera_id", "left_semi"), rebuilt)
+    return join_lookup(table.read(), cameras.select("camera_id", "time_window_sec", "recalibrated"), "camera_id")
 
 
 def merge_late_tracks(spark: SparkSession, tracks: str, videos: str, camera_config: str, warehouse: str) -> DataFrame:
@@ -106,7 +107,7 @@ def merge_late_tracks(spark: SparkSession, tracks: str, videos: str, camera_conf
     )
     late = _tracks_by_punctuality(spark, tracks, videos).where(~F.col("on_time"))
     affected = materialize(late.select(*RECORDING).distinct())
-    rows = read_tracks(spark, tracks).join(affected, list(RECORDING), "left_semi")
+    rows = join_lookup(read_tracks(spark, tracks), affected, RECORDING, "left_semi")
     table.replace(affected, materialize(traffic_timeseries(rows, read_camera_config(spark, camera_config))))
     return table.read().join(before, list(WINDOW), "left").fillna({"is_new": True})
 
@@ -119,7 +120,7 @@ def merge_timeseries_files(spark: SparkSession, inbox: str, warehouse: str, outp
     table = Warehouse(spark, warehouse).history
     parsed = parse_inbox(spark, inbox, TIMESERIES_FILES, output)
     newest = materialize(newest_files(parsed))
-    records = accepted_records(parsed, TIMESERIES_FILES).join(newest, "file_path", "left_semi")
+    records = join_lookup(accepted_records(parsed, TIMESERIES_FILES), newest, "file_path", "left_semi")
     windows = file_windows(records)
     write_table(records.join(windows.where("conflicting"), list(WINDOW), "left_semi"), f"{output}/conflicts")
     table.replace(newest, windows.where(~F.col("conflicting")).withColumnRenamed("file_path", "source_file"))
@@ -137,9 +138,9 @@ def relabel_from_accident_files(
     before = tables.risk_windows.read()
     parsed = parse_inbox(spark, inbox, ACCIDENT_FILES, output)
     newest = materialize(newest_files(parsed))
-    corrected = accepted_records(parsed, ACCIDENT_FILES).join(newest, "file_path", "left_semi")
+    corrected = join_lookup(accepted_records(parsed, ACCIDENT_FILES), newest, "file_path", "left_semi")
     tables.accidents.replace(newest, corrected)
-    affected = before.join(newest, list(RECORDING), "left_semi")
+    affected = join_lookup(before, newest, RECORDING, "left_semi")
     tables.risk_windows.replace(newest, label_risky_windows(affected, corrected, lead_time_sec))
     after = tables.risk_windows.read().select(*WINDOW, LABEL)
     return before.select(*WINDOW, F.col(LABEL).alias("old_label")).join(after, list(WINDOW))

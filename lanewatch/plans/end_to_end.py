@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewatch.errors import InputError
 from lanewatch.ml.training import ForestSettings
 from lanewatch.operators.features import clean_windows, risk_windows
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.labels import LEAD_TIME_SEC
 from lanewatch.operators.lookup import TARGET_SEC
 from lanewatch.plans.assessment import assess_risk
@@ -111,7 +112,7 @@ def _add_history(
     spark: SparkSession, fresh: str, history: str, accidents: str, lead_time_sec: int, output: str
 ) -> DataFrame:
     new = read_risk_windows(spark, fresh)
-    past = read_timeseries(spark, history).join(new.select(*RECORDING).distinct(), list(RECORDING), "left_anti")
+    past = join_lookup(read_timeseries(spark, history), new.select(*RECORDING).distinct(), RECORDING, "left_anti")
     labelled = risk_windows(clean_windows(past), read_accidents(spark, accidents), lead_time_sec)
     return store(labelled.unionByName(new), f"{output}/risk_windows")
 

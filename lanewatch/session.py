@@ -14,6 +14,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every column expression makes building a plan several times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Spark 4.1 can plan a union of equally partitioned tables as partitioned, and then not run it that way.
+        .config("spark.sql.unionOutputPartitioning", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewatch.operators.joins import join_lookup
 from lanewatch.sources.writers import write_by_camera, write_table
 from lanewatch.storage import matching
 
@@ -41,7 +42,7 @@ class KeyedTable:
         snapshot, corrections = self._history()
         rows = self._read(snapshot, "snapshot", self.schema.names)
         for version in corrections:
-            kept = rows.join(self._read(version, "keys", self.keys), list(self.keys), "left_anti")
+            kept = join_lookup(rows, self._read(version, "keys", self.keys), self.keys, "left_anti")
             rows = self._read(version, "rows", self.schema.names).unionByName(kept)
         return rows
 

@@ -43,6 +43,15 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def nothing_is_broadcast(spark, monkeypatch):
+    """Plan as for tables that are all too large to broadcast."""
+    monkeypatch.setattr("lanewatch.operators.joins.MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -51,6 +51,14 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_dir, qu
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", final_plan(query(spark, small_dir)))
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
+@pytest.mark.parametrize("query", [tracks.window_speed, history.series_gaps, footage.vehicle_boxes])
+def test_large_lookups_do_not_partition_rows_by_camera_or_video(spark, small_dir, query):
+    plan = final_plan(query(spark, small_dir))
+    assert "_salt" in plan
+    assert not re.search(r"hashpartitioning\((camera_id|video_path)#\d+, \d+\)", plan)
+
+
 def test_a_vehicle_that_stands_for_hours_and_is_reported_many_times_makes_small_segments(spark, odd_dir):
     parked = spark.range(300_000).selectExpr("id % 100000 AS frame_idx", "frame_idx / 25 AS time_sec")
     constants = {"camera_id": "north", "video_path": "road", "track_id": 1, "x_center": 5.0, "y_center": 5.0}

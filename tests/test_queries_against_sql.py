@@ -90,3 +90,18 @@ def test_on_sample_tables(spark, sample_dir, query, sql):
 @every_query
 def test_on_odd_tables(spark, odd_dir, query, sql):
     assert_same_table(query(spark, odd_dir), run_sql(odd_dir, sql))
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+@pytest.mark.parametrize(
+    "query",
+    [
+        tracks.merge_indicators,
+        history.forward_labels,
+        deliveries.merge_late_tracks,
+        models.balanced_weights,
+        live.stream_track_events,
+    ],
+)
+def test_with_salted_lookups(spark, odd_dir, query):
+    assert_same_table(query(spark, odd_dir), run_sql(odd_dir, dict(STATED)[query]))
