@@ -1,8 +1,8 @@
 """Fit a forest for every camera.
 
 MLlib fits one model per call, at the price of dozens of Spark jobs, and most cameras have few windows. So all
-cameras up to a checked size are fitted in one grouped job, each group growing some of one camera's trees. The
-few larger cameras are fitted by MLlib, across the whole cluster.
+cameras up to a checked size are fitted in one grouped job, each group growing some of one camera's trees.
+Larger cameras are fitted by MLlib, one after another, each across the cluster.
 """
 
 import math

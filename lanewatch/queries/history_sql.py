@@ -87,8 +87,8 @@ sizes AS (
     SELECT risk_label, count(*) AS m, sum(m) OVER () AS n, (n * 3 + 9) // 10 AS t FROM labelled GROUP BY risk_label
 ),
 held AS (
-    SELECT *, t * m // n + (t * m % n > 0 AND row_number()
-        OVER (ORDER BY t * m % n DESC, risk_label) = 1)::INT AS held_out
+    SELECT *, t * m % n > 0 AND row_number() OVER (ORDER BY t * m % n DESC, risk_label) = 1 AS gets_spare,
+        t * m // n + gets_spare::INT AS held_out
     FROM sizes
 )
 SELECT risk_label, (m - held_out)::BIGINT AS train_rows, held_out::BIGINT AS test_rows,
@@ -195,8 +195,7 @@ joined AS (
 ),
 numbered AS (
     SELECT *, count(*) FILTER (continues IS NOT true)
-        OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec)
-        AS episode
+        OVER (PARTITION BY camera_id, video_path ORDER BY window_start_sec) AS episode
     FROM joined WHERE slow
 ),
 episodes AS (

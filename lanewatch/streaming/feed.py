@@ -12,6 +12,7 @@ from lanewatch.storage import matching, modified_at, set_modified
 
 # Files may overtake each other by this much of their rows' ``sent_at`` without any row being lost.
 DISORDER_SEC = 10
+# A replay is cut so that no micro-batch holds much more than this.
 REPLAY_BATCH_ROWS = 1_000_000
 _END_OF_TIME = "2200-01-01 00:00:00Z"
 

@@ -17,6 +17,7 @@ from lanewatch.session import task_count
 
 # A key's memory is kept this long after its recording has ended, and for good if the end is not known.
 RETENTION_SEC = 30 * 86_400
+# A key's results leave its task in bundles of at most this many rows.
 BUNDLE_ROWS = 10_000
 
 _STATE = "waiting binary, memory binary"
