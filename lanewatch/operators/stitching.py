@@ -30,33 +30,39 @@ def _track_ends(tracks: DataFrame) -> DataFrame:
 
 def _continuations(ends: DataFrame, max_gap_frames: int, min_iou: float) -> DataFrame:
     """Edges from each track to those that start soon after its end, where its motion would have taken it."""
-    first, last, start = F.col("first"), F.col("last"), F.col("start")
+    first, last = F.col("first"), F.col("last")
+    sizes = {"x_center": "width", "y_center": "height"}
+    lost = ends.select(*TRACK, "first", "last", "last.*")
+    for axis, size in sizes.items():
+        velocity = F.zeroifnull(F.try_divide(last[axis] - first[axis], last["frame_idx"] - first["frame_idx"]))
+        # A box that overlaps enough is at most 1 / min_iou times as large, which limits where its centre can be.
+        lost = lost.withColumns({f"{axis}_velocity": velocity, f"{axis}_reach": last[size] / (2 * min_iou)})
 
     def moved(axis: str, frames: Column | int) -> Column:
-        per_frame = F.try_divide(last[axis] - first[axis], last["frame_idx"] - first["frame_idx"])
-        return (last[axis] + F.zeroifnull(per_frame) * frames).alias(axis)
+        return F.col(axis) + F.col(f"{axis}_velocity") * frames
 
-    # A box that overlaps enough is at most 1 / min_iou times as wide, which limits where its centre can be.
-    reach = last["width"] / (2 * min_iou)
-    path = moved("x_center", 1), moved("x_center", max_gap_frames)
+    path, reach = (moved("x_center", 1), moved("x_center", max_gap_frames)), F.col("x_center_reach")
     strips = F.sequence(_strip(F.least(*path) - reach), _strip(F.greatest(*path) + reach))
-    buckets = F.sequence(*(F.floor((last["frame_idx"] + n) / max_gap_frames) for n in (1, max_gap_frames)))
-    lost = ends.withColumn("bucket", F.explode(buckets)).withColumn("strip", F.explode(strips))
+    buckets = F.sequence(*(F.floor((F.col("frame_idx") + n) / max_gap_frames) for n in (1, max_gap_frames)))
     found = ends.select(
         *RECORDING,
         F.floor(first["frame_idx"] / max_gap_frames).alias("bucket"),
         _strip(first["x_center"]).alias("strip"),
         F.col("track_id").alias("b"),
-        first.alias("start"),
-    )
-    gap = start["frame_idx"] - last["frame_idx"]
-    expected = F.struct(
-        moved("x_center", gap), moved("y_center", gap), last["width"].alias("width"), last["height"].alias("height")
+        first["frame_idx"].alias("position"),
+        *(first[name].alias(f"found_{name}") for name in BOX),
     )
+
+    gap = F.col("position") - F.col("frame_idx")
+    within_reach = all_of(F.abs(F.col(f"found_{axis}") - moved(axis, gap)) <= F.col(f"{axis}_reach") for axis in sizes)
+    expected_box = F.struct(*(moved(axis, gap).alias(axis) for axis in sizes), *sizes.values())
+    found_box = F.struct(*(F.col(f"found_{name}").alias(name) for name in BOX))
     return (
-        lost.join(found, [*RECORDING, "bucket", "strip"])
-        .where(gap.between(1, max_gap_frames) & (box_iou(expected, start) >= min_iou))
-        .select(*RECORDING, F.col("track_id").alias("a"), "b", start["frame_idx"].alias("position"))
+        lost.withColumn("bucket", F.explode(buckets))
+        .withColumn("strip", F.explode(strips))
+        .join(found, [*RECORDING, "bucket", "strip"])
+        .where(gap.between(1, max_gap_frames) & within_reach & (box_iou(expected_box, found_box) >= min_iou))
+        .select(*RECORDING, F.col("track_id").alias("a"), "b", "position")
     )
 
 

@@ -3,17 +3,16 @@
 from lanewatch.queries.history_sql import ACCIDENT_TIMES, FEATURED, HISTORY, LABELLED
 from lanewatch.schemas import FEATURES
 
+_TESTED_VALUE = "CASE feature " + " ".join(f"WHEN '{name}' THEN {name}" for name in FEATURES) + " END"
+
 # Common table expressions over ``series``; the statement must begin WITH RECURSIVE.
 SCORED = f"""{FEATURED},
 numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM featured),
-cells AS MATERIALIZED (
-    SELECT n, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS value FROM numbered
-),
 walk AS (
     SELECT n, unnest((SELECT list(node_id) FROM forest_nodes WHERE is_root)) AS node_id FROM numbered
     UNION ALL
-    SELECT n, CASE WHEN value <= threshold THEN left_id ELSE right_id END
-    FROM walk JOIN forest_nodes USING (node_id) JOIN cells USING (n, feature)
+    SELECT n, if({_TESTED_VALUE} <= threshold, left_id, right_id)
+    FROM walk JOIN forest_nodes USING (node_id) JOIN numbered USING (n) WHERE feature IS NOT NULL
 ),
 votes AS (
     SELECT n, avg(leaf_prob) AS risk_prob FROM walk JOIN forest_nodes USING (node_id) WHERE feature IS NULL GROUP BY n
