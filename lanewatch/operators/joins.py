@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.session import task_count
+
 MAX_BROADCAST_BYTES = 8 * 2**20
-SALTS = 16
 
 # The columns, in whichever table has them, that tell one key's rows apart.
 _POSITIONS = ("frame_idx", "track_id", "window_start_sec", "accident_time_sec", "node_id", "request_id")
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size: that of its files for a scan, and far too high after a join."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -23,9 +25,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     the rows partitioned by its key, and Spark would keep that for every later step that groups by the key and more.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
+    salts = task_count(rows.sparkSession)
     position = F.xxhash64(*keys, *(name for name in _POSITIONS if name in rows.columns))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(position, SALTS).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(position, salts).cast("int"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,6 +1,7 @@
 """Session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,16 @@ def task_count(spark: SparkSession) -> int:
     """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value within the block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.errors import InputError
+from lanewatch.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The removals that are due when the innermost ``intermediates`` block ends.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and working folder that Spark would give it, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -101,12 +113,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into shared storage, which cuts its lineage and survives lost executors."""
+def _store(table: DataFrame, removals: ExitStack | None) -> DataFrame:
     spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    if removals is not None:
+        file_system, location = _locate(spark, folder)
+        removals.callback(file_system.cancelDeleteOnExit, location)
+        removals.callback(file_system.delete, location, True)
+    # Nothing reads the shuffles behind a stored table again, so they need not wait for a garbage collection.
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        table.write.parquet(f"{folder}/rows")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows")
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into shared storage, which cuts its lineage and survives lost executors.
+
+    The copy lasts until the enclosing :func:`intermediates` block ends, or else until the application does.
+    """
+    return _store(table, _removals.get())
+
+
+@contextmanager
+def intermediates() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that were materialized within the block when it ends.
+
+    Yields ``keep``, which materializes a result so that it outlives the block.
+    """
+    outer = _removals.get()
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield lambda table: _store(table, outer)
 
 
 @contextmanager
