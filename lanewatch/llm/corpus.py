@@ -15,13 +15,15 @@ _ROW_OVERHEAD_BYTES = 48
 _MIN_BYTES_PER_SPLIT = 4 * 2**20
 
 
-def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows it. A larger one is joined by a shuffle.
-
-    ``payload_bytes`` is what a row holds beyond a few numbers.
-    """
+def is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Whether a stored table's measured size allows a broadcast. ``payload_bytes`` is a row's beyond a few numbers."""
     size = stored.agg(F.sum(F.coalesce(F.lit(payload_bytes), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Mark a stored table for broadcast if it :func:`is_small`. A larger one is joined by a shuffle."""
+    return F.broadcast(stored) if is_small(stored, payload_bytes) else stored
 
 
 def one_row_per_id(table: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
