@@ -7,19 +7,24 @@ output. The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm import token_files
+from lanewatch.llm import pii, secret_scan, token_files
 from lanewatch.llm.corpus import broadcast_if_small, distinct_texts
 from lanewatch.llm.decontamination import find_contamination
+from lanewatch.llm.html_extraction import extract_main_text
 from lanewatch.llm.importance import importance_resample
 from lanewatch.llm.jaccard_join import jaccard_components
 from lanewatch.llm.packing import pack_documents
+from lanewatch.llm.pii_examples import starter_examples
+from lanewatch.llm.pii_patterns import PATTERN_KINDS
 from lanewatch.llm.quality_rules import judge_quality
+from lanewatch.llm.secret_examples import starter_findings
 from lanewatch.llm.suffix_dedup import remove_repeats
 from lanewatch.llm.tokens import tokenizer_file
 from lanewatch.storage import scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
+DICTIONARY_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +41,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by wrappers induced from the pages of its host."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and from which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -66,6 +76,31 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_resample(documents, target, good_share)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a checksum of what the fixed patterns find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter("pattern_spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    documents = read_table(spark, data_dir, "documents")
+    return pii.find_pii(documents, pii.train_tagger(starter_examples(documents))).select(
+        "doc_id",
+        *map(count_of, PATTERN_KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every candidate credential with the forest's verdict. A document's source stands in for its path."""
+    dictionary = secret_scan.vocabulary_words(spark, tokenizer_file(DICTIONARY_TOKENIZER, tokenizer_dir))
+    secret_filter = secret_scan.train_secret_filter(starter_findings(spark, dictionary), dictionary)
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), secret_filter, path="source")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is removed from each document, and what is left, when every repeated string of 200 bytes goes."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
