@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.session import task_count
+from lanewatch.session import estimated_bytes, task_count
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -13,11 +13,6 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _POSITIONS = ("frame_idx", "track_id", "window_start_sec", "accident_time_sec", "node_id", "request_id")
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of a table's size: that of its files for a scan, and far too high after a join."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join without bringing a busy key's rows together. ``how`` is ``inner`` or one of the left joins.
 

@@ -3,7 +3,10 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark makes no smaller split of a file than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +34,17 @@ def task_count(spark: SparkSession) -> int:
     return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size: that of its files for a scan, and far too high after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def over_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a table whose files are too small to give every core a split. Larger tables stay where they are."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if estimated_bytes(table) < cores * _MIN_SPLIT_BYTES else table
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting a value within the block, unless the user has chosen one."""

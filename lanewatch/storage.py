@@ -65,11 +65,16 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return next(filter(None, map(search, matches)), None)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -79,20 +84,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """A file's modification time, in milliseconds since the epoch."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
-
-
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set a file's modification time, raising where the file system ignores the request."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_ms, -1)
-    if modified_at(spark, path) != epoch_ms:
-        raise InputError(f"The file system of {path} does not let modification times be set")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -104,22 +95,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder inside the cluster's checkpoint folder. It goes when the application ends."""
+def _new_folder(spark: SparkSession, purpose: str, removals: ExitStack | None) -> str:
     folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if removals is None:
+        file_system.deleteOnExit(location)
+    else:
+        removals.callback(file_system.delete, location, True)
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder inside the cluster's checkpoint folder.
+
+    It lasts until the enclosing :func:`intermediates` block ends, or else until the application does.
+    """
+    return _new_folder(spark, purpose, _removals.get())
+
+
 def _store(table: DataFrame, removals: ExitStack | None) -> DataFrame:
     spark = table.sparkSession
-    folder = scratch_folder(spark, "table")
-    if removals is not None:
-        file_system, location = _locate(spark, folder)
-        removals.callback(file_system.cancelDeleteOnExit, location)
-        removals.callback(file_system.delete, location, True)
+    folder = _new_folder(spark, "table", removals)
     # Nothing reads the shuffles behind a stored table again, so they need not wait for a garbage collection.
     with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         table.write.parquet(f"{folder}/rows")
@@ -127,16 +124,13 @@ def _store(table: DataFrame, removals: ExitStack | None) -> DataFrame:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into shared storage, which cuts its lineage and survives lost executors.
-
-    The copy lasts until the enclosing :func:`intermediates` block ends, or else until the application does.
-    """
+    """Compute ``table`` once into a :func:`scratch_folder`, which cuts its lineage and survives lost executors."""
     return _store(table, _removals.get())
 
 
 @contextmanager
 def intermediates() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables that were materialized within the block when it ends.
+    """Remove the scratch folders made within the block, or the decorated function, when it ends.
 
     Yields ``keep``, which materializes a result so that it outlives the block.
     """
