@@ -60,7 +60,7 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         overflow = int(np.maximum(np.bincount(windows, sizes) - capacity, 0).sum())
         if not overflow:
             return windows
-        count += max(1, overflow // capacity, count // 1000)
+        count += max(1, overflow // capacity, count // 300)
 
 
 def _pack_block(doc_ids: np.ndarray, encoded: pa.Array, capacity: int, max_piece: int) -> dict[str, np.ndarray]:
@@ -104,7 +104,7 @@ def pack_documents(
     little-endian 32-bit integers in ``ids``, and lies at ``offset`` in the sequence ``sequence_id``, without gaps.
 
     A long document first fills whole sequences. What is left is cut into pieces of at most ``max_piece``, by default
-    half the capacity, which leaves about 0.3% of padding. With ``max_piece=capacity`` no document that fits a sequence
+    half the capacity, which leaves about 0.4% of padding. With ``max_piece=capacity`` no document that fits a sequence
     is cut, at 2 to 3% of padding.
 
     A null or empty text is the end id alone. Pieces of equal length are taken in order of ``doc_id``. Rows without an

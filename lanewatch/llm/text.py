@@ -75,7 +75,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges of any length in one pass, as sums over their eight-byte parts."""
     numbers, sizes = eight_bytes(data), ends - starts
     hashes = mix((numbers[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * GOLDEN)
@@ -97,7 +97,7 @@ def find_words(data: bytes, bounds: np.ndarray, byte_classes: bytes) -> Words:
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(classes[edges[:-1]] != 0)
     starts, ends = edges[runs], edges[runs + 1]
-    return Words(starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, bounds))
+    return Words(starts, ends, range_hashes(data, starts, ends), np.searchsorted(starts, bounds))
 
 
 def starts_of_runs(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ from lanewatch.llm import text
 from lanewatch.llm.corpus import share
 from lanewatch.storage import read_text
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 512
+# A worker remembers words in a table of 2 ** SLOT_BITS places, and starts afresh once they have this many ids.
+SLOT_BITS = 22
+MAX_REMEMBERED_IDS = 12_000_000
+# Latin, Greek and Cyrillic end here. Their letters do not affect their neighbours under normalisation.
+_SIMPLE_SCRIPTS_END = 0x500
 
 # A split pattern that keeps only contractions, letters, digits and punctuation, and so drops all white space.
 _SPACELESS_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,6 +38,8 @@ _NEUTRAL_STEPS = (
 )
 # Bytes that start neither a special token nor white space. C2 and E1 to E3 start Unicode's wider spaces.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
+_STOPS = '.,;:!?#$%&*)"'
+_IS_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
@@ -58,7 +62,7 @@ def _word_cuts(data: bytes) -> np.ndarray:
     values = np.frombuffer(data, np.uint8)
     gaps = np.flatnonzero((values[:-1] == ord(" ")) | (values[:-1] == ord("\n")))
     gaps = gaps[_STARTS_VISIBLE[values[gaps + 1]]]
-    before_stops = np.flatnonzero((values[1:] == ord(".")) | (values[1:] == ord(",")))
+    before_stops = np.flatnonzero(np.frombuffer(data.translate(_IS_STOP), bool)[1:])
     stops = before_stops[_IS_LETTER[values[before_stops]]] + 1
     return np.concatenate([gaps, gaps[values[gaps] == ord("\n")] + 1, stops])
 
@@ -74,12 +78,35 @@ def _works_word_by_word(definition: dict) -> bool:
     return (
         any(is_among(step, _SPLITTING_STEPS) for step in steps)
         and all(is_among(step, _SPLITTING_STEPS + _NEUTRAL_STEPS) for step in steps)
-        and all(re.fullmatch(r"<[^\s.,]*", token["content"]) for token in added)
+        and all(re.fullmatch(rf"<[^\s{_STOPS}]*", token["content"]) for token in added)
         and not any(token["lstrip"] or token["rstrip"] for token in added)
         and not definition["model"].get("dropout")
     )
 
 
+class _WordMemory:
+    """The ids of the words met so far. A word is known by its 64-bit hash, and a newcomer takes over its place."""
+
+    def __init__(self):
+        self.places = np.zeros(2**SLOT_BITS, [("hash", "u8"), ("first", "i4"), ("count", "i4")])
+        self.ids, self.used = np.empty(MAX_REMEMBERED_IDS, "<u4"), 0
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The entries in these words' places, which are theirs only where the hash agrees."""
+        return self.places.take(hashes.view(np.int64) & (len(self.places) - 1))
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Remember words that have ``counts`` of the ``ids`` each, and return their entries."""
+        entries = np.empty(len(hashes), self.places.dtype)
+        entries["hash"], entries["first"], entries["count"] = hashes, self.used + text.bounds_of(counts)[:-1], counts
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], ids])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        self.places[hashes.view(np.int64) & (len(self.places) - 1)] = entries
+        return entries
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
@@ -90,37 +117,54 @@ class Encoder:
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._definition, self._end_id = definition, end_id
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        strings = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return [packed[low:high] for low, high in pairwise(bounds.tolist())]
-
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        remembered = self._remembered
-        found = list(map(remembered.get, pieces))
-        for new in batched([at for at, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            for at, ids in zip(new, self._tokenize([pieces[at] for at in new])):
-                found[at] = ids
-                if len(pieces[at]) <= MAX_REMEMBERED_WORD_BYTES:
-                    remembered[pieces[at]] = ids
-        if len(remembered) > MAX_REMEMBERED_WORDS:
-            # Common words are met early, so the latest ones are the cheapest to forget.
-            for _ in range(len(remembered) - 3 * MAX_REMEMBERED_WORDS // 4):
-                remembered.popitem()
-        return found
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory()
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's preparatory steps make of the space and of each letter that they leave in one piece."""
+        normalizer, spellings = self._tokenizer.normalizer, {}
+        for character in [" ", *filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS_END)))] if self._by_word else []:
+            normal = normalizer.normalize_str(character) if normalizer else character
+            if len(pieces := self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)) <= 1:
+                spellings[ord(character)] = "".join(piece for piece, _ in pieces)
+        return spellings
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has. A word of plain letters goes straight to the model."""
+        tokenizer, tokenize, spellings = self._tokenizer, self._tokenizer.model.tokenize, self._spellings
+        is_plain = re.compile(f" ?[{''.join(map(chr, spellings)).strip()}]+" if spellings else "").fullmatch
+        ids = [
+            [token.id for token in tokenize(word.translate(spellings))]
+            if is_plain(word)
+            else tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words
+        ]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), int)
+
+    def _ids_between(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between ``cuts`` end to end, and the bounds between the words."""
+        if self._memory.used >= MAX_REMEMBERED_IDS:
+            del self._memory
+        hashes = text.range_hashes(data, cuts[:-1], cuts[1:])
+        entries = self._memory.look_up(hashes)
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        new_hashes, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = map(slice, cuts[unknown[firsts]].tolist(), cuts[unknown[firsts] + 1].tolist())
+        words = [data[word].decode(errors="replace") for word in new]
+        entries[unknown] = self._memory.add(new_hashes, *self._tokenize(words))[which]
+        bounds = text.bounds_of(entries["count"])
+        positions = np.arange(bounds[-1]) + np.repeat(entries["first"] - bounds[:-1], entries["count"])
+        return self._memory.ids[positions], bounds
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
         data, bounds = text.concatenated(texts)
@@ -131,16 +175,14 @@ class Encoder:
             is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = text.binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        packed, piece_bounds = text.concatenated(distinct.take(pieces.indices))
-        id_bounds = piece_bounds[np.searchsorted(cuts, bounds)] // 4
-        ids = np.insert(np.frombuffer(packed, "<u4"), id_bounds[1:], self._end_id)
+        ids, word_bounds = self._ids_between(data, cuts)
+        id_bounds = word_bounds[np.searchsorted(cuts, bounds)]
+        ids = np.insert(ids, id_bounds[1:], self._end_id)
         return text.binary_array(ids, 4 * (id_bounds + np.arange(len(id_bounds))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit integers. A null text has only the end id."""
-        parts = [self._encode_chunk(texts[rows]) for rows in text.chunks(texts, 2 * text.CHUNK_BYTES)]
+        parts = [self._encode_chunk(texts[rows]) for rows in text.chunks(texts, text.CHUNK_BYTES // 4)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
 

@@ -25,7 +25,7 @@ from lanewatch.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, prose, table_of, texts_of
 
 BYTES, WORDS = queries.PACKING_TOKENIZER, queries.EXPORT_TOKENIZER
-FRAGMENTS = [*" \n\t\r.,'aBsé7Σ\u00a0\u2003\u3000\x85\x1c\u0301—🙂", "  ", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\t\r.,!#)|'aBsé7ΣİǅʰͅЖ\u00a0\u2003\u3000\x85\x1c\u0301—🙂", "  ", "'ll", "<|endoftext|>", "word"]
 
 
 @cache
@@ -51,10 +51,18 @@ def test_word_by_word_encoding_equals_that_of_the_whole_text(name, texts):
     assert encoded.to_pylist() == [packed_ids(name, text, 9) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_letter_of_the_simple_scripts_inside_a_word(name):
+    text = " ".join(f"a{chr(code)}{chr(code)}e {chr(code)}" for code in range(0x600))
+    assert encoder(name).encode(pa.array([text])).to_pylist() == [packed_ids(name, text, 9)]
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 20)
-    for text in (prose(seed % 2, 100) for seed in range(4)):
-        assert encoder(BYTES).encode(pa.array([text])).to_pylist() == [packed_ids(BYTES, text, 9)]
+    monkeypatch.setattr(tokens, "SLOT_BITS", 5)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_IDS", 500)
+    forgetful = Encoder(tokenizer(BYTES).to_str(), 9)
+    for text in (prose(seed % 2, 100) for seed in range(8)):
+        assert forgetful.encode(pa.array([text])).to_pylist() == [packed_ids(BYTES, text, 9)]
 
 
 def test_other_tokenizers_see_whole_texts():
