@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.operators.joins import estimated_bytes
 from lanewatch.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 48
-_MIN_BYTES_PER_SPLIT = 4 * 2**20
 
 
 def is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
@@ -49,12 +47,6 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
-def over_all_cores(table: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal out a table whose files are too small to give every core a split. Larger tables stay where they are."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if estimated_bytes(table) < cores * _MIN_BYTES_PER_SPLIT else table
-
-
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but is fixed by the values, so that retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2**52

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import require_columns
 from lanewatch.llm import text
-from lanewatch.llm.corpus import over_all_cores, share
+from lanewatch.llm.corpus import share
+from lanewatch.session import over_all_cores
 from lanewatch.storage import materialize
 
 WINDOW_WORDS = 13
@@ -164,7 +165,7 @@ def _searched(documents: DataFrame, benchmark: DataFrame, window_words: int, byt
     """Each document as a struct ``row``, with ``n_words``, ``hit_words`` and ``item_ids``."""
     require_columns(documents, ["doc_id", "text"], "the corpus")
     spark = documents.sparkSession
-    rows = over_all_cores(documents).select("text", F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    rows = over_all_cores(documents, "doc_id").select("text", F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
     scans = (
         rows.withColumn("hits", _hits(spark, part, window_words)).select("row", "digest", "hits.*")
         for part in _benchmark_parts(benchmark, bytes_per_scan)

@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import is_small, over_all_cores
+from lanewatch.llm.corpus import is_small
 from lanewatch.llm.dom import HEADINGS, PROSE, Block, Node, parse
 from lanewatch.llm.text import chunks
 from lanewatch.llm.tree_matching import shape_of, slots_of
+from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize
 
 # A text is constant if it fills its slot on more than this share of the pages that have the slot.

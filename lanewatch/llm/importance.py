@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, over_all_cores, share, uniform
-from lanewatch.session import task_count
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, share, uniform
+from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
 
 BUCKETS = 2**14
@@ -109,7 +109,7 @@ def importance_resample(
     """
     if not 0 <= keep_share <= 1:
         raise InputError("The share to keep must lie from 0 to 1")
-    texts = over_all_cores(distinct_texts(documents))
+    texts = over_all_cores(distinct_texts(documents), "doc_id")
     weights = importance_weights(texts, fit_log_ratios(target, texts, buckets))
     with intermediates() as keep:
         scores = materialize(weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform(seed, "doc_id")))))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, one_row_per_id, over_all_cores
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, one_row_per_id
 from lanewatch.llm.graph import connected_components
-from lanewatch.session import task_count
+from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
 
 SHINGLE_WORDS = 5
@@ -128,7 +128,7 @@ def _screen(texts: DataFrame, width: int) -> DataFrame:
                 yield from _messages(batch["doc_id"][rows].to_numpy(), batch["text"][rows], width, buckets)
 
     return (
-        over_all_cores(texts)
+        over_all_cores(texts, "doc_id")
         .mapInArrow(send, f"bucket long, marks binary, owners binary, {_TALLY_COLUMNS}")
         .repartition(tasks, "bucket")
         .groupBy("bucket")
@@ -167,7 +167,7 @@ class _GroupJoin:
                     yield pa.record_batch({"set_id": batch["set_id"][rows], "shingles": sets})
 
         wanted = broadcast_if_small(self.set_ids.select("set_id"))
-        chosen = over_all_cores(texts).toDF("set_id", "text").join(wanted, "set_id", "left_semi")
+        chosen = over_all_cores(texts, "doc_id").toDF("set_id", "text").join(wanted, "set_id", "left_semi")
         return chosen.mapInArrow(shingle, "set_id long, shingles array<long>")
 
     def _prefixes(self) -> DataFrame:

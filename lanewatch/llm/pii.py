@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError, require_columns
 from lanewatch.llm.char_tagger import OUTSIDE, PADDING, CharTagger, symbols_of
-from lanewatch.llm.corpus import bounded_sample, over_all_cores, uniform
+from lanewatch.llm.corpus import bounded_sample, uniform
 from lanewatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from lanewatch.llm.text import CHUNK_BYTES, bounds_of, chunks, starts_of_runs
+from lanewatch.session import over_all_cores
 
 KINDS = (*PATTERN_KINDS, "account", "name", "address")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -180,7 +181,7 @@ def find_pii(documents: DataFrame, tagger: CharTagger, min_evidence: float = MIN
         return pa.array(found, pa.struct({"pattern_spans": ARROW_SPANS, "spans": ARROW_SPANS}))
 
     found = F.arrow_udf(find, f"pattern_spans {SPANS}, spans {SPANS}")("text")
-    return over_all_cores(documents).select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return over_all_cores(documents, "doc_id").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def _masked(text: str, spans: list[Span]) -> str:
@@ -201,4 +202,4 @@ def mask_pii(documents: DataFrame, tagger: CharTagger, min_evidence: float = MIN
         return pa.array(masked, pa.string(), size=len(batch))
 
     masked = F.arrow_udf(mask, "string")("text")
-    return over_all_cores(documents).withColumn("text", F.when(F.col("text").isNotNull(), masked))
+    return over_all_cores(documents, "doc_id").withColumn("text", F.when(F.col("text").isNotNull(), masked))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import broadcast_if_small, one_row_per_id, over_all_cores
+from lanewatch.llm.corpus import broadcast_if_small, one_row_per_id
+from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -129,7 +130,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
     rows that share one count once with their greatest text, and other columns are ignored.
     """
     require_columns(documents, ["doc_id", "text", host], "the corpus")
-    texts = over_all_cores(one_row_per_id(documents).select("doc_id", "text", F.col(host).alias("host")))
+    texts = over_all_cores(one_row_per_id(documents).select("doc_id", "text", F.col(host).alias("host")), "doc_id")
     counts = texts.select("doc_id", F.inline(F.array(text_counts(F.col("text")))))
     words, share = F.col("n_words"), F.coalesce("removed_share", F.lit(0.0))
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)

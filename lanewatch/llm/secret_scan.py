@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, require_columns
-from lanewatch.llm.corpus import bounded_sample, over_all_cores, share, uniform
+from lanewatch.llm.corpus import bounded_sample, share, uniform
 from lanewatch.llm.text import chunks
+from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize, read_text
 
 MAX_TRAINING_ROWS = 100_000
@@ -98,7 +99,7 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
 
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.col(path).cast("string").alias("path"))
     strings = ", ".join(f"{name} string" for name in ("rule", *FINDING))
-    return over_all_cores(rows).mapInArrow(propose, f"doc_id long, start long, end long, {strings}")
+    return over_all_cores(rows, "doc_id").mapInArrow(propose, f"doc_id long, start long, end long, {strings}")
 
 
 def vocabulary_words(spark: SparkSession, tokenizer_path: str) -> frozenset[str]:

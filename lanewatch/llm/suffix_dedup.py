@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, over_all_cores
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts
 from lanewatch.llm.suffix_sort import MAX_BLOCK_BYTES, repeated_windows
-from lanewatch.session import task_count
+from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
 
 MIN_BYTES = 200
@@ -219,7 +219,7 @@ def remove_repeats(
     """
     if not 2 <= min_bytes <= max_bucket_bytes <= MAX_BLOCK_BYTES:
         raise InputError(f"Repeats need at least 2 bytes, and a bucket must hold from one to {MAX_BLOCK_BYTES} bytes")
-    whole = over_all_cores(distinct_texts(documents)).select(
+    whole = over_all_cores(distinct_texts(documents), "doc_id").select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("bytes")
     )
     with intermediates() as keep:
