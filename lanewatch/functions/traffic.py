@@ -8,11 +8,18 @@ from lanewatch.functions.numeric import ColumnOrName, as_column
 KMH_PER_MPS = 3.6
 # A step at this speed or above is a tracking error, not a vehicle.
 MAX_SPEED_MPS = 60
+# Beyond this, the start of a time's window does not fit a 64-bit integer.
+MAX_TIME_SEC = 9e18
+
+
+def is_usable_time(time_sec: ColumnOrName) -> Column:
+    """Whether a time is a number that has a window."""
+    return (as_column(time_sec) > -MAX_TIME_SEC) & (as_column(time_sec) < MAX_TIME_SEC)
 
 
 def window_start(time_sec: ColumnOrName, length_sec: Column | int) -> Column:
     """The start of the tumbling window that holds a time, counted from the start of the video."""
-    return F.floor(as_column(time_sec) / length_sec) * length_sec
+    return F.try_multiply(F.floor(as_column(time_sec) / length_sec), F.lit(length_sec))
 
 
 def mps_to_kmh(speed: ColumnOrName) -> Column:

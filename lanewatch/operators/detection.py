@@ -5,8 +5,9 @@ from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanewatch.functions.numeric import all_of, is_finite, nan_to_null
@@ -25,8 +26,6 @@ _FRAMES_PER_CHUNK = 4_096
 
 _FINDINGS = pa.schema(
     {
-        "video_path": pa.string(),
-        "frame_idx": pa.int64(),
         "fault": pa.string(),
         "box_idx": pa.int64(),
         "image_width": pa.int64(),
@@ -39,8 +38,25 @@ _FINDINGS = pa.schema(
 
 
 def _findings(frames: pa.RecordBatch, rows: np.ndarray, **found) -> pa.RecordBatch:
-    found |= {key: frames[key].take(rows) for key in ("video_path", "frame_idx")}
-    return pa.record_batch({name: found.get(name, pa.nulls(len(rows))) for name in _FINDINGS.names}).cast(_FINDINGS)
+    columns = [pa.array(found.get(field.name, [None] * len(rows))).cast(field.type) for field in _FINDINGS]
+    carried = frames.drop_columns("image").take(rows)
+    return pa.record_batch([*carried.columns, *columns], [*carried.schema.names, *_FINDINGS.names])
+
+
+def _picture_or_fault(image: bytes | None, perception: Perception) -> np.ndarray | str:
+    try:
+        return "no image" if image is None else perception.decode(image)
+    except ValueError as fault:
+        return str(fault)
+
+
+def is_decodable(perception: Perception) -> Column:
+    """Whether a frame's ``image`` can be read. No network is run."""
+
+    def attempt(images: pa.Array) -> pa.Array:
+        return pa.array([not isinstance(_picture_or_fault(image.as_py(), perception), str) for image in images])
+
+    return F.arrow_udf(attempt, "boolean")("image")
 
 
 def _decode(frames: pa.RecordBatch, perception: Perception) -> tuple[list[dict[int, np.ndarray]], dict[int, str]]:
@@ -49,13 +65,10 @@ def _decode(frames: pa.RecordBatch, perception: Perception) -> tuple[list[dict[i
     keys = zip(frames["video_path"].to_pylist(), frames["frame_idx"].to_pylist())
     images = frames["image"].to_pylist()
     for row in {key: row for row, key in enumerate(keys)}.values():
-        try:
-            if images[row] is None:
-                raise ValueError("no image")
-            picture = perception.decode(images[row])
-            pictures[picture.shape][row] = picture
-        except ValueError as fault:
-            faults[row] = str(fault)
+        if isinstance(outcome := _picture_or_fault(images[row], perception), str):
+            faults[row] = outcome
+        else:
+            pictures[outcome.shape][row] = outcome
     return list(pictures.values()), faults
 
 
@@ -64,8 +77,8 @@ def scan_frames(
 ) -> DataFrame:
     """Run the models over every frame: one row per box, and one with a ``fault`` per unreadable frame.
 
-    Pictures are processed where they are read and are never shuffled; copies of a frame that lie in different
-    files are removed afterwards, among the boxes. With ``class_ids``, other classes are dropped before embedding.
+    Rows keep their frame's columns except ``image``. Pictures are processed where they lie, so copies of a frame in
+    different files are scanned twice. With ``class_ids``, other classes are dropped before embedding.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +107,7 @@ def scan_frames(
                     **looks,
                 )
 
-    findings = frames.select("video_path", "frame_idx", "image").mapInArrow(scan, from_arrow_schema(_FINDINGS))
-    return findings.dropDuplicates(["frame_idx", "box_idx", "video_path"])
+    return frames.mapInArrow(scan, T.StructType([*frames.drop("image").schema, *from_arrow_schema(_FINDINGS)]))
 
 
 def unreadable_frames(findings: DataFrame) -> DataFrame:
@@ -103,21 +115,20 @@ def unreadable_frames(findings: DataFrame) -> DataFrame:
     return findings.where(F.col("fault").isNotNull()).select("video_path", "frame_idx", "fault")
 
 
-def place_boxes(findings: DataFrame, videos: DataFrame) -> DataFrame:
-    """The boxes of :func:`scan_frames` in video pixels and seconds, for frames within a readable video.
+def placed_boxes(findings: DataFrame) -> DataFrame:
+    """The boxes of :func:`scan_frames` in video pixels, for frames that carried their video's ``frame_width``.
 
     ``detection_id`` is unique within a video and rises by frame, then by the corners.
     """
-    return frame_clock(findings.where(F.col("fault").isNull()), videos).select(
-        (F.shiftleft("frame_idx", _BOX_BITS) + F.col("box_idx")).alias("detection_id"),
-        "video_path",
-        "frame_idx",
-        "time_sec",
-        *((F.col(corner) * F.col("frame_width") / F.col("image_width")).alias(corner) for corner in CORNERS),
-        "class_id",
-        "confidence",
-        "embedding",
-    )
+    corners = {corner: F.col(corner) * F.col("frame_width") / F.col("image_width") for corner in CORNERS}
+    boxes = findings.where(F.col("fault").isNull()).withColumns(corners)
+    return boxes.withColumn("detection_id", F.shiftleft("frame_idx", _BOX_BITS) + F.col("box_idx"))
+
+
+def vehicle_class() -> Column:
+    """The name of a row's ``class_id``: a kind of vehicle, or ``other``."""
+    names = [F.when(F.col("class_id") == class_id, name) for class_id, name in VEHICLE_CLASSES.items()]
+    return F.coalesce(*names, F.lit("other")).alias("vehicle_class")
 
 
 def filter_vehicle_classes(detections: DataFrame, class_ids: Collection[int] = tuple(VEHICLE_CLASSES)) -> DataFrame:
@@ -179,11 +190,10 @@ def vehicle_boxes_by_frame(detections: DataFrame, videos: DataFrame) -> DataFram
 
 def detection_class_mix(detections: DataFrame, videos: DataFrame) -> DataFrame:
     """What each camera's detector sees and how sure it is. ``other`` is what the vehicle filter removes."""
-    names = [F.when(F.col("class_id") == class_id, name) for class_id, name in VEHICLE_CLASSES.items()]
     share = F.col("detections") / F.sum("detections").over(Window.partitionBy("camera_id"))
     return (
         join_lookup(detections.dropDuplicates(["detection_id", "video_path"]), videos, "video_path")
-        .groupBy("camera_id", F.coalesce(*names, F.lit("other")).alias("vehicle_class"))
+        .groupBy("camera_id", vehicle_class())
         .agg(F.count("*").alias("detections"), F.avg(nan_to_null("confidence")).alias("confidence_mean"))
         .select("camera_id", "vehicle_class", "detections", share.alias("share"), "confidence_mean")
     )

@@ -72,22 +72,22 @@ def _segment_motion(segments: DataFrame) -> DataFrame:
         }
     )
     first_crossing = F.col("crosses") & (F.count_if("crosses").over(segments_in_order()) == 1)
-    return in_windows(entered, "segment_sec").withColumn("first_crossing", first_crossing)
+    return in_windows(entered, "segment_sec").withColumn("crossings", first_crossing.cast("int"))
 
 
 def window_totals(motion: DataFrame, boxes: DataFrame) -> DataFrame:
     """Sums and counts per window, which unlike means can be added up into longer windows.
 
-    ``motion`` has a window key with ``first_crossing``, ``speed_sum`` and ``speed_samples``. ``boxes`` has one
+    ``motion`` has a window key with first ``crossings``, ``speed_sum`` and ``speed_samples``. ``boxes`` has one
     row per vehicle and frame with ``time_sec``, ``box_area``, ``roi_area`` and ``time_window_sec``.
     """
     frames = in_windows(_occupied_frames(boxes), "time_sec").select(*WINDOW, "occupancy_ratio")
     return (
-        motion.select(*WINDOW, "first_crossing", "speed_sum", "speed_samples")
+        motion.select(*WINDOW, "crossings", "speed_sum", "speed_samples")
         .unionByName(frames, allowMissingColumns=True)
         .groupBy(*WINDOW)
         .agg(
-            F.count_if("first_crossing").alias("crossings"),
+            F.sum("crossings").alias("crossings"),
             F.sum("speed_sum").alias("speed_sum"),
             F.sum("speed_samples").alias("speed_samples"),
             F.sum("occupancy_ratio").alias("occupancy_sum"),

@@ -6,8 +6,16 @@ The ROI filter comes first, so a vehicle that leaves the region and returns is p
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanewatch.functions.numeric import is_finite, nan_to_null
-from lanewatch.functions.traffic import crosses_up, in_roi, is_plausible, roi_area, step_speed, window_start
+from lanewatch.functions.numeric import nan_to_null
+from lanewatch.functions.traffic import (
+    crosses_up,
+    in_roi,
+    is_plausible,
+    is_usable_time,
+    roi_area,
+    step_speed,
+    window_start,
+)
 from lanewatch.operators.calibration import with_calibration
 from lanewatch.schemas import CAMERA_SETTINGS, RECORDING, TRACK
 
@@ -20,7 +28,7 @@ _TRACK_SORT_KEY = ("track_id", *RECORDING)
 
 def in_view() -> Column:
     """Whether a calibrated track row has a usable time and its centre inside the ROI."""
-    return is_finite("time_sec") & in_roi(F.col("x_center"), F.col("y_center"), F.col("roi"))
+    return is_usable_time("time_sec") & in_roi(F.col("x_center"), F.col("y_center"), F.col("roi"))
 
 
 def filter_roi(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Reports on vehicles, cameras and trackers, computed from tracks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.clock import calendar_day, wall_clock
-from lanewatch.functions.numeric import is_finite, nan_to_null, percentiles
-from lanewatch.functions.traffic import MAX_SPEED_MPS, crosses_down, crosses_up, mps_to_kmh
+from lanewatch.functions.numeric import nan_to_null, percentiles
+from lanewatch.functions.traffic import MAX_SPEED_MPS, crosses_down, crosses_up, is_usable_time, mps_to_kmh
 from lanewatch.operators.calibration import with_calibration
+from lanewatch.operators.detection import vehicle_class
 from lanewatch.operators.indicators import in_windows
 from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.steps import filter_roi, in_view, instant_speeds, track_steps
@@ -16,6 +17,14 @@ from lanewatch.schemas import RECORDING, TRACK, WINDOW, WINDOW_START
 SKETCH_PRECISION = 14
 
 
+def _total(name: str) -> Column:
+    return F.struct(F.sum(name).alias("sum"), F.count(name).alias("count")).alias(name)
+
+
+def _mean_of_totals(name: str) -> Column:
+    return F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count"))
+
+
 def directional_flow(steps: DataFrame) -> DataFrame:
     """Flow and speed per window for each direction: ``up`` the picture and ``down``.
 
@@ -45,6 +54,26 @@ def directional_flow(steps: DataFrame) -> DataFrame:
     )
 
 
+def traffic_by_vehicle_class(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
+    """Vehicles, flow, speed and mean confidence per window and class, from tracks that each have one ``class_id``."""
+    kept, visit = filter_roi(tracks, camera_config), [*TRACK, WINDOW_START]
+    motion = in_windows(track_steps(kept), "time_sec").groupBy(visit)
+    motion = motion.agg(F.bool_or("crosses").alias("crosses"), _total("speed_mps"))
+    sightings = in_windows(kept, "time_sec").groupBy(*visit, vehicle_class()).agg(_total("confidence"))
+    so_far = Window.partitionBy(*TRACK).orderBy(WINDOW_START)
+    return (
+        motion.join(sightings, visit)
+        .withColumn("counted", F.col("crosses") & (F.count_if("crosses").over(so_far) == 1))
+        .groupBy(*WINDOW, "vehicle_class")
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if("counted").alias("flow_count"),
+            mps_to_kmh(_mean_of_totals("speed_mps")).alias("speed_mean_kmh"),
+            _mean_of_totals("confidence").alias("confidence_mean"),
+        )
+    )
+
+
 def vehicle_passages(steps: DataFrame) -> DataFrame:
     """One row per vehicle: when it was in view, when it crossed, how fast it went and how long it stood."""
     standing = F.when(F.col("y_center") == F.col("prev_y"), F.col("time_sec") - F.col("prev_t")).otherwise(0.0)
@@ -88,7 +117,7 @@ def counting_line_sweep(steps: DataFrame, camera_config: DataFrame, positions: i
 def track_quality_audit(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
     """Account per recording for every row and step that the indicators leave out."""
     calibrated = with_calibration(tracks, camera_config)
-    usable = is_finite("time_sec") & nan_to_null("x_center").isNotNull() & nan_to_null("y_center").isNotNull()
+    usable = is_usable_time("time_sec") & nan_to_null("x_center").isNotNull() & nan_to_null("y_center").isNotNull()
     dropped = ~F.coalesce(in_view(), F.lit(False))
     # Kept rows are told apart by the steps below, so only dropped rows need their identity shuffled here.
     identity = [F.when(dropped, F.col(name)).alias(name) for name in ("track_id", "frame_idx")]

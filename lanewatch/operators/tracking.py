@@ -1,8 +1,8 @@
 """Follow vehicles through videos of any length.
 
 A video is cut into blocks of frames, each linked by its own task with a margin of its neighbours' detections.
-Spark then joins the pieces that cross block borders, numbers the tracks, and fills in the frames on which a
-confirmed vehicle was not detected.
+Spark then joins the pieces that cross block borders into chains, finds when each chain was confirmed, numbers the
+tracks, and fills in the frames on which a confirmed vehicle was not detected.
 """
 
 import numpy as np
@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.arrays import follow_to_root
+from lanewatch.functions.numeric import nan_to_null
 from lanewatch.operators.components import connected_components
+from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.ordered import with_rank
 from lanewatch.operators.recordings import frame_clock
 from lanewatch.schemas import BOX, TRACKS
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
-from lanewatch.vision.linking import TrackerSettings, link_detections
+from lanewatch.vision.linking import TrackerSettings, apply_life_cycle, link_detections
 
 BLOCK_FRAMES = 1_024
 
-MOTION_STATE = "x_velocity double, y_velocity double, is_confirmed boolean, coasting_frames long"
+MOTION_STATE = "x_velocity double, y_velocity double, coasting_frames long"
+_CARRIED = ("video_path", "detection_id", "frame_idx", "class_id", "confidence")
 _LINKED = f"""
-    video_path string, detection_id long, frame_idx long,
+    video_path string, detection_id long, frame_idx long, class_id int, confidence double,
     x_center double, y_center double, width double, height double, {MOTION_STATE},
-    piece long, opens boolean, continues long
+    piece long, opens boolean, continues long, bridges boolean, confirming_frame long
 """
 
 
@@ -44,24 +47,29 @@ def centred_boxes(boxes: DataFrame) -> DataFrame:
 def _link_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int) -> DataFrame:
     """Group each block's detections into pieces of tracks, named after their last detection.
 
-    The detection that ``opens`` a piece says which piece of an earlier block it ``continues``, if any.
+    The detection that ``opens`` a piece says which piece it ``continues``, if any, whether that link ``bridges`` a
+    gap, and the piece's first ``confirming_frame``. Pieces end at the block's border, and at each bridge that the
+    block alone cannot vouch for.
     """
 
     def link_block(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by([("frame_idx", "ascending"), ("detection_id", "ascending")])
-        previous, state = link_detections(stretch, settings)
-        ids, own = stretch["detection_id"].to_numpy(), stretch["own"].to_numpy()
-        itself = np.arange(len(ids))
-        first = follow_to_root(np.where(own & own[previous] & (previous >= 0), previous, itself))
-        last = itself.copy()
+        previous, confirms, motion = link_detections(stretch, settings)
+        ids, frames, own = (stretch[name].to_numpy() for name in ("detection_id", "frame_idx", "own"))
+        certain, _ = apply_life_cycle(frames, np.where(own & own[previous], previous, -1), confirms)
+        itself, never = np.arange(len(ids)), frames[-1] + 1
+        first = follow_to_root(np.where(certain < 0, itself, certain))
+        last, confirming = itself.copy(), np.full(len(ids), never)
         np.maximum.at(last, first, itself)
-        keys = {name: stretch[name] for name in ("video_path", "detection_id", "frame_idx")}
+        np.minimum.at(confirming, first[confirms], frames[confirms])
         pieces = {
             "piece": ids[last[first]],
             "opens": first == itself,
             "continues": pa.array(ids[previous], mask=previous < 0),
+            "bridges": frames - frames[previous] > 1,
+            "confirming_frame": pa.array(confirming, mask=confirming == never),
         }
-        return pa.table(keys | state | pieces).filter(own)
+        return pa.table({name: stretch[name] for name in _CARRIED} | motion | pieces).filter(own)
 
     frame = F.col("frame_idx")
     needed_by = F.sequence(
@@ -69,7 +77,7 @@ def _link_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int)
     )
     return (
         centred_boxes(boxes)
-        .select(F.explode(needed_by).alias("block"), "video_path", "detection_id", frame, *BOX, "embedding")
+        .select(F.explode(needed_by).alias("block"), *_CARRIED, *BOX, "embedding")
         .withColumn("own", F.col("block") == F.floor(frame / block_frames))
         .repartition(task_count(boxes.sparkSession), "block", "video_path")
         .groupBy("block", "video_path")
@@ -86,25 +94,29 @@ def associate_tracks(
     The result does not depend on ``block_frames``.
     """
     linked = materialize(_link_blocks(boxes, settings, block_frames))
-    pieces = linked.where("opens").select("video_path", "piece", "continues", "frame_idx", "detection_id")
-    is_new = F.col("continues").isNull()
-    heads = with_rank(
-        pieces.where(is_new),
-        "track_id",
-        ["video_path"],
-        ["frame_idx", "detection_id"],
-        block=F.floor(F.col("frame_idx") / block_frames),
-    )
-    borders = pieces.where(~is_new)
-    edges = borders.withColumnsRenamed({"piece": "a", "continues": "b", "frame_idx": "position"})
+    piece, frame, confirming = ["video_path", "piece"], F.col("frame_idx"), F.col("confirming_frame")
+    pieces = linked.where("opens").select(*piece, "continues", "bridges", confirming, frame, "detection_id")
+    edges = pieces.withColumnsRenamed({"piece": "a", "continues": "b", "frame_idx": "position"}).dropna(subset="b")
     chains = connected_components(edges, ["video_path"]).withColumnRenamed("node", "piece")
-    same_track = Window.partitionBy("video_path", F.coalesce("component", "piece"))
-    numbers = (
-        heads.unionByName(borders, allowMissingColumns=True)
-        .join(chains, ["video_path", "piece"], "left")
-        .select("video_path", "piece", F.max("track_id").over(same_track).alias("track_id"))
+    same_chain = Window.partitionBy("video_path", "chain")
+    was_confirmed = F.coalesce(confirming < frame, F.lit(False))
+    pieces = materialize(
+        pieces.join(chains, piece, "left")
+        .withColumn("chain", F.coalesce("component", "piece"))
+        .withColumn("confirming_frame", F.min(confirming).over(same_chain))
+        .withColumn("is_new", F.col("continues").isNull() | (F.col("bridges") & ~was_confirmed))
+    )
+    block = F.floor(frame / block_frames)
+    heads = with_rank(pieces.where("is_new"), "track_id", ["video_path"], ["frame_idx", "detection_id"], block=block)
+    numbers = heads.unionByName(pieces.where(~F.col("is_new")), allowMissingColumns=True).select(
+        *piece, confirming, F.max("track_id").over(same_chain.orderBy(frame)).alias("track_id")
+    )
+    return (
+        linked.drop("opens", "continues", "bridges", "confirming_frame")
+        .join(numbers, piece)
+        .withColumn("is_confirmed", F.coalesce(confirming <= frame, F.lit(False)))
+        .drop("piece", "confirming_frame")
     )
-    return linked.join(numbers, ["video_path", "piece"]).drop("piece", "opens", "continues")
 
 
 def confirmed_tracks(track_states: DataFrame) -> DataFrame:
@@ -112,8 +124,7 @@ def confirmed_tracks(track_states: DataFrame) -> DataFrame:
     return track_states.where("is_confirmed")
 
 
-def track_records(track_states: DataFrame, videos: DataFrame) -> DataFrame:
-    """One row per track and frame. Between detections, and after the last, the box carries on its motion."""
+def _frame_by_frame(track_states: DataFrame, videos: DataFrame) -> DataFrame:
     ahead = F.col("ahead")
     frames = track_states.withColumn("ahead", F.explode(F.sequence(F.lit(0), "coasting_frames"))).withColumns(
         {
@@ -122,4 +133,23 @@ def track_records(track_states: DataFrame, videos: DataFrame) -> DataFrame:
             "y_center": F.col("y_center") + ahead * F.col("y_velocity"),
         }
     )
-    return frame_clock(frames, videos).select(*TRACKS.names)
+    return frame_clock(frames, videos)
+
+
+def track_records(track_states: DataFrame, videos: DataFrame) -> DataFrame:
+    """One row per track and frame. Between detections, and after the last, the box carries on its motion."""
+    return _frame_by_frame(track_states, videos).select(*TRACKS.names)
+
+
+def classified_track_records(track_states: DataFrame, videos: DataFrame) -> DataFrame:
+    """The :func:`track_records` of the confirmed tracks, with a ``class_id`` and a ``confidence``.
+
+    A track's class is the commonest among all its detections, the lowest on a tie. A row has the confidence of its
+    frame's detection, and none while the track coasts.
+    """
+    track = ["video_path", "track_id"]
+    votes = track_states.groupBy(*track, "class_id").count()
+    classes = votes.groupBy(*track).agg(F.min_by("class_id", F.struct(-F.col("count"), "class_id")).alias("class_id"))
+    classified = join_lookup(confirmed_tracks(track_states).drop("class_id"), materialize(classes), track)
+    confidence = F.when(F.col("ahead") == 0, nan_to_null("confidence")).alias("confidence")
+    return _frame_by_frame(classified, videos).select(*TRACKS.names, "class_id", confidence)

@@ -1,20 +1,73 @@
 """Stage 1: from frames or stored detections to vehicle tracks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from lanewatch.operators.detection import VEHICLE_CLASSES, place_boxes, scan_frames, unreadable_frames, vehicle_boxes
-from lanewatch.operators.recordings import unreadable_videos
-from lanewatch.operators.tracking import associate_tracks, confirmed_tracks, track_records
+from lanewatch.operators import track_reports
+from lanewatch.operators.calibration import unusable_cameras
+from lanewatch.operators.detection import VEHICLE_CLASSES, placed_boxes, scan_frames, unreadable_frames, vehicle_boxes
+from lanewatch.operators.ordered import with_rank
+from lanewatch.operators.recordings import frame_clock, is_readable, unreadable_videos
+from lanewatch.operators.tracking import associate_tracks, classified_track_records, confirmed_tracks, track_records
 from lanewatch.plans.receipts import Receipt, fingerprint
-from lanewatch.sources.readers import read_detections, read_frames, read_videos
+from lanewatch.schemas import CORNERS
+from lanewatch.session import over_all_cores
+from lanewatch.sources.readers import read_camera_config, read_detections, read_frames, read_videos
 from lanewatch.sources.writers import store, write_by_camera, write_table
-from lanewatch.storage import materialize
+from lanewatch.storage import intermediates, materialize
 from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 
+VIDEOS_PER_COMMIT = 20_000
 
+_DETECTED = ("detection_id", "video_path", "frame_idx", "time_sec", *CORNERS, "class_id", "confidence", "embedding")
+_TRACK_ORDER = ("video_path", "frame_idx", "track_id")
+
+
+def _video_groups(catalogue: DataFrame, size: int) -> list[Row]:
+    """The first and last path of each group of readable videos. Ranges let a scan skip the other groups' files."""
+    ranked = with_rank(catalogue.where(is_readable()).select("video_path"), "number", [], ["video_path"])
+    groups = ranked.groupBy(F.ceil(F.col("number") / size).alias("group")).agg(F.min("video_path"), F.max("video_path"))
+    return sorted(groups.drop("group").collect())
+
+
+@contextmanager
+def _detected(
+    spark: SparkSession,
+    frames: str,
+    videos: str,
+    output: str,
+    size: int,
+    perception: Perception,
+    class_ids: Collection[int] | None,
+) -> Iterator[DataFrame]:
+    """The stored detections. Finished groups of videos are reused until a run gets to the end of the block."""
+    perception.check()
+    pictures, catalogue = read_frames(spark, frames), read_videos(spark, videos)
+    origin, folders, receipts = fingerprint(spark, [frames, videos]), [], []
+    for number, paths in enumerate(_video_groups(catalogue, size) or [("", "")]):
+        folders.append(f"{output}/_findings/{number}")
+        receipts.append(receipt := Receipt(spark, f"{folders[-1]}.receipt", origin, *paths, perception, class_ids))
+        if not receipt.run_id():
+            receipt.void()
+            in_group = F.col("video_path").between(*paths)
+            spread = over_all_cores(pictures.where(in_group), "video_path", "frame_idx")
+            timed = frame_clock(spread, materialize(catalogue.where(in_group)))
+            findings = scan_frames(timed.select(*pictures.columns, "time_sec", "frame_width"), perception, class_ids)
+            write_table(findings.dropDuplicates(["frame_idx", "box_idx", "video_path"]), folders[-1])
+            receipt.issue()
+    findings = spark.read.parquet(*folders)
+    write_table(unreadable_frames(findings), f"{output}/unreadable_frames", "csv")
+    write_table(unreadable_videos(pictures, catalogue), f"{output}/unreadable_videos", "csv")
+    yield store(placed_boxes(findings).select(*_DETECTED), f"{output}/detections")
+    for receipt in receipts:
+        receipt.void()
+
+
+@intermediates()
 def detect_objects(
     spark: SparkSession,
     frames: str,
@@ -22,24 +75,24 @@ def detect_objects(
     output: str,
     perception: Perception = Perception(),
     class_ids: Collection[int] | None = None,
+    videos_per_commit: int = VIDEOS_PER_COMMIT,
 ) -> DataFrame:
-    """Run a detector, and an embedder if there is one, over every frame.
+    """Run a detector, and an embedder if there is one, over every frame that lies within a readable video.
 
-    Writes ``detections`` (without the images), ``unreadable_frames`` and ``unreadable_videos``.
+    Writes ``detections`` (without the images), ``unreadable_frames`` and ``unreadable_videos``. Videos are finished in
+    groups, and a run that was stopped carries on after the last finished group.
     """
-    pictures, catalogue = read_frames(spark, frames), read_videos(spark, videos)
-    findings = materialize(scan_frames(pictures, perception, class_ids))
-    write_table(unreadable_frames(findings), f"{output}/unreadable_frames", "csv")
-    write_table(unreadable_videos(pictures, catalogue), f"{output}/unreadable_videos", "csv")
-    return store(place_boxes(findings, catalogue), f"{output}/detections")
+    with _detected(spark, frames, videos, output, videos_per_commit, perception, class_ids) as detections:
+        return detections
 
 
 def _follow_vehicles(
     detections: DataFrame, catalogue: DataFrame, output: str, tracker: TrackerSettings, file_format: str
 ) -> DataFrame:
-    states = associate_tracks(vehicle_boxes(detections, catalogue), tracker)
-    tracks = materialize(track_records(confirmed_tracks(states), catalogue))
-    write_by_camera(tracks, f"{output}/tracks", ["video_path", "frame_idx", "track_id"], file_format)
+    with intermediates() as keep:
+        states = associate_tracks(vehicle_boxes(detections, catalogue), tracker)
+        tracks = keep(track_records(confirmed_tracks(states), catalogue))
+    write_by_camera(tracks, f"{output}/tracks", _TRACK_ORDER, file_format)
     return tracks
 
 
@@ -68,18 +121,37 @@ def extract_tracks(
     perception: Perception = Perception(),
     tracker: TrackerSettings = TrackerSettings(),
     file_format: str = "csv",
+    videos_per_commit: int = VIDEOS_PER_COMMIT,
 ) -> DataFrame:
     """Detect the vehicles in every frame and follow them. A missing or unreadable frame counts as empty.
 
     Writes ``tracks`` per camera, and everything that :func:`detect_objects` writes. Detection is by far the larger
-    cost, so a run that was stopped after it carries on from the stored detections.
+    cost, so a run that was stopped detects no finished group of videos again.
     """
-    catalogue = read_videos(spark, videos)
-    detected = Receipt(spark, f"{output}/_DETECTED", fingerprint(spark, [frames, videos]), perception)
-    if not detected.run_id():
-        detected.void()
-        detect_objects(spark, frames, videos, output, perception, VEHICLE_CLASSES)
-        detected.issue()
-    tracks = _follow_vehicles(read_detections(spark, f"{output}/detections"), catalogue, output, tracker, file_format)
-    detected.void()
-    return tracks
+    with _detected(spark, frames, videos, output, videos_per_commit, perception, VEHICLE_CLASSES) as detections:
+        return _follow_vehicles(detections, read_videos(spark, videos), output, tracker, file_format)
+
+
+@intermediates()
+def traffic_by_vehicle_class(
+    spark: SparkSession,
+    detections: str,
+    videos: str,
+    camera_config: str,
+    output: str,
+    tracker: TrackerSettings = TrackerSettings(),
+    file_format: str = "csv",
+) -> DataFrame:
+    """Count trucks against cars: follow the detected vehicles, then give flow and speed per window and class.
+
+    Writes ``tracks`` per camera with their class and confidence, ``timeseries_by_class``, ``unreadable_videos`` and
+    ``unusable_cameras``.
+    """
+    boxes, catalogue = read_detections(spark, detections), read_videos(spark, videos)
+    calibrations = read_camera_config(spark, camera_config)
+    states = materialize(associate_tracks(vehicle_boxes(boxes, catalogue), tracker))
+    tracks = materialize(classified_track_records(states, catalogue))
+    write_by_camera(tracks, f"{output}/tracks", _TRACK_ORDER, file_format)
+    write_table(unreadable_videos(boxes, catalogue), f"{output}/unreadable_videos", "csv")
+    write_table(unusable_cameras(tracks, calibrations), f"{output}/unusable_cameras", "csv")
+    return store(track_reports.traffic_by_vehicle_class(tracks, calibrations), f"{output}/timeseries_by_class")

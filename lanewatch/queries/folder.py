@@ -10,6 +10,8 @@ from lanewatch.operators import features, steps
 from lanewatch.sources import readers
 from lanewatch.sources.writers import write_table
 from lanewatch.storage import scratch_folder
+from lanewatch.vision.detectors import Perception
+from lanewatch.vision.networks import stored_perception
 
 
 class DataFolder:
@@ -52,6 +54,11 @@ class DataFolder:
         """The catalogue of recordings."""
         return readers.read_videos(self.spark, self.path("videos"))
 
+    @cached_property
+    def perception(self) -> Perception:
+        """The stored detection and appearance networks."""
+        return stored_perception(self.spark.read.parquet(self.path("networks")))
+
     @cached_property
     def detections(self) -> DataFrame:
         """Stored detector boxes, repeats included."""

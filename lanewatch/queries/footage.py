@@ -7,7 +7,7 @@ from lanewatch.operators import detection, recordings, stitching, tracking
 from lanewatch.plans import footage
 from lanewatch.queries.folder import DataFolder
 from lanewatch.sources.readers import read_frames
-from lanewatch.vision.detectors import BrightnessHistogram, Perception
+from lanewatch.vision.detectors import Perception
 
 
 def frame_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,11 @@ def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("detection_id", "embedding")
 
 
-def detect_and_embed_vehicles(
-    spark: SparkSession, data_dir: str, perception: Perception = Perception(make_embedder=BrightnessHistogram)
-) -> DataFrame:
-    """Every vehicle box with its class, confidence and appearance vector. Pass ``perception`` to use networks."""
+def detect_and_embed_vehicles(spark: SparkSession, data_dir: str, perception: Perception | None = None) -> DataFrame:
+    """Every vehicle box with its class, confidence and appearance vector, by default from the folder's networks."""
     data = DataFolder(spark, data_dir)
     inputs = data.paths("frames", "videos")
-    return footage.detect_objects(spark, *inputs, data.output, perception, detection.VEHICLE_CLASSES)
+    return footage.detect_objects(spark, *inputs, data.output, perception or data.perception, detection.VEHICLE_CLASSES)
 
 
 def vehicle_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +65,12 @@ def tracks_from_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return footage.tracks_from_detections(spark, *data.paths("detections", "videos"), data.output)
 
 
+def traffic_by_vehicle_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow and speed per window for cars, motorcycles, buses and trucks, from the stored detections."""
+    data = DataFolder(spark, data_dir)
+    return footage.traffic_by_vehicle_class(spark, *data.paths("detections", "videos", "camera_config"), data.output)
+
+
 def extract_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed vehicle tracks from the stored frames, found by the bright-blob detector."""
     data = DataFolder(spark, data_dir)

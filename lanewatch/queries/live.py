@@ -54,6 +54,13 @@ def stream_tracks_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.wait().read("alerts")
 
 
+def stream_footage_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window of the footage that was sent on time, rated by the forest in service as it closes."""
+    data = DataFolder(spark, data_dir)
+    feed, lookups = _replay(data, "footage_frames"), data.paths("footage_videos", "camera_config", "forest_nodes")
+    return services.stream_footage_to_alerts(spark, feed, *lookups, data.output, data.perception).wait().read("scores")
+
+
 def stream_camera_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control room's table: each camera's newest reading and running totals."""
     data = DataFolder(spark, data_dir)

@@ -2,5 +2,6 @@
 
 Whether a row is late depends only on the row, never on when a micro-batch happens to start. On-time rows wait in
 the state store until nothing earlier can still arrive and then take effect in time order. So each service gives
-what its batch job gives for the on-time rows, however the feed is cut and however often it is restarted.
+what its batch job gives for the on-time rows, however the feed is cut and however often it is restarted. A row
+whose file arrives only after the row's turn cannot take effect any more; it is set aside, and never dropped.
 """

@@ -1,4 +1,4 @@
-"""Feeds: folders into which Parquet files are delivered in the order their rows were sent."""
+"""Feeds: folders into which Parquet files are delivered in about the order their rows were sent."""
 
 import math
 from dataclasses import dataclass
@@ -7,59 +7,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewatch.session import task_count
-from lanewatch.storage import matching, modified_at, set_modified
+from lanewatch.session import estimated_bytes
+from lanewatch.storage import intermediates, scratch_folder
 
-# Files may overtake each other by this much of their rows' ``sent_at`` without any row being lost.
-DISORDER_SEC = 10
-# A replay is cut so that no micro-batch holds much more than this.
-REPLAY_BATCH_ROWS = 1_000_000
-_END_OF_TIME = "2200-01-01 00:00:00Z"
+REPLAY_FILE_BYTES = 64 * 2**20
+END_OF_TIME = "2200-01-01 00:00:00Z"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where a service reads from, and at what pace."""
+    """Where a service reads from, at what pace, and how long it waits for and remembers rows."""
 
     path: str
     # This bounds a micro-batch, and with it the rows that any one key brings to a task.
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = 2**30
+    # For a feed whose files are of bounded size, a number of files can take the place of that bound.
+    files_per_batch: int | None = None
+    # Results wait this much longer, so that files may overtake each other by this much of their rows' ``sent_at``.
+    # A row that still misses its turn is set aside as overdue.
+    disorder_sec: int = 10
+    # A recording's state is forgotten this long after its end. By default it is kept for good.
+    retention_sec: int | None = None
     # Stop once the files that are there now have been processed, in place of waiting for more.
     stop_when_drained: bool = False
 
     def open(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The feed as a stream."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        files = self.files_per_batch
+        pace = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": self.bytes_per_batch}
+        return spark.readStream.schema(schema).options(**pace).parquet(self.path)
 
+    def with_clock(self, stream: DataFrame) -> DataFrame:
+        """Let ``sent_at`` drive the watermark. That includes heartbeats: rows with a ``sent_at`` and nothing else."""
+        # Filters are not pushed through an observation, so every row reaches the watermark.
+        clocked = stream.withWatermark("sent_at", f"{self.disorder_sec} seconds")
+        return clocked.observe("feed", F.count("video_path").alias("rows"))
 
-def with_feed_clock(stream: DataFrame) -> DataFrame:
-    """Let ``sent_at`` drive the watermark, then drop heartbeats: rows that have a ``sent_at`` and nothing else."""
-    # Filters are not pushed through an observation, so every row reaches the watermark, heartbeats included.
-    clocked = stream.withWatermark("sent_at", f"{DISORDER_SEC} seconds")
-    return clocked.observe("feed", F.count("video_path").alias("rows")).where(F.col("video_path").isNotNull())
+
+def _last_heartbeat(spark: SparkSession, column: str, kind: T.DataType) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast(kind).alias(column))
 
 
 def close_feed(spark: SparkSession, path: str) -> None:
     """Deliver a last heartbeat, from the far future, so that services emit everything they still hold."""
-    spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).cast("timestamp").alias("sent_at")).write.parquet(
-        path, mode="append"
-    )
+    _last_heartbeat(spark, "sent_at", T.TimestampType()).write.parquet(path, mode="append")
 
 
-def replay(table: DataFrame, path: str, order: str = "sent_at", batches: int = 3) -> Feed:
-    """Lay out recorded rows, unchanged, as a closed feed in a new folder: for backfills and for rehearsals.
+@intermediates()
+def replay(
+    table: DataFrame, path: str, order: str = "sent_at", batches: int = 3, file_bytes: int = REPLAY_FILE_BYTES
+) -> Feed:
+    """Lay out a stored table's rows, unchanged, as a closed feed in a new folder: for backfills and for rehearsals.
 
-    A large table gets more micro-batches than ``batches``, so that their size does not grow with it.
+    The rows are cut into at least ``batches`` slices of time, each a micro-batch of files of about ``file_bytes``, and
+    of no more files than there are cores. Slices are delivered one after another, which is what orders them.
     """
-    spark = table.sparkSession
-    batches = max(batches, math.ceil(table.count() / REPLAY_BATCH_ROWS))
-    # The row number lets a crowd of rows sent at the same moment be cut into several files.
-    numbered = table.withColumn("_row", F.monotonically_increasing_id())
-    numbered.repartitionByRange(max(batches * task_count(spark) - 1, 1), order, "_row").drop("_row").write.parquet(path)
-    # The file source goes by modification time, while the range order is in the files' names.
-    files = matching(spark, f"{path}/part-*")
-    newest_sec = modified_at(spark, files[0]) // 1000
-    for age_sec, file in enumerate(reversed(files), 1):
-        set_modified(spark, file, (newest_sec - age_sec) * 1000)
-    close_feed(spark, path)
-    return Feed(path, math.ceil((len(files) + 1) / batches), stop_when_drained=True)
+    spark, files = table.sparkSession, math.ceil(estimated_bytes(table) / file_bytes)
+    files_per_batch = min(max(files // batches, 1), spark.sparkContext.defaultParallelism)
+    batches = max(batches, math.ceil(files / files_per_batch))
+    # The hash lets a crowd of rows sent at the same moment be cut into several files.
+    ranges = table.repartitionByRange(batches * files_per_batch, order, F.xxhash64(*table.columns))
+    sliced = ranges.withColumn("slice", F.floor(F.spark_partition_id() / files_per_batch))
+    staging = f"{scratch_folder(spark, 'replay')}/rows"
+    sliced.write.parquet(staging, partitionBy="slice")
+    staged = spark.read.schema(sliced.schema).parquet(staging)
+    for number in range(batches):
+        rows = staged.where(F.col("slice") == number).drop("slice")
+        if number == batches - 1:
+            heartbeat = _last_heartbeat(spark, order, table.schema[order].dataType)
+            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
+        # A blank row for each file keeps the count of files exact, so that no micro-batch reaches into the next slice.
+        blanks = spark.range(files_per_batch).select(F.col("id").cast("int").alias("file"))
+        dealt = rows.withColumn("file", F.pmod(F.hash(*table.columns), files_per_batch))
+        dealt = dealt.unionByName(blanks, allowMissingColumns=True).repartitionById(files_per_batch, "file")
+        dealt.drop("file").write.parquet(path, mode="append")
+    return Feed(path, files_per_batch=files_per_batch, stop_when_drained=True)

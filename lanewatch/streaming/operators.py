@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from lanewatch.arrays import first_of_each, follow_to_root
 from lanewatch.functions.numeric import nan_to_null
-from lanewatch.functions.traffic import is_plausible, roi_area, step_speed, window_start
+from lanewatch.functions.traffic import is_plausible, roi_area, step_speed
 from lanewatch.operators.detection import sound_vehicle_boxes
 from lanewatch.operators.features import ROLLING_ROWS, base_signals, fill_missing, rolling_statistics
-from lanewatch.operators.indicators import in_windows, window_measures, window_totals
 from lanewatch.operators.lookup import newest_reading
 from lanewatch.operators.recordings import TRACK_LATENESS_SEC, WINDOW_LATENESS_SEC, in_video, with_window_time
 from lanewatch.operators.steps import box_area, filter_roi
 from lanewatch.operators.tracking import MOTION_STATE, centred_boxes
 from lanewatch.schemas import BOX, CAMERA_SETTINGS, MEASURES, RECORDING, SIGNALS, WINDOW_START
 from lanewatch.streaming.ordered_state import in_time_order
-from lanewatch.vision.linking import TrackerSettings, link_detections
+from lanewatch.vision.linking import TrackerSettings, apply_life_cycle, link_detections
 
-# Tracks with neighbouring ids share a state entry: a call for each would be slow, one for a recording unbounded.
-TRACKS_PER_STATE = 256
+# A call for each track would be slow, so tracks share state entries. Those in view together have neighbouring ids,
+# and are dealt to this many entries by a hash.
+STATES_PER_RECORDING = 8
+# Each range of this many ids gets new entries, which bounds their size.
+TRACKS_PER_GENERATION = 2_048
 
 
 def _with_columns(rows: pa.Table, **columns: ArrayLike) -> pa.Table:
@@ -36,21 +38,27 @@ def _stacked(*parts: pa.Table | None) -> pa.Table:
     return pa.concat_tables([part for part in parts if part is not None], promote_options="default")
 
 
-def live_track_states(detections: DataFrame, settings: TrackerSettings = TrackerSettings()) -> DataFrame:
+def live_track_states(
+    detections: DataFrame, settings: TrackerSettings = TrackerSettings(), retention_sec: int | None = None
+) -> DataFrame:
     """Each vehicle detection with its ``track_id`` and its track's state, exactly as the batch tracker gives them."""
 
     def link(due: pa.Table, waiting: pa.Table, recent: pa.Table | None) -> tuple[pa.Table, pa.Table]:
-        previous, state = link_detections(_stacked(recent, due, waiting), settings)
+        stretch = _stacked(recent, due, waiting)
+        previous, confirms, motion = link_detections(stretch, settings)
         numbered = recent["track_id"].to_numpy() if recent else np.zeros(0, dtype=int)
         fresh = slice(len(numbered), len(numbered) + len(due))
+        if recent:
+            previous[: len(recent)], confirms[: len(recent)] = -1, recent["is_confirmed"].to_numpy()
+        previous, confirmed = apply_life_cycle(stretch["frame_idx"].to_numpy(), previous, confirms)
         tracks_so_far = (recent["tracks_so_far"][-1].as_py() if recent else 0) + np.cumsum(previous[fresh] < 0)
         parent = np.arange(fresh.stop)
         parent[fresh] = np.where(previous[fresh] < 0, parent[fresh], previous[fresh])
         track_id = np.append(numbered, tracks_so_far)[follow_to_root(parent)[fresh]]
-        due = _with_columns(due, track_id=track_id, tracks_so_far=tracks_so_far)
+        due = _with_columns(due, track_id=track_id, is_confirmed=confirmed[fresh], tracks_so_far=tracks_so_far)
         recent = _stacked(recent, due)
         frames = recent["frame_idx"].to_numpy()
-        linked = _with_columns(due, **{name: values[fresh] for name, values in state.items()})
+        linked = _with_columns(due, **{name: values[fresh] for name, values in motion.items()})
         return linked, recent.filter(frames >= frames[-1] - settings.look_back)
 
     return in_time_order(
@@ -61,7 +69,8 @@ def live_track_states(detections: DataFrame, settings: TrackerSettings = Tracker
         # How long a track coasts after a detection is known once the frames up to max_gap later are complete.
         due_sec=F.try_divide(F.col("frame_idx") + settings.max_gap, "fps") + TRACK_LATENESS_SEC,
         step=link,
-        adds=f"track_id long, {MOTION_STATE}",
+        adds=f"track_id long, is_confirmed boolean, {MOTION_STATE}",
+        retention_sec=retention_sec,
     ).drop("embedding")
 
 
@@ -79,15 +88,12 @@ def _pair_rows(due: pa.Table, _waiting: pa.Table, last_rows: pa.Table | None) ->
     return paired.filter(rows["crossed"].is_null()), last_rows
 
 
-def live_track_events(tracks: DataFrame, camera_config: DataFrame, whole_windows: bool = False) -> DataFrame:
-    """Each track row inside the ROI with its ``speed_mps`` and whether it is the vehicle's ``first_crossing``.
-
-    With ``whole_windows``, rows wait for the end of their window, so that a window comes out in one micro-batch.
-    """
-    time, length = F.col("time_sec"), F.col("time_window_sec")
+def live_track_events(tracks: DataFrame, camera_config: DataFrame, retention_sec: int | None = None) -> DataFrame:
+    """Each track row inside the ROI with its ``speed_mps`` and whether it is the vehicle's ``first_crossing``."""
+    time, generation = F.col("time_sec"), F.floor(F.col("track_id") / TRACKS_PER_GENERATION)
     kept = filter_roi(tracks, camera_config).withColumns(
         {
-            "track_group": F.floor(F.col("track_id") / TRACKS_PER_STATE),
+            "track_group": generation * STATES_PER_RECORDING + F.pmod(F.hash("track_id"), STATES_PER_RECORDING),
             "box_area": box_area(),
             "roi_area": roi_area(F.col("roi")),
         }
@@ -97,22 +103,15 @@ def live_track_events(tracks: DataFrame, camera_config: DataFrame, whole_windows
         keys=["track_group", *RECORDING],
         order=["track_id", "time_sec", "frame_idx"],
         values=["y_center", "box_area", "roi_area", *CAMERA_SETTINGS],
-        due_sec=(window_start(time, length) + length if whole_windows else time) + TRACK_LATENESS_SEC,
+        due_sec=time + TRACK_LATENESS_SEC,
         step=_pair_rows,
         adds="prev_y double, prev_t double, first_crossing boolean",
+        retention_sec=retention_sec,
     )
     speed = step_speed(F.col("y_center") - F.col("prev_y"), time - F.col("prev_t"), F.col("meters_per_pixel_y"))
     return paired.withColumn("speed_mps", F.when(is_plausible(speed), speed))
 
 
-def closed_windows(events: DataFrame) -> DataFrame:
-    """The indicators in one micro-batch of :func:`live_track_events` with whole windows."""
-    motion = in_windows(events, "time_sec").withColumns(
-        {"speed_sum": F.col("speed_mps"), "speed_samples": F.col("speed_mps").isNotNull().cast("int")}
-    )
-    return window_measures(window_totals(motion, events))
-
-
 _LAGS = {(n, signal): f"{signal}_{n}" for n in range(1, ROLLING_ROWS) for signal in SIGNALS}
 
 
@@ -126,7 +125,7 @@ def _look_back(due: pa.Table, _waiting: pa.Table, earlier: pa.Table | None) -> t
     return _with_columns(rows, **lags)[-len(due) :], rows[-(ROLLING_ROWS - 1) :]
 
 
-def live_window_features(windows: DataFrame) -> DataFrame:
+def live_window_features(windows: DataFrame, retention_sec: int | None = None) -> DataFrame:
     """Each window with its signals and rolling features, looking back by start time and not by arrival."""
     lagged = in_time_order(
         base_signals(windows.withColumns({name: nan_to_null(name) for name in MEASURES})),
@@ -136,6 +135,7 @@ def live_window_features(windows: DataFrame) -> DataFrame:
         due_sec=F.col(WINDOW_START) + WINDOW_LATENESS_SEC,
         step=_look_back,
         adds=", ".join(f"{column} double" for column in _LAGS.values()),
+        retention_sec=retention_sec,
     )
     previous = {
         f"previous_{n}": F.struct(*(F.col(_LAGS[n, signal]).alias(signal) for signal in SIGNALS))
@@ -145,9 +145,11 @@ def live_window_features(windows: DataFrame) -> DataFrame:
 
 
 def live_camera_status(windows: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each camera's newest reading and running totals, for update mode. A window counts however late it is sent."""
-    # Copies share their sent_at, so with it in the key Spark can forget the windows that the watermark has passed.
-    once = windows.dropDuplicates(["video_path", WINDOW_START, "sent_at"]).drop("sent_at")
+    """Each camera's newest reading and running totals, for update mode.
+
+    A window counts once however late it arrives, so there is no watermark, and the key of every window is remembered.
+    """
+    once = windows.dropDuplicates(["video_path", WINDOW_START])
     return (
         with_window_time(once, videos)
         .groupBy("camera_id")

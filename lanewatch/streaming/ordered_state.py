@@ -1,6 +1,7 @@
 """Stateful processing in time order, for rows that arrive out of order and more than once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewatch.functions.clock import wall_clock
 from lanewatch.schemas import extended
 from lanewatch.session import task_count
+from lanewatch.streaming.feed import END_OF_TIME
 
-# A key's memory is kept this long after its recording has ended, and for good if the end is not known.
-RETENTION_SEC = 30 * 86_400
 # A key's results leave its task in bundles of at most this many rows.
 BUNDLE_ROWS = 10_000
 
@@ -44,11 +45,12 @@ def _distinct_in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     return rows.take(np.delete(at, np.flatnonzero(repeats)))
 
 
-def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column) -> DataFrame:
+def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column, retention_sec: int | None) -> DataFrame:
     end_sec = F.try_divide("frame_count", "fps")
-    forget_sec = F.when(end_sec > 0, F.greatest(end_sec, due_sec) + RETENTION_SEC)
+    forget_sec = F.when(end_sec > 0, F.greatest(end_sec, due_sec) + F.lit(retention_sec))
     return stream.select(
         *columns,
+        "delivered",
         "sent_at",
         F.unix_millis(wall_clock("started_at", due_sec)).alias("due_ms"),
         F.unix_millis(wall_clock("started_at", forget_sec)).alias("forget_ms"),
@@ -58,17 +60,20 @@ def _with_deadlines(stream: DataFrame, columns: Sequence[str], due_sec: Column)
 def _bundled(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Pack each key's distinct rows into bundles where they are read.
 
-    Copies and repeated keys then stay out of the shuffle, and a busy key's task gets a few ready-made arrays.
+    Copies and repeated keys then stay out of the shuffle, and a busy key's task gets a few ready-made arrays. Bundles
+    are dated to the end of time, because Spark would drop those behind the watermark without a trace.
     """
+    never_late = datetime.fromisoformat(END_OF_TIME)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.table(batch)
             payload = table.drop_columns([*keys, "sent_at"])
             groups = table.append_column("at", [np.arange(len(table))]).group_by(keys, use_threads=False)
-            groups = groups.aggregate([("sent_at", "max"), ("at", "list")])
+            groups = groups.aggregate([("at", "list")])
             bundles = [_pack(_distinct_in_order(payload.take(at.values), order)) for at in groups["at_list"]]
-            labels = groups.select([*keys, "sent_at_max"]).rename_columns([*keys, "sent_at"])
+            dates = pa.repeat(pa.scalar(never_late, table["sent_at"].type), len(groups))
+            labels = groups.select(keys).append_column("sent_at", dates)
             yield from labels.append_column("bundle", pa.array(bundles, pa.binary())).to_batches()
 
     return rows.mapInArrow(bundle, extended(rows.select(*keys, "sent_at").schema, bundle=T.BinaryType()))
@@ -98,16 +103,27 @@ def in_time_order(
     due_sec: Column,
     step: Step,
     adds: str,
+    retention_sec: int | None = None,
 ) -> DataFrame:
     """Hold each key's rows until the feed's clock passes their ``due_sec``, then give them to ``step`` in ``order``.
 
-    ``stream`` has a watermark on ``sent_at`` and the catalogue's timing columns; ``due_sec`` counts from the
-    video's start. Rows equal in ``order`` count once. The result has the ``keys``, ``order`` and ``values``
-    columns and those that ``step`` adds, which ``adds`` declares. It begins after a shuffle, so a micro-batch of it
-    can be read several times without touching the state again.
+    ``stream`` has a watermark on ``sent_at``, the catalogue's timing columns and a column ``delivered``; ``due_sec``
+    counts from the video's start. Rows equal in ``order`` count once. The result has the ``keys``, ``order`` and
+    ``values`` columns and those that ``step`` adds, which ``adds`` declares.
+
+    A row that arrives after it was due skips the step, and is told from the others by still having its ``delivered``.
+    With ``retention_sec``, a key's memory goes that long after its recording has ended.
     """
-    rows = _with_deadlines(stream, [*keys, *order, *values], due_sec)
-    schema = T.StructType([*rows.select(*keys, *order, *values).schema, *T.StructType.fromDDL(adds)])
+    rows = _with_deadlines(stream, [*keys, *order, *values], due_sec, retention_sec)
+    columns = [*rows.select(*keys, *order, *values, "delivered").schema, *T.StructType.fromDDL(adds)]
+    schema = T.StructType(columns).toNullable()
+    payload = to_arrow_schema(schema[len(keys) :])
+
+    def bundles_of(key: tuple, result: pa.Table) -> pd.DataFrame:
+        given = dict(zip(result.column_names, result.columns))
+        result = pa.table([given.get(field.name, pa.nulls(len(result), field.type)) for field in payload], payload)
+        packed = [_pack(result.slice(at, BUNDLE_ROWS)) for at in range(0, len(result), BUNDLE_ROWS)]
+        return pd.DataFrame({**dict(zip(keys, key)), "part": range(len(packed)), "bundle": packed})
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now_ms = state.getCurrentWatermarkMs()
@@ -116,19 +132,22 @@ def in_time_order(
         if not held and not arrived:
             state.remove()
             return
-        # A row that is overdue on arrival is a repeated delivery of one that has already taken effect.
-        parts = [part.filter(part["due_ms"].to_numpy() >= now_ms) for part in arrived]
-        known = _distinct_in_order(pa.concat_tables([_unpack(held), *parts] if held else parts), order)
+        parts = [_unpack(held)] if held else []
+        for part in arrived:
+            is_overdue = part["due_ms"].to_numpy() < now_ms
+            parts.append(part.drop_columns("delivered").filter(~is_overdue))
+            if is_overdue.any():
+                yield bundles_of(key, part.filter(is_overdue))
+        known = _distinct_in_order(pa.concat_tables(parts), order)
         is_due = known["due_ms"].to_numpy() < now_ms
         due, waiting = known.filter(is_due), known.filter(~is_due)
         if len(due):
             result, remembered = step(due, waiting, memory and _unpack(memory))
             memory = _pack(remembered)
-            result = result.select(schema.names[len(keys) :])
-            packed = [_pack(result.slice(at, BUNDLE_ROWS)) for at in range(0, len(result), BUNDLE_ROWS)]
-            yield pd.DataFrame({**dict(zip(keys, key)), "part": range(len(packed)), "bundle": packed})
+            yield bundles_of(key, result)
         state.update((_pack(waiting) if len(waiting) else None, memory))
-        wake_ms = pc.min(waiting["due_ms"]) if len(waiting) else pc.max(pa.concat_tables([due, *arrived])["forget_ms"])
+        forget_ms = pa.concat_tables(part.select(["forget_ms"]) for part in (due, *arrived))[0]
+        wake_ms = pc.min(waiting["due_ms"]) if len(waiting) else pc.max(forget_ms)
         if wake_ms.is_valid:
             state.setTimeoutTimestamp(max(wake_ms.as_py(), now_ms, 1))
 

@@ -1,73 +1,103 @@
-"""A group of streaming queries that start, fail and stop together, and the tables they append to."""
+"""A running streaming query, and the tables that its micro-batches append to."""
 
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewatch.session import task_count
+from lanewatch.session import setting, task_count
 from lanewatch.sources.writers import store
-from lanewatch.storage import matching
+from lanewatch.storage import intermediates, matching, read_text
 from lanewatch.streaming.feed import Feed
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+Handler = Callable[["Batch", DataFrame], object]
 
 
 class Service:
-    """Streaming queries that write tables under ``output``. Started again on that folder, they carry on."""
+    """A streaming query that writes tables under ``output``. Started again on that folder, it carries on."""
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str):
         self.spark, self.feed, self.output = spark, feed, output
-        self.queries: list[StreamingQuery] = []
+        self.checkpoint = f"{output}/_checkpoint"
+        self.query = None
 
-    def append(self, table: str, stream: DataFrame) -> None:
-        """Append a stream to a table, exactly once."""
-        self._start(table, stream.writeStream.format("parquet").option("path", f"{self.output}/{table}"))
-
-    def for_each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> "Service":
         """Hand each micro-batch to ``handle``. After a stop the last one may be handed over again."""
-        self._start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add one micro-batch's rows to a table, replacing those of an earlier attempt, and return them."""
-        return store(rows, f"{self.output}/{table}/batch={batch_id}")
+        @intermediates()
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            handle(Batch(self, number), rows)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+        if self.feed.stop_when_drained:
+            writer = writer.trigger(availableNow=True)
+        # Adaptive execution cannot resize state, so a query keeps the partition count that it first starts with.
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(task_count(self.spark))):
+            self.query = writer.start(checkpointLocation=self.checkpoint)
+        return self
 
     def read(self, table: str) -> DataFrame:
-        """What has been completely written to a table so far."""
-        path = f"{self.output}/{table}"
-        batches = [marker.removesuffix("/_SUCCESS") for marker in matching(self.spark, f"{path}/batch=*/_SUCCESS")]
-        return self.spark.read.parquet(*(batches or [path]))
+        """What the finished micro-batches have appended to a table."""
+        # Spark keeps only the latest entries of its commit log, so this listing stays short.
+        commits = [int(path.rpartition("/")[2]) for path in matching(self.spark, f"{self.checkpoint}/commits/[0-9]*")]
+        rows = self.spark.read.parquet(f"{self.output}/{table}")
+        return rows.where(F.col("batch") <= max(commits, default=-1)).drop("batch")
 
     def wait(self) -> "Service":
-        """Block until the feed is drained, the service is stopped, or a query fails, which stops the others."""
+        """Block until the feed is drained, the service is stopped, or it fails."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
+            while not self.query.awaitTermination(1):
                 pass
         finally:
             self.stop()
         return self
 
     def stop(self) -> None:
-        """Stop all queries. What they have not committed is done again on the next start."""
-        for query in self.queries:
-            query.stop()
+        """Stop the query. What it has not committed is done again on the next start."""
+        self.query.stop()
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        if self.feed.stop_when_drained:
-            writer = writer.trigger(availableNow=True)
-        # Adaptive execution cannot resize state, so a query keeps the partition count that it first starts with.
-        conf = self.spark.conf
-        chosen = conf.get(_PARTITIONS, None)
-        conf.set(_PARTITIONS, task_count(self.spark))
-        try:
-            self.queries.append(writer.start(checkpointLocation=f"{self.output}/_checkpoints/{name}"))
-        except Exception:
-            self.stop()
-            raise
-        finally:
-            if chosen is None:
-                conf.unset(_PARTITIONS)
-            else:
-                conf.set(_PARTITIONS, chosen)
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of a service. Whatever it writes replaces what an earlier attempt at it wrote."""
+
+    service: Service
+    number: int
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to one of the service's tables, and return the written copy."""
+        return store(rows, f"{self.service.output}/{table}/batch={self.number}")
+
+    def hand_on(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next batch, and return the written copy."""
+        return store(rows, self._hand_over_folder(name, self.number))
+
+    def handed_in(self, name: str) -> DataFrame | None:
+        """What the batch before handed on; None for the first."""
+        return self.service.spark.read.parquet(self._hand_over_folder(name, self.number - 1)) if self.number else None
+
+    @cached_property
+    def clock_ms(self) -> int:
+        """The feed's clock during this batch. All rows that were due before it have left the state."""
+        return self._watermark_ms(self.number)
+
+    @cached_property
+    def previous_clock_ms(self) -> int:
+        """The clock during the batch before."""
+        return self._watermark_ms(max(self.number - 1, 0))
+
+    def passes(self, moment_ms: Column) -> Column:
+        """Whether this is the one batch in which the clock goes past a moment."""
+        return (moment_ms >= self.previous_clock_ms) & (moment_ms < self.clock_ms)
+
+    def _hand_over_folder(self, name: str, number: int) -> str:
+        # Two folders take turns: a repeated batch still finds the one that its predecessor wrote.
+        return f"{self.service.output}/_unfinished/{name}/{number % 2}"
+
+    def _watermark_ms(self, number: int) -> int:
+        # The offset log has it before the batch runs, and keeps it unchanged for a repeat.
+        entry = read_text(self.service.spark, f"{self.service.checkpoint}/offsets/{number}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]

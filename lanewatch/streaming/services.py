@@ -1,55 +1,97 @@
 """Start the live services. Each returns a running :class:`Service`, to be waited for or stopped.
 
-Rows that are not on time go to the table ``late_rows``, from where a batch correction can take them.
+Rows that cannot take effect go to the table ``late_rows``, from where a batch correction can take them. Their
+``reason`` is ``not_on_time`` if they were sent too late or too early, and ``overdue`` if they were sent on time but
+their file came after their turn, as a second delivery of a file also does.
 """
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch import schemas
 from lanewatch.errors import InputError
-from lanewatch.functions.numeric import ColumnOrName
 from lanewatch.ml.forest import load_model
 from lanewatch.ml.scoring import make_scorer
+from lanewatch.operators import detection
 from lanewatch.operators.alerts import raises_alert
 from lanewatch.operators.calibration import usable_cameras
-from lanewatch.operators.features import ROLLING_ROWS, window_features
-from lanewatch.operators.ordered import last_rows
 from lanewatch.operators.recordings import (
     TRACK_LATENESS_SEC,
     WINDOW_LATENESS_SEC,
     frame_seconds,
+    in_video,
     with_punctuality,
     with_window_time,
 )
 from lanewatch.operators.tracking import confirmed_tracks, track_records
-from lanewatch.schemas import RATING, RECORDING, SIGNALS, TRACK, WINDOW, WINDOW_START
+from lanewatch.schemas import MEASURES, RATING, RECORDING, SIGNALS, TRACK, WINDOW, WINDOW_START
 from lanewatch.sources import inbox
 from lanewatch.sources.keyed_table import KeyedTable
 from lanewatch.sources.readers import read_camera_config, read_videos
-from lanewatch.sources.writers import write_table
 from lanewatch.storage import cached
-from lanewatch.streaming import operators
-from lanewatch.streaming.feed import Feed, with_feed_clock
-from lanewatch.streaming.service import Service
+from lanewatch.streaming import operators, windows
+from lanewatch.streaming.feed import Feed
+from lanewatch.streaming.service import Batch, Handler, Service
+from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 
 log = logging.getLogger(__name__)
 
 
-def _on_time(
-    service: Service, schema: T.StructType, videos: DataFrame, time_sec: ColumnOrName, lateness_sec: float
-) -> DataFrame:
-    """The feed's on-time rows. Starts the query that sets the others aside."""
-    delivered = schemas.with_sent_at(schema)
-    arriving = with_feed_clock(service.feed.open(service.spark, delivered))
-    rows = with_punctuality(arriving, videos, time_sec, lateness_sec)
-    service.append("late_rows", rows.where(~F.col("on_time")).select(*delivered.names))
-    return rows.where("on_time")
+@dataclass(frozen=True)
+class _RowKind:
+    """What a feed delivers, which moment of its video a row reports, and how long after that it may be sent."""
+
+    schema: T.StructType
+    time_sec: Callable[[], Column]
+    lateness_sec: int = TRACK_LATENESS_SEC
+
+
+_FRAMES = _RowKind(schemas.FRAMES, frame_seconds)
+_DETECTIONS = _RowKind(schemas.DETECTIONS, frame_seconds)
+_TRACKS = _RowKind(schemas.TRACKS, partial(F.col, "time_sec"))
+_WINDOWS = _RowKind(schemas.TIMESERIES, partial(F.col, WINDOW_START), WINDOW_LATENESS_SEC)
+
+
+def _serve(
+    service: Service,
+    kind: _RowKind,
+    videos: DataFrame,
+    operator: Callable[..., DataFrame],
+    handle: Handler,
+    fault: Column | None = None,
+) -> Service:
+    """Start a stateful ``operator`` on the feed's on-time rows, and set the others aside, without their pictures.
+
+    On-time rows are set aside too where ``fault`` gives a reason.
+    """
+    schema = schemas.with_sent_at(kind.schema)
+    keys = [name for name in RECORDING if name in schema.names]
+    delivered = F.struct(*(name for name in schema.names if name not in (*keys, "image")))
+
+    def judged(stream: DataFrame) -> DataFrame:
+        rows = stream.where(F.col("video_path").isNotNull()).withColumn("delivered", delivered)
+        return with_punctuality(rows, videos, kind.time_sec(), kind.lateness_sec)
+
+    arriving, reason = service.feed.open(service.spark, schema), F.col("reason")
+    on_time = judged(service.feed.with_clock(arriving)).where("on_time")
+    results = operator(on_time, retention_sec=service.feed.retention_sec)
+    results = results.withColumn("reason", F.when(F.col("delivered").isNotNull(), "overdue"))
+    refused = judged(arriving).withColumn("reason", F.when(~F.col("on_time"), "not_on_time").otherwise(fault))
+    refused = refused.where(reason.isNotNull()).select(*keys, "delivered", reason)
+
+    def divide(batch: Batch, rows: DataFrame) -> None:
+        with cached(rows):
+            batch.append("late_rows", rows.where(reason.isNotNull()).select(*keys, "delivered.*", reason).distinct())
+            handle(batch, rows.where(reason.isNull()).drop("delivered", "reason"))
+
+    return service.start(results.unionByName(refused, allowMissingColumns=True), divide)
 
 
 def _checked_calibrations(spark: SparkSession, camera_config: str) -> DataFrame:
@@ -61,61 +103,62 @@ def _checked_calibrations(spark: SparkSession, camera_config: str) -> DataFrame:
     return calibrations
 
 
-def _close_windows(service: Service, events: DataFrame, batch_id: int) -> DataFrame:
-    return service.append_batch("timeseries", operators.closed_windows(events), batch_id)
-
-
-def _publish(service: Service, rated: DataFrame, batch_id: int) -> None:
-    scores = service.append_batch("scores", rated, batch_id)
-    service.append_batch("alerts", scores.where(raises_alert()), batch_id)
+def _publish(batch: Batch, rated: DataFrame) -> None:
+    batch.append("alerts", batch.append("scores", rated).where(raises_alert()))
 
 
 def stream_tracks(
     spark: SparkSession, detections: Feed, videos: str, output: str, tracker: TrackerSettings = TrackerSettings()
 ) -> Service:
     """Follow vehicles as detections arrive. Appends to ``tracks``."""
-    service, catalogue = Service(spark, detections, output), read_videos(spark, videos)
-    rows = _on_time(service, schemas.DETECTIONS, catalogue, frame_seconds(), TRACK_LATENESS_SEC)
-    service.append("tracks", track_records(confirmed_tracks(operators.live_track_states(rows, tracker)), catalogue))
-    return service
+    catalogue = read_videos(spark, videos)
+
+    def record(batch: Batch, states: DataFrame) -> None:
+        batch.append("tracks", track_records(confirmed_tracks(states), catalogue))
+
+    follow = partial(operators.live_track_states, settings=tracker)
+    return _serve(Service(spark, detections, output), _DETECTIONS, catalogue, follow, record)
 
 
 def stream_track_events(spark: SparkSession, tracks: Feed, videos: str, camera_config: str, output: str) -> Service:
     """Give each track row its speed and flag each vehicle's first crossing. Appends to ``events``."""
-    service, calibrations = Service(spark, tracks, output), read_camera_config(spark, camera_config)
-    rows = _on_time(service, schemas.TRACKS, read_videos(spark, videos), "time_sec", TRACK_LATENESS_SEC)
-    events = operators.live_track_events(rows, calibrations)
-    service.append("events", events.select(*TRACK, "frame_idx", "time_sec", "speed_mps", "first_crossing"))
-    return service
+
+    def record(batch: Batch, events: DataFrame) -> None:
+        batch.append("events", events.select(*TRACK, "frame_idx", "time_sec", "speed_mps", "first_crossing"))
+
+    pair = partial(operators.live_track_events, camera_config=read_camera_config(spark, camera_config))
+    return _serve(Service(spark, tracks, output), _TRACKS, read_videos(spark, videos), pair, record)
 
 
 def stream_timeseries(spark: SparkSession, tracks: Feed, videos: str, camera_config: str, output: str) -> Service:
     """Emit flow, speed and occupancy for each window once it has closed. Appends to ``timeseries``."""
-    service, calibrations = Service(spark, tracks, output), read_camera_config(spark, camera_config)
-    rows = _on_time(service, schemas.TRACKS, read_videos(spark, videos), "time_sec", TRACK_LATENESS_SEC)
-    events = operators.live_track_events(rows, calibrations, whole_windows=True)
-    service.for_each_batch("timeseries", events, partial(_close_windows, service))
-    return service
+    catalogue = read_videos(spark, videos)
+
+    def close(batch: Batch, events: DataFrame) -> None:
+        batch.append("timeseries", windows.windows_of_events(batch, events, catalogue))
+
+    pair = partial(operators.live_track_events, camera_config=read_camera_config(spark, camera_config))
+    return _serve(Service(spark, tracks, output), _TRACKS, catalogue, pair, close)
 
 
 def stream_rolling_features(spark: SparkSession, timeseries: Feed, videos: str, output: str) -> Service:
     """Add rolling features to each arriving window. Appends to ``features``."""
+
+    def record(batch: Batch, features: DataFrame) -> None:
+        batch.append("features", features)
+
     service = Service(spark, timeseries, output)
-    rows = _on_time(service, schemas.TIMESERIES, read_videos(spark, videos), WINDOW_START, WINDOW_LATENESS_SEC)
-    service.append("features", operators.live_window_features(rows))
-    return service
+    return _serve(service, _WINDOWS, read_videos(spark, videos), operators.live_window_features, record)
 
 
 def stream_risk_alerts(spark: SparkSession, timeseries: Feed, videos: str, model: str, output: str) -> Service:
     """Score each arriving window. Appends all to ``scores``, and the Medium and High ones to ``alerts``."""
     service, score = Service(spark, timeseries, output), make_scorer(load_model(spark, model))
 
-    def rate(features: DataFrame, batch_id: int) -> None:
-        _publish(service, score(features).select(*WINDOW, *SIGNALS, *RATING), batch_id)
+    def rate(batch: Batch, features: DataFrame) -> None:
+        _publish(batch, score(features).select(*WINDOW, *SIGNALS, *RATING))
 
-    rows = _on_time(service, schemas.TIMESERIES, read_videos(spark, videos), WINDOW_START, WINDOW_LATENESS_SEC)
-    service.for_each_batch("alerts", operators.live_window_features(rows), rate)
-    return service
+    return _serve(service, _WINDOWS, read_videos(spark, videos), operators.live_window_features, rate)
 
 
 def stream_tracks_to_alerts(
@@ -126,23 +169,51 @@ def stream_tracks_to_alerts(
     Appends to ``timeseries``, ``scores`` and ``alerts``. The calibration and the model are checked before it starts.
     """
     calibrations, score = _checked_calibrations(spark, camera_config), make_scorer(load_model(spark, model))
-    service, catalogue = Service(spark, tracks, output), read_videos(spark, videos)
+    catalogue = read_videos(spark, videos)
+
+    def rate(batch: Batch, events: DataFrame) -> None:
+        closed = batch.append("timeseries", windows.windows_of_events(batch, events, catalogue))
+        rated = score(with_window_time(windows.features_of_closed(batch, closed, catalogue), catalogue))
+        _publish(batch, rated.select(*WINDOW, "window_time", *SIGNALS, *RATING))
+
+    pair = partial(operators.live_track_events, camera_config=calibrations)
+    return _serve(Service(spark, tracks, output), _TRACKS, catalogue, pair, rate)
+
+
+def stream_footage_to_alerts(
+    spark: SparkSession,
+    frames: Feed,
+    videos: str,
+    camera_config: str,
+    model: str,
+    output: str,
+    perception: Perception = Perception(),
+    tracker: TrackerSettings = TrackerSettings(),
+) -> Service:
+    """Alerts straight from the cameras: detect and follow vehicles in arriving frames, and rate each closed window.
+
+    Appends to ``tracks``, ``timeseries``, ``scores`` and ``alerts``. Frames that are late or ``unreadable`` count as
+    empty and are listed in ``late_rows``. The networks, the calibration and the model are checked before it starts.
+    """
+    perception.check()
+    calibrations, score = _checked_calibrations(spark, camera_config), make_scorer(load_model(spark, model))
+    catalogue = read_videos(spark, videos)
+
+    def follow(on_time: DataFrame, retention_sec: int | None) -> DataFrame:
+        pictures = on_time.where(in_video()).drop("on_time")
+        boxes = detection.placed_boxes(detection.scan_frames(pictures, perception, detection.VEHICLE_CLASSES))
+        return operators.live_track_states(boxes, tracker, retention_sec)
 
-    def rate(events: DataFrame, batch_id: int) -> None:
-        closed = _close_windows(service, events, batch_id)
-        windows = closed.withColumn("is_new", F.lit(True))
-        # Spark allows no further state after an aggregation, so each recording's last windows are handed on in a
-        # table. Two folders take turns: a repeated batch still finds the one that its predecessor wrote.
-        if batch_id > 0:
-            recent = spark.read.schema(closed.schema).parquet(f"{output}/_recent/{(batch_id - 1) % 2}")
-            windows = windows.union(recent.withColumn("is_new", F.lit(False)))
-        write_table(last_rows(windows, RECORDING, WINDOW_START, ROLLING_ROWS - 1), f"{output}/_recent/{batch_id % 2}")
-        rated = score(with_window_time(window_features(windows).where("is_new"), catalogue))
-        _publish(service, rated.select(*WINDOW, "window_time", *SIGNALS, *RATING), batch_id)
+    def rate(batch: Batch, states: DataFrame) -> None:
+        tracks = batch.append("tracks", track_records(confirmed_tracks(states), catalogue))
+        closed = windows.windows_of_tracks(batch, tracks, catalogue, calibrations, tracker.max_gap)
+        closed = batch.append("timeseries", closed)
+        ratings = score(windows.features_of_closed(batch, closed, catalogue)).select(*WINDOW, *RATING)
+        rated = with_window_time(closed, catalogue).join(ratings, list(WINDOW))
+        _publish(batch, rated.select(*WINDOW, "window_time", *MEASURES, *RATING))
 
-    rows = _on_time(service, schemas.TRACKS, catalogue, "time_sec", TRACK_LATENESS_SEC)
-    service.for_each_batch("alerts", operators.live_track_events(rows, calibrations, whole_windows=True), rate)
-    return service
+    unreadable = F.when(~detection.is_decodable(perception), "unreadable")
+    return _serve(Service(spark, frames, output), _FRAMES, catalogue, follow, rate, unreadable)
 
 
 def camera_status_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -155,16 +226,14 @@ def stream_camera_status(spark: SparkSession, timeseries: Feed, videos: str, out
 
     Totals live in the state store and replace the stored ones, so a repeated batch adds nothing.
     """
-    service, table = Service(spark, timeseries, output), camera_status_table(spark, output)
+    table = camera_status_table(spark, output)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        logged = service.append_batch("changes", changed, batch_id)
+    def upsert(batch: Batch, changed: DataFrame) -> None:
+        logged = batch.append("changes", changed)
         table.replace(logged, logged)
 
-    windows = with_feed_clock(timeseries.open(spark, schemas.with_sent_at(schemas.TIMESERIES)))
-    status = operators.live_camera_status(windows, read_videos(spark, videos))
-    service.for_each_batch("status", status, upsert, mode="update")
-    return service
+    status = operators.live_camera_status(timeseries.open(spark, schemas.TIMESERIES), read_videos(spark, videos))
+    return Service(spark, timeseries, output).start(status, upsert, mode="update")
 
 
 def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Service:
@@ -172,14 +241,12 @@ def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Servic
 
     Appends to ``tracks``, ``timeseries`` and ``accidents``, to ``quarantine``, and last to the ``ledger``.
     """
-    service = Service(spark, files, output)
 
-    def load(parsed: DataFrame, batch_id: int) -> None:
+    def load(batch: Batch, parsed: DataFrame) -> None:
         with cached(parsed):
             for layout in inbox.LAYOUTS:
-                service.append_batch(layout.kind, inbox.accepted_records(parsed, layout), batch_id)
-            service.append_batch("quarantine", inbox.quarantined(parsed), batch_id)
-            service.append_batch("ledger", inbox.ledger(parsed), batch_id)
+                batch.append(layout.kind, inbox.accepted_records(parsed, layout))
+            batch.append("quarantine", inbox.quarantined(parsed))
+            batch.append("ledger", inbox.ledger(parsed))
 
-    service.for_each_batch("ingest", inbox.parse_all_files(files.open(spark, schemas.INBOX_FILES)), load)
-    return service
+    return Service(spark, files, output).start(inbox.parse_all_files(files.open(spark, schemas.INBOX_FILES)), load)

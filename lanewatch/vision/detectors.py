@@ -84,3 +84,8 @@ class Perception:
     make_detector: Callable[[], Detector] = BrightBlobs
     make_embedder: Callable[[], Embedder] | None = None
     decode: Callable[[bytes], np.ndarray] = decode_pgm
+
+    def check(self) -> None:
+        """Load the models once, so that a broken one stops a job before any frame is read."""
+        for make in filter(None, (self.make_detector, self.make_embedder)):
+            make()

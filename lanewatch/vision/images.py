@@ -1,21 +1,29 @@
 """Pictures as arrays of bytes: rows by columns if grey, with a last axis of three if in colour."""
 
+import math
 import re
 
 import numpy as np
 
-_PGM_HEADER = re.compile(rb"P5\s+(\d{1,9})\s+(\d{1,9})\s+255\s")
+_HEADER = re.compile(rb"P([56])\s+(\d{1,9})\s+(\d{1,9})\s+255\s")
 
 
-def decode_pgm(data: bytes) -> np.ndarray:
-    """Decode a binary PGM with a byte per pixel. Like any decoder, it raises ValueError with the reason."""
-    header = _PGM_HEADER.match(data)
+def decode_netpbm(data: bytes) -> np.ndarray:
+    """Decode a binary PGM or PPM with a byte per value. Like any decoder, it raises ValueError with the reason."""
+    header = _HEADER.match(data)
     if header is None:
-        raise ValueError("not a binary PGM with maximum 255")
-    width, height = int(header[1]), int(header[2])
-    if width * height == 0 or len(data) - header.end() != width * height:
+        raise ValueError("not a binary PGM or PPM with maximum 255")
+    shape = int(header[3]), int(header[2]), *([3] if header[1] == b"6" else [])
+    if not 0 < len(data) - header.end() == math.prod(shape):
         raise ValueError("pixels do not match the stated size")
-    return np.frombuffer(data, np.uint8, offset=header.end()).reshape(height, width)
+    return np.frombuffer(data, np.uint8, offset=header.end()).reshape(shape)
+
+
+def decode_pgm(data: bytes) -> np.ndarray:
+    """Decode a binary PGM, for detectors that need grey pictures."""
+    if not data.startswith(b"P5"):
+        raise ValueError("not a binary PGM")
+    return decode_netpbm(data)
 
 
 def resample(image: np.ndarray, corners: np.ndarray, height: int, width: int) -> np.ndarray:

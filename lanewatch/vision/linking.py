@@ -1,9 +1,9 @@
 """Link the detections in a stretch of one video, by motion and appearance.
 
 The usual tracker carries a filter from the first frame to the last, so a video can only run in one task. Here
-every decision about a detection depends on the ``look_back`` frames before it and on nothing else. Any stretch
-that includes those frames gives the same links and boxes, which lets Spark cut a video into blocks, or into
-micro-batches, without changing the result.
+a detection's link and box depend on the ``look_back`` frames before it and on nothing else. Any stretch that includes
+those frames gives the same ones, which lets Spark cut a video into blocks, or into micro-batches, without changing
+the result. Only whether a chain of links has been confirmed reaches further back, and the caller supplies that.
 
 Detections are sorted by frame. Boxes are rows of centre x, centre y, width and height.
 """
@@ -48,15 +48,10 @@ class TrackerSettings:
         """The largest difference between the frames of two linked detections."""
         return self.max_age + 1
 
-    @property
-    def patience(self) -> int:
-        """A track that only flickers for this many frames, never seen ``n_init`` times running, is let go."""
-        return 2 * self.max_gap
-
     @property
     def look_back(self) -> int:
-        """How far back a decision reaches: a fit, a gap, the patience, a rival's gap and its choice, and its fit."""
-        return 4 * self.max_gap + self.patience + 2 * self.n_init + FIT_DETECTIONS
+        """How far back a link and a box reach: a fit, a gap, a rival's gap and its choice, and its fit."""
+        return 4 * self.max_gap + 2 * self.n_init + FIT_DETECTIONS
 
 
 class _Stretch(NamedTuple):
@@ -164,43 +159,43 @@ def _bridge_gaps(stretch: _Stretch, previous: np.ndarray, settings: TrackerSetti
     return bridged
 
 
-def _apply_life_cycle(frame: np.ndarray, previous: np.ndarray, settings: TrackerSettings) -> tuple[np.ndarray, ...]:
-    """Cut the bridges that start from unconfirmed tracks. Returns the remaining links, and who is confirmed."""
-    itself = np.arange(len(frame))
+def _is_steady(frame: np.ndarray, previous: np.ndarray, n_init: int) -> np.ndarray:
+    """Whether each detection is the last of ``n_init`` linked ones in consecutive frames."""
     consecutive = (previous >= 0) & (frame[previous] == frame - 1)
-    steady, earlier = np.ones(len(frame), dtype=bool), itself
-    for _ in range(settings.n_init - 1):
+    steady, earlier = np.ones(len(frame), dtype=bool), np.arange(len(frame))
+    for _ in range(n_init - 1):
         steady, earlier = steady & consecutive[earlier], previous[earlier]
+    return steady
 
-    def last_steady(links: np.ndarray) -> np.ndarray:
-        return follow_to_root(np.where(steady | (links < 0), itself, links))
 
-    anchor = last_steady(previous)
-    may_bridge = steady[anchor] & (frame - frame[anchor] <= settings.patience)
-    previous = np.where(consecutive | may_bridge[previous], previous, -1)
-    return previous, steady[last_steady(previous)]
+def apply_life_cycle(frame: np.ndarray, previous: np.ndarray, confirms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Confirm each chain for good from its first detection that ``confirms``, and cut its bridges before that.
+
+    Returns the remaining links, and who is confirmed.
+    """
+    confirmed = confirms[follow_to_root(np.where(confirms | (previous < 0), np.arange(len(frame)), previous))]
+    return np.where((frame[previous] == frame - 1) | confirmed[previous], previous, -1), confirmed
 
 
-def link_detections(detections: pa.Table, settings: TrackerSettings) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Link sorted detections. Returns the position of each one's predecessor (-1 for none) and its track's state.
+def link_detections(detections: pa.Table, settings: TrackerSettings) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Link sorted detections into chains, which :func:`apply_life_cycle` cuts into tracks.
 
-    The state has the estimated box, its velocity per frame, whether the track is confirmed, and for how many
-    frames after this one it coasts. Only that last figure needs later frames, ``max_gap`` of them.
+    Returns the position of each one's predecessor (-1 for none), whether it confirms its chain, and the chain's
+    motion: the estimated box, its velocity per frame, and for how many frames after this one it coasts. Only that
+    last figure needs later frames, ``max_gap`` of them.
     """
     frame = detections["frame_idx"].to_numpy()
     with np.errstate(invalid="ignore", divide="ignore"):
         boxes = np.column_stack([detections[name].to_numpy() for name in BOX])
         stretch = _Stretch(frame, boxes, _unit_vectors(detections["embedding"]))
         previous = _bridge_gaps(stretch, _link_neighbours(stretch, settings), settings)
-        previous, confirmed = _apply_life_cycle(frame, previous, settings)
         fitted, velocity = _fit_motion(stretch, previous, settings.max_gap)
     linked = previous >= 0
     coasting = np.full(len(frame), settings.max_age)
     coasting[previous[linked]] = frame[linked] - frame[previous[linked]] - 1
-    return previous, {
+    return previous, _is_steady(frame, previous, settings.n_init), {
         **dict(zip(BOX, fitted.T)),
         "x_velocity": velocity[:, 0],
         "y_velocity": velocity[:, 1],
-        "is_confirmed": confirmed,
         "coasting_frames": coasting,
     }

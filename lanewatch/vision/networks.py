@@ -1,30 +1,34 @@
-"""Detection and appearance networks in ONNX format. They need the ``onnx`` extra on the executors."""
+"""Detection and appearance networks in ONNX format. They need the ``onnx`` extra."""
 
-import os
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewatch.storage import exists, modified_at
+from lanewatch.errors import InputError
+from lanewatch.storage import exists, read_bytes
 from lanewatch.vision.detectors import Boxes, BrightBlobs, Perception
-from lanewatch.vision.images import resample
+from lanewatch.vision.images import decode_netpbm, decode_pgm, resample
 from lanewatch.vision.linking import overlap
 
+MAX_NETWORK_BYTES = 512 * 2**20
 _LETTERBOX_GREY = 114
 
 
 class _Network:
     """A network with one input of pictures: batch, channel, row, column, with values from 0 to 1."""
 
-    def __init__(self, path: str, default_size: tuple[int, int], batch_size: int = 16):
+    def __init__(self, body: bytes, default_size: tuple[int | None, int | None], batch_size: int = 16):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         # Spark already runs a task on every core.
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(path, options, onnxruntime.get_available_providers())
+        self._session = onnxruntime.InferenceSession(body, options, onnxruntime.get_available_providers())
         (source,) = self._session.get_inputs()
         self._input = source.name
         self.batch_size, self._channels, self.height, self.width = (
@@ -35,7 +39,7 @@ class _Network:
     def run(self, pictures: list[np.ndarray]) -> np.ndarray:
         """The first output for at most ``batch_size`` pictures of the input size."""
         planes = np.stack([np.atleast_3d(picture) for picture in pictures]).transpose(0, 3, 1, 2) / 255
-        batch = np.zeros((self.batch_size, self._channels, self.height, self.width), np.float32)
+        batch = np.zeros((self.batch_size, self._channels, *planes.shape[2:]), np.float32)
         batch[: len(planes)] = planes.mean(axis=1, keepdims=True) if self._channels == 1 else planes
         return self._session.run(None, {self._input: batch})[0][: len(planes)]
 
@@ -49,28 +53,33 @@ class OnnxDetector:
 
     The output's axes are picture, value and candidate. Candidates below ``min_confidence`` are background, and of
     two boxes of one class that overlap by more than ``max_overlap`` only the more confident one is an object.
+    Pictures are fitted into the network's input size if it has one, and otherwise go in as they are.
     """
 
-    def __init__(self, path: str, min_confidence: float = 0.25, max_overlap: float = 0.7):
-        self._network = _Network(path, default_size=(640, 640))
+    def __init__(self, body: bytes, min_confidence: float = 0.25, max_overlap: float = 0.7):
+        self._network = _Network(body, default_size=(None, None))
         self._min_confidence, self._max_overlap = min_confidence, max_overlap
 
     def __call__(self, pictures: np.ndarray) -> Boxes:
         network = self._network
-        scale = min(network.height / pictures.shape[1], network.width / pictures.shape[2])
+        size = network.height or pictures.shape[1], network.width or pictures.shape[2]
+        scale = min(size[0] / pictures.shape[1], size[1] / pictures.shape[2])
         found = []
         for batch in network.batches(len(pictures)):
-            outputs = network.run([self._letterbox(pictures[n], scale) for n in batch])
+            outputs = network.run([self._letterbox(pictures[n], size, scale) for n in batch])
             found += [self._objects(n, output.T) for n, output in zip(batch, outputs)]
         boxes = Boxes(*map(np.concatenate, zip(*found)))
         corners = np.clip(boxes.corners / scale, 0, [pictures.shape[2], pictures.shape[1]] * 2)
         in_picture = (corners[:, 2:] > corners[:, :2]).all(axis=1)
         return Boxes(*(values[in_picture] for values in boxes._replace(corners=corners)))
 
-    def _letterbox(self, picture: np.ndarray, scale: float) -> np.ndarray:
+    @staticmethod
+    def _letterbox(picture: np.ndarray, size: tuple[int, int], scale: float) -> np.ndarray:
         rows, columns = picture.shape[:2]
+        if (rows, columns) == size:
+            return picture
         height, width = round(rows * scale), round(columns * scale)
-        canvas = np.full((self._network.height, self._network.width, *picture.shape[2:]), _LETTERBOX_GREY, np.float32)
+        canvas = np.full((*size, *picture.shape[2:]), _LETTERBOX_GREY, np.float32)
         canvas[:height, :width] = resample(picture, np.array([0, 0, columns, rows]), height, width)
         return canvas
 
@@ -91,8 +100,8 @@ class OnnxDetector:
 class OnnxEmbedder:
     """An appearance network that maps the crop of a box to one vector."""
 
-    def __init__(self, path: str):
-        self._network = _Network(path, default_size=(128, 128))
+    def __init__(self, body: bytes):
+        self._network = _Network(body, default_size=(128, 128))
 
     def __call__(self, pictures: np.ndarray, boxes: Boxes) -> np.ndarray:
         network = self._network
@@ -106,26 +115,52 @@ class OnnxEmbedder:
 
 @dataclass(frozen=True)
 class _Shipped:
-    """Loads a network from the executor's own copy of its file. ``version`` tells restarted jobs of new weights."""
+    """Loads a network from its broadcast bytes. ``digest`` tells restarted jobs of new weights."""
 
     model: type
-    file_name: str
-    version: int
+    digest: str
+    body: Broadcast = field(repr=False)
 
     def __call__(self):
-        return self.model(SparkFiles.get(self.file_name))
+        return self.model(self.body.value)
 
 
-def onnx_perception(spark: SparkSession, detector_path: str | None, embedder_path: str | None = None) -> Perception:
-    """Ship network files to the executors, once each. Without a detection network, bright blobs are detected."""
+def _ship(spark: SparkSession, model: type, body: bytes) -> _Shipped:
+    if len(body) > MAX_NETWORK_BYTES:
+        raise InputError(f"A network may have {MAX_NETWORK_BYTES} bytes; load a larger one in a factory of your own")
+    return _Shipped(model, hashlib.sha256(body).hexdigest(), spark.sparkContext.broadcast(body))
+
+
+def onnx_perception(
+    spark: SparkSession,
+    detector_path: str | None,
+    embedder_path: str | None = None,
+    decode: Callable[[bytes], np.ndarray] | None = None,
+) -> Perception:
+    """Ship network files to the executors. Without a detection network, bright blobs are detected.
+
+    Unless ``decode`` is given, networks read binary PGM and PPM, and the blob detector reads PGM.
+    """
 
     def shipped(model: type, path: str) -> _Shipped:
         if not exists(spark, path):
             raise FileNotFoundError(f"No network at {path}")
-        spark.sparkContext.addFile(path)
-        return _Shipped(model, os.path.basename(path), modified_at(spark, path))
+        return _ship(spark, model, read_bytes(spark, path))
 
     return Perception(
         make_detector=shipped(OnnxDetector, detector_path) if detector_path else BrightBlobs,
         make_embedder=shipped(OnnxEmbedder, embedder_path) if embedder_path else None,
+        decode=decode or (decode_netpbm if detector_path else decode_pgm),
     )
+
+
+def stored_perception(networks: DataFrame) -> Perception:
+    """Ship the ONNX ``body`` of the rows whose ``role`` is ``detector`` and ``appearance``, for PGM and PPM frames."""
+
+    def shipped(model: type, role: str) -> _Shipped:
+        rows = networks.where(F.col("role") == role).select("body").dropna().distinct().take(2)
+        if len(rows) != 1:
+            raise InputError(f"There must be exactly one network with the role {role}")
+        return _ship(networks.sparkSession, model, bytes(rows[0].body))
+
+    return Perception(shipped(OnnxDetector, "detector"), shipped(OnnxEmbedder, "appearance"), decode_netpbm)

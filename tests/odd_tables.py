@@ -55,7 +55,7 @@ def _tracks(pick):
                 y = (y + pick([0, 0, -5, -10, -25, -30, 10, 25])) % 215
                 time, delays = frame / 4, [0, 1, 1, 1, 60, 119, 120, 120.25, 5_000, -0.25]
                 if pick(range(12)) == 0:
-                    time, delays = pick([time - 0.25, time - 90, nan, inf, -inf]), [9_000]
+                    time = pick([time - 0.25, time - 90, nan, inf, -inf])
                 x = pick([50.0] * 12 + [0.0, 100.0, 100.5, None, nan, inf])
                 centre = x, pick([y] * 20 + [None, nan])
                 size = pick([40.0] * 9 + [0.0, None, nan]), pick([80.0] * 9 + [900.0, None])

@@ -1,7 +1,10 @@
 """The live services give their batch results, however the feed is cut and wherever they are stopped."""
 
+import os
 import shutil
 from dataclasses import replace
+from datetime import timedelta
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,15 +12,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewatch.errors import InputError
+from lanewatch.ml.forest import load_model
+from lanewatch.ml.scoring import predict_risk
+from lanewatch.operators.features import window_features
+from lanewatch.operators.indicators import traffic_timeseries
+from lanewatch.plans.footage import extract_tracks
 from lanewatch.queries import footage, history_sql, live, live_sql
-from lanewatch.schemas import CAMERA_CONFIG
+from lanewatch.queries.folder import DataFolder
+from lanewatch.schemas import CAMERA_CONFIG, MEASURES, RATING, TIMESERIES, TRACKS, VIDEOS, WINDOW, with_sent_at
 from lanewatch.sources.inbox import LAYOUTS
 from lanewatch.streaming import services
 from lanewatch.streaming.feed import Feed, close_feed, replay
-from lanewatch.streaming.service import Service
+from lanewatch.streaming.service import Batch, Service
 from tests.csv_rules import read_file
-from tests.odd_tables import write_rows
-from tests.scenes import crowded_road, write_scene
+from tests.odd_tables import START, write_rows
+from tests.scenes import crowded_road, vehicle, write_scene
 from tests.support import assert_same_rows, records_of, run_sql
 
 
@@ -40,17 +49,17 @@ def replayed(spark, data_dir: str, table: str, folder: str, order: str = "sent_a
 @pytest.fixture
 def crash_and_restart(monkeypatch):
     """Run a service until its third batch has written ``table`` but is not yet committed, then run it again."""
-    append_batch = Service.append_batch
+    append = Batch.append
 
     def run(start, table: str) -> Service:
-        def append_and_crash(service, name, rows, batch_id):
-            written = append_batch(service, name, rows, batch_id)
-            if (name, batch_id) == (table, 2):
+        def append_and_crash(batch, name, rows):
+            written = append(batch, name, rows)
+            if (name, batch.number) == (table, 2):
                 raise RuntimeError("made-up crash")
             return written
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Service, "append_batch", append_and_crash)
+            patch.setattr(Batch, "append", append_and_crash)
             start().wait()
         return start().wait()
 
@@ -58,12 +67,15 @@ def crash_and_restart(monkeypatch):
 
 
 def test_live_tracks_equal_batch_tracks_through_restarts(spark, folder):
-    write_scene(folder, crowded_road(seed=2, frames=3_000), frame_count=3_010)
+    flickering = vehicle([1, 2, 3, *range(5, 3000, 2)], x=5_000.0)
+    write_scene(folder, crowded_road(seed=2, frames=3_000) + flickering, frame_count=3_010)
     written = []
     for feed in deliveries(spark, folder, "detections", folder, parts=5):
         service = services.stream_tracks(spark, feed, f"{folder}/videos.parquet", f"{folder}/out").wait()
         written.append(service.read("tracks").count())
     assert 0 < written[2] < written[-1]
+    (flickering_track,) = service.read("tracks").where("x_center > 5e3").groupBy("track_id").count().collect()
+    assert flickering_track["count"] == 3_008
     assert_same_rows(service.read("tracks"), footage.tracks_from_detections(spark, folder), tolerance=0)
 
 
@@ -87,7 +99,8 @@ def test_rolling_features_survive_restarts_and_set_late_rows_aside(spark, odd_di
         service = services.stream_rolling_features(spark, feed, f"{odd_dir}/videos.parquet", f"{folder}/out").wait()
     assert_same_rows(service.read("features"), run_sql(odd_dir, live_sql.ON_TIME_WINDOW_FEATURES))
     keys = ["video_path", "window_start_sec"]
-    accounted = service.read("late_rows").select(keys).distinct().union(service.read("features").select(keys))
+    late = service.read("late_rows").where("reason = 'not_on_time'")
+    accounted = late.select(keys).distinct().union(service.read("features").select(keys))
     assert_same_rows(accounted, run_sql(odd_dir, history_sql.WINDOW_FEATURES).select(keys))
 
 
@@ -118,6 +131,96 @@ def test_a_repeated_batch_does_not_change_the_camera_status(spark, odd_dir, fold
     assert_same_rows(services.camera_status_table(spark, folder).read(), run_sql(odd_dir, history_sql.CAMERA_STATUS))
 
 
+def feed_of(folder: str, schema, files: list[list[tuple]], **settings) -> Feed:
+    """A feed with one micro-batch per file. A row ends in the second at which it was sent."""
+    Path(folder, "feed").mkdir()
+    videos = [(video, "north", START, 4.0, 100_000, 1280) for video in "abc"]
+    write_rows(f"{folder}/videos.parquet", VIDEOS, videos)
+    write_rows(f"{folder}/camera_config.parquet", CAMERA_CONFIG, [("north", (0.0, 100.0, 0.0, 100.0), 0.5, 50.0, 60)])
+    heartbeat = [(*[None] * len(schema), 10**9)]
+    for number, rows in enumerate([*files, heartbeat]):
+        sent = [(*row[:-1], START + timedelta(seconds=row[-1])) for row in rows]
+        os.utime(write_rows(f"{folder}/feed/{number}.parquet", with_sent_at(schema), sent), (number, number))
+    return Feed(f"{folder}/feed", files_per_batch=1, stop_when_drained=True, **settings)
+
+
+def test_rows_behind_a_fast_clock_take_effect_or_are_set_aside(spark, folder):
+    def window(video, start, sent):
+        return "north", video, start, 3, 10.0, 0.1, 36.0, sent
+
+    feed = feed_of(folder, TIMESERIES, [[window("a", 960, 1_020)], [], [window("b", 600, 700), window("c", 0, 100)]])
+    service = services.stream_rolling_features(spark, feed, f"{folder}/videos.parquet", f"{folder}/out").wait()
+    assert_same_rows(service.read("features").select("video_path"), [("a",), ("b",)])
+    assert_same_rows(service.read("late_rows"), [(*window("c", 0, START + timedelta(seconds=100)), "overdue")])
+    services.stream_camera_status(spark, feed, f"{folder}/videos.parquet", folder).wait()
+    assert services.camera_status_table(spark, folder).read().select("windows", "vehicles").collect() == [(3, 9)]
+
+
+def box(video: str, frame: int, time: float, track: int, delay: float = 0) -> tuple:
+    """A track row that covers a hundredth of the ROI."""
+    return "north", video, frame, time, track, 5.0, 5.0, 10.0, 10.0, time + delay
+
+
+def test_a_frame_is_placed_by_its_mean_time_across_batches(spark, folder):
+    early = [box("a", 1, 59.5, 1), box("b", 1, 10.0, 1), box("c", 1, 0.0, 1)]
+    later = [box("a", 1, 60.5, 2, 120), box("a", 2, 70.0, 2, 120), box("c", 1, 110.0, 2, 120)]
+    feed = feed_of(folder, TRACKS, [early, later, [box("b", 1, 130.0, 2, 120), box("b", 1, 130.5, 3, 120)]])
+    lookups = f"{folder}/videos.parquet", f"{folder}/camera_config.parquet"
+    series = services.stream_timeseries(spark, feed, *lookups, f"{folder}/out").wait().read("timeseries")
+    expected = [("a", 60, 0.015), ("b", 60, 0.02), ("b", 120, 0.01), ("c", 0, 0.02)]
+    assert_same_rows(series.select("video_path", "window_start_sec", "occupancy_mean"), expected)
+
+
+def test_an_idle_recording_is_put_away_and_still_found_when_it_returns(spark, small_dir, folder, monkeypatch):
+    handed_on, hand_on = [], Batch.hand_on
+
+    def watch(batch, name, rows):
+        written = hand_on(batch, name, rows)
+        handed_on.extend([{row.video_path for row in written.collect()}] if name == "recent" else [])
+        return written
+
+    monkeypatch.setattr(Batch, "hand_on", watch)
+    first = [box("a", 1, 1.0, 1), box("a", 1, 1.0, 2), box("b", 1, 500.0, 1)]
+    files = [first, [box("b", 2, 9e3, 1)], [], [box("a", 2, 2e4, 1)]]
+    feed, model = feed_of(folder, TRACKS, files), f"{small_dir}/forest_nodes.parquet"
+    data = DataFolder(spark, folder)
+    service = services.stream_tracks_to_alerts(spark, feed, *data.paths("videos", "camera_config"), model, data.output)
+    series = traffic_timeseries(spark.read.parquet(feed.path), data.camera_config)
+    expected = predict_risk(load_model(spark, model), window_features(series)).select(*WINDOW, *RATING)
+    assert_same_rows(service.wait().read("scores").select(*WINDOW, *RATING), expected)
+    assert handed_on[1] == {"a"} and handed_on[3] == {"b"}
+
+
+def test_a_replay_has_as_many_files_as_its_size_calls_for(spark, small_dir, folder):
+    tracks, size = spark.read.parquet(f"{small_dir}/tracks.parquet"), Path(small_dir, "tracks.parquet").stat().st_size
+    for file_bytes, expected in ((size, 3), (size // 6 + 1, 6)):
+        feed = replay(tracks.repartition(50), f"{folder}/{expected}", file_bytes=file_bytes)
+        files = sorted(Path(feed.path).glob("part-*"), key=lambda file: file.stat().st_mtime_ns)
+        assert (len(files), feed.files_per_batch) == (expected, expected // 3)
+        slices = [pq.read_table(list(part))["sent_at"].drop_null().sort() for part in batched(files, expected // 3)]
+        assert all(a[-1].as_py() <= b[0].as_py() for a, b in pairwise(slices))
+        assert sum(map(len, slices)) == tracks.count() + 1
+
+
+def test_live_footage_gives_the_batch_result_despite_a_crash(spark, small_dir, folder, crash_and_restart):
+    data, feed = DataFolder(spark, small_dir), replayed(spark, small_dir, "footage_frames", folder)
+    videos, _, model = lookups = data.paths("footage_videos", "camera_config", "forest_nodes")
+    service = crash_and_restart(
+        lambda: services.stream_footage_to_alerts(spark, feed, *lookups, f"{folder}/out", data.perception), "scores"
+    )
+    on_time = """SELECT footage_frames.* FROM footage_frames JOIN footage_videos USING (video_path)
+        WHERE fps > 0 AND (epoch_us(sent_at) - epoch_us(started_at)) / 1e6 - frame_idx / fps BETWEEN 0 AND 120"""
+    pq.write_table(run_sql(small_dir, on_time), f"{folder}/frames.parquet")
+    tracks = extract_tracks(spark, f"{folder}/frames.parquet", videos, data.output, data.perception)
+    series = traffic_timeseries(tracks, data.camera_config)
+    scores, ratings = service.read("scores"), predict_risk(load_model(spark, model), window_features(series))
+    assert_same_rows(scores.select(*WINDOW, *MEASURES), series)
+    assert_same_rows(scores.select(*WINDOW, *RATING), ratings.select(*WINDOW, *RATING))
+    assert_same_rows(service.read("alerts"), scores.where("risk_class <> 'Low'"))
+    assert {row.reason for row in service.read("late_rows").collect()} == {"not_on_time", "unreadable"}
+    assert spark.read.parquet(f"{folder}/out/scores").select("batch").distinct().count() > 1
+
+
 def expected_ledger(data_dir: str) -> list[tuple]:
     layouts, ledger = {layout.kind: layout for layout in LAYOUTS}, []
     for file in records_of(data_dir, "inbox_files"):
@@ -143,13 +246,12 @@ def test_a_crash_loads_no_file_twice_and_skips_none(spark, odd_dir, folder, cras
 
 
 def test_a_waiting_service_runs_until_it_is_stopped(spark, small_dir, folder):
-    feed = replace(replayed(spark, small_dir, "tracks", folder), files_per_batch=1_000, stop_when_drained=False)
+    feed = replace(replayed(spark, small_dir, "tracks", folder), files_per_batch=None, stop_when_drained=False)
     lookups = f"{small_dir}/videos.parquet", f"{small_dir}/camera_config.parquet"
     service = services.stream_timeseries(spark, feed, *lookups, f"{folder}/out")
     try:
-        for query in service.queries:
-            query.processAllAvailable()
-        assert all(query.isActive for query in service.queries)
+        service.query.processAllAvailable()
+        assert service.query.isActive
         assert_same_rows(service.read("timeseries"), run_sql(small_dir, live_sql.ON_TIME_TIMESERIES))
     finally:
         service.stop()

@@ -8,6 +8,7 @@ from lanewatch.plans.footage import tracks_from_detections
 from lanewatch.queries import footage
 from lanewatch.queries.folder import DataFolder
 from lanewatch.sources.readers import read_tracks
+from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 from tests.scenes import crowded_road, vehicle, write_scene
 from tests.support import assert_same_rows, csv_rows
@@ -49,6 +50,15 @@ def test_each_vehicle_of_a_scene_gets_one_track(spark, folder, scene):
     assert [row.track_id for row in found] == [track for track, boxes in enumerate(vehicles, 1) for _ in boxes]
 
 
+@pytest.mark.parametrize("block_frames", [23, 1_024])
+def test_a_confirmed_track_stays_confirmed_however_long_it_flickers(spark, folder, block_frames):
+    confirmed, never = vehicle([1, 2, 3, *range(5, 3000, 2)]), vehicle(range(2, 400, 2), x=900.0)
+    data = DataFolder(spark, write_scene(folder, confirmed + never, frame_count=3_000))
+    found = associate_tracks(vehicle_boxes(data.detections, data.videos), block_frames=block_frames)
+    expected = [(1, n >= 2) for n in range(len(confirmed))] + [(2 + n, False) for n in range(len(never))]
+    assert [(row.track_id, row.is_confirmed) for row in found.orderBy("detection_id").collect()] == expected
+
+
 def test_a_confirmed_track_coasts_through_gaps_and_to_the_end_of_the_video(spark, folder):
     write_scene(folder, vehicle([1, 2, 3, 4, 9, 10]) + vehicle([1, 2], x=900.0), frame_count=25)
     inputs = f"{folder}/detections.parquet", f"{folder}/videos.parquet", f"{folder}/out"
@@ -85,7 +95,7 @@ def test_sample_detections_are_linked_well(spark, sample_dir):
 
 
 def test_sample_frames_are_tracked_well_without_looks(spark, sample_dir):
-    detections = footage.detect_and_embed_vehicles(spark, sample_dir).drop("embedding")
+    detections = footage.detect_and_embed_vehicles(spark, sample_dir, Perception()).drop("embedding")
     boxes = vehicle_boxes(detections, DataFolder(spark, sample_dir).videos)
     linked = with_tracks(boxes, associate_tracks(boxes))
     assert_life_cycle(linked)
