@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,7 @@ JOBS = (
     footage.detect_objects,
     footage.extract_tracks,
     footage.tracks_from_detections,
+    footage.traffic_by_vehicle_class,
     series.validate_recordings,
     series.build_timeseries,
     series.build_risk_windows,
@@ -32,6 +34,7 @@ JOBS = (
     training.train_camera_models,
     training.validate_on_later_recordings,
     training.validate_on_unseen_cameras,
+    training.refresh_service_forest,
     assessment.assess_risk,
     assessment.assess_requests,
     assessment.assess_with_camera_models,
@@ -58,6 +61,7 @@ JOBS = (
     services.stream_rolling_features,
     services.stream_risk_alerts,
     services.stream_tracks_to_alerts,
+    services.stream_footage_to_alerts,
     services.stream_camera_status,
     services.stream_inbox_ingest,
     close_feed,
@@ -90,7 +94,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if name == "perception":
         command.add_argument("--detector", metavar="ONNX_FILE", help="default: detect bright blobs")
         command.add_argument("--embedder", metavar="ONNX_FILE", help="default: follow vehicles by motion alone")
-        return lambda spark, given: onnx_perception(spark, given.detector, given.embedder)
+        about = "turns an image's bytes into a NumPy array; default: read binary PGM, and PPM too for a network"
+        command.add_argument("--decoder", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help=about)
+        return lambda spark, given: onnx_perception(spark, given.detector, given.embedder, given.decoder)
     if name == "recording":
         for key in RECORDING:
             command.add_argument(_flag(key), help="for input files that have no such column")

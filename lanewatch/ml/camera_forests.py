@@ -1,147 +1,53 @@
-"""Fit a forest for every camera.
+"""Fit a forest for every camera, each exactly as one would be fitted to that camera's rows alone."""
 
-MLlib fits one model per call, at the price of dozens of Spark jobs, and most cameras have few windows. So all
-cameras up to a checked size are fitted in one grouped job, each group growing some of one camera's trees.
-Larger cameras are fitted by MLlib, one after another, each across the cluster.
-"""
-
-import math
 from collections.abc import Sequence
-from itertools import batched
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.ml.forest import Forest
-from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, label_counts, stratified_split
-from lanewatch.ml.training import NODE_BITS, ForestSettings, features_per_split, fit_forest
-from lanewatch.operators.features import feature_array, select_features
+from lanewatch.ml.splits import SEED, TEST_SHARE, label_counts, stratified_split
+from lanewatch.ml.training import ForestSettings, as_examples, grow_trees, read_trees
+from lanewatch.operators.features import select_features
 from lanewatch.operators.joins import join_lookup
-from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW, extended
-from lanewatch.session import task_count
-from lanewatch.storage import materialize, scratch_folder
+from lanewatch.schemas import FOREST_NODES, extended
+from lanewatch.storage import intermediates, materialize, scratch_folder
 
-# The most rows that one group may hold; a camera with more goes to MLlib.
-MAX_GROUP_ROWS = 100_000
-# Trees are grown together in numbers that keep rows times trees near this.
-SAMPLES_AT_ONCE = 100_000
-# Each of a camera's groups needs a copy of its rows, so their number is limited.
-MAX_GROUPS_PER_CAMERA = 8
+# Each of these holds its growing trees in the submitting process.
+CONCURRENT_CAMERAS = 8
 
 _NODES = extended(FOREST_NODES, gain=T.DoubleType(), camera_id=T.StringType())
 
 
-def _impurity(weights: np.ndarray) -> np.ndarray:
-    """Gini impurity times total weight, from the weights of the safe and of the risky rows."""
-    safe, risky = weights
-    return 2 * safe * risky / (safe + risky)
-
-
-def _best_cuts(node: np.ndarray, value: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each node's best gain (-1 if it cannot be cut) and threshold, from samples sorted by node and value."""
-    running = np.cumsum(weights, axis=1)
-    opens = np.diff(node, prepend=-1) != 0
-    cut = np.flatnonzero(~opens[1:] & (value[1:] > value[:-1]))
-    first = np.flatnonzero(opens)[np.cumsum(opens)[cut] - 1]
-    left, whole = running[:, cut] - running[:, first] + weights[:, first], totals[:, node[cut]]
-    gains = np.maximum(_impurity(whole) - _impurity(left) - _impurity(whole - left), 0)
-    gain, threshold = np.full(totals.shape[1], -1.0), np.zeros(totals.shape[1])
-    np.maximum.at(gain, node[cut], gains)
-    best = cut[gains == gain[node[cut]]]
-    middle = value[best] / 2 + value[best + 1] / 2
-    threshold[node[best]] = np.where(middle < value[best + 1], middle, value[best])
-    return gain, threshold
-
-
-def _grow_trees(rows: pa.Table, tree: np.ndarray, features: Sequence[str], seed: int) -> pa.Table:
-    """Grow the trees with the given ids, all at once and a level at a time, until every leaf is pure."""
-    random = np.random.default_rng([seed, tree[0]])
-    values = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
-    ranks = values.argsort(axis=0, kind="stable").argsort(axis=0)
-    draws = random.multinomial(len(rows), np.full(len(rows), 1 / len(rows)), len(tree))
-    node, row = draws.nonzero()
-    weights = draws[node, row] * rows["weight"].to_numpy()[row] * (rows[LABEL].to_numpy()[row] == [[0], [1]])
-    first_id, levels = tree[0] << NODE_BITS, []
-    while len(tree):
-        totals = np.stack([np.bincount(node, label_weights, len(tree)) for label_weights in weights])
-        gain, threshold, feature = np.full(len(tree), -1.0), np.zeros(len(tree)), np.zeros(len(tree), dtype=int)
-        offers = random.permuted(np.tile(np.arange(len(features)), (len(tree), 1)), axis=1).T
-        for tried, offer in enumerate(offers):
-            # A node whose share of the features is all constant goes on to further ones.
-            searching = (totals > 0).all(axis=0) & ((tried < features_per_split(features)) | (gain < 0))
-            if not searching.any():
-                break
-            at = np.flatnonzero(searching[node])
-            at = at[np.argsort(node[at] * len(rows) + ranks[row[at], offer[node[at]]])]
-            found, cut = _best_cuts(node[at], values[row[at], offer[node[at]]], weights[:, at], totals)
-            better = found > gain
-            gain[better], threshold[better], feature[better] = found[better], cut[better], offer[better]
-
-        leaf = gain < 0
-        left = 2 * (np.cumsum(~leaf) - 1)
-        level = {
-            "node_id": first_id + np.arange(len(tree)),
-            "tree_id": tree,
-            "is_root": np.full(len(tree), not levels),
-            "feature": pa.array(features).take(pa.array(feature, mask=leaf)),
-            "threshold": pa.array(threshold, mask=leaf),
-            "left_id": pa.array(first_id + len(tree) + left, mask=leaf),
-            "right_id": pa.array(first_id + len(tree) + left + 1, mask=leaf),
-            "leaf_prob": pa.array(totals[1] / totals.sum(axis=0), mask=~leaf),
-            "gain": pa.array(gain, mask=leaf),
-            "camera_id": pa.repeat(rows["camera_id"][0], len(tree)),
-        }
-        levels.append(pa.table(level))
-        going = ~leaf[node]
-        node, row, weights = node[going], row[going], weights[:, going]
-        node = left[node] + (values[row, feature[node]] > threshold[node])
-        first_id, tree = first_id + len(tree), np.repeat(tree[~leaf], 2)
-    return pa.concat_tables(levels).combine_chunks()
-
-
 def fit_camera_forests(
-    training: DataFrame,
-    features: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-    max_group_rows: int = MAX_GROUP_ROWS,
+    training: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> Forest:
-    """Fit each camera's forest to its own labelled, weighted windows. No camera affects another's model."""
-
-    def fit_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(key, "ascending") for key in WINDOW])
-        trees = np.arange(1 + rows["group"][0].as_py(), 1 + settings.trees, rows["groups"][0].as_py())
-        together = batched(trees, math.ceil(SAMPLES_AT_ONCE / len(rows)))
-        return pa.concat_tables(_grow_trees(rows, np.array(some), features, settings.seed) for some in together)
-
-    spark = training.sparkSession
-    sizes = materialize(training.groupBy("camera_id").count())
-    fits_a_group = F.col("count") <= max_group_rows
-    wanted = F.ceil(F.col("count") * settings.trees / SAMPLES_AT_ONCE)
-    tasks = 2 * task_count(spark)
-    groups = (
-        sizes.where(fits_a_group)
-        .select("camera_id", F.least(wanted, F.lit(min(MAX_GROUPS_PER_CAMERA, settings.trees))).alias("groups"))
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-        # A busy camera's groups go to neighbouring tasks, where hashing could pile them onto one.
-        .withColumn("task", F.pmod(F.hash("camera_id") + F.col("group"), tasks).cast("int"))
-    )
-    folder = scratch_folder(spark, "forests")
-    examples = training.select(*WINDOW, LABEL, "weight", feature_array(features).alias("features"))
-    (
-        join_lookup(examples, groups, "camera_id")
-        .repartitionById(tasks, "task")
-        .groupBy("task", "camera_id", "group")
-        .applyInArrow(fit_group, _NODES)
-        .write.parquet(f"{folder}/grouped")
-    )
-    for number, camera in enumerate(sizes.where(~fits_a_group).toLocalIterator()):
-        forest = fit_forest(training.where(F.col("camera_id") == camera.camera_id), features, settings)
-        forest.nodes.withColumn("camera_id", F.lit(camera.camera_id)).write.parquet(f"{folder}/large-{number}")
-    return Forest(spark.read.schema(_NODES).parquet(folder, recursiveFileLookup=True), tuple(features), ("camera_id",))
+    """Fit a forest to the labelled windows of each camera that has both labels. No camera affects another's model.
+
+    The rows are divided by camera once, so each fit reads only its own. Several fits run at a time, largest first.
+    """
+    spark, name = training.sparkSession, F.md5("camera_id").alias("folder")
+    with intermediates() as keep:
+        folder, examples = scratch_folder(spark, "cameras"), as_examples(training, features)
+        examples.select("*", name).hint("rebalance", "folder").write.parquet(f"{folder}/rows", partitionBy="folder")
+        counts = label_counts(training, ["camera_id"]).where(F.least("negatives", "positives") > 0)
+        cameras = materialize(counts.select("*", name))
+
+        @inheritable_thread_target(spark)
+        def fit(camera: Row) -> None:
+            own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/folder={camera.folder}")
+            grow_trees(own, (camera.negatives, camera.positives), features, settings, f"{folder}/trees/{camera.folder}")
+
+        with ThreadPoolExecutor(CONCURRENT_CAMERAS) as pool:
+            fitted = list(pool.map(fit, cameras.orderBy(F.desc("windows")).collect()))
+        if fitted:
+            nodes = join_lookup(read_trees(spark, f"{folder}/trees/*", features), cameras, "folder")
+        else:
+            nodes = spark.createDataFrame([], _NODES)
+        return Forest(keep(nodes.select(*_NODES.names)), tuple(features), ("camera_id",))
 
 
 def camera_label_counts(rows: DataFrame) -> DataFrame:
@@ -158,4 +64,4 @@ def hold_out_by_camera(rows: DataFrame, test_share: float = TEST_SHARE, seed: in
 
 def fit_balanced_camera_forests(split: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit each camera's forest to its rows that are not ``is_test``, giving its labels equal total weight."""
-    return fit_camera_forests(materialize(balanced_weights(split, by=["camera_id"])), select_features(split), settings)
+    return fit_camera_forests(split.where(~F.col("is_test")), select_features(split), settings)

@@ -13,7 +13,9 @@ from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.numeric import ratio_or_zero
 from lanewatch.schemas import FEATURES, FOREST_NODES
 from lanewatch.sources.writers import write_by_camera, write_table
-from lanewatch.storage import any_data_file, exists, is_complete
+from lanewatch.storage import any_data_file, exists, is_complete, matching
+
+_VERSION = "version-" + "[0-9]" * 6
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,16 @@ def save_model(forest: Forest, path: str) -> None:
         write_table(nodes, f"{path}/nodes")
 
 
+def publish_model(forest: Forest, path: str) -> None:
+    """Add a forest as the next numbered version under ``path``. Readers get the one before until it is complete."""
+    begun = matching(forest.nodes.sparkSession, f"{path}/{_VERSION}")
+    save_model(forest, f"{path}/version-{int(begun[-1][-6:]) + 1 if begun else 1:06d}")
+
+
 def load_model(spark: SparkSession, path: str) -> Forest:
-    """Open a saved forest, or a plain table of nodes, which is taken to use the standard features."""
+    """Open the newest published forest, a saved one, or a plain table of nodes, which has the standard features."""
+    if versions := matching(spark, f"{path}/{_VERSION}/nodes/_SUCCESS"):
+        path = versions[-1].removesuffix("/nodes/_SUCCESS")
     if exists(spark, f"{path}/nodes"):
         table, usable = f"{path}/nodes", is_complete(spark, f"{path}/nodes")
     else:

@@ -29,8 +29,8 @@ def label_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def require_both_labels(rows: DataFrame, minimum: int) -> int:
-    """Raise unless all labels are 0 or 1 and each occurs ``minimum`` times. Returns the number of rows."""
+def require_both_labels(rows: DataFrame, minimum: int) -> tuple[int, int]:
+    """Raise unless all labels are 0 or 1 and each occurs ``minimum`` times. Returns how often each occurs."""
     windows, negatives, positives = label_counts(rows).first()
     if negatives + positives != windows:
         raise InputError(f"{windows - negatives - positives} windows have a {LABEL} other than 0 or 1")
@@ -38,7 +38,7 @@ def require_both_labels(rows: DataFrame, minimum: int) -> int:
         raise InputError(
             f"Each {LABEL} needs at least {minimum} window(s), but there are {negatives} safe and {positives} risky"
         )
-    return windows
+    return negatives, positives
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -58,6 +58,27 @@ def shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *WINDOW)
 
 
+def _with_draw(rows: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_drawn``, which numbers the rows of each label from 1 in a seeded random order."""
+    draw = shuffle_key(seed)
+    return with_rank(rows, "_drawn", [*by, LABEL], [draw, *WINDOW], block=F.shiftright(draw, 64 - _HASH_BITS))
+
+
+def stratified_sample(
+    rows: DataFrame, counts: tuple[int, int], max_rows: int, seed: int = SEED
+) -> tuple[DataFrame, tuple[int, int]]:
+    """At most ``max_rows`` of rows with these ``counts`` of each label, in the same ratio but with one of each.
+
+    Returns them with their own counts.
+    """
+    if sum(counts) <= max_rows:
+        return rows, counts
+    positives = min(max(round(max_rows * counts[1] / sum(counts)), 1), max_rows - 1)
+    quota = F.when(F.col(LABEL) == 1, positives).otherwise(max_rows - positives)
+    chosen = _with_draw(rows, seed + 1).where(F.col("_drawn") <= quota)
+    return chosen.select(*map(named, rows.columns)), (max_rows - positives, positives)
+
+
 def stratified_split(
     rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -73,9 +94,7 @@ def stratified_split(
     quotas = label_counts(rows, by).select(
         *by, F.posexplode(F.array(places - positive_places, positive_places)).alias(LABEL, "_quota")
     )
-    draw = shuffle_key(seed)
-    drawn = with_rank(rows, "_drawn", [*by, LABEL], [draw, *WINDOW], block=F.shiftright(draw, 64 - _HASH_BITS))
-    is_test = F.col("_drawn") <= F.col("_quota")
+    drawn, is_test = _with_draw(rows, seed, by), F.col("_drawn") <= F.col("_quota")
     return join_lookup(drawn, quotas, [*by, LABEL]).select(*map(named, rows.columns), is_test.alias("is_test"))
 
 

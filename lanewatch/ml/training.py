@@ -4,30 +4,28 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError
 from lanewatch.ml.forest import Forest
-from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, require_both_labels, stratified_split
+from lanewatch.ml.splits import SEED, TEST_SHARE, require_both_labels, stratified_sample, stratified_split
 from lanewatch.operators.features import feature_array, select_features
 from lanewatch.schemas import LABEL, WINDOW
-from lanewatch.session import task_count
 from lanewatch.storage import cached, materialize, scratch_folder
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
-# A fit alternates between a Spark job and single-threaded bookkeeping that grows with its trees. Several small
-# fits side by side fill each other's pauses, and bagged trees are independent, so they add up to the same forest.
-TREES_PER_FIT = 50
-CONCURRENT_FITS = 4
+# A fit alternates between a Spark job and single-threaded bookkeeping that grows with its rows and trees. Several
+# small fits side by side fill each other's pauses, and bagged trees are independent, so they add up to one forest.
+ROWS_TIMES_TREES_PER_FIT = 1_000_000
+MAX_FITS = 8
 # Every task reports statistics for every open node, so small tasks cost more than they save.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
 # A node's id holds its tree in the upper bits.
 NODE_BITS = 32
 # Weights are snapped to this grid. Their sums are then exact, whatever order the tasks finish in.
@@ -40,26 +38,25 @@ class ForestSettings:
 
     trees: int = 200
     seed: int = SEED
-    # Fully grown trees grow with the data, and MLlib holds them in one process. With more training rows than
-    # this, leaves get a minimum size that keeps a tree within this many of them; all rows are still used.
-    max_leaves: int = 50_000
+    # Fully grown trees grow with their training rows, and MLlib holds them in one process. Of more rows than this,
+    # a seeded, stratified sample of this size is trained on. Held-out rows are all scored either way.
+    max_training_rows: int = 100_000
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_leaves < 2:
-            raise InputError("A forest needs at least one tree, and a tree at least two leaves")
+        if self.trees < 1 or self.max_training_rows < 2:
+            raise InputError("A forest needs at least one tree, and at least two rows to train on")
 
 
 def features_per_split(features: Sequence[str]) -> int:
     """How many features each split may choose from: the square root of their number, rounded down."""
-    if not features:
-        raise InputError("The risk windows have no numeric column to learn from")
     return math.isqrt(len(features))
 
 
-def _node_table(saved: DataFrame, first_tree: int, features: Sequence[str]) -> DataFrame:
-    """Translate the table in which MLlib saves a forest."""
-    node = F.col("nodeData")
-    tree = F.col("treeID").cast("long") + first_tree
+def read_trees(spark: SparkSession, folders: str, features: Sequence[str]) -> DataFrame:
+    """The nodes that :func:`grow_trees` left in the folders that match a pattern, with each one's ``folder`` name."""
+    saved = spark.read.parquet(f"{folders}/*/data")
+    node, path = F.col("nodeData"), F.split("_metadata.file_path", "/")
+    tree = F.col("treeID") + F.element_at(path, -3).cast("long")
     splits = node["leftChild"] >= 0
     safe, risky = node["impurityStats"][0], node["impurityStats"][1]
 
@@ -76,44 +73,58 @@ def _node_table(saved: DataFrame, first_tree: int, features: Sequence[str]) -> D
         F.when(splits, unique(node["rightChild"])).alias("right_id"),
         F.when(~splits, F.coalesce(F.try_divide(risky, safe + risky), F.lit(0.5))).alias("leaf_prob"),
         F.when(splits, node["gain"] * (safe + risky)).alias("gain"),
+        F.element_at(path, -4).alias("folder"),
     )
 
 
-def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()) -> Forest:
-    """Fit a forest to labelled windows that have a ``weight``. Their order and partitioning do not matter."""
-    spark = training.sparkSession
-    rows = require_both_labels(training, minimum=1)
-    tasks = max(2, min(math.ceil(rows / ROWS_PER_TASK), task_count(spark)))
-    examples = (
-        training.repartition(tasks, *WINDOW)
-        .sortWithinPartitions(*WINDOW)
-        .select(
-            array_to_vector(feature_array(features)).alias("features"),
-            F.col(LABEL).alias("label"),
-            (F.rint(F.col("weight") / _WEIGHT_GRID) * _WEIGHT_GRID).alias("weight"),
-        )
-    )
+def as_examples(training: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Labelled windows with their features as one vector."""
+    if not features:
+        raise InputError("The risk windows have no numeric column to learn from")
+    return training.select(*WINDOW, LABEL, array_to_vector(feature_array(features)).alias("features"))
+
+
+def grow_trees(
+    examples: DataFrame, counts: tuple[int, int], features: Sequence[str], settings: ForestSettings, folder: str
+) -> None:
+    """Fit a forest to examples, of which ``counts`` are safe and risky, and save its trees in ``folder``."""
+    spark = examples.sparkSession
+    examples, counts = stratified_sample(examples, counts, settings.max_training_rows, settings.seed)
+    rows = sum(counts)
+    safe, risky = (round(rows / (2 * count) / _WEIGHT_GRID) * _WEIGHT_GRID for count in counts)
+    # MLlib seeds each partition, so their number and content must follow from the rows alone.
+    arranged = examples.repartition(math.ceil(rows / ROWS_PER_TASK), *WINDOW).sortWithinPartitions(*WINDOW)
+    weighted = arranged.select("features", LABEL, F.when(F.col(LABEL) == 1, risky).otherwise(safe).alias("weight"))
     parameters = {
         "maxDepth": MAX_DEPTH,
-        "minInstancesPerNode": math.ceil(rows / settings.max_leaves),
         "featureSubsetStrategy": str(features_per_split(features)),
+        "labelCol": LABEL,
         "weightCol": "weight",
         "cacheNodeIds": True,
     }
-    folder = scratch_folder(spark, "trees")
+    fits = min(math.ceil(rows * settings.trees / ROWS_TIMES_TREES_PER_FIT), MAX_FITS)
+    trees_per_fit = math.ceil(settings.trees / fits)
 
     @inheritable_thread_target(spark)
-    def fit_from(first_tree: int) -> DataFrame:
-        trees = min(TREES_PER_FIT, settings.trees + 1 - first_tree)
+    def fit_from(first_tree: int) -> None:
+        trees = min(trees_per_fit, settings.trees + 1 - first_tree)
         # MLlib adds the partition number to its seed, so the seeds of two fits must lie far apart.
         seed = settings.seed + (first_tree - 1) * 1_000_003
-        RandomForestClassifier(numTrees=trees, seed=seed, **parameters).fit(examples).save(f"{folder}/{first_tree}")
-        return _node_table(spark.read.parquet(f"{folder}/{first_tree}/data"), first_tree, features)
+        RandomForestClassifier(numTrees=trees, seed=seed, **parameters).fit(weighted).save(f"{folder}/{first_tree}")
+
+    with cached(weighted), ThreadPoolExecutor(fits) as pool:
+        list(pool.map(fit_from, range(1, settings.trees + 1, trees_per_fit)))
+
 
-    with cached(examples), ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        examples.count()
-        parts = list(pool.map(fit_from, range(1, settings.trees + 1, TREES_PER_FIT)))
-    return Forest(reduce(lambda nodes, part: nodes.union(part), parts), tuple(features))
+def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()) -> Forest:
+    """Fit a forest to labelled windows, giving both labels equal total weight.
+
+    Neither the order and partitioning of the rows nor the size of the cluster affects the result.
+    """
+    spark = training.sparkSession
+    counts, folder = require_both_labels(training, minimum=1), scratch_folder(spark, "trees")
+    grow_trees(as_examples(training, features), counts, features, settings, folder)
+    return Forest(read_trees(spark, folder, features).drop("folder"), tuple(features))
 
 
 def hold_out(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -123,5 +134,5 @@ def hold_out(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED)
 
 
 def fit_balanced_forest(split: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Fit a forest to all features of the rows that are not ``is_test``, giving both labels equal total weight."""
-    return fit_forest(materialize(balanced_weights(split)), select_features(split), settings)
+    """Fit a forest to all features of the rows that are not ``is_test``."""
+    return fit_forest(split.where(~F.col("is_test")), select_features(split), settings)

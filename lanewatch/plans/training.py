@@ -1,22 +1,24 @@
 """Stage 4: train, evaluate and save forests."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.functions.risk import predict_label
 from lanewatch.ml.camera_forests import camera_label_counts, fit_balanced_camera_forests, hold_out_by_camera
 from lanewatch.ml.evaluation import classification_report, dataset_summary, roc_auc
-from lanewatch.ml.forest import Forest, save_model, top_importances
-from lanewatch.ml.scoring import predict_risk
+from lanewatch.ml.forest import Forest, load_model, publish_model, save_model, top_importances
+from lanewatch.ml.scoring import make_scorer, predict_risk
 from lanewatch.ml.splits import SEED, TEST_SHARE, balanced_weights, camera_folds, label_counts, later_recordings_split
 from lanewatch.ml.training import ForestSettings, fit_balanced_forest, hold_out
 from lanewatch.operators.features import select_features
-from lanewatch.schemas import LABEL, WINDOW
+from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW
 from lanewatch.sources.readers import RecordingKeys, read_risk_windows, read_videos
 from lanewatch.sources.writers import store, write_table
-from lanewatch.storage import materialize
+from lanewatch.storage import intermediates, materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,7 @@ def split_risk_windows(
     return split
 
 
+@intermediates()
 def train_risk_model(
     spark: SparkSession,
     risk_windows: str,
@@ -64,6 +67,7 @@ def train_risk_model(
     return _save_and_judge(fit_balanced_forest(split, forest), split, model, output)
 
 
+@intermediates()
 def train_camera_models(
     spark: SparkSession,
     risk_windows: str,
@@ -95,6 +99,7 @@ def train_camera_models(
     return store(overview, f"{output}/cameras")
 
 
+@intermediates()
 def validate_on_later_recordings(
     spark: SparkSession,
     risk_windows: str,
@@ -112,6 +117,7 @@ def validate_on_later_recordings(
     return _judge(fit_balanced_forest(split, forest), split, output)
 
 
+@intermediates()
 def validate_on_unseen_cameras(
     spark: SparkSession, risk_windows: str, output: str, forest: ForestSettings = ForestSettings(), folds: int = 3
 ) -> DataFrame:
@@ -134,3 +140,42 @@ def validate_on_unseen_cameras(
     predictions = store(reduce(lambda a, b: a.union(b), map(score_fold, range(folds))), f"{output}/predictions")
     write_table(classification_report(predictions.dropna(subset="prediction"), ["fold"]), f"{output}/report", "csv")
     return predictions
+
+
+@intermediates()
+def refresh_service_forest(
+    spark: SparkSession,
+    risk_windows: str,
+    videos: str,
+    model: str,
+    published: str,
+    output: str,
+    forest: ForestSettings = ForestSettings(),
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Train a candidate on the earlier recordings, and publish it if it beats the forest in service on the later ones.
+
+    Otherwise a copy of the forest in service, ``model``, is published. ``published`` may be the same path. Writes the
+    ``candidate``, both forests' ``comparison`` and ``report``, and the ``decision`` with their areas under the ROC
+    curve. Nothing is published if either forest is broken.
+    """
+    in_service = load_model(spark, model)
+    old_score = make_scorer(in_service)
+    rows = read_risk_windows(spark, risk_windows)
+    split = materialize(later_recordings_split(rows, read_videos(spark, videos), test_share))
+    fitted = fit_balanced_forest(split, forest)
+    save_model(replace(fitted, nodes=fitted.nodes.select(*FOREST_NODES.names)), f"{output}/candidate")
+    candidate = load_model(spark, f"{output}/candidate")
+
+    both = make_scorer(candidate)(old_score(split.where("is_test")).withColumnRenamed("risk_prob", "old_prob"))
+    both = both.select(*WINDOW, LABEL, "old_prob", F.col("risk_prob").alias("new_prob"))
+    scores = store(both, f"{output}/comparison")
+    sides = scores.toDF(*WINDOW, LABEL, "old", "new").unpivot([LABEL], ["old", "new"], "forest", "risk_prob")
+    predictions = sides.withColumn("prediction", predict_label("risk_prob"))
+    write_table(classification_report(predictions, ["forest"]), f"{output}/report", "csv")
+    areas = dict(roc_auc(sides, ["forest"]).select("forest", "roc_auc").collect())
+    promoted = areas.get("new") is not None and areas["new"] > areas["old"]
+    decision = [(areas.get("old"), areas.get("new"), promoted)], "old_auc double, new_auc double, promoted boolean"
+    write_table(spark.createDataFrame(*decision).coalesce(1), f"{output}/decision", "csv")
+    publish_model(candidate if promoted else in_service, published)
+    return scores.withColumn("promoted", F.lit(promoted))

@@ -56,6 +56,13 @@ def later_recordings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.validate_on_later_recordings(spark, data.stored_risk_windows, data.path("videos"), data.output)
 
 
+def refresh_service_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest recordings as the forest in service and a new one score them, and whether the new one replaces it."""
+    data = DataFolder(spark, data_dir)
+    inputs = data.stored_risk_windows, *data.paths("videos", "forest_nodes")
+    return training.refresh_service_forest(spark, *inputs, f"{data.output}/service", data.output)
+
+
 def unseen_camera_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window, scored in three folds by a forest that never saw its camera."""
     data = DataFolder(spark, data_dir)
@@ -104,8 +111,8 @@ def tracks_to_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.tracks_to_assessment(spark, *data.paths("tracks", "camera_config", "accidents"), data.output)
 
 
-def footage_to_assessment(spark: SparkSession, data_dir: str, perception: Perception = Perception()) -> DataFrame:
-    """A rating for each video in the frames, by a forest trained on that footage and the history."""
+def footage_to_assessment(spark: SparkSession, data_dir: str, perception: Perception | None = None) -> DataFrame:
+    """A rating for each labelled recording of the footage, by the folder's networks and a forest trained on it."""
     data = DataFolder(spark, data_dir)
-    inputs, history = data.paths("frames", "videos", "camera_config", "accidents"), data.path("traffic_windows")
-    return end_to_end.footage_to_assessment(spark, *inputs, data.output, history, perception=perception)
+    inputs = data.paths("footage_frames", "footage_videos", "camera_config", "footage_accidents")
+    return end_to_end.footage_to_assessment(spark, *inputs, data.output, perception=perception or data.perception)

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -6,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
+from lanewatch import cli
 from lanewatch.plans.footage import detect_objects
 from lanewatch.queries import footage
 from lanewatch.schemas import FRAMES, VIDEOS
-from lanewatch.vision.detectors import Boxes, BrightBlobs, Perception
+from lanewatch.vision.detectors import Boxes, BrightBlobs, BrightnessHistogram, Perception
 from lanewatch.vision.networks import onnx_perception
 from tests.odd_tables import START, write_rows
 from tests.onnx_models import write_grid_detector, write_quadrant_embedder
@@ -63,12 +65,26 @@ def test_detections_of_the_sample_frames_equal_a_flood_fill(spark, sample_dir):
 
 
 def test_every_vehicle_gets_an_embedding(spark, small_dir):
-    embedded = footage.detect_and_embed_vehicles(spark, small_dir)
+    embedded = footage.detect_and_embed_vehicles(spark, small_dir, Perception(make_embedder=BrightnessHistogram))
     vehicles = footage.detect_objects(spark, small_dir).where("class_id IN (2, 3, 5, 7)")
     assert_same_rows(embedded.select(vehicles.columns), vehicles)
     assert np.linalg.norm([row.embedding for row in embedded.collect()], axis=1) == pytest.approx(1)
 
 
+def test_the_stored_networks_find_and_describe_bright_objects(spark, small_dir):
+    found = footage.detect_and_embed_vehicles(spark, small_dir).collect()
+    blobs = defaultdict(list)
+    for blob in footage.detect_objects(spark, small_dir).collect():
+        blobs[blob[:2]].append(blob)
+
+    def is_on_a_blob(box):
+        x, y = (box.x1 + box.x2) / 2, (box.y1 + box.y2) / 2
+        return any(b["x1"] <= x <= b["x2"] and b["y1"] <= y <= b["y2"] for b in blobs.get(box[1:3], ()))
+
+    assert np.mean(list(map(is_on_a_blob, found))) > 0.9
+    assert {len(box.embedding) for box in found} == {16} and {box.class_id for box in found} <= {2, 3, 5, 7}
+
+
 @pytest.fixture
 def inputs(folder):
     picture = np.zeros((32, 64))
@@ -101,6 +117,27 @@ def test_the_caller_can_supply_the_detector(spark, inputs):
     assert_same_rows(found.select("frame_idx", "x2", "y2", "class_id"), [(1, 640.0, 320.0, 5), (5, 640.0, 640.0, 5)])
 
 
+def test_no_network_sees_a_frame_outside_a_readable_video(spark, inputs):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(pictures):
+        seen.add(len(pictures))
+        return BrightBlobs()(pictures)
+
+    detect_objects(spark, *inputs, Perception(make_detector=lambda: counting))
+    assert seen.value == 2
+
+
+def test_the_command_line_takes_a_decoder(spark, inputs, tmp_path):
+    colour = b"P6\n8 8\n255\n" + bytes([255]) * 192
+    frames = write_rows(f"{tmp_path}/colour.parquet", FRAMES, [("road", 1, colour)])
+    command = ["detect-objects", "--frames", frames, "--videos", inputs[1], "--output", inputs[2]]
+    command += ["--detector", write_grid_detector(tmp_path / "grid.onnx"), "--decoder"]
+    for decoder, unreadable in (("decode_pgm", 1), ("decode_netpbm", 0)):
+        cli.main([*command, f"lanewatch.vision.images:{decoder}"])
+        assert len(csv_rows(Path(inputs[2], "unreadable_frames"))) == unreadable
+
+
 def test_onnx_networks_detect_and_embed(spark, inputs, tmp_path):
     networks = write_grid_detector(tmp_path / "grid.onnx"), write_quadrant_embedder(tmp_path / "quadrants.onnx")
     found = detect_objects(spark, *inputs, onnx_perception(spark, *networks))

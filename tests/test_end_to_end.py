@@ -1,21 +1,24 @@
 import shutil
+from collections import defaultdict
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from lanewatch.errors import InputError
 from lanewatch.ml.training import ForestSettings
-from lanewatch.operators.indicators import traffic_timeseries
-from lanewatch.operators.lookup import nearest_window
+from lanewatch.operators.detection import VEHICLE_CLASSES
 from lanewatch.plans import end_to_end, training
-from lanewatch.plans.footage import extract_tracks
-from lanewatch.queries import footage, history_sql, models
+from lanewatch.plans import footage as stage_one
+from lanewatch.plans.footage import detect_objects, extract_tracks
+from lanewatch.queries import history_sql, models
 from lanewatch.queries.folder import DataFolder
 from lanewatch.schemas import SIGNALS, WINDOW
 from lanewatch.sources.readers import read_tracks
-from tests.support import assert_same_rows, rows_of, run_sql
+from lanewatch.vision.linking import overlap
+from tests.support import assert_same_rows, records_of, rows_of, run_sql
 
 
 @pytest.fixture
@@ -43,12 +46,38 @@ def test_every_recording_of_the_tracks_is_rated(spark, small_dir):
     assert all(0 <= row.risk_prob <= 1 for row in rated.collect())
 
 
-def test_every_video_of_the_footage_is_rated(spark, small_dir):
-    rated = models.footage_to_assessment(spark, small_dir)
-    series = traffic_timeseries(footage.extract_tracks(spark, small_dir), DataFolder(spark, small_dir).camera_config)
-    expected = nearest_window(series).fillna(0).select(*WINDOW, "speed_mean_kmh", "occupancy_mean")
-    assert not rated.isEmpty()
-    assert_same_rows(rated.select(*WINDOW, "speed_t", "occ_t"), expected)
+def indicators_without_a_tracker(boxes: list[dict], camera: dict, start: int) -> tuple[int, float, float]:
+    """One window's flow, speed and occupancy, pairing any two boxes of consecutive frames that overlap enough."""
+    roi, frames = camera["roi"], defaultdict(list)
+    for box in boxes:
+        x, y = (box["x1"] + box["x2"]) / 2, (box["y1"] + box["y2"]) / 2
+        if roi["x_min"] <= x <= roi["x_max"] and roi["y_min"] <= y <= roi["y_max"]:
+            size = box["x2"] - box["x1"], box["y2"] - box["y1"]
+            frames[box["frame_idx"]].append(np.array([x, y, *size, box["time_sec"]]))
+    inside = [frame for frame, seen in frames.items() if start <= seen[0][4] < start + camera["time_window_sec"]]
+    pairs = [(a, b) for frame in inside for b in frames[frame] for a in frames.get(frame - 1, ())]
+    pairs = [(a, b) for a, b in pairs if overlap(a[None, :4], b[None, :4]) >= 0.3]
+    speeds = [abs(b[1] - a[1]) * camera["meters_per_pixel_y"] / (b[4] - a[4]) for a, b in pairs]
+    area = np.mean([sum(box[2] * box[3] for box in frames[frame]) for frame in inside])
+    return (
+        sum(a[1] > camera["counting_line_y"] >= b[1] for a, b in pairs),
+        3.6 * np.mean([speed for speed in speeds if 0 < speed < 60] or [0]),
+        area / (roi["x_max"] - roi["x_min"]) / (roi["y_max"] - roi["y_min"]),
+    )
+
+
+def test_footage_is_rated_through_the_stored_networks(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    inputs = data.paths("footage_frames", "footage_videos")
+    boxes = detect_objects(spark, *inputs, data.output, data.perception, VEHICLE_CLASSES).toArrow().to_pylist()
+    cameras = {camera["camera_id"]: camera for camera in records_of(sample_dir, "camera_config")}
+    rated = models.footage_to_assessment(spark, sample_dir).collect()
+    assert len(rated) >= 3
+    for row in rated:
+        own = [box for box in boxes if box["video_path"] == row.video_path]
+        flow, *others = indicators_without_a_tracker(own, cameras[row.camera_id], row.window_start_sec)
+        assert row.flow_t == pytest.approx(flow, rel=0.35, abs=2)
+        assert [row.speed_t, row.occ_t] == pytest.approx(others, rel=0.35)
 
 
 def test_a_stopped_run_carries_on_to_the_same_result(run, folder, monkeypatch):
@@ -80,17 +109,26 @@ def test_changed_input_files_are_noticed(spark, odd_dir, folder):
         run(stage="training")
 
 
-def test_tracking_that_was_stopped_does_not_detect_again(spark, small_dir, folder, monkeypatch):
-    run = partial(extract_tracks, spark, *DataFolder(spark, small_dir).paths("frames", "videos"), folder)
+def test_tracking_that_was_stopped_detects_no_finished_video_again(spark, sample_dir, folder, monkeypatch):
+    data, scanned, scan = DataFolder(spark, sample_dir), [], stage_one.scan_frames
+    half = data.videos.count() // 2 + 1
+    run = partial(extract_tracks, spark, *data.paths("frames", "videos"), folder, videos_per_commit=half)
+
+    def stop_in_the_second_group(*arguments):
+        scanned.append(arguments)
+        return stop() if len(scanned) == 2 else scan(*arguments)
+
+    monkeypatch.setattr(stage_one, "scan_frames", stop_in_the_second_group)
+    with pytest.raises(KeyboardInterrupt):
+        run()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("lanewatch.plans.footage.write_by_camera", stop)
+        patch.setattr(stage_one, "write_by_camera", stop)
         run()
-    detections = files(folder, "detections")
     run()
+    assert len(scanned) == 3
     resumed = rows_of(read_tracks(spark, f"{folder}/tracks"))
-    assert files(folder, "detections") == detections
-    assert_same_rows(run(), resumed, tolerance=0)
-    assert files(folder, "detections") != detections
+    assert_same_rows(run(videos_per_commit=10**6), resumed, tolerance=0)
+    assert len(scanned) == 4
 
 
 def test_inputs_are_checked_before_a_stage_starts(spark, run, folder):

@@ -1,5 +1,6 @@
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, ModelError
 from lanewatch.ml.camera_forests import fit_camera_forests
-from lanewatch.ml.forest import Forest, load_model, save_model, top_importances
+from lanewatch.ml.forest import Forest, load_model, publish_model, save_model, top_importances
 from lanewatch.ml.scoring import make_scorer, predict_risk
+from lanewatch.ml.splits import stratified_sample
 from lanewatch.ml.training import ForestSettings, fit_forest
 from lanewatch.schemas import FOREST_NODES, WINDOW
 from tests.support import assert_same_rows, brute_force_auc
@@ -32,8 +34,8 @@ def windows(spark, seed: int, **cameras: int):
         random = np.random.default_rng([seed, len(camera), count])
         for n, (speed, noise) in enumerate(random.uniform(0, 100, (count, 2)).tolist()):
             label = speed < 25 if camera == "north" else speed > 75
-            rows.append((camera, "road", n, int(label), 2.0 if label else 2 / 3, speed, noise, 1.0, n % 3))
-    schema = "camera_id string, video_path string, window_start_sec long, risk_label int, weight double"
+            rows.append((camera, "road", n, int(label), speed, noise, 1.0, n % 3))
+    schema = "camera_id string, video_path string, window_start_sec long, risk_label int"
     return spark.createDataFrame(rows, f"{schema}, speed double, noise double, constant double, lanes int")
 
 
@@ -115,15 +117,50 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(forest, training):
     )
 
 
-def test_several_fits_make_up_one_forest_of_different_bounded_trees(training):
-    nodes = fit_forest(training, FEATURES, ForestSettings(trees=70, max_leaves=10)).nodes.collect()
-    leaves = Counter(node.tree_id for node in nodes if node.feature is None)
-    assert sorted(leaves) == list(range(1, 71))
-    assert max(leaves.values()) <= 10
-    root_gains = [node.gain for node in nodes if node.is_root and node.gain]
+def test_several_fits_make_up_one_forest_of_different_trees(training, monkeypatch):
+    monkeypatch.setattr("lanewatch.ml.training.ROWS_TIMES_TREES_PER_FIT", 8_000)
+    roots = fit_forest(training, FEATURES, ForestSettings(trees=70)).nodes.where("is_root").collect()
+    assert sorted(root.tree_id for root in roots) == list(range(1, 71))
+    root_gains = [root.gain for root in roots if root.gain]
     assert len(set(root_gains)) > 0.7 * len(root_gains)
 
 
+@pytest.fixture(scope="module")
+def many_windows(spark):
+    """Safe windows but for one, which only a leaf of a single row can set apart."""
+    keys = "'north' AS camera_id", "'road' AS video_path", "id AS window_start_sec"
+    features = "id % 2 AS a", "int(id % 2 = 0 AND id > 0) AS b"
+    return spark.range(120_000).selectExpr(*keys, "int(id = 0) AS risk_label", *features)
+
+
+def test_large_training_sets_give_fully_grown_trees_whatever_the_shuffle_size(spark, many_windows):
+    nodes = fit_forest(many_windows, ["a", "b"] * 2, SMALL).nodes
+    assert nodes.where("leaf_prob = 1").count()
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert_same_rows(fit_forest(many_windows, ["a", "b"] * 2, SMALL).nodes, nodes, tolerance=0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_the_bound_on_training_rows_keeps_the_ratio_of_the_labels(training, many_windows):
+    counts = Counter(row.risk_label for row in training.collect())
+    sample, (safe, risky) = stratified_sample(training, (counts[0], counts[1]), 100)
+    assert Counter(row.risk_label for row in sample.collect()) == {0: safe, 1: risky}
+    assert (safe + risky, risky) == (100, round(counts[1] / 3))
+    bounded = fit_forest(training, FEATURES, replace(SMALL, max_training_rows=100))
+    assert_same_rows(bounded.nodes, fit_forest(sample, FEATURES, SMALL).nodes, tolerance=0)
+    assert stratified_sample(many_windows, (119_999, 1), 10)[1] == (9, 1)
+
+
+def test_a_half_published_model_is_not_read(spark, forest, folder):
+    publish_model(Forest(spark.createDataFrame(STUMP, FOREST_NODES), ("speed",)), folder)
+    Path(folder, "version-000002/nodes").mkdir(parents=True)
+    assert load_model(spark, folder).features == ("speed",)
+    publish_model(forest, folder)
+    assert load_model(spark, folder).features == FEATURES
+
+
 def test_a_saved_model_replaces_the_earlier_one_and_scores_the_same(spark, forest, unseen, folder):
     with pytest.raises(FileNotFoundError, match="No model"):
         load_model(spark, folder)
@@ -134,31 +171,14 @@ def test_a_saved_model_replaces_the_earlier_one_and_scores_the_same(spark, fores
     assert_same_rows(predict_risk(loaded, unseen), predict_risk(forest, unseen.repartition(3)), tolerance=0)
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000, 200], ids=["all grouped", "north by MLlib"])
-def test_each_camera_learns_its_own_rule(spark, unseen, folder, max_group_rows):
-    save_model(fit_camera_forests(windows(spark, 1, north=300, east=150), FEATURES, SMALL, max_group_rows), folder)
+def test_each_camera_learns_its_own_rule(spark, unseen, folder):
+    save_model(fit_camera_forests(windows(spark, 1, north=300, east=150), FEATURES, SMALL), folder)
     scored = predict_risk(load_model(spark, folder), unseen).collect()
     for camera in ("north", "east"):
         assert brute_force_auc([row for row in scored if row.camera_id == camera]) > 0.97
     assert [row.risk_class for row in scored if row.camera_id == "newcomer"] == [None] * 5
 
 
-def test_no_camera_affects_anothers_forest(spark, training):
+def test_a_cameras_forest_is_the_one_that_its_rows_alone_would_give(spark, forest):
     together = fit_camera_forests(windows(spark, 1, east=150, north=300).repartition(3), FEATURES, SMALL)
-    alone = fit_camera_forests(training, FEATURES, SMALL)
-    assert_same_rows(together.nodes.where("camera_id = 'north'"), alone.nodes, tolerance=0)
-
-
-def test_grouped_trees_are_all_there_and_grown_until_pure(spark):
-    forest = fit_camera_forests(windows(spark, 1, north=1_100), FEATURES)
-    trees = defaultdict(set)
-    for node in forest.nodes.where("feature IS NULL").collect():
-        trees[node.tree_id].add(node.leaf_prob)
-    assert trees == {tree: {0.0, 1.0} for tree in range(1, 201)}
-    assert top_importances(forest, 1).first().feature == "speed"
-
-
-def test_a_grouped_tree_takes_the_best_cut(training):
-    nodes = fit_camera_forests(training, ["speed"], replace(SMALL, trees=3)).nodes.collect()
-    assert len(nodes) == 9
-    assert [node.threshold for node in nodes if node.is_root] == pytest.approx([25] * 3, abs=2)
+    assert_same_rows(together.nodes.where("camera_id = 'north'").drop("camera_id"), forest.nodes, tolerance=0)
