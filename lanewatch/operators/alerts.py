@@ -1,5 +1,7 @@
 """What a model's scores mean for patrols. ``scored`` holds one row per window with its ``risk_prob``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from lanewatch.functions.clock import hour_start
 from lanewatch.functions.numeric import ratio_or_zero
 from lanewatch.functions.risk import HIGH_RISK, MEDIUM_RISK, classify_risk
 from lanewatch.operators.calibration import with_window_length
+from lanewatch.operators.features import clean_windows, window_features
 from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.labels import ACCIDENT_TIME, LEAD_TIME_SEC, accident_times
 from lanewatch.operators.ordered import join_spans, time_block, with_running_total
 from lanewatch.operators.recordings import with_window_time
 from lanewatch.schemas import LABEL, RECORDING, WINDOW_START
+from lanewatch.storage import materialize
 
 
 def raises_alert() -> Column:
@@ -44,15 +48,23 @@ def alert_episodes(scored: DataFrame) -> DataFrame:
 
 
 def accident_warning_times(
-    scored: DataFrame, accidents: DataFrame, camera_config: DataFrame, lead_time_sec: float = LEAD_TIME_SEC
+    history: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    accidents: DataFrame,
+    camera_config: DataFrame,
+    lead_time_sec: float = LEAD_TIME_SEC,
 ) -> DataFrame:
-    """How long before each accident an alert would have gone out. A window can warn only once it has closed."""
+    """How long before each accident an alert would have gone out. A window can warn only once it has closed.
+
+    ``score`` adds ``risk_prob`` to windows with features. It is given only the windows shortly before an accident.
+    """
     time, end = F.col(ACCIDENT_TIME), F.col(WINDOW_START) + F.col("time_window_sec")
-    windows = with_window_length(scored, camera_config)
-    filmed = join_lookup(accident_times(accidents), windows.select(*RECORDING).distinct(), RECORDING)
+    recordings = materialize(with_window_length(history.select(*RECORDING).distinct(), camera_config))
+    filmed = join_lookup(accident_times(accidents), recordings, RECORDING, "left_semi")
+    windows = with_window_length(window_features(clean_windows(history)), camera_config)
+    near = join_spans(filmed, time - lead_time_sec, time, windows, WINDOW_START, RECORDING, lead_time_sec)
     warnings = (
-        join_spans(filmed, time - lead_time_sec, time, windows, WINDOW_START, RECORDING, lead_time_sec)
-        .where(end <= time)
+        score(near.where(end <= time))
         .groupBy(*RECORDING, ACCIDENT_TIME)
         .agg(
             F.count("*").alias("windows"),

@@ -26,7 +26,7 @@ from lanewatch.sources.readers import (
 )
 from lanewatch.sources.warehouse import Warehouse
 from lanewatch.sources.writers import write_table
-from lanewatch.storage import materialize
+from lanewatch.storage import intermediates, materialize
 
 
 def _tracks_by_punctuality(spark: SparkSession, tracks: str, videos: str) -> DataFrame:
@@ -39,13 +39,25 @@ def store_calibrations(spark: SparkSession, camera_config: str, warehouse: str)
     Warehouse(spark, warehouse).calibrations.overwrite(read_camera_config(spark, camera_config))
 
 
+@intermediates()
 def store_timeseries(
     spark: SparkSession, tracks: str, camera_config: str, warehouse: str, videos: str | None = None
 ) -> None:
-    """Start the warehouse's indicator table from tracks: all of them or, given ``videos``, those sent on time."""
-    rows = _tracks_by_punctuality(spark, tracks, videos).where("on_time") if videos else read_tracks(spark, tracks)
-    series = materialize(traffic_timeseries(rows, read_camera_config(spark, camera_config)))
-    Warehouse(spark, warehouse).timeseries.overwrite(series)
+    """Start the warehouse's indicator table from tracks: all of them or, given ``videos``, those sent on time.
+
+    In that case the same pass lists, in ``late_recordings``, the recordings whose late rows would change the result.
+    """
+    tables, calibrations = Warehouse(spark, warehouse), read_camera_config(spark, camera_config)
+    if videos is None:
+        tables.timeseries.overwrite(materialize(traffic_timeseries(read_tracks(spark, tracks), calibrations)))
+        return
+    # A video's late rows go through the computation as if they were a video of their own.
+    rows = _tracks_by_punctuality(spark, tracks, videos)
+    rows = rows.withColumn("video_path", F.concat(F.when(F.col("on_time"), "+").otherwise("-"), "video_path"))
+    series, marked = materialize(traffic_timeseries(rows, calibrations)), F.col("video_path")
+    series = series.withColumns({"on_time": marked.startswith("+"), "video_path": F.substr(marked, F.lit(2))})
+    write_table(series.where(~F.col("on_time")).select(*RECORDING).distinct(), f"{warehouse}/late_recordings")
+    tables.timeseries.overwrite(series.where("on_time"))
 
 
 def store_history(spark: SparkSession, timeseries: str, warehouse: str) -> None:
@@ -92,11 +104,15 @@ def recalibrate_timeseries(
     return join_lookup(table.read(), cameras.select("camera_id", "time_window_sec", "recalibrated"), "camera_id")
 
 
-def merge_late_tracks(spark: SparkSession, tracks: str, videos: str, camera_config: str, warehouse: str) -> DataFrame:
+@intermediates()
+def merge_late_tracks(
+    spark: SparkSession, tracks: str, videos: str, camera_config: str, warehouse: str, late_rows: str | None = None
+) -> DataFrame:
     """Rebuild the indicators of the recordings that have late track rows.
 
     A late row can split a step and move a vehicle's first crossing, so any window of its recording may change.
-    Returns the whole series beside its earlier flow and speed.
+    ``late_rows`` is a table that names those recordings, as a live service or the first load writes it; without it
+    they are found by a further scan. Returns the whole series beside its earlier flow and speed.
     """
     table = Warehouse(spark, warehouse).timeseries
     before = table.read().select(
@@ -105,7 +121,10 @@ def merge_late_tracks(spark: SparkSession, tracks: str, videos: str, camera_conf
         F.col("flow_count").alias("old_flow_count"),
         F.col("speed_mean_mps").alias("old_speed_mean_mps"),
     )
-    late = _tracks_by_punctuality(spark, tracks, videos).where(~F.col("on_time"))
+    if late_rows is None:
+        late = _tracks_by_punctuality(spark, tracks, videos).where(~F.col("on_time"))
+    else:
+        late = spark.read.parquet(late_rows)
     affected = materialize(late.select(*RECORDING).distinct())
     rows = join_lookup(read_tracks(spark, tracks), affected, RECORDING, "left_semi")
     table.replace(affected, materialize(traffic_timeseries(rows, read_camera_config(spark, camera_config))))

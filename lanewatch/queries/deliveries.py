@@ -71,7 +71,8 @@ def merge_late_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     tracks, videos, camera_config = data.paths("tracks", "videos", "camera_config")
     corrections.store_timeseries(spark, tracks, camera_config, data.warehouse, videos)
-    return corrections.merge_late_tracks(spark, tracks, videos, camera_config, data.warehouse)
+    late_recordings = f"{data.warehouse}/late_recordings"
+    return corrections.merge_late_tracks(spark, tracks, videos, camera_config, data.warehouse, late_recordings)
 
 
 def merge_timeseries_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.ml.evaluation import classification_report
 from lanewatch.ml.forest import load_model
-from lanewatch.ml.scoring import predict_risk
+from lanewatch.ml.scoring import make_scorer, predict_risk
 from lanewatch.operators import alerts
 from lanewatch.operators.features import window_features
 from lanewatch.operators.labels import label_risky_windows
@@ -42,7 +42,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many seconds before each accident patrols would have been alerted."""
     data = DataFolder(spark, data_dir)
-    return alerts.accident_warning_times(_scored(data), data.accidents, data.camera_config)
+    score = make_scorer(load_model(spark, data.path("forest_nodes")))
+    return alerts.accident_warning_times(data.history, score, data.accidents, data.camera_config)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

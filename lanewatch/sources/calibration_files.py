@@ -25,13 +25,17 @@ def parse_calibration_files(files: DataFrame) -> DataFrame:
     """
     # Spark ignores whatever follows the first JSON value. Inside an envelope, trailing text is an error.
     enveloped = F.concat(F.lit('{"values": ['), F.col("body"), F.lit('], "closed": true}'))
+    # A body can close one kind of envelope by itself, but no body gets out of both a list and an object.
+    member = F.concat(F.lit('{"body": '), F.col("body"), F.lit(', "closed": true}'))
+    stays_inside = F.from_json(member, _ENVELOPE, _STRICT_JSON)["corrupt"].isNull()
     parsed = F.col("parsed")
     settings = F.get(parsed["values"], 0)
     well_formed = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1) & settings.isNotNull()
+    status = F.when(well_formed & stays_inside, calibration_status("missing_key")).otherwise("malformed")
     return (
         files.withColumn("parsed", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
         .withColumns({name: settings[name] for name in CALIBRATION.names})
-        .withColumn("status", F.when(well_formed, calibration_status("missing_key")).otherwise("malformed"))
+        .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in CALIBRATION.names})
         .drop("parsed")
     )

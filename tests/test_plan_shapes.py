@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators.indicators import traffic_timeseries
 from lanewatch.operators.steps import filter_roi, track_segments
-from lanewatch.queries import footage, history, monitoring, tracks
+from lanewatch.plans import corrections
+from lanewatch.queries import deliveries, footage, history, monitoring, tracks
 from lanewatch.queries.folder import DataFolder
 
 
@@ -33,6 +34,24 @@ def test_labels_and_features_scan_the_history_once(spark, small_dir):
     assert len(scans_with("occupancy_mean", final_plan(DataFolder(spark, small_dir).risk_windows))) == 1
 
 
+def test_warning_times_score_once_and_need_no_salt(spark, sample_dir):
+    plan = final_plan(monitoring.accident_warning_times(spark, sample_dir))
+    assert (len(scans_with("occupancy_mean", plan)), plan.count("ArrowEvalPython"), "_salt" in plan) == (1, 1, False)
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 7
+
+
+def test_late_tracks_are_merged_with_two_reads_of_the_tracks(spark, small_dir, monkeypatch):
+    opened = []
+
+    def counted(read):
+        return lambda *arguments: opened.append(read) or read(*arguments)
+
+    for reader in (corrections.read_table, corrections.read_tracks):
+        monkeypatch.setattr(corrections, reader.__name__, counted(reader))
+    deliveries.merge_late_tracks(spark, small_dir)
+    assert len(opened) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
