@@ -24,6 +24,15 @@ def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> Da
     return F.broadcast(stored) if is_small(stored, payload_bytes) else stored
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have a large part, to an aggregate with one row per key.
+
+    The aggregate is stored first. Adaptive execution then splits a hot key's rows over many tasks, which it cannot do
+    for a join that shares a stage with the aggregation.
+    """
+    return rows.join(materialize(totals), on, how)
+
+
 def one_row_per_id(table: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest ``content``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import require_columns
 from lanewatch.llm import text
-from lanewatch.llm.corpus import share
+from lanewatch.llm.corpus import join_totals, share
 from lanewatch.session import over_all_cores
 from lanewatch.storage import materialize
 
@@ -164,8 +164,8 @@ def _hits(spark: SparkSession, items: list[tuple[str | None, bytes]], window_wor
 def _searched(documents: DataFrame, benchmark: DataFrame, window_words: int, bytes_per_scan: int) -> DataFrame:
     """Each document as a struct ``row``, with ``n_words``, ``hit_words`` and ``item_ids``."""
     require_columns(documents, ["doc_id", "text"], "the corpus")
-    spark = documents.sparkSession
-    rows = over_all_cores(documents, "doc_id").select("text", F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    spark, digest = documents.sparkSession, F.sha2("text", 256).alias("digest")
+    rows = over_all_cores(documents, "doc_id").select("text", F.struct("*").alias("row"), digest)
     scans = (
         rows.withColumn("hits", _hits(spark, part, window_words)).select("row", "digest", "hits.*")
         for part in _benchmark_parts(benchmark, bytes_per_scan)
@@ -177,7 +177,7 @@ def _searched(documents: DataFrame, benchmark: DataFrame, window_words: int, byt
     lists = ("hit_words", "item_ids")
     more = reduce(DataFrame.union, further).groupBy("digest")
     more = more.agg(*(F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists))
-    return result.join(more, "digest", "left").withColumns(
+    return join_totals(result, more, "digest", "left").withColumns(
         {name: F.coalesce(F.sort_array(F.array_union(name, f"more_{name}")), name) for name in lists}
     )
 

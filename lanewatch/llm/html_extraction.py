@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import is_small
+from lanewatch.llm.corpus import is_small, join_totals
 from lanewatch.llm.dom import HEADINGS, PROSE, Block, Node, parse
 from lanewatch.llm.text import chunks
 from lanewatch.llm.tree_matching import shape_of, slots_of
@@ -113,20 +113,19 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         key = ["host", "place"]
         presence = filled.select("host", F.explode(F.array_distinct("blocks.place")).alias("place"))
         presence = presence.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
+        presence = join_totals(presence, filled.groupBy("host").count(), "host")
         values = filled.select("host", F.inline("blocks")).groupBy(*key, "value")
         values = values.agg(F.count("*").alias("uses"), F.max("chars").alias("chars"))
         is_constant = F.col("uses") > CONSTANT_SHARE * F.col("pages")
         varying_chars = F.when(~is_constant, F.round("chars")).otherwise(0)
         slots = (
-            values.join(presence, key)
+            join_totals(values, presence.where(F.col("pages") >= MIN_SLOT_SHARE * F.col("count")), key)
             .groupBy("host", F.struct("place", "pages").alias("slot"))
             .agg(
                 F.sort_array(F.collect_list(F.when(is_constant, F.col("value")))).alias("constants"),
                 (F.count("*") / F.sum("uses")).alias("variety"),
                 (F.sum(varying_chars) / F.max("pages")).alias("mass"),
             )
-            .join(filled.groupBy("host").count(), "host")
-            .where(F.col("slot.pages") >= MIN_SLOT_SHARE * F.col("count"))
             .groupBy("host")
             .agg(F.to_json(F.collect_list(F.struct("slot.*", "constants", "variety", "mass"))).alias("slots"))
         )

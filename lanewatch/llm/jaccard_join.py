@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, one_row_per_id
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, join_totals, one_row_per_id
 from lanewatch.llm.graph import connected_components
 from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
@@ -177,7 +177,7 @@ class _GroupJoin:
         )
         frequencies = entries.groupBy("shingle").count().where(F.col("count") > 1)
         ordered = (
-            entries.join(frequencies, "shingle")
+            join_totals(entries, frequencies, "shingle")
             .groupBy("set_id", "size")
             .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
         )
@@ -227,7 +227,7 @@ class _GroupJoin:
             F.min(F.struct(F.col("size") - F.col("rest"), "group"))["group"].alias("typical"),
         )
         trials = (
-            postings.join(lists.where(F.col("length") > 1), "shingle")
+            join_totals(postings, lists.where(F.col("length") > 1), "shingle")
             .where(F.col("group") != F.col("typical"))
             .groupBy("group")
             .agg(F.max(F.struct("length", "typical"))["typical"])
@@ -248,7 +248,7 @@ class _GroupJoin:
             (F.count("*") if across_components else F.sum("count")).alias("parties"),
         )
         listed = materialize(
-            postings.join(lists.where(F.col("parties") > 1), "shingle").select(
+            join_totals(postings, lists.where(F.col("parties") > 1), "shingle").select(
                 *postings.columns,
                 "blocks",
                 (F.col("component") != F.col("largest") if across_components else F.lit(True)).alias("asks"),

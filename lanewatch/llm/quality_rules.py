@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import broadcast_if_small, one_row_per_id
+from lanewatch.llm.corpus import broadcast_if_small, join_totals, one_row_per_id
 from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize
 
@@ -99,11 +99,9 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     with intermediates() as keep:
         lines = materialize(_hashed_lines(texts))
         hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
+        counts = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
         frequent = materialize(
-            lines.groupBy("host", "line")
-            .agg(F.count_distinct("version").alias("documents"))
-            .where(F.col("documents") > limits.max_line_documents)
-            .join(hosts, "host")
+            join_totals(counts.where(F.col("documents") > limits.max_line_documents), hosts, "host")
             .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
             .select("host", "line", F.lit(True).alias("removed"))
         )
@@ -144,9 +142,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
     )
 
 
-def filter_by_quality(
-    documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source"
-) -> DataFrame:
+def filter_by_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns and without their boilerplate lines."""
     with intermediates() as keep:
         verdicts = judge_quality(documents, limits, host).select("doc_id", "kept", "removed_lines")

@@ -23,7 +23,7 @@ _PROVIDERS = (
     ("xoxb-", _BASE62, 40),
     ("sk_live_", _BASE62, 24),
 )
-_SECRET_NAMES = "token api_key apiKey SECRET_KEY access_token client_secret password DB_PASSWORD auth secret key".split()
+_SECRET_NAMES = "token api_key apiKey SECRET_KEY access_token client_secret password DB_PASSWORD auth secret".split()
 _HARMLESS_NAMES = "commit revision sha256 md5 checksum digest etag request_id trace_id uuid integrity".split()
 _PATHS = ("", "", "{}", "src/{}.py", "config/{}.yaml", ".env", "docs/{}.md", "tests/test_{}.py", "{}.lock", "README.md")
 
@@ -82,7 +82,7 @@ def _false_alarm(draw: random.Random, words: list[str]) -> str:
 def starter_findings(
     spark: SparkSession, dictionary: frozenset[str], count: int = STARTER_FINDINGS, seed: int = SEED
 ) -> DataFrame:
-    """``count`` labelled findings for :func:`lanewatch.llm.secret_scan.train_secret_filter`, about half of them real."""
+    """``count`` labelled findings for :func:`lanewatch.llm.secret_scan.train_secret_filter`, half of them real."""
     draw, vocabulary, rows = random.Random(seed), sorted(dictionary), []
     while len(rows) < count:
         label, words = draw.randrange(2), draw.choices(vocabulary, k=12)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, join_totals
 from lanewatch.llm.suffix_sort import MAX_BLOCK_BYTES, repeated_windows
 from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
@@ -93,8 +93,8 @@ def _stretches_with_company(pieces: DataFrame, length: int, reach: int) -> DataF
     with intermediates() as keep:
         long_enough = pieces.where(F.length("bytes") >= length).select("doc_id", "start", "bytes")
         stretches = materialize(long_enough.mapInArrow(cut, f"{_STRETCH_COLUMNS}, bucket long, digest long"))
-        shared = materialize(stretches.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-        return keep(stretches.join(shared, "bucket", "left_semi"))
+        shared = stretches.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+        return keep(join_totals(stretches, shared, "bucket", "left_semi"))
 
 
 def _with_bytes(stretches: DataFrame, whole: DataFrame) -> DataFrame:
@@ -164,13 +164,13 @@ def _repeats(whole: DataFrame, length: int, max_bucket_bytes: int) -> Iterator[D
         yield materialize(copied.select(*_STRETCH))
 
         loads = variants.groupBy("bucket").agg(F.count("*").alias("variants"), F.sum("size").alias("load"))
-        mixed = variants.join(loads.where(F.col("variants") > 1), "bucket")
+        mixed = join_totals(variants, loads.where(F.col("variants") > 1), "bucket")
         mixed = materialize(mixed.select(*_STRETCH, "bucket", "load"))
         too_large = F.col("load") > (max_bucket_bytes if reach else MAX_BLOCK_BYTES)
         yield materialize(_sorted_out(_with_bytes(mixed.where(~too_large), whole), length))
         if not mixed.where(too_large).count():
             return
-        pieces = _with_bytes(mixed.where(too_large), whole)
+        pieces = materialize(_with_bytes(mixed.where(too_large), whole))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

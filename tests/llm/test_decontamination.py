@@ -64,7 +64,8 @@ def test_overlapping_patterns_of_every_length_in_one_scan_or_several(spark, byte
 
 def test_odd_rows_and_the_limit_itself(spark):
     passage = prose(1, 13)
-    items = [(9, passage), (10, passage.upper()), (10, passage), (None, prose(2, 20)), (3, None), (4, "?!"), (5, "ÉLAN")]
+    items = [(9, passage), (10, passage.upper()), (10, passage), (None, prose(2, 20))]
+    items += [(3, None), (4, "?!"), (5, "ÉLAN")]
     halves = [" ".join(passage.split()[:6]), " ".join(passage.split()[6:])]
     texts = [f"{prose(3, 247)} {passage}", f"{passage}_{prose(3, 248)}", *halves, prose(2, 20), *ODD_TEXTS]
     texts = dict(enumerate([*texts, f"{prose(4, 300_000)}\n{passage}"]))
@@ -77,7 +78,8 @@ def test_odd_rows_and_the_limit_itself(spark):
 def test_clean_rows_pass_as_they_come(spark):
     documents = awkward(table_of(spark, [prose(1, 30), prose(2, 30)]))
     kept = decontaminate(documents, benchmark_of(spark, [(1, prose(1, 30))]))
-    assert sorted(map(repr, kept.collect())) == sorted(repr(row) for row in documents.collect() if row.text != prose(1, 30))
+    expected = [row for row in documents.collect() if row.text != prose(1, 30)]
+    assert sorted(kept.collect(), key=repr) == sorted(expected, key=repr)
 
 
 def test_empty_tables(spark):

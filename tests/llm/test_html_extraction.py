@@ -16,13 +16,15 @@ from tests.support import records_of
 
 # Layouts without a telling tag or class, in which only the other pages of the host show what is template.
 UNMARKED = """<div class=a1><div>The Daily Example</div><div><a href=/>Home</a> <a href=/{n}>Issue {n}</a></div></div>
-{optional}<div class=b2><div class=c3><h1>{title}</h1><p>Tell your friends about us!</p>{body}<div class=z9>{advert}</div>
-<p>{legal}</p></div><div class=d4><h3>Weather</h3><p>{aside}</p></div></div><div class=e5><p>{legal}</p></div>"""
+{optional}<div class=b2><div class=c3><h1>{title}</h1><p>Tell your friends about us!</p>{body}
+<div class=z9>{advert}</div><p>{legal}</p></div>
+<div class=d4><h3>Weather</h3><p>{aside}</p></div></div><div class=e5><p>{legal}</p></div>"""
 TABLES = """<table><tr><td><a href=/{n}>Back</a><td class=x><h2>{title}</h2>{body}<td class=y>{aside}</table>
 <div><h3>{n} Comments</h3><div><p>{remarks}</div></div><center>{legal}</center>"""
 MARKED = """<form><header><h1>Example</h1></header><div class="page has-sidebar"><main><article><header><h1>{title}</h1>
 <p>By {aside}</p></header>{body}<div class="ad-slot">{advert}</div><ul><li><a href=/1>{aside}</a></ul></article>
 <section id=comments><article><p>{remarks}</p></article></section></main><aside>{aside}</aside></div></form>"""
+FRAGMENTS = "< > </ <p <div <li <h1> <article> <header> </div> <a\thref=x> = ' x &# <!-- <td>".split(" ")
 
 
 def site(layout, host, count, first_id=0):
@@ -69,7 +71,8 @@ def test_the_same_part_gets_the_same_slot_despite_insertions():
 
     reference = "<div><h1>t</h1><p>a</div><div><p>foot</div>"
     title, body, foot = slots(reference, reference)
-    assert slots("<div>new</div><div><h1>u</h1><p>b<p>c</div><div><p>foot</div>", reference)[1:] == [title, body, body, foot]
+    longer = "<div>new</div><div><h1>u</h1><p>b<p>c</div><div><p>foot</div>"
+    assert slots(longer, reference)[1:] == [title, body, body, foot]
     assert len({title, body, foot}) == 3
 
 
@@ -106,7 +109,7 @@ def test_odd_rows_and_an_empty_table(spark):
         (None, ""),
         ("", ""),
         ("bare  1 < 2 &amp;amp; &#x1F642;&eacute;", "bare 1 < 2 &amp; 🙂é"),
-        ("<P title='a>b'>in<b>line</B><br>next</div><!-- <p>no --><p hidden>no<p>end<script>'<p>", "inline next\n\nend"),
+        ("<P title='a>b'>in<b>line</B><br>next</div><!--<p>x--><p hidden>x<p>end<script>'<p>", "inline next\n\nend"),
         ("<nav>only</nav><footer>furniture</footer><button>Go</button><svg><text>x</text></svg>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("".join(f"<h2>{line}</h2><p>{line}" for line in long_lines), "\n\n".join(f"{x}\n\n{x}" for x in long_lines)),
@@ -120,6 +123,6 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <p <div <li <h1> <article> <header> </div> <a\thref=x> = ' x &# <!-- <td>".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts), None, {}).split("\n\n"))

@@ -32,7 +32,8 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
         return math.log((1 - RAW_ADMIXTURE) * ratio + RAW_ADMIXTURE)
 
     rows = by_id(importance_resample(table_of(spark, texts), table_of(spark, texts[:1]), 0.5, buckets))
-    assert [rows[n].log_weight for n in range(4)] == pytest.approx([sum(map(log_ratio, ngrams(text))) for text in texts])
+    expected = [sum(map(log_ratio, ngrams(text))) for text in texts]
+    assert [rows[n].log_weight for n in range(4)] == pytest.approx(expected)
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
@@ -41,7 +42,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     target = documents.where(F.col("doc_id").isin([label["doc_id"] for label in known if label["quality"]]))
     rows = by_id(importance_resample(documents, target, np.mean([label["quality"] for label in known])))
     for quality, least in ((1, 0.9), (0, 0.8)):
-        assert np.mean([rows[one["doc_id"]].selected == quality for one in held_out if one["quality"] == quality]) > least
+        chosen = [rows[label["doc_id"]].selected for label in held_out if label["quality"] == quality]
+        assert np.mean(np.equal(chosen, quality)) > least
 
 
 def test_query_selects_exactly_the_top_keys(spark, sample_dir):

@@ -13,7 +13,8 @@ from tests.llm.corpora import ODD_TEXTS, awkward, edited, prose, table_of
 
 @pytest.fixture
 def data_folder(spark, folder):
-    spark.createDataFrame([(1, prose(50, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose(50, 30))], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 

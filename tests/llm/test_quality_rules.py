@@ -68,7 +68,8 @@ def test_shared_lines_go_per_host_and_depleted_documents_with_them(spark, no_bro
 def test_a_line_must_also_reach_a_share_of_its_host(spark):
     documents = table_of(spark, [prose(n, 60) + "\nSee also" * (n < 5) for n in range(20)])
     for share, expected in ((0.2, 5), (0.25, 0)):
-        assert judge_quality(documents, QualityLimits(max_line_share=share)).where("removed_share > 0").count() == expected
+        verdicts = judge_quality(documents, QualityLimits(max_line_share=share))
+        assert verdicts.where("removed_share > 0").count() == expected
 
 
 def test_empty_table_and_no_python_in_the_plan(spark, small_dir):

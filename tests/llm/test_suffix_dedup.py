@@ -12,6 +12,8 @@ from lanewatch.llm.suffix_dedup import remove_repeats
 from lanewatch.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, edited, prose, table_of, texts_of
 
+FRAGMENTS = [b"a", b"b", b"abab", b"\xff", b"a" * 30, b"banana" * 5]
+
 
 def brute_force(texts, length=200):
     contents = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
@@ -32,7 +34,7 @@ def results(rows):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.sampled_from([b"a", b"b", b"abab", b"\xff", b"a" * 30, b"banana" * 5]), max_size=60), st.integers(1, 90))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60), st.integers(1, 90))
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     data = b"".join(parts)
     order = sort_suffixes(data, depth).tolist()
@@ -55,15 +57,17 @@ def test_crowded_buckets_are_divided_without_loss(spark, length, max_bucket_byte
     texts = [f"{prose(n, 30)}{prose(0, 50)}{prose(n + 100, 30)}" for n in range(1, 25)]
     texts += [edited(prose(200, 150), seed, 3) for seed in range(15)]
     texts = dict(enumerate([*texts, *("".join(draw.choices("ab", (60, 1), k=600)) for _ in range(5))]))
-    assert results(by_id(remove_repeats(table_of(spark, texts), length, max_bucket_bytes))) == brute_force(texts, length)
+    rows = by_id(remove_repeats(table_of(spark, texts), length, max_bucket_bytes))
+    assert results(rows) == brute_force(texts, length)
 
 
 def test_odd_rows_and_the_length_itself(spark):
     draw = random.Random(6)
     exact, short, across, cut = ("".join(draw.choices("abcdefgh", k=size)) for size in (200, 199, 300, 250))
     long_text = prose(1, 100_000)
-    texts = [exact, f"1{exact}2", f"3{short}4", f"5{short}6", across[:150], across[150:], across, f"{cut}é", f"{cut}è"]
-    texts += ["z" * 200, "y" * 201, "\0" * 300, "ab" * 5000, long_text, long_text[300_000:300_500], *ODD_TEXTS]
+    texts = [exact, f"1{exact}2", f"3{short}4", f"5{short}6", across[:150], across[150:], across]
+    texts += [f"{cut}é", f"{cut}è", "z" * 200, "y" * 201, "\0" * 300, "ab" * 5000]
+    texts += [long_text, long_text[300_000:300_500], *ODD_TEXTS]
     rows = by_id(remove_repeats(awkward(table_of(spark, texts))))
     assert results(rows) == brute_force(dict(enumerate(texts)))
     assert [rows[doc_id].text for doc_id in (0, 1, 2, 6, 7, 9, 10)] == ["", "12", texts[2], across, "", "z" * 200, ""]
