@@ -127,8 +127,10 @@ def _screen(texts: DataFrame, width: int) -> DataFrame:
             for rows in text.chunks(batch["text"], TEXT_BYTES_PER_BUCKET):
                 yield from _messages(batch["doc_id"][rows].to_numpy(), batch["text"][rows], width, buckets)
 
+    # The sort makes a repeated task form the same chunks, so that its messages fit those already fetched.
     return (
         over_all_cores(texts, "doc_id")
+        .sortWithinPartitions("doc_id")
         .mapInArrow(send, f"bucket long, marks binary, owners binary, {_TALLY_COLUMNS}")
         .repartition(tasks, "bucket")
         .groupBy("bucket")

@@ -1,14 +1,13 @@
-import hashlib
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
-from lanewatch.llm import queries
+from lanewatch.llm import queries, queries_sql
 from lanewatch.llm.decontamination import decontaminate, find_contamination
-from tests.llm.corpora import ODD_TEXTS, awkward, by_id, prose, table_of, texts_of, with_clashing_columns
-from tests.support import records_of
+from tests.llm.corpora import ODD_TEXTS, awkward, by_id, prose, table_of, with_clashing_columns
+from tests.support import assert_same_table, run_sql
 
 
 def words_of(text):
@@ -43,13 +42,9 @@ def results(table):
 
 
 def test_sample_corpus(spark, sample_dir):
-    items = [tuple(item.values()) for item in records_of(sample_dir, "benchmark")]
-    expected = {
-        doc_id: (words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
-        for doc_id, (words, hit, ids, contaminated) in brute_force(texts_of(sample_dir), items).items()
-    }
-    assert results(queries.benchmark_decontamination(spark, sample_dir)) == expected
-    assert any(row[-1] for row in expected.values())
+    expected = run_sql(sample_dir, queries_sql.BENCHMARK_HITS)
+    assert_same_table(queries.benchmark_decontamination(spark, sample_dir), expected)
+    assert any(expected["contaminated"].to_pylist())
 
 
 @pytest.mark.parametrize("bytes_per_scan", [10**6, 300])

@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
-from lanewatch.llm import jaccard_join, queries
+from lanewatch.llm import jaccard_join, queries, queries_sql
 from lanewatch.llm.graph import connected_components
 from lanewatch.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, edited, prose, table_of, texts_of
+from tests.support import assert_same_table, run_sql
 
 
 def shingles(text, width):
@@ -52,7 +53,9 @@ def families():
 
 
 def test_sample_corpus(spark, sample_dir):
-    assert_as_by_brute_force(queries.jaccard_join(spark, sample_dir), texts_of(sample_dir))
+    result = queries.jaccard_join(spark, sample_dir)
+    assert_as_by_brute_force(result, texts_of(sample_dir))
+    assert_same_table(result, run_sql(sample_dir, queries_sql.NEAR_DUPLICATE_COMPONENTS))
 
 
 def test_families_with_posting_lists_cut_into_blocks(spark, families, monkeypatch, no_broadcasts):
