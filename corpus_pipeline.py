@@ -60,12 +60,17 @@ STAGES = [
 ]
 
 
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with intermediates() as keep:
+        return keep(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, finish) = STAGES
-    with intermediates() as keep_result:
-        for _, stage in cleaning:
-            with intermediates() as keep:
-                docs = keep(stage(spark, docs, sf_dir))
-        return keep_result(finish(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read again, and is removed once the next one has been written.
+    """
+    return _result_of(STAGES, spark, sf_dir)
