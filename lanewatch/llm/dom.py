@@ -17,18 +17,18 @@ _BLOCKS = PROSE | frozenset(
     "legend li main menu nav section summary table tbody td tfoot th thead tr".split()
 )
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
-_NO_PROSE = frozenset("audio button canvas object select svg template video".split())
+_NO_PROSE = frozenset("audio button canvas label object select svg template video".split())
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
 # Elements, and words in roles, classes and ids, by which authors mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies respond share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies respond share sharing sidebar social subscribe toolbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -40,6 +40,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LETTERS = re.compile(r"[a-z]+")
 
 
@@ -63,7 +64,12 @@ class Block:
     link_share: float
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
+def _decoded(text: str) -> str:
+    # Python refuses to read numbers of thousands of digits. Eight are already beyond every code point.
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _describe(tag: str, attributes: str, telling_words: frozenset[str] = _FURNITURE_WORDS) -> tuple[str, bool]:
     """An element's label, and whether its markup calls it furniture or hides it."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
@@ -72,7 +78,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     words = _LETTERS.findall(" ".join([*naming, values.get("role", "")]))
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     label = "-".join([tag, *_LETTERS.findall(names[0] if names else "")])
-    return label, is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    return label, is_hidden or tag in _FURNITURE_TAGS or not telling_words.isdisjoint(words)
 
 
 def parse(page: str) -> tuple[list[Node], list[Block]]:
@@ -86,7 +92,7 @@ def parse(page: str) -> tuple[list[Node], list[Block]]:
     def end_block() -> None:
         nonlocal link_chars
         raw = "".join(parts)
-        if text := " ".join(html.unescape(raw).split()):
+        if text := " ".join(_decoded(raw).split()):
             blocks.append(Block(stack[-1], text, min(link_chars / len(raw.strip()), 1.0)))
         parts.clear()
         link_chars = 0
@@ -119,7 +125,10 @@ def parse(page: str) -> tuple[list[Node], list[Block]]:
             parts.append(" ")
         elif tag == "hr":
             end_block()
-        elif tag in _NO_PROSE and muted_by in (None, tag):
-            muted_by = None if is_end or attributes.endswith("/") else tag
+        elif is_end:
+            muted_by = None if tag == muted_by else muted_by
+        elif tag and not muted_by and not attributes.endswith("/"):
+            if tag in _NO_PROSE or (tag in ("span", "ins") and _describe(tag, attributes, _ADVERT_WORDS)[1]):
+                muted_by = tag
     end_block()
     return nodes, blocks

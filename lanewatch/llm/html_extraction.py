@@ -43,7 +43,9 @@ PAGES_PER_PART = 2000
 
 # Headings over readers' comments and lists of other articles, in English, German, French and Spanish.
 _APPENDIX_HEADING = re.compile(
-    r"[\W\d]*(comments?|replies|responses|leave a \w+|related \w+|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+    r"[\W\d]*(comments?|\d replies|\d responses|leave a (comment|reply)|related (articles|posts|stories)"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:\s]*)"
 _ARROW_BLOCKS = pa.list_(pa.struct({"place": pa.int64(), "value": pa.int64(), "chars": pa.float64()}))
@@ -167,27 +169,33 @@ def _without_furniture(nodes: list[Node], blocks: list[Block]) -> list[Block]:
         marked_by[node] = marked_by[node.parent] or (node if is_marked else None)
 
     def is_article_title(block: Block, marked: Node) -> bool:
-        return block.node.tag in HEADINGS and "header" in marked.label and marked.parent.tag in ("article", "main")
+        of_article = marked.parent.tag in ("article", "main") or re.search("article|entry|post", marked.label)
+        return block.node.tag in HEADINGS and "header" in marked.label and bool(of_article)
 
     return [block for block in blocks if not (marked := marked_by[block.node]) or is_article_title(block, marked)]
 
 
 def _article(nodes: list[Node], weights: dict[Node, float], blocks: list[Block]) -> Node:
-    """Go down from the root while one element holds most of the weight, and no prose or like sibling is left behind."""
+    """Go down from the root while one element holds most of the weight, and no part of the article is left behind."""
     totals, worded = _totals(nodes, weights), _totals(nodes, {block.node: 1 for block in blocks})
+    titles = _totals(nodes, {node: 1 for node, weight in weights.items() if weight and node.tag == "h1"})
     if articles := [node for node in nodes if node.tag == "article" and worded[node]]:
-        titled = _totals(nodes, {block.node: 1 for block in blocks if block.node.tag == "h1"})
-        best = max(articles, key=lambda node: (titled[node] > 0, totals[node]))
-        if titled[best] or totals[best] >= (1 - ARTICLE_SHARE) * totals[nodes[0]]:
+        best = max(articles, key=lambda node: (titles[node] > 0, totals[node]))
+        if titles[best] or totals[best] >= (1 - ARTICLE_SHARE) * totals[nodes[0]]:
             return best
+
+    def belongs_with(other: Node, heaviest: Node) -> bool:
+        repeats = not heaviest.children if heaviest.label == "div" else heaviest.label not in ("tr", "td")
+        return other.tag in PROSE or titles[other] > titles[heaviest] or (repeats and other.label == heaviest.label)
+
     node = next((node for node in nodes if node.tag == "main" and totals[node]), nodes[0])
     while node.children:
         heaviest, *others = sorted(node.children, key=totals.__getitem__, reverse=True)
-        named_alike = [other for other in others if other.label == heaviest.label not in ("div", "tr", "td")]
         if (
             heaviest.tag in PROSE
+            or worded[heaviest] == titles[heaviest]
             or totals[heaviest] <= ARTICLE_SHARE * totals[node]
-            or any(totals[other] for other in others if other.tag in PROSE or other in named_alike)
+            or any(totals[other] and belongs_with(other, heaviest) for other in others)
         ):
             break
         node = heaviest

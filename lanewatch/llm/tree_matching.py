@@ -40,14 +40,18 @@ def match(tree: Shape, reference: Shape) -> tuple[int, dict]:
     """
     if tree[0] != reference[0]:
         return 0, {}
+    if tree == reference:
+        own = [match(child, child) for child in tree[1]]
+        return 1 + sum(size for size, _ in own), {index: (index, inner) for index, (_, inner) in enumerate(own)}
+    common = {child[0] for child in tree[1]} & {child[0] for child in reference[1]}
+    children, partners = ([item for item in enumerate(side[1]) if item[1][0] in common] for side in (tree, reference))
     # Each cell holds the best size for two prefixes of the children, and the last pair that it used.
-    row = [(0, None)] * (len(reference[1]) + 1)
-    for index, child in enumerate(tree[1]):
+    row = [(0, None)] * (len(partners) + 1)
+    for index, child in children:
         above, row = row, row[:1]
-        for partner_index, partner in enumerate(reference[1]):
-            best = above[partner_index + 1] if above[partner_index + 1][0] >= row[-1][0] else row[-1]
+        for (partner_index, partner), (before, earlier_pairs), without in zip(partners, above, above[1:]):
+            best = without if without[0] >= row[-1][0] else row[-1]
             size, inner = match(child, partner)
-            before, earlier_pairs = above[partner_index]
             if before + size > best[0]:
                 best = before + size, (index, partner_index, inner, earlier_pairs)
             row.append(best)

@@ -103,6 +103,22 @@ def test_stored_wrappers_serve_a_later_crawl(spark):
     assert texts(extract_main_text(pages_of(spark, later), wrappers)) == expected
 
 
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        ("<article><h1>T</h1><p>one<div class=comments><p>a far longer remark</div></article>", ["T", "one"]),
+        ("<div><div class=post-header><h1>Long title</h1>by me</div><div><p>one<p>two", ["Long title", "one", "two"]),
+        ("<div><div>one</div><div>by far the longest</div></div>", ["one", "by far the longest"]),
+        ("<p>one <span class=ad>BUY</span> <span class=comment>two</span> <span hidden>x</span>", ["one two"]),
+        ("<article><p>one<section><h2>Related work</h2><p>two", ["one", "Related work", "two"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
+    ],
+    ids=["comments", "title", "plain divs", "inline advert", "section", "long references"],
+)
+def test_a_page_on_its_own(page, blocks):
+    assert main_text(page, None, {}).split("\n\n") == blocks
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long_lines = prose(1, 200_000).split("\n")
     cases = [
