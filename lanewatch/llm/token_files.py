@@ -33,6 +33,7 @@ from lanewatch.session import task_count
 
 MAX_FILE_BYTES = 256 * 2**20
 MAX_FILE_DOCUMENTS = 500_000
+_READ_BYTES = 2 * 2**20
 
 # Magic numbers and layout of the Zstandard seekable format. The frame of ids uses the first skippable magic number.
 _IDS_MAGIC = 0x184D2A50
@@ -44,6 +45,7 @@ _SEEK_ENTRY = "<III"
 _FOOTER = "<IBI"
 
 _FILES = "file string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _INDEX = "doc_id long, start long, n_tokens long, path string, id_bytes long, position long, size long, checksum long"
 
 
@@ -100,7 +102,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            for rows in text.chunks(batch["text"], 8 * text.CHUNK_BYTES):
+            for rows in text.chunks(batch["text"]):
                 packed, bounds = text.concatenated(encoder.value.encode(batch["text"][rows]))
                 ids = np.frombuffer(packed, "<u4").astype(f"<u{id_bytes}")
                 yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ids, bounds[1:-1] // 4))
@@ -199,10 +201,10 @@ def read_documents(index: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([("path", "ascending"), ("position", "ascending")])
             for rows in text.slices_by_size(batch["n_tokens"].to_numpy(), text.CHUNK_BYTES):
                 ids = pa.array(_read_frames(batch[rows].to_pylist()), pa.binary())
                 yield batch[rows].select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
     wanted = index.select([column.split()[0] for column in _INDEX.split(", ")])
-    return wanted.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    stretches = wanted.repartition(task_count(index.sparkSession), "path", F.floor(F.col("position") / _READ_BYTES))
+    return stretches.sortWithinPartitions("path", "position").mapInArrow(read, _DOCUMENTS)
