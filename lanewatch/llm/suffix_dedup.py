@@ -82,17 +82,22 @@ def _cut(pieces: pa.RecordBatch, length: int, reach: int) -> pa.RecordBatch:
     )
 
 
-def _stretches_with_company(pieces: DataFrame, length: int, reach: int) -> DataFrame:
-    """The stretches of ``pieces`` (``doc_id``, ``start``, ``bytes``) that are not alone in their bucket."""
+def _stretches(pieces: DataFrame, length: int, reach: int) -> DataFrame:
+    """The stretches of ``pieces`` (``doc_id``, ``start``, ``bytes``), with ``bucket`` and ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text.chunks(batch["bytes"]):
                 yield _cut(batch[rows], length, reach)
 
+    long_enough = pieces.where(F.length("bytes") >= length).select("doc_id", "start", "bytes")
+    return long_enough.mapInArrow(cut, f"{_STRETCH_COLUMNS}, bucket long, digest long")
+
+
+def _not_alone(stretches: DataFrame) -> DataFrame:
+    """The stored stretches that share their bucket, which in a whole corpus most do not."""
     with intermediates() as keep:
-        long_enough = pieces.where(F.length("bytes") >= length).select("doc_id", "start", "bytes")
-        stretches = materialize(long_enough.mapInArrow(cut, f"{_STRETCH_COLUMNS}, bucket long, digest long"))
+        stretches = materialize(stretches)
         shared = stretches.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         return keep(join_totals(stretches, shared, "bucket", "left_semi"))
 
@@ -151,17 +156,18 @@ def _sorted_out(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(whole: DataFrame, length: int, max_bucket_bytes: int) -> Iterator[DataFrame]:
-    """Stored tables of byte ranges that together cover exactly the repeated windows."""
+    """Tables of byte ranges that together cover exactly the repeated windows."""
     pieces = whole
     for reach in sorted({3 * length // 5, length // 25, 0}, reverse=True):
-        stretches = _stretches_with_company(pieces, length, reach)
+        stretches = _stretches(pieces, length, reach)
+        stretches = _not_alone(stretches) if pieces is whole else materialize(stretches)
         variants = materialize(
             stretches.groupBy("bucket", "digest")
             .agg(F.count("*").alias("copies"), F.min(F.struct(*_STRETCH)).alias("first"))
             .select("bucket", "digest", "copies", "first.*")
         )
         copied = stretches.join(variants.where(F.col("copies") > 1), ["bucket", "digest"], "left_semi")
-        yield materialize(copied.select(*_STRETCH))
+        yield copied.select(*_STRETCH)
 
         loads = variants.groupBy("bucket").agg(F.count("*").alias("variants"), F.sum("size").alias("load"))
         mixed = join_totals(variants, loads.where(F.col("variants") > 1), "bucket")
