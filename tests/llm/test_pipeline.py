@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, data_folder):
     assert {n: tokenizer.decode(found[:-1]) for n, found in ids.items()} == clean | {14: f"{prose(14, 90)} [EMAIL]"}
 
 
-@pytest.mark.parametrize("stage, rows", zip((stage for _, stage in corpus_pipeline.STAGES), (1, 8, 36, 36)))
+@pytest.mark.parametrize("stage, rows", list(zip(dict(corpus_pipeline.STAGES).values(), (1, 8, 36, 36))))
 def test_each_cleaning_stage_takes_odd_rows_on_its_own(spark, data_folder, stage, rows):
     documents = documents_of(spark, [*ODD_TEXTS, prose(1, 100)]).withColumn("source", F.lit(None).cast("string"))
     result = stage(spark, documents, data_folder)
