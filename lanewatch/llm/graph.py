@@ -54,13 +54,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """For a table of two id columns, each ``node`` that reaches a smaller one, with the smallest as ``component``.
 
     In each round, tasks first contract the edges that they hold. Every node then joins its smallest neighbour, and
-    the edges between different trees go on. The number of trees at least halves every two rounds.
+    the edges between different trees go on. The number of trees at least halves every two rounds, and the last few
+    edges are settled by their contraction alone.
     """
     with intermediates() as keep:
         edges = materialize(edges.toDF("node", "component"))
         labels = edges.limit(0)
         while count := edges.count():
-            stars = materialize(_contracted(edges, count, edges_per_task))
+            stars = _contracted(edges, count, edges_per_task)
+            if count <= edges_per_task:
+                return keep(_replaced(labels, "component", stars).union(stars))
+            stars = materialize(stars)
             roots = _roots(stars.groupBy("node").agg(F.min("component").alias("component")))
             between_trees = _replaced(_replaced(stars, "node", roots), "component", roots)
             edges = materialize(between_trees.where(F.col("node") != F.col("component")))

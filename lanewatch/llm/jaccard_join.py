@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lanewatch.arrays import expand_ranges
 from lanewatch.errors import InputError
 from lanewatch.llm import text
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, join_totals, one_row_per_id
+from lanewatch.llm.corpus import broadcast_if_small, distinct_texts, join_totals, one_row_per_id, uniform
 from lanewatch.llm.graph import connected_components
 from lanewatch.session import over_all_cores, task_count
 from lanewatch.storage import intermediates, materialize
@@ -35,6 +35,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 POSTINGS_PER_BLOCK = 256
+MAX_TRIALS = 16
+# Each round of the search visits this many times more blocks of a posting list than the one before.
+BLOCK_GROWTH = 8
 
 _WORD_BYTES = bytes(byte not in text.WHITESPACE for byte in range(256))
 _ROW_BITS = np.uint64((text.CHUNK_ROWS - 1).bit_length())
@@ -219,28 +222,30 @@ class _GroupJoin:
         similar = both.where(self._can_be_similar(overlap, F.size("of_a"), F.size("of_b")))
         return similar.select("a", "b", (overlap / (F.size("of_a") + F.size("of_b") - overlap)).alias("jaccard"))
 
-    def likely_links(self) -> DataFrame:
-        """Some links, from one trial per set: a member's with its group, and a group's with the most typical
-        group on its longest posting list. That connects most of a family of near copies without pairing it up.
+    def _likely_links(self) -> DataFrame:
+        """Some links, from a few trials per set: a member's with its group, and a group's with typical groups of its
+        longest posting lists. That connects most of a family of near copies without pairing it up.
         """
         members, postings = self._groups(None)
-        lists = postings.groupBy("shingle").agg(
-            F.count("*").alias("length"),
-            F.min(F.struct(F.col("size") - F.col("rest"), "group"))["group"].alias("typical"),
-        )
+        # A typical set has few rarer shingles. The noise lets the lists of one family choose different ones.
+        oddness = F.col("size") * (1 + uniform(0, "group", "shingle") / MAX_TRIALS) - F.col("rest")
+        typical = F.min_by("group", oddness).alias("typical")
+        lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), typical)
+        longest_first = F.array_distinct(F.sort_array(F.collect_list(F.struct("length", "typical")), False)["typical"])
+        count = F.least(F.ceil(F.max("length") / MAX_TRIALS), F.lit(MAX_TRIALS)).cast("int")
         trials = (
             join_totals(postings, lists.where(F.col("length") > 1), "shingle")
             .where(F.col("group") != F.col("typical"))
             .groupBy("group")
-            .agg(F.max(F.struct("length", "typical"))["typical"])
+            .agg(F.slice(longest_first, 1, count).alias("partners"))
+            .select("group", F.explode("partners"))
         )
         within_groups = members.where(F.col("set_id") != F.col("group")).select("set_id", "group")
         return self._verified(materialize(trials.toDF("a", "b").union(within_groups)))
 
-    def _group_pairs(self, postings: DataFrame, across_components: bool) -> DataFrame:
-        """The pairs of groups whose prefixes meet early enough, and whose sizes are close enough, for a link.
+    def _listed(self, postings: DataFrame, across_components: bool) -> DataFrame:
+        """The postings that may have a partner, with their list's number of ``blocks`` and whether each ``asks``.
 
-        Posting lists are cut into blocks, and each posting that asks for partners visits all blocks of its list.
         Across components, those of the list's largest component need not ask: any partner of theirs does.
         """
         shares = postings.groupBy("shingle", "component").count()
@@ -249,7 +254,7 @@ class _GroupJoin:
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             (F.count("*") if across_components else F.sum("count")).alias("parties"),
         )
-        listed = materialize(
+        return materialize(
             join_totals(postings, lists.where(F.col("parties") > 1), "shingle").select(
                 *postings.columns,
                 "blocks",
@@ -258,10 +263,16 @@ class _GroupJoin:
                 self._can_be_similar(F.col("rest"), F.col("size"), F.col("size")).alias("early"),
             )
         )
+
+    def _group_pairs(self, listed: DataFrame, visited_blocks: Column, across_components: bool) -> DataFrame:
+        """The pairs of groups whose prefixes meet early enough, and whose sizes are close enough, for a link.
+
+        Posting lists are cut into blocks, and each posting that asks for partners visits blocks of its list.
+        """
         posting = F.struct("group", "component", "size", "rest", "asks")
         askers = (
             listed.where("asks")
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), visited_blocks - 1)))
             .select("shingle", "block", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))), posting)
             .toDF("shingle", "block", "early", "x")
         )
@@ -276,16 +287,32 @@ class _GroupJoin:
             .distinct()
         )
 
-    def links(self, components: DataFrame | None = None) -> DataFrame:
-        """Every link ``a, b, jaccard``, or given ``components`` every link between two of them."""
-        members, postings = self._groups(components)
+    def _member_links(self, group_pairs: DataFrame, members: DataFrame) -> DataFrame:
         members = materialize(members)
-        group_pairs = self._group_pairs(postings, components is not None)
-        if components is None:
-            group_pairs = group_pairs.union(members.where(F.col("group") == F.col("set_id")))
         pairs = group_pairs.join(members.toDF("x", "b"), "x").join(members.toDF("y", "a"), "y")
         return self._verified(pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b"))).select("a", "b"))
 
+    def links(self) -> DataFrame:
+        """Every link, as ``a``, ``b`` and ``jaccard``."""
+        members, postings = self._groups(None)
+        group_pairs = self._group_pairs(self._listed(postings, False), F.col("blocks"), False)
+        return self._member_links(group_pairs.union(members.where(F.col("group") == F.col("set_id"))), members)
+
+    def components(self) -> DataFrame:
+        """The connected components of all links, without verifying pairs that are already known to be connected.
+
+        Long posting lists are searched in growing parts, the last time whole. A set with many partners on a list
+        thus meets one early, and is not paired with the rest.
+        """
+        components, visited, longest = connected_components(self._likely_links().select("a", "b")), 1, math.inf
+        while visited < longest:
+            members, postings = self._groups(components)
+            listed, visited = self._listed(postings, True), visited * BLOCK_GROWTH
+            longest = listed.agg(F.max("blocks")).first()[0] or 0
+            links = self._member_links(self._group_pairs(listed, F.least("blocks", F.lit(visited)), True), members)
+            components = connected_components(components.union(links.select("a", "b")))
+        return components
+
 
 def jaccard_components(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -303,9 +330,7 @@ def jaccard_components(
     """
     with intermediates() as keep:
         join = _GroupJoin(documents, shingle_words, threshold)
-        families = connected_components(join.likely_links().select("a", "b"))
-        components = connected_components(families.union(join.links(families).select("a", "b")))
-        labels = join.set_ids.join(components.toDF("set_id", "component_id"), "set_id", "left")
+        labels = join.set_ids.join(join.components().toDF("set_id", "component_id"), "set_id", "left")
         return keep(
             join.screened.join(labels, _DIGEST, "left").select(
                 "doc_id",
