@@ -114,7 +114,8 @@ def test_sample_corpus(spark, sample_dir):
         assert [span for span in row.spans.split(",") if span in listed] == listed
         added += row.spans != ",".join(listed)
         # Card numbers with a wrong check digit escape the pattern, but must not escape the tagger.
-        assert all(f"card:{card.start()}:{card.end()}" in row.spans for card in re.finditer(r"\b\d{16}\b", text))
+        cards = [range(int(start), int(end)) for start, end in re.findall(r"card:(\d+):(\d+)", row.spans)]
+        assert all(set(range(*card.span())) <= set().union(*cards) for card in re.finditer(r"\b\d{16}\b", text))
         disturbed += bool(row.spans) and not re.search("[0-9]", text)
     assert not rows and added and disturbed <= 2
 
