@@ -5,6 +5,15 @@ import pytest
 from lanewatch.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# These lower the fixed cost of thousands of tiny jobs, and change no plan.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +24,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset shows up any result that wrongly depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_JOB_SETTINGS | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
