@@ -6,13 +6,14 @@ Each file follows the Zstandard seekable format, so ``zstd -d`` turns it into a
 - a skippable frame with the documents' ids, as 64-bit integers;
 - the seek table: each frame's compressed size, plain size and checksum, which is the low half of its XXH64.
 
-A folder's ``manifest`` table lists its files in order. It is written last, and names only the files of tasks that
-finished, so a reader never meets a file from a lost executor.
+A folder's ``manifest`` table lists its files in order, each with its range of documents and a checksum of its ids and
+seek table. It is written last, and names only the files of tasks that finished, so a reader never meets a file from a
+lost executor.
 """
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import chain, groupby
 from typing import BinaryIO
 
@@ -44,7 +45,10 @@ _SKIPPABLE_HEADER = "<II"
 _SEEK_ENTRY = "<III"
 _FOOTER = "<IBI"
 
-_FILES = "file string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+_FILES = (
+    "file string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, "
+    "index_checksum long"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _INDEX = "doc_id long, start long, n_tokens long, path string, id_bytes long, position long, size long, checksum long"
 
@@ -75,11 +79,18 @@ def _write_file(stream: BinaryIO, documents: Iterable[tuple[int, np.ndarray]], m
         tokens += len(ids)
         if stream.tell() >= max_bytes or len(doc_ids) == MAX_FILE_DOCUMENTS:
             break
-    id_frame = _skippable(_IDS_MAGIC, np.array(doc_ids, "<i8").tobytes())
+    packed_ids = np.array(doc_ids, "<i8").tobytes()
+    id_frame = _skippable(_IDS_MAGIC, packed_ids)
     entries += struct.pack(_SEEK_ENTRY, len(id_frame), 0, _checksum(b""))
     footer = struct.pack(_FOOTER, len(doc_ids) + 1, _HAS_CHECKSUMS, _SEEKABLE_MAGIC)
     stream.write(id_frame + _skippable(_SEEK_TABLE_MAGIC, entries + footer))
-    return {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_documents": len(doc_ids), "n_tokens": tokens}
+    return {
+        "first_doc_id": doc_ids[0],
+        "last_doc_id": doc_ids[-1],
+        "n_documents": len(doc_ids),
+        "n_tokens": tokens,
+        "index_checksum": _checksum(packed_ids + entries),
+    }
 
 
 def write_token_files(
@@ -132,18 +143,26 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILES}, start long").parquet(f"{folder}/manifest")
 
 
-def _read_index(uri: str, id_bytes: int, start: int) -> pa.Table:
+def _read_tail(uri: str, checksum: int) -> tuple[np.ndarray, np.ndarray]:
+    """A file's document ids, and the seek table's entry for each."""
     file_system, path = _locate(uri)
     with file_system.open_input_file(path) as file:
         end = file.size() - struct.calcsize(_FOOTER)
         frames, flags, magic = struct.unpack(_FOOTER, file.read_at(file.size() - end, end)) if end > 0 else (0, 0, 0)
-        table_bytes = frames * struct.calcsize(_SEEK_ENTRY)
-        if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC) or table_bytes > end:
+        ids_size, table_size = 8 * (frames - 1), frames * struct.calcsize(_SEEK_ENTRY)
+        tail_size = ids_size + struct.calcsize(_SKIPPABLE_HEADER) + table_size
+        if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC) or tail_size > end:
             raise InputError(f"{uri} does not end in a seek table")
-        entries = np.frombuffer(file.read_at(table_bytes, end - table_bytes), "<u4").reshape(-1, 3)
-        sizes, plain_sizes, checksums = entries[:-1].astype(np.int64).T
-        positions = text.bounds_of(sizes)
-        doc_ids = np.frombuffer(file.read_at(8 * len(sizes), positions[-1] + struct.calcsize(_SKIPPABLE_HEADER)), "<i8")
+        tail = file.read_at(tail_size, end - tail_size)
+    packed_ids, entries = tail[:ids_size], tail[tail_size - table_size :]
+    if _checksum(packed_ids + entries) != checksum:
+        raise InputError(f"The document ids or the seek table of {uri} do not match the manifest")
+    return np.frombuffer(packed_ids, "<i8"), np.frombuffer(entries, "<u4").reshape(-1, 3)[:-1]
+
+
+def _read_index(uri: str, id_bytes: int, start: int, checksum: int) -> pa.Table:
+    doc_ids, entries = _read_tail(uri, checksum)
+    sizes, plain_sizes, checksums = entries.astype(np.int64).T
     counts = plain_sizes // id_bytes
     return pa.table(
         {
@@ -152,24 +171,33 @@ def _read_index(uri: str, id_bytes: int, start: int) -> pa.Table:
             "n_tokens": counts,
             "path": pa.repeat(uri, len(sizes)),
             "id_bytes": np.full(len(sizes), id_bytes),
-            "position": positions[:-1],
+            "position": text.bounds_of(sizes)[:-1],
             "size": sizes,
             "checksum": checksums,
         }
     )
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document, from the files' ends alone: ``doc_id``, ``start``, ``n_tokens`` and where its frame is."""
+def read_index(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+    """One row per document, from the files' ends alone: ``doc_id``, ``start``, ``n_tokens`` and where its frame is.
+
+    Given ``doc_ids``, only the files whose range holds one of them are opened, and each of those documents is listed
+    once; unknown ids are left out. For a whole table of ids, join it to the full index instead. A file whose end does
+    not match the manifest stops the job.
+    """
     folder = storage.qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                index = _read_index(f"{folder}/{file['file']}", file["id_bytes"], file["start"])
+                index = _read_index(f"{folder}/{file['file']}", file["id_bytes"], file["start"], file["index_checksum"])
                 yield from index.to_batches(text.CHUNK_ROWS)
 
-    return read_manifest(spark, folder).repartitionByRange(task_count(spark), "first_doc_id").mapInArrow(read, _INDEX)
+    files, is_wanted = read_manifest(spark, folder), F.lit(True)
+    if doc_ids is not None:
+        wanted, is_wanted = F.lit(list(doc_ids)).cast("array<long>"), F.col("doc_id").isin(list(doc_ids))
+        files = files.where(F.exists(wanted, lambda doc_id: doc_id.between(files.first_doc_id, files.last_doc_id)))
+    return files.repartitionByRange(task_count(spark), "first_doc_id").mapInArrow(read, _INDEX).where(is_wanted)
 
 
 def _read_frames(entries: list[dict]) -> Iterator[bytes]:

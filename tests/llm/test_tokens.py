@@ -186,6 +186,22 @@ def test_only_requested_frames_are_read_and_damage_is_found(spark, folder):
         read_index(spark, folder).collect()
 
 
+def test_a_lookup_opens_only_its_files_and_a_damaged_id_is_found(spark, folder):
+    texts = {2 * n: prose(n, 50) for n in range(40)}
+    first_file = write_token_files(table_of(spark, texts), folder, tokenizer_file(WORDS), 2).orderBy("start").first()
+    # The stored id of the first document is corrupted on purpose.
+    file = Path(folder, first_file.file)
+    data = bytearray(file.read_bytes())
+    data[data.rindex(struct.pack("<II", 0x184D2A50, 8 * first_file.n_documents)) + 8] ^= 1
+    file.write_bytes(data)
+
+    found = read_documents(read_index(spark, folder, [78, 40, 40, 41, -5, 2**40]))
+    assert sorted(found.collect()) == [row for row in expected_documents(texts, 2) if row[0] in (40, 78)]
+    assert read_index(spark, folder, []).collect() == []
+    with pytest.raises(PythonException, match="do not match the manifest"):
+        read_index(spark, folder, [0]).collect()
+
+
 def test_empty_unfinished_and_occupied_folders(spark, folder):
     with pytest.raises(InputError, match="no finished set"):
         read_index(spark, folder)
