@@ -6,6 +6,7 @@ Inline markup is dissolved, because it differs from article to article and says
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import compress
 
 MAX_DEPTH = 100
 
@@ -64,6 +65,15 @@ class Block:
     link_share: float
 
 
+@dataclass
+class _Muted:
+    """An open inline element whose text is left out, the ``block`` it lies in, and how many with its tag are open."""
+
+    tag: str
+    block: Node
+    depth: int = 1
+
+
 def _decoded(text: str) -> str:
     # Python refuses to read numbers of thousands of digits. Eight are already beyond every code point.
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -81,13 +91,26 @@ def _describe(tag: str, attributes: str, telling_words: frozenset[str] = _FURNIT
     return label, is_hidden or tag in _FURNITURE_TAGS or not telling_words.isdisjoint(words)
 
 
+def _open(stack: list[Node], tag: str, attributes: str) -> Node:
+    """Add a block element to the stack of open ones, after closing those whose end its start implies."""
+    while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()) or len(stack) > MAX_DEPTH:
+        stack.pop()
+    label, is_furniture = _describe(tag, attributes) if attributes else (tag, tag in _FURNITURE_TAGS)
+    node = Node(tag, label, stack[-1], is_furniture)
+    stack[-1].children.append(node)
+    stack.append(node)
+    return node
+
+
 def parse(page: str) -> tuple[list[Node], list[Block]]:
     """A page's block elements, root first, and its text blocks, both in page order.
 
     Missing end tags are implied and stray ones ignored. Elements nested deeper than ``MAX_DEPTH`` become siblings.
+    Controls, media, templates and inline adverts are left out with all that they hold. They end with their block at
+    the latest, and at the next block boundary if the page has no end tag for them.
     """
     nodes, blocks, parts = [Node("body", "body")], [], []
-    stack, in_link, link_chars, muted_by = nodes[:], False, 0, None
+    stack, in_link, link_chars, muted = nodes[:], False, 0, None
 
     def end_block() -> None:
         nonlocal link_chars
@@ -98,8 +121,9 @@ def parse(page: str) -> tuple[list[Node], list[Block]]:
         link_chars = 0
 
     pieces = _MARKUP.split(page.removeprefix("\ufeff")) + [None] * 4
+    closed_tags = {tag.lower() for tag in set(compress(pieces[3::5], pieces[2::5]))}
     for text, is_end, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if text and not muted_by:
+        if text and not muted:
             parts.append(text)
             link_chars += in_link * len(text)
         tag = tag and tag.lower()
@@ -109,26 +133,24 @@ def parse(page: str) -> tuple[list[Node], list[Block]]:
                 continue
             if parts:
                 end_block()
-            muted_by = None
             if is_end:
                 del stack[opened:]
-                continue
-            while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()) or len(stack) > MAX_DEPTH:
-                stack.pop()
-            label, is_furniture = _describe(tag, attributes) if attributes else (tag, tag in _FURNITURE_TAGS)
-            nodes.append(Node(tag, label, stack[-1], is_furniture))
-            stack[-1].children.append(nodes[-1])
-            stack.append(nodes[-1])
+            else:
+                nodes.append(_open(stack, tag, attributes))
+            if muted and (muted.block not in stack or muted.tag not in closed_tags):
+                muted = None
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
         elif tag == "br":
             parts.append(" ")
         elif tag == "hr":
             end_block()
-        elif is_end:
-            muted_by = None if tag == muted_by else muted_by
-        elif tag and not muted_by and not attributes.endswith("/"):
+        elif muted:
+            if tag == muted.tag and not attributes.endswith("/"):
+                muted.depth += -1 if is_end else 1
+                muted = muted if muted.depth else None
+        elif tag and not is_end and not attributes.endswith("/"):
             if tag in _NO_PROSE or (tag in ("span", "ins") and _describe(tag, attributes, _ADVERT_WORDS)[1]):
-                muted_by = tag
+                muted = _Muted(tag, stack[-1])
     end_block()
     return nodes, blocks

@@ -119,6 +119,21 @@ def test_a_page_on_its_own(page, blocks):
     assert main_text(page, None, {}).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "between",
+    [
+        "</p><video><p>Your browser cannot play this.</p></video>",
+        "</p><BUTTON><div>Share</div> this</BUTTON>",
+        "</p><template><template><p>a</p></template><p>b</p></template>",
+        "<span class=ad><span>Buy</span> now</span>",
+        "<span class=ad>left open <span>here</span>",
+        "</p><label>never closed",
+    ],
+)
+def test_controls_and_adverts_go_with_all_they_hold_and_no_more(between):
+    assert main_text(f"<article><p>one{between}<p>two</article>", None, {}) == "one\n\ntwo"
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long_lines = prose(1, 200_000).split("\n")
     cases = [
