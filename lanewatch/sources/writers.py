@@ -1,19 +1,24 @@
-"""Write results. Every writer replaces what an earlier run left at the same path."""
+"""Write results. Every writer replaces an earlier Spark result at the same path, and refuses other files there."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from lanewatch.errors import InputError
 from lanewatch.session import task_count
-from lanewatch.storage import any_data_file
+from lanewatch.storage import any_data_file, exists
 
 CAMERA_FOLDER = "camera"
 # RFC 4180: quotes are doubled, backslashes are ordinary and white space is kept.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _writer(table: DataFrame, file_format: str) -> DataFrameWriter:
+def _writer(table: DataFrame, path: str, file_format: str) -> DataFrameWriter:
+    # One file is enough to tell a folder of inputs from a result, and spares listing a large one.
+    present = exists(table.sparkSession, path) and any_data_file(table.sparkSession, path)
+    if present and not present.startswith("part-"):
+        raise InputError(f"{path} holds {present}, which is not an earlier result. Choose another output folder")
     options = CSV_DIALECT if file_format == "csv" else {}
     # Static mode also clears the folders of cameras that no longer have rows, whatever the session prefers.
     return table.write.format(file_format).options(**options, partitionOverwriteMode="static").mode("overwrite")
@@ -21,7 +26,7 @@ def _writer(table: DataFrame, file_format: str) -> DataFrameWriter:
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a table as Parquet, or as CSV with a header."""
-    _writer(table, file_format).save(path)
+    _writer(table, path, file_format).save(path)
 
 
 def store(table: DataFrame, path: str) -> DataFrame:
@@ -46,7 +51,7 @@ def write_by_camera(table: DataFrame, path: str, order: Sequence[str], file_form
         .repartitionByRange(task_count(table.sparkSession), CAMERA_FOLDER, *order)
         .sortWithinPartitions(CAMERA_FOLDER, *order)
     )
-    _writer(arranged, file_format).partitionBy(CAMERA_FOLDER).save(path)
+    _writer(arranged, path, file_format).partitionBy(CAMERA_FOLDER).save(path)
     if any_data_file(table.sparkSession, path) is None:
         # Without rows there are no camera folders, and only an empty file can tell readers the columns.
         write_table(table, path, file_format)
