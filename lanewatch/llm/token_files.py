@@ -234,5 +234,6 @@ def read_documents(index: DataFrame) -> DataFrame:
                 yield batch[rows].select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
     wanted = index.select([column.split()[0] for column in _INDEX.split(", ")])
-    stretches = wanted.repartition(task_count(index.sparkSession), "path", F.floor(F.col("position") / _READ_BYTES))
+    # Adaptive execution chooses the number of tasks, so that it follows the number of documents asked for.
+    stretches = wanted.repartition("path", F.floor(F.col("position") / _READ_BYTES))
     return stretches.sortWithinPartitions("path", "position").mapInArrow(read, _DOCUMENTS)
