@@ -1,6 +1,6 @@
 """Quality rules: per-document counts, and the removal of lines that many documents of one host share.
 
-Everything here is built from Spark's own functions. Only hashes of lines are shuffled to find the boilerplate.
+Everything here is built from Spark's own functions. Lines and word pairs are compared by their hashes.
 """
 
 from collections.abc import Callable
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
 from lanewatch.llm.corpus import broadcast_if_small, join_totals, one_row_per_id
+from lanewatch.llm.near_copies import WORD, near_copy_families
 from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -26,8 +26,9 @@ class QualityLimits:
 
     A document fails outright with fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
     repeated three-word windows. A line is boilerplate if it occurs in more than ``max_line_documents`` documents of a
-    host and also in more than ``max_line_share`` of them. A document is depleted if more than ``max_removed_share`` of
-    its letters are in such lines.
+    host. On a larger host that limit rises to ``max_line_share`` of its distinct texts, but never beyond
+    ``line_documents_ceiling``. A document is depleted if more than ``max_removed_share`` of its letters are in such
+    lines.
     """
 
     min_words: int = 50
@@ -35,6 +36,7 @@ class QualityLimits:
     max_line_documents: int = 3
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    line_documents_ceiling: int = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -67,7 +69,7 @@ def text_counts(text: Column) -> Column:
     that occur twice or more).
     """
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def counts(words: Column) -> Column:
         values = (
@@ -79,7 +81,7 @@ def text_counts(text: Column) -> Column:
         )
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(_COUNTS, values)))
 
-    return _let(F.regexp_extract_all(text, F.lit(_WORD), 0), counts)
+    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -94,17 +96,33 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_lines(texts: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The ``host`` and ``line`` of the lines that are in more families of copies than their host's limit."""
+    by_share = F.least(limits.max_line_share * F.count_distinct("version"), F.lit(limits.line_documents_ceiling))
+    hosts = lines.groupBy("host").agg(F.greatest(by_share, F.lit(limits.max_line_documents)).alias("limit"))
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
+    is_frequent = F.col("documents") > F.col("limit")
+    suspects = join_totals(counts.where(F.col("documents") > limits.max_line_documents), hosts, "host")
+    suspects = materialize(suspects.where(is_frequent).drop("documents"))
+
+    # Counting by family can only lower a count, so only the texts that hold one of these lines need comparing.
+    held = lines.join(broadcast_if_small(suspects), ["host", "line"])
+    held = materialize(held.groupBy("host", "line", "limit", "version").agg(F.min("doc_id").alias("doc_id")))
+    families = near_copy_families(texts, held.select("doc_id").distinct())
+    return (
+        held.join(broadcast_if_small(families), "doc_id", "left")
+        .groupBy("host", "line", "limit")
+        .agg(F.count_distinct(F.coalesce("family", "doc_id")).alias("documents"))
+        .where(is_frequent)
+        .select("host", "line")
+    )
+
+
 def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document with boilerplate, its ``removed_lines`` and their ``removed_share`` of its letters."""
     with intermediates() as keep:
         lines = materialize(_hashed_lines(texts))
-        hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
-        counts = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
-        frequent = materialize(
-            join_totals(counts.where(F.col("documents") > limits.max_line_documents), hosts, "host")
-            .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
-            .select("host", "line", F.lit(True).alias("removed"))
-        )
+        frequent = materialize(_frequent_lines(texts, lines, limits).withColumn("removed", F.lit(True)))
         removed = F.col("removed")
         return keep(
             lines.join(broadcast_if_small(frequent), ["host", "line"], "left")
@@ -122,7 +140,8 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
 
     ``removed_lines`` numbers the boilerplate lines from 0, and ``removed_share`` is their share of the letters. A
     document is kept unless it failed outright or is depleted; a value exactly at a limit passes. Exact copies count as
-    one document, so being copied does not turn a text into boilerplate. Lines without letters always stay.
+    one document, and so does each of the :func:`near_copy_families`, so being copied does not turn a text into
+    boilerplate. Lines without letters always stay.
 
     A null text has no words and fails. Documents with a null ``host`` form one host. Rows without an id are left out,
     rows that share one count once with their greatest text, and other columns are ignored.

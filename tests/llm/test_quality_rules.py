@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from lanewatch.llm import queries
 from lanewatch.llm.quality_rules import QualityLimits, filter_by_quality, judge_quality
-from tests.llm.corpora import ODD_TEXTS, awkward, by_id, prose, table_of
+from tests.llm.corpora import ODD_TEXTS, awkward, by_id, edited, prose, table_of
 from tests.support import records_of
 
 SCHEMA = "doc_id long, text string, source string"
@@ -72,6 +72,23 @@ def test_a_line_must_also_reach_a_share_of_its_host(spark):
         assert verdicts.where("removed_share > 0").count() == expected
 
 
+def test_a_line_far_below_one_percent_of_a_large_host_goes(spark):
+    notice = prose(-0.5, 70, 70)
+    texts = [prose(n, 60) + "\nAll rights reserved" * (n < 6) + "\nSee also" * (n < 5) for n in range(2000)]
+    texts += [f"{prose(n, 20)}\n{notice}" for n in range(2000, 2015)]
+    changed = by_id(judge_quality(table_of(spark, texts)).where("removed_share > 0 or not kept"))
+    expected = dict.fromkeys(range(6), ([3], True)) | dict.fromkeys(range(2000, 2015), ([1], False))
+    assert {doc_id: (row.removed_lines, row.kept) for doc_id, row in changed.items()} == expected
+
+
+def test_a_family_of_near_copies_counts_once(spark, no_broadcasts):
+    copies = [prose(1, 200), *(edited(prose(1, 200), n, 1 + n % 5) for n in range(300))]
+    revisions = ["\n".join(prose(line, 20) for line in range(n, n + 12)) for n in range(100, 130)]
+    clean = [*copies, *revisions, *(prose(n, 80) for n in range(10, 13))]
+    kept = filter_by_quality(table_of(spark, [f"{text}\nSign up for our letter" for text in clean]))
+    assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == dict(enumerate(clean))
+
+
 def test_empty_table_and_no_python_in_the_plan(spark, small_dir):
     assert judge_quality(table_of(spark, [])).count() == filter_by_quality(table_of(spark, [])).count() == 0
     plan = queries.quality_rules(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
