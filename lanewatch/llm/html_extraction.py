@@ -7,7 +7,8 @@
 4. With this wrapper, a page's article is the smallest element that holds most of the varying text, less what is
    constant or is marked as furniture.
 
-Only outlines are shuffled. Wrappers are broadcast if they are small, and otherwise joined to a host's pages in parts.
+Induction shuffles only outlines. Wrappers are broadcast if they are small, and otherwise joined to a host's pages in
+parts. A wrapper with many slots is never put together: each page of its host is joined to just the slots that it fills.
 """
 
 import json
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import is_small, join_totals
+from lanewatch.llm.corpus import broadcast_if_small, is_small, join_totals
 from lanewatch.llm.dom import HEADINGS, PROSE, Block, Node, parse
 from lanewatch.llm.text import chunks
 from lanewatch.llm.tree_matching import shape_of, slots_of
@@ -31,8 +32,10 @@ from lanewatch.storage import intermediates, materialize
 
 # A text is constant if it fills its slot on more than this share of the pages that have the slot.
 CONSTANT_SHARE = 0.6
-# Rarer slots stay out of the wrapper, which bounds its size by that of the host's average page.
-MIN_SLOT_SHARE = 0.02
+# It takes this many pages to compare the texts of a slot, however large the host is.
+MIN_SLOT_PAGES = 2
+# A wrapper with more slots is stored as one row per slot. This bounds the size of rows and changes no result.
+MAX_SLOTS_PER_ROW = 128
 # Inside an <article>, it takes this many pages to call a text template. Fewer may share a line by chance.
 MIN_PAGES_AGAINST_ARTICLE = 4
 # A slot rotates through stock texts, as adverts do, if its variety is below this share of the main slot's.
@@ -80,6 +83,22 @@ def _slots(shapes: pa.Array, references: pa.Array) -> pa.Array:
     return pa.array(map(lru_cache(slots_of), shapes.to_pylist(), references.to_pylist()), pa.list_(pa.int64()))
 
 
+def _filled_places(pages: pa.Array, references: pa.Array) -> pa.Array:
+    align = lru_cache(slots_of)
+
+    def filled(page: pa.Scalar, reference: pa.Scalar) -> list[int]:
+        nodes, blocks = parse(page.as_py() or "")
+        shape, positions = shape_of(nodes)
+        places = align(shape, reference.as_py() or shape)
+        return list({places[positions[block.node]] for block in blocks})
+
+    return pa.array(map(filled, pages, references), pa.list_(pa.int64()))
+
+
+def _gathered_slots() -> Column:
+    return F.to_json(F.collect_list("slot")).alias("slots")
+
+
 def _join_hosts(rows: DataFrame, hosts: DataFrame, payload_bytes: Column, spread_by: str) -> DataFrame:
     """Add to each row the stored row of its host. Unless those are broadcast, a large host's rows meet it in parts."""
     if is_small(hosts, payload_bytes):
@@ -92,11 +111,25 @@ def _join_hosts(rows: DataFrame, hosts: DataFrame, payload_bytes: Column, spread
     return salted.join(copies, ["host", "part"], "left").drop("part", "parts")
 
 
+def _join_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Give each page, as its ``slots``, those of its host's stored slot rows that its blocks fill."""
+    key = ["host", "version"]
+    rows = rows.drop("slots").withColumn("version", F.xxhash64("html"))
+    places = F.arrow_udf(_filled_places, "array<long>")("html", "reference")
+    filled = materialize(rows.select(*key, places.alias("places")).dropDuplicates(key))
+    found = filled.select(*key, F.explode("places").alias("place")).join(slots, ["host", "place"])
+    own = materialize(found.groupBy(key).agg(_gathered_slots()))
+    return rows.join(broadcast_if_small(own, F.length("host") + F.length("slots")), key, "left").drop("version")
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One stored row per ``host`` of ``pages`` (``url``, ``html``): its ``reference`` shape and its ``slots``.
 
     Each slot has the number of ``pages`` that fill it, the hashes of its ``constants``, its ``variety`` (distinct texts
     per text) and its ``mass`` (characters of distinct text per page). Pages with the same text count once.
+
+    A host with more than ``MAX_SLOTS_PER_ROW`` slots ``is_split``: in place of ``slots``, it has a further row for
+    each ``slot``.
     """
     require_columns(pages, ["url", "html"], "the pages")
     with intermediates() as keep:
@@ -114,24 +147,26 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         filled = materialize(aligned.select("host", F.array_distinct(placed).alias("blocks")))
         key = ["host", "place"]
         presence = filled.select("host", F.explode(F.array_distinct("blocks.place")).alias("place"))
-        presence = presence.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
-        presence = join_totals(presence, filled.groupBy("host").count(), "host")
+        presence = presence.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_SLOT_PAGES)
         values = filled.select("host", F.inline("blocks")).groupBy(*key, "value")
         values = values.agg(F.count("*").alias("uses"), F.max("chars").alias("chars"))
         is_constant = F.col("uses") > CONSTANT_SHARE * F.col("pages")
         varying_chars = F.when(~is_constant, F.round("chars")).otherwise(0)
-        slots = (
-            join_totals(values, presence.where(F.col("pages") >= MIN_SLOT_SHARE * F.col("count")), key)
+        slots = materialize(
+            join_totals(values, presence, key)
             .groupBy("host", F.struct("place", "pages").alias("slot"))
             .agg(
                 F.sort_array(F.collect_list(F.when(is_constant, F.col("value")))).alias("constants"),
                 (F.count("*") / F.sum("uses")).alias("variety"),
                 (F.sum(varying_chars) / F.max("pages")).alias("mass"),
             )
-            .groupBy("host")
-            .agg(F.to_json(F.collect_list(F.struct("slot.*", "constants", "variety", "mass"))).alias("slots"))
+            .select("host", F.struct("slot.*", "constants", "variety", "mass").alias("slot"))
         )
-        return keep(hosts.join(slots, "host", "left"))
+        split = slots.groupBy("host").agg((F.count("*") > MAX_SLOTS_PER_ROW).alias("is_split")).where("is_split")
+        split = broadcast_if_small(materialize(split), F.length("host"))
+        whole = slots.join(split, "host", "left_anti").groupBy("host").agg(_gathered_slots())
+        hosts = hosts.join(whole, "host", "left").join(split, "host", "left").fillna(False, "is_split")
+        return keep(hosts.unionByName(slots.join(split, "host", "left_semi"), allowMissingColumns=True))
 
 
 def _totals(nodes: list[Node], own: dict[Node, float]) -> dict[Node, float]:
@@ -253,7 +288,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     require_columns(pages, ["page_id", "url", "html"], "the pages")
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
+    require_columns(wrappers, ["host", "reference", "rows", "slots", "is_split", "slot"], "the wrappers")
+    hosts = wrappers.where(F.col("slot").isNull()).drop("slot")
+    slots = wrappers.where(F.col("slot").isNotNull()).select("host", "slot.place", "slot")
     rows = over_all_cores(pages, "page_id").select(F.col("page_id").cast("long"), "url", "html", _host())
-    wrapped = _join_hosts(rows, wrappers, F.length(F.concat_ws("", "host", "reference", "slots")), "page_id")
+    wrapped = _join_hosts(rows, hosts, F.length(F.concat_ws("", "host", "reference", "slots")), "page_id")
+    if not slots.isEmpty():
+        is_split = F.col("is_split").eqNullSafe(True)
+        wrapped = wrapped.where(~is_split).unionByName(_join_slots(wrapped.where(is_split), slots))
     texts = wrapped.mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

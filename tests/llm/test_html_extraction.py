@@ -97,6 +97,26 @@ def test_templates_are_learnt_per_host_and_copies_do_not_become_one(spark, no_br
     assert main_text(pages[0][2], None, {}) != expected[100]
 
 
+def test_a_rare_layout_keeps_its_slots_on_a_large_host(spark):
+    rare, common = site(UNMARKED, "news.example", 30, 100), site(TABLES, "news.example", 1600, 1000)
+    assert texts(extract_main_text(pages_of(spark, rare[0] + common[0]))) == rare[1] | common[1]
+
+
+def test_a_host_of_many_layouts_keeps_all_slots_in_small_rows(spark, no_broadcasts):
+    pages, expected = site(MARKED, "small.example", 5, 1)
+    layouts = [f"<div class=x{first}{second}>{UNMARKED}</div>" for first in "abcdefgh" for second in "abcdefgh"]
+    for n, layout in enumerate(layouts, 1):
+        rows, articles = site(layout, "news.example", 30, 100 * n)
+        pages, expected = pages + rows, expected | articles
+    wrappers = induce_wrappers(pages_of(spark, pages))
+    assert max(len(str(row)) for row in wrappers.collect()) < 3000
+
+    later, articles = site(f"<div class=new></div>{layouts[5]}", "news.example", 1, 77)
+    later += [(78, "https://news.example/78", None), (79, None, "<p>alone"), (80, *later[0][1:])]
+    expected |= articles | {78: "", 79: "alone", 80: articles[77]}
+    assert texts(extract_main_text(pages_of(spark, pages + later), wrappers)) == expected
+
+
 def test_stored_wrappers_serve_a_later_crawl(spark):
     wrappers = induce_wrappers(pages_of(spark, site(UNMARKED, "news.example", 30)[0]))
     later, expected = site(UNMARKED, "user@NEWS.example:8080", 1, 77)
