@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.functions.numeric import any_of
 from lanewatch.session import estimated_bytes, task_count
 
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -13,17 +14,48 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _POSITIONS = ("frame_idx", "track_id", "window_start_sec", "accident_time_sec", "node_id", "request_id")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than an even share per task, with ``_salts``: how many such shares they have.
+
+    However large the table is, there are fewer of them than tasks, and their salts add up to less than twice that.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.ceil(counts.agg(F.sum("_rows")).scalar() / task_count(rows.sparkSession))
+    salts = F.ceil(F.col("_rows") / share).cast("int").alias("_salts")
+    return counts.select(*keys, salts).where(F.col("_salts") > 1)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = _POSITIONS
+) -> DataFrame:
+    """Join by a shuffle in which only the measured :func:`hot_keys` are salted.
+
+    A hot key's rows are dealt out by a hash of their ``spread_by`` columns, so retried tasks agree, and its lookup rows
+    are copied once per salt. All other lookup rows are shuffled once. The count takes a pass over the keys of ``rows``.
+    """
+    spark, keys, measured = rows.sparkSession, list(keys), hot_keys(rows, keys)
+    if not (found := measured.toArrow()):
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(spark.createDataFrame(found, measured.schema))
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A null key matches nothing, so its rows may go anywhere.
+    choices = F.when(any_of(F.col(key).isNull() for key in keys), task_count(spark)).otherwise(salts)
+    position = F.xxhash64(*keys, *(name for name in spread_by if name in rows.columns))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(position, choices).cast("int"))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join without bringing a busy key's rows together. ``how`` is ``inner`` or one of the left joins.
 
-    A lookup of checked size is broadcast. A larger one is salted: besides loading one task, a plain join would leave
-    the rows partitioned by its key, and Spark would keep that for every later step that groups by the key and more.
+    A lookup of checked size is broadcast, and a larger one goes through :func:`join_salted`. Besides loading one task,
+    a plain join would leave the rows partitioned by its key, and Spark would keep that for every later step that groups
+    by the key and more. So it is used only where all the rows together are small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = task_count(rows.sparkSession)
-    position = F.xxhash64(*keys, *(name for name in _POSITIONS if name in rows.columns))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(position, salts).cast("int"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if estimated_bytes(rows) <= MAX_BROADCAST_BYTES:
+        return rows.join(lookup, keys, how)
+    return join_salted(rows, lookup, keys, how)
