@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm.decontamination import decontaminate
 from lanewatch.llm.jaccard_join import drop_near_duplicates
+from lanewatch.llm.near_copies import sketched_families
 from lanewatch.llm.packing import pack_documents
 from lanewatch.llm.pii import mask_pii, train_tagger
 from lanewatch.llm.pii_examples import starter_examples
@@ -27,8 +28,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that are too short, repetitive or depleted."""
-    return _recounted(filter_by_quality(docs))
+    """Remove each source's boilerplate lines, and the documents that are too short, repetitive or depleted.
+
+    Near copies count as one document here, so that a much copied text reaches the next stage, which keeps one copy.
+    """
+    return _recounted(filter_by_quality(docs, families=sketched_families))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from lanewatch.errors import require_columns
 from lanewatch.storage import materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+# A word: whatever stands between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
+# The driver holds several copies of a broadcast until they are collected as garbage, and one operator makes many.
+MAX_BROADCAST_BYTES = 8 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 

@@ -4,19 +4,18 @@ Two texts are linked if their sets of word pairs have a Jaccard similarity of ``
 links connect. An edit spoils fewer pairs than longer shingles, so two edited copies link even without their original,
 while texts that only share a long notice do not.
 
-A text's lowest hashes give it keys, and it is compared with one other holder of each key. Links are verified on the
-whole sets: none is false, but one can be missed.
+There are two searches, and both verify every link on the whole sets. :func:`sketched_families` is cheap and can miss a
+link; :func:`exact_families` goes on from its result and misses none.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewatch.llm.corpus import broadcast_if_small, join_totals
+from lanewatch.llm.corpus import WORD, broadcast_if_small, join_totals
 from lanewatch.storage import intermediates, materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 THRESHOLD = 0.75
 SKETCH_HASHES = 32
 KEY_HASHES = 3
@@ -47,7 +46,8 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The stored ``pairs`` whose ``sets`` reach a Jaccard similarity."""
-    sets = broadcast_if_small(sets.select("doc_id", "hashes"), 8 * F.size("hashes"))
+    # Arrays grow with the corpus and take far more room in a broadcast than in their files, so they are shuffled.
+    sets = sets.select("doc_id", "hashes").hint("merge")
     both = pairs.join(sets, "doc_id").join(sets.toDF("other", "other_hashes"), "other")
     shared, sizes = F.size(F.array_intersect("hashes", "other_hashes")), F.size("hashes") + F.size("other_hashes")
     return materialize(both.where((1 + threshold) * shared >= threshold * sizes).select("doc_id", "other"))
@@ -70,13 +70,43 @@ def _families(links: DataFrame) -> DataFrame:
         links = materialize(links.where(F.col("doc_id") != F.col("other")).distinct())
 
 
-def near_copy_families(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+def sketched_families(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """Stored ``doc_id`` and ``family`` of the ``chosen`` documents that have a near copy among them on their host.
 
     ``texts`` has ``doc_id``, ``host`` and ``text``, once per id. A family is named by the id of one of its members.
+    A text's lowest hashes give it keys, and it is compared with one other holder of each key.
     """
     with intermediates() as keep:
         sketches = materialize(_word_pairs(texts, chosen).withColumn("hashes", F.slice("hashes", 1, SKETCH_HASHES)))
         likely = _similar(materialize(_candidates(sketches)), sketches, SKETCH_THRESHOLD)
         paired = likely.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
         return keep(_families(_similar(likely, materialize(_word_pairs(texts, paired)), THRESHOLD)))
+
+
+def _rarest_pairs(members: DataFrame) -> DataFrame:
+    """The ``key`` of as many of each text's rarest word pairs as make sure that linked texts share one.
+
+    Those that only one family holds are left out.
+    """
+    keys = F.explode(F.transform("hashes", lambda pair: F.xxhash64("host", pair))).alias("key")
+    held = members.select("doc_id", "family", F.size("hashes").alias("size"), keys)
+    spread = held.groupBy("key").agg(F.count_distinct("family").alias("families"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("families", "key"))
+    is_needed = F.col("rank") <= F.col("size") - F.ceil(THRESHOLD * F.col("size")) + 1
+    ranked = join_totals(held, spread, "key").withColumn("rank", rank)
+    return ranked.where(is_needed & (F.col("families") > 1)).select("doc_id", "family", "key")
+
+
+def exact_families(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """As :func:`sketched_families`, but with every link, at the cost of shuffling all word pairs of the chosen texts.
+
+    A prefix filter proposes the links between the sketched families. Members of one family never meet again.
+    """
+    with intermediates() as keep:
+        known, sets = sketched_families(texts, chosen), materialize(_word_pairs(texts, chosen))
+        members = sets.join(known, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+        rarest = materialize(_rarest_pairs(members))
+        others = rarest.toDF("other", "other_family", "key")
+        facing = join_totals(rarest, others.drop("other").distinct(), "key").where("family < other_family")
+        pairs = materialize(facing.join(others, ["key", "other_family"]).select("doc_id", "other").distinct())
+        return keep(_families(_similar(pairs, sets, THRESHOLD).union(known.where("doc_id != family"))))

@@ -1,6 +1,6 @@
 """Quality rules: per-document counts, and the removal of lines that many documents of one host share.
 
-Everything here is built from Spark's own functions. Lines and word pairs are compared by their hashes.
+Everything here is built from Spark's own functions. Lines and word windows are compared by their hashes.
 """
 
 from collections.abc import Callable
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
-from lanewatch.llm.corpus import broadcast_if_small, join_totals, one_row_per_id
-from lanewatch.llm.near_copies import WORD, near_copy_families
+from lanewatch.llm.corpus import WORD, broadcast_if_small, one_row_per_id
 from lanewatch.session import over_all_cores
 from lanewatch.storage import intermediates, materialize
 
@@ -19,6 +18,9 @@ _SYMBOL = r"[#*$%&|<>]"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Finds the families of near copies among chosen texts, as the searches of :mod:`lanewatch.llm.near_copies` do.
+FamilySearch = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -26,17 +28,14 @@ class QualityLimits:
 
     A document fails outright with fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
     repeated three-word windows. A line is boilerplate if it occurs in more than ``max_line_documents`` documents of a
-    host. On a larger host that limit rises to ``max_line_share`` of its distinct texts, but never beyond
-    ``line_documents_ceiling``. A document is depleted if more than ``max_removed_share`` of its letters are in such
+    host, whatever the host's size. A document is depleted if more than ``max_removed_share`` of its letters are in such
     lines.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 3
-    max_line_share: float = 0.01
     max_removed_share: float = 0.5
-    line_documents_ceiling: int = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -96,33 +95,30 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_lines(texts: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The ``host`` and ``line`` of the lines that are in more families of copies than their host's limit."""
-    by_share = F.least(limits.max_line_share * F.count_distinct("version"), F.lit(limits.line_documents_ceiling))
-    hosts = lines.groupBy("host").agg(F.greatest(by_share, F.lit(limits.max_line_documents)).alias("limit"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
-    is_frequent = F.col("documents") > F.col("limit")
-    suspects = join_totals(counts.where(F.col("documents") > limits.max_line_documents), hosts, "host")
-    suspects = materialize(suspects.where(is_frequent).drop("documents"))
+def _frequent(lines: DataFrame, holder: Column | str, limits: QualityLimits) -> DataFrame:
+    """Stored ``host`` and ``line`` of the lines that have more distinct holders than the limit."""
+    counts = lines.groupBy("host", "line").agg(F.count_distinct(holder).alias("documents"))
+    return materialize(counts.where(F.col("documents") > limits.max_line_documents).drop("documents"))
+
 
+def _frequent_lines(
+    texts: DataFrame, lines: DataFrame, limits: QualityLimits, families: FamilySearch | None
+) -> DataFrame:
+    in_texts = _frequent(lines, "version", limits)
+    if families is None:
+        return in_texts
     # Counting by family can only lower a count, so only the texts that hold one of these lines need comparing.
-    held = lines.join(broadcast_if_small(suspects), ["host", "line"])
-    held = materialize(held.groupBy("host", "line", "limit", "version").agg(F.min("doc_id").alias("doc_id")))
-    families = near_copy_families(texts, held.select("doc_id").distinct())
-    return (
-        held.join(broadcast_if_small(families), "doc_id", "left")
-        .groupBy("host", "line", "limit")
-        .agg(F.count_distinct(F.coalesce("family", "doc_id")).alias("documents"))
-        .where(is_frequent)
-        .select("host", "line")
-    )
+    held = lines.join(broadcast_if_small(in_texts), ["host", "line"])
+    held = materialize(held.groupBy("host", "line", "version").agg(F.min("doc_id").alias("doc_id")))
+    members = broadcast_if_small(families(texts, held.select("doc_id").distinct()))
+    return _frequent(held.join(members, "doc_id", "left"), F.coalesce("family", "doc_id"), limits)
 
 
-def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
+def _boilerplate(texts: DataFrame, limits: QualityLimits, families: FamilySearch | None) -> DataFrame:
     """For each document with boilerplate, its ``removed_lines`` and their ``removed_share`` of its letters."""
     with intermediates() as keep:
         lines = materialize(_hashed_lines(texts))
-        frequent = materialize(_frequent_lines(texts, lines, limits).withColumn("removed", F.lit(True)))
+        frequent = _frequent_lines(texts, lines, limits, families).withColumn("removed", F.lit(True))
         removed = F.col("removed")
         return keep(
             lines.join(broadcast_if_small(frequent), ["host", "line"], "left")
@@ -135,13 +131,18 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         )
 
 
-def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
+def judge_quality(
+    documents: DataFrame,
+    limits: QualityLimits = QualityLimits(),
+    host: str = "source",
+    families: FamilySearch | None = None,
+) -> DataFrame:
     """Per document: ``doc_id``, the :func:`text_counts`, ``base_failed``, ``kept``, and its boilerplate.
 
     ``removed_lines`` numbers the boilerplate lines from 0, and ``removed_share`` is their share of the letters. A
     document is kept unless it failed outright or is depleted; a value exactly at a limit passes. Exact copies count as
-    one document, and so does each of the :func:`near_copy_families`, so being copied does not turn a text into
-    boilerplate. Lines without letters always stay.
+    one document. Given a search for ``families``, so does each family of near copies, which leaves a much copied text
+    whole for a later step that keeps one copy. Lines without letters always stay.
 
     A null text has no words and fails. Documents with a null ``host`` form one host. Rows without an id are left out,
     rows that share one count once with their greatest text, and other columns are ignored.
@@ -151,7 +152,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
     counts = texts.select("doc_id", F.inline(F.array(text_counts(F.col("text")))))
     words, share = F.col("n_words"), F.coalesce("removed_share", F.lit(0.0))
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
-    return counts.join(_boilerplate(texts, limits), "doc_id", "left").select(
+    return counts.join(_boilerplate(texts, limits, families), "doc_id", "left").select(
         "doc_id",
         *_COUNTS,
         failed.alias("base_failed"),
@@ -161,10 +162,15 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
     )
 
 
-def filter_by_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
+def filter_by_quality(
+    documents: DataFrame,
+    limits: QualityLimits = QualityLimits(),
+    host: str = "source",
+    families: FamilySearch | None = None,
+) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns and without their boilerplate lines."""
     with intermediates() as keep:
-        verdicts = judge_quality(documents, limits, host).select("doc_id", "kept", "removed_lines")
+        verdicts = judge_quality(documents, limits, host, families).select("doc_id", "kept", "removed_lines")
         changes = keep(verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)))
     text, removed = F.col("row.text"), F.col("removed_lines")
 

@@ -1,7 +1,10 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from lanewatch.llm import queries
+from lanewatch.llm.near_copies import sketched_families
 from lanewatch.llm.quality_rules import QualityLimits, filter_by_quality, judge_quality
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, edited, prose, table_of
 from tests.support import records_of
@@ -22,19 +25,17 @@ def counts(text):
 
 def test_sample_corpus(spark, sample_dir):
     documents = records_of(sample_dir, "documents")
-    holders, versions = defaultdict(set), defaultdict(set)
+    holders = defaultdict(set)
     for document in documents:
         document["lines"] = ["".join(filter(str.isalpha, line.lower())) for line in document["text"].split("\n")]
         for line in filter(None, document["lines"]):
             holders[document["source"], line].add(document["text"])
-            versions[document["source"]].add(document["text"])
 
     rows = by_id(queries.quality_rules(spark, sample_dir))
     assert len(rows) == len(documents) and any(row.removed_lines for row in rows.values())
     for document in documents:
         row, lines, source = rows[document["doc_id"]], document["lines"], document["source"]
-        limit = max(3, 0.01 * len(versions[source]))
-        removed = [number for number, line in enumerate(lines) if len(holders[source, line]) > limit]
+        removed = [number for number, line in enumerate(lines) if len(holders[source, line]) > 3]
         depleted = 2 * sum(len(lines[number]) for number in removed) > sum(map(len, lines))
         assert tuple(row[1:7]) == counts(document["text"])
         assert (row.removed_lines, row.kept) == (removed, not row.base_failed and not depleted)
@@ -65,19 +66,34 @@ def test_shared_lines_go_per_host_and_depleted_documents_with_them(spark, no_bro
     assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == expected
 
 
-def test_a_line_must_also_reach_a_share_of_its_host(spark):
-    documents = table_of(spark, [prose(n, 60) + "\nSee also" * (n < 5) for n in range(20)])
-    for share, expected in ((0.2, 5), (0.25, 0)):
-        verdicts = judge_quality(documents, QualityLimits(max_line_share=share))
-        assert verdicts.where("removed_share > 0").count() == expected
+def test_the_limit_is_the_same_on_hosts_of_every_size(spark):
+    notice = prose(-0.5, 200)
+    rows = [
+        (size * 10_000 + n, prose(n, 60) + f"\n{notice}" * (n < 4) + "\nSee also" * (4 <= n < 7), str(size))
+        for size in (7, 399, 400, 1500)
+        for n in range(size)
+    ]
+    changed = judge_quality(spark.createDataFrame(rows, SCHEMA)).where("removed_share > 0 or not kept")
+    assert {doc_id: row.kept for doc_id, row in by_id(changed).items()} == {
+        doc_id: False for doc_id, _, _ in rows if doc_id % 10_000 < 4
+    }
+
+
+def test_documents_that_are_mostly_boilerplate_go_however_little_of_their_own_they_have(spark):
+    notice = prose(-0.5, 300)
+    rows = [(own * 1000 + n, f"{prose(n, own)}\n{notice}", str(own)) for own in (20, 40, 100) for n in range(100)]
+    verdicts = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(row.base_failed, row.kept, len(row.removed_lines)) for row in verdicts] == [(False, False, 15)] * 300
 
 
-def test_a_line_far_below_one_percent_of_a_large_host_goes(spark):
+@pytest.mark.parametrize("limit", [3, 5])
+def test_a_line_far_below_one_percent_of_a_large_host_goes(spark, limit):
     notice = prose(-0.5, 70, 70)
-    texts = [prose(n, 60) + "\nAll rights reserved" * (n < 6) + "\nSee also" * (n < 5) for n in range(2000)]
+    texts = [prose(n, 60) + "\nAll rights reserved" * (n <= limit) + "\nSee also" * (n < limit) for n in range(2000)]
     texts += [f"{prose(n, 20)}\n{notice}" for n in range(2000, 2015)]
-    changed = by_id(judge_quality(table_of(spark, texts)).where("removed_share > 0 or not kept"))
-    expected = dict.fromkeys(range(6), ([3], True)) | dict.fromkeys(range(2000, 2015), ([1], False))
+    verdicts = judge_quality(table_of(spark, texts), QualityLimits(max_line_documents=limit))
+    changed = by_id(verdicts.where("removed_share > 0 or not kept"))
+    expected = dict.fromkeys(range(limit + 1), ([3], True)) | dict.fromkeys(range(2000, 2015), ([1], False))
     assert {doc_id: (row.removed_lines, row.kept) for doc_id, row in changed.items()} == expected
 
 
@@ -85,7 +101,8 @@ def test_a_family_of_near_copies_counts_once(spark, no_broadcasts):
     copies = [prose(1, 200), *(edited(prose(1, 200), n, 1 + n % 5) for n in range(300))]
     revisions = ["\n".join(prose(line, 20) for line in range(n, n + 12)) for n in range(100, 130)]
     clean = [*copies, *revisions, *(prose(n, 80) for n in range(10, 13))]
-    kept = filter_by_quality(table_of(spark, [f"{text}\nSign up for our letter" for text in clean]))
+    documents = table_of(spark, [f"{text}\nSign up for our letter" for text in clean])
+    kept = filter_by_quality(documents, families=sketched_families)
     assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == dict(enumerate(clean))
 
 
