@@ -7,20 +7,22 @@ output. The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm import pii, secret_scan, token_files
-from lanewatch.llm.corpus import broadcast_if_small, distinct_texts
+from lanewatch.llm import fill_in_middle as fim
+from lanewatch.llm import pii, secret_scan, token_files, warc
+from lanewatch.llm.corpus import WORD, broadcast_if_small, distinct_texts
 from lanewatch.llm.decontamination import find_contamination
 from lanewatch.llm.html_extraction import extract_main_text
 from lanewatch.llm.importance import importance_resample
 from lanewatch.llm.jaccard_join import jaccard_components
 from lanewatch.llm.packing import pack_documents
+from lanewatch.llm.periodic_runs import find_periodic_runs
 from lanewatch.llm.pii_examples import starter_examples
 from lanewatch.llm.pii_patterns import PATTERN_KINDS
 from lanewatch.llm.quality_rules import judge_quality
 from lanewatch.llm.secret_examples import starter_findings
 from lanewatch.llm.suffix_dedup import remove_repeats
 from lanewatch.llm.tokens import tokenizer_file
-from lanewatch.storage import scratch_folder
+from lanewatch.storage import materialize, scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
@@ -131,3 +133,47 @@ def token_output(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, EXPORT_END_ID)
     read_back = token_files.read_documents(token_files.read_index(spark, folder))
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repeated one, and checksums of all runs and of the kept words.
+
+    Of runs that are repeated equally often, the earliest and then that with the shortest period is shown.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    best = F.aggregate("runs", F.get("runs", 0), more_repeated)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.regexp_extract_all("collapsed", F.lit(WORD), 0)
+    return find_periodic_runs(documents).withColumn("best", best).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept_words, " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a WARC archive to a scratch folder, and describe each page as it is read back."""
+    folder = scratch_folder(spark, "archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    size = F.octet_length("html").cast("long").alias("payload_bytes")
+    return warc.read_pages(spark, folder).select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut and how it is rearranged, with checksums of the example and of the text it restores."""
+    framed = materialize(fim.frame_texts(read_table(spark, data_dir, "documents")))
+    return fim.fill_in_middle(framed).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        fim.sha256_of("output").alias("output_sha256"),
+        fim.sha256_of(fim.restored("output", "form")).alias("restored_sha256"),
+    )

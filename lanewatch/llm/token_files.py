@@ -11,7 +11,6 @@ seek table. It is written last, and names only the files of tasks that finished,
 lost executor.
 """
 
-import struct
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from itertools import chain, groupby
@@ -19,15 +18,13 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch import storage
 from lanewatch.errors import InputError
-from lanewatch.llm import text
+from lanewatch.llm import seekable, text
 from lanewatch.llm.corpus import distinct_texts
 from lanewatch.llm.tokens import shared_encoder
 from lanewatch.session import task_count
@@ -36,14 +33,8 @@ MAX_FILE_BYTES = 256 * 2**20
 MAX_FILE_DOCUMENTS = 500_000
 _READ_BYTES = 2 * 2**20
 
-# Magic numbers and layout of the Zstandard seekable format. The frame of ids uses the first skippable magic number.
+# The frame of ids has Zstandard's first skippable magic number.
 _IDS_MAGIC = 0x184D2A50
-_SEEK_TABLE_MAGIC = 0x184D2A5E
-_SEEKABLE_MAGIC = 0x8F92EAB1
-_HAS_CHECKSUMS = 0x80
-_SKIPPABLE_HEADER = "<II"
-_SEEK_ENTRY = "<III"
-_FOOTER = "<IBI"
 
 _FILES = (
     "file string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, "
@@ -53,20 +44,6 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _INDEX = "doc_id long, start long, n_tokens long, path string, id_bytes long, position long, size long, checksum long"
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _checksum(content: bytes) -> int:
-    return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
-
-
-def _skippable(magic: int, content: bytes) -> bytes:
-    return struct.pack(_SKIPPABLE_HEADER, magic, len(content)) + content
-
-
 def _write_file(stream: BinaryIO, documents: Iterable[tuple[int, np.ndarray]], max_bytes: int) -> dict[str, int]:
     """Write documents until they run out or the file is full, and describe what was written."""
     compressor = zstandard.ZstdCompressor()
@@ -74,22 +51,21 @@ def _write_file(stream: BinaryIO, documents: Iterable[tuple[int, np.ndarray]], m
     for doc_id, ids in documents:
         frame = compressor.compress(ids)
         stream.write(frame)
-        entries += struct.pack(_SEEK_ENTRY, len(frame), ids.nbytes, _checksum(ids))
+        entries += seekable.seek_entry(frame, ids.tobytes())
         doc_ids.append(doc_id)
         tokens += len(ids)
         if stream.tell() >= max_bytes or len(doc_ids) == MAX_FILE_DOCUMENTS:
             break
     packed_ids = np.array(doc_ids, "<i8").tobytes()
-    id_frame = _skippable(_IDS_MAGIC, packed_ids)
-    entries += struct.pack(_SEEK_ENTRY, len(id_frame), 0, _checksum(b""))
-    footer = struct.pack(_FOOTER, len(doc_ids) + 1, _HAS_CHECKSUMS, _SEEKABLE_MAGIC)
-    stream.write(id_frame + _skippable(_SEEK_TABLE_MAGIC, entries + footer))
+    id_frame = seekable.skippable(_IDS_MAGIC, packed_ids)
+    entries += seekable.seek_entry(id_frame, b"")
+    stream.write(id_frame + seekable.seek_table(entries))
     return {
         "first_doc_id": doc_ids[0],
         "last_doc_id": doc_ids[-1],
         "n_documents": len(doc_ids),
         "n_tokens": tokens,
-        "index_checksum": _checksum(packed_ids + entries),
+        "index_checksum": seekable.checksum(packed_ids + entries),
     }
 
 
@@ -119,12 +95,10 @@ def write_token_files(
                 yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ids, bounds[1:-1] // 4))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _locate(folder)
         waiting = encoded(batches)
         for first in waiting:
             name = f"tokens-{first[0]:020d}-{uuid.uuid4().hex[:12]}.zst"
-            file_system.create_dir(path)
-            with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20) as stream:
+            with seekable.create_file(folder, name) as stream:
                 summary = _write_file(stream, chain([first], waiting), max_file_bytes)
             yield pa.RecordBatch.from_pylist([{"file": name, "id_bytes": id_bytes} | summary])
 
@@ -145,19 +119,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_tail(uri: str, checksum: int) -> tuple[np.ndarray, np.ndarray]:
     """A file's document ids, and the seek table's entry for each."""
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        end = file.size() - struct.calcsize(_FOOTER)
-        frames, flags, magic = struct.unpack(_FOOTER, file.read_at(file.size() - end, end)) if end > 0 else (0, 0, 0)
-        ids_size, table_size = 8 * (frames - 1), frames * struct.calcsize(_SEEK_ENTRY)
-        tail_size = ids_size + struct.calcsize(_SKIPPABLE_HEADER) + table_size
-        if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC) or tail_size > end:
-            raise InputError(f"{uri} does not end in a seek table")
-        tail = file.read_at(tail_size, end - tail_size)
-    packed_ids, entries = tail[:ids_size], tail[tail_size - table_size :]
-    if _checksum(packed_ids + entries) != checksum:
+    with seekable.open_file(uri) as file:
+        entries, end = seekable.read_seek_table(file, uri)
+        ids_size = min(8 * len(entries[:-1]), end)
+        packed_ids = file.read_at(ids_size, end - ids_size)
+    if seekable.checksum(packed_ids + entries.tobytes()) != checksum:
         raise InputError(f"The document ids or the seek table of {uri} do not match the manifest")
-    return np.frombuffer(packed_ids, "<i8"), np.frombuffer(entries, "<u4").reshape(-1, 3)[:-1]
+    return np.frombuffer(packed_ids, "<i8"), entries[:-1]
 
 
 def _read_index(uri: str, id_bytes: int, start: int, checksum: int) -> pa.Table:
@@ -203,19 +171,15 @@ def read_index(spark: SparkSession, folder: str, doc_ids: Collection[int] | None
 def _read_frames(entries: list[dict]) -> Iterator[bytes]:
     decompressor = zstandard.ZstdDecompressor()
     for uri, of_file in groupby(entries, lambda entry: entry["path"]):
-        file_system, path = _locate(uri)
         of_file = list(of_file)
         positions, sizes = (np.array([entry[name] for entry in of_file]) for name in ("position", "size"))
-        with file_system.open_input_file(path) as file:
+        with seekable.open_file(uri) as file:
             # Neighbouring frames are fetched together, since each request to an object store is slow.
             for run in np.split(np.arange(len(of_file)), np.flatnonzero(np.diff(positions) != sizes[:-1]) + 1):
                 fetched = pa.BufferReader(file.read_at(sizes[run].sum(), positions[run[0]]))
                 for entry in of_file[run[0] : run[-1] + 1]:
-                    try:
-                        content = decompressor.decompress(fetched.read(entry["size"]))
-                    except zstandard.ZstdError:
-                        content = None
-                    if content is None or _checksum(content) != entry["checksum"]:
+                    content = seekable.unpack(decompressor, fetched.read(entry["size"]), entry["checksum"])
+                    if content is None:
                         raise InputError(f"The frame of document {entry['doc_id']} in {uri} is damaged")
                     yield np.frombuffer(content, f"<u{entry['id_bytes']}").astype("<u4").tobytes()
 
