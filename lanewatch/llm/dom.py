@@ -5,11 +5,11 @@ Inline markup is dissolved, because it differs from article to article and says
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
 from itertools import compress
 
-MAX_DEPTH = 100
-
 # Kinds of element, as the HTML standard has them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p pre blockquote ul ol dl figure".split())
@@ -23,14 +23,25 @@ _NO_PROSE = frozenset("audio button canvas label object select svg template vide
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Elements, and words in roles, classes and ids, by which authors mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Elements, roles, and words in classes and ids, by which authors mark what is not the article.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu navigation toolbar".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies respond share sharing sidebar social subscribe toolbar widget".split()
+_FOREIGN_WORDS = _ADVERT_WORDS | frozenset("comment commentlist comments disqus replies respond".split())
+_LAYOUT_WORDS = frozenset(
+    "breadcrumb breadcrumbs consent footer header masthead modal nav navbar pagination popup sidebar toolbar".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner cookie cookies dialog menu navigation newsletter notice promo related share sharing social subscribe "
+    "widget".split()
 )
+# Words that only place or qualify the others in a name such as site-footer or share-buttons.
+_QUALIFIERS = frozenset(
+    "area article articles bar block body bottom box btn button buttons col column container content desktop entry form "
+    "global icons inner item items js left link links list main mobile outer page panel post posts primary reader right "
+    "row secondary section side signup site slot sticky stories text thread tools top unit user wrap wrapper".split()
+)
+_NAME_WORDS = _FOREIGN_WORDS | _LAYOUT_WORDS | _AMBIGUOUS_WORDS | _QUALIFIERS
 
 _MARKUP = re.compile(
     rf"""<(?:({_RAW_TEXT})(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
@@ -43,6 +54,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LETTERS = re.compile(r"[a-z]+")
+_LINKED_HOST = re.compile(r"""href\s*+=\s*+["']?(?:https?:)?//(?:www\.)?([^/?#:\s"']++)""")
+
+
+class Mark(IntEnum):
+    """How surely an element's markup calls it something other than the article."""
+
+    NONE = 0
+    # Its name could as well be the subject of a section.
+    POSSIBLE = 1
+    # It is a form, or is named after a part of the layout.
+    LIKELY = 2
+    # It is hidden, has a tag or role for the purpose, or holds adverts or comments.
+    CERTAIN = 3
 
 
 @dataclass(eq=False)
@@ -52,17 +76,23 @@ class Node:
     tag: str
     label: str
     parent: "Node | None" = None
-    is_furniture: bool = False
+    mark: Mark = Mark.NONE
     children: list["Node"] = field(default_factory=list)
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
-    """A run of text between two block boundaries, with white space made single spaces."""
+    """A run of text between two block boundaries, with white space made single spaces. It ``cites`` another site."""
 
     node: Node
     text: str
     link_share: float
+    cites: bool
+
+    @property
+    def prose_chars(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.link_share)
 
 
 @dataclass
@@ -79,68 +109,121 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _describe(tag: str, attributes: str, telling_words: frozenset[str] = _FURNITURE_WORDS) -> tuple[str, bool]:
-    """An element's label, and whether its markup calls it furniture or hides it."""
+def _name_mark(name: str, is_class: bool) -> Mark:
+    """A name marks an element as a whole: ``share-buttons`` does, and ``market-share`` does not.
+
+    Only a class that speaks of adverts or comments does so whatever else it says. An id may be made from a heading.
+    """
+    words = set(_LETTERS.findall(name))
+    is_whole = words <= _NAME_WORDS
+    # Classes such as has-comments or tag-advertising describe the article and do not name the element.
+    is_naming = is_class and not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
+    if words & _FOREIGN_WORDS and (is_whole or is_naming):
+        return Mark.CERTAIN
+    if words & _LAYOUT_WORDS and (is_whole or is_naming):
+        return Mark.LIKELY if is_whole else Mark.POSSIBLE
+    return Mark.POSSIBLE if is_whole and words & _AMBIGUOUS_WORDS else Mark.NONE
+
+
+def _read_attributes(attributes: str) -> tuple[list[str], list[str], str, bool]:
+    """An element's classes, its id as a list, its role, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    # Classes such as has-sidebar or tag-social describe the article and do not name the element.
-    naming = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    words = _LETTERS.findall(" ".join([*naming, values.get("role", "")]))
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
-    label = "-".join([tag, *_LETTERS.findall(names[0] if names else "")])
-    return label, is_hidden or tag in _FURNITURE_TAGS or not telling_words.isdisjoint(words)
-
-
-def _open(stack: list[Node], tag: str, attributes: str) -> Node:
-    """Add a block element to the stack of open ones, after closing those whose end its start implies."""
-    while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()) or len(stack) > MAX_DEPTH:
-        stack.pop()
-    label, is_furniture = _describe(tag, attributes) if attributes else (tag, tag in _FURNITURE_TAGS)
-    node = Node(tag, label, stack[-1], is_furniture)
-    stack[-1].children.append(node)
-    stack.append(node)
-    return node
-
-
-def parse(page: str) -> tuple[list[Node], list[Block]]:
-    """A page's block elements, root first, and its text blocks, both in page order.
-
-    Missing end tags are implied and stray ones ignored. Elements nested deeper than ``MAX_DEPTH`` become siblings.
-    Controls, media, templates and inline adverts are left out with all that they hold. They end with their block at
-    the latest, and at the next block boundary if the page has no end tag for them.
+    return values.get("class", "").split(), values.get("id", "").split(), values.get("role", ""), is_hidden
+
+
+def _is_inline_advert(attributes: str) -> bool:
+    classes, ids, _, is_hidden = _read_attributes(attributes)
+    return is_hidden or any(
+        _name_mark(name, name in classes) == Mark.CERTAIN and _ADVERT_WORDS.intersection(_LETTERS.findall(name))
+        for name in classes + ids
+    )
+
+
+def _node(tag: str, attributes: str, parent: Node) -> Node:
+    by_tag = Mark.CERTAIN if tag in _FURNITURE_TAGS else Mark.LIKELY if tag == "form" else Mark.NONE
+    if not attributes:
+        return Node(tag, tag, parent, by_tag)
+    classes, ids, role, is_hidden = _read_attributes(attributes)
+    # A heading's id is an anchor that spells its text.
+    names = classes if tag in HEADINGS else classes + ids
+    by_role = Mark.CERTAIN if is_hidden or role in _FURNITURE_ROLES else _name_mark(role, False)
+    mark = max(by_tag, by_role, *(_name_mark(name, name in classes) for name in names))
+    return Node(tag, "-".join([tag, *_LETTERS.findall(names[0] if names else "")]), parent, mark)
+
+
+class _OpenElements:
+    """The block elements that are open, the innermost last. No step takes longer for a deeper page."""
+
+    def __init__(self, root: Node):
+        self.innermost, self._nodes, self._by_tag = root, {root}, defaultdict(list)
+
+    def __contains__(self, node: Node) -> bool:
+        return node in self._nodes
+
+    def has(self, tag: str) -> bool:
+        """Whether an element with this tag is open."""
+        return bool(self._by_tag[tag])
+
+    def close(self, tag: str) -> None:
+        """End the innermost element with this tag, and all inside it."""
+        parent = self._by_tag[tag][-1].parent
+        while self.innermost is not parent:
+            self._nodes.remove(self._by_tag[self.innermost.tag].pop())
+            self.innermost = self.innermost.parent
+
+    def open(self, tag: str, attributes: str) -> Node:
+        """Start an element, after closing those whose end that implies."""
+        while self.innermost.tag == "p" or self.innermost.tag in _ENDS.get(tag, ()):
+            self.close(self.innermost.tag)
+        node = self.innermost = _node(tag, attributes, self.innermost)
+        node.parent.children.append(node)
+        self._nodes.add(node)
+        self._by_tag[tag].append(node)
+        return node
+
+
+def parse(page: str, host: str | None = None) -> tuple[list[Node], list[Block]]:
+    """A page's block elements, root first, and its text blocks, both in page order. ``host`` is where the page lies.
+
+    Missing end tags are implied and stray ones ignored, and elements may nest to any depth. Controls, media, templates
+    and inline adverts are left out with all that they hold. They end with their block at the latest, and at the next
+    block boundary if the page has no end tag for them.
     """
     nodes, blocks, parts = [Node("body", "body")], [], []
-    stack, in_link, link_chars, muted = nodes[:], False, 0, None
+    opened, own_host, muted = _OpenElements(nodes[0]), (host or "").removeprefix("www."), None
+    in_link = leaves_site = cites = False
+    link_chars = 0
 
     def end_block() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, cites
         raw = "".join(parts)
         if text := " ".join(_decoded(raw).split()):
-            blocks.append(Block(stack[-1], text, min(link_chars / len(raw.strip()), 1.0)))
+            blocks.append(Block(opened.innermost, text, min(link_chars / len(raw.strip()), 1.0), cites))
         parts.clear()
-        link_chars = 0
+        link_chars, cites = 0, False
 
     pieces = _MARKUP.split(page.removeprefix("\ufeff")) + [None] * 4
     closed_tags = {tag.lower() for tag in set(compress(pieces[3::5], pieces[2::5]))}
     for text, is_end, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
         if text and not muted:
             parts.append(text)
-            link_chars += in_link * len(text)
+            link_chars, cites = link_chars + in_link * len(text), cites or leaves_site
         tag = tag and tag.lower()
         if tag in _BLOCKS:
-            opened = next((at for at in range(len(stack) - 1, 0, -1) if stack[at].tag == tag), 0) if is_end else None
-            if opened == 0:
+            if is_end and not opened.has(tag):
                 continue
             if parts:
                 end_block()
             if is_end:
-                del stack[opened:]
+                opened.close(tag)
             else:
-                nodes.append(_open(stack, tag, attributes))
-            if muted and (muted.block not in stack or muted.tag not in closed_tags):
+                nodes.append(opened.open(tag, attributes))
+            if muted and (muted.block not in opened or muted.tag not in closed_tags):
                 muted = None
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
+            leaves_site = in_link and any(linked != own_host for linked in _LINKED_HOST.findall(attributes.lower()))
         elif tag == "br":
             parts.append(" ")
         elif tag == "hr":
@@ -150,7 +233,7 @@ def parse(page: str) -> tuple[list[Node], list[Block]]:
                 muted.depth += -1 if is_end else 1
                 muted = muted if muted.depth else None
         elif tag and not is_end and not attributes.endswith("/"):
-            if tag in _NO_PROSE or (tag in ("span", "ins") and _describe(tag, attributes, _ADVERT_WORDS)[1]):
-                muted = _Muted(tag, stack[-1])
+            if tag in _NO_PROSE or (tag in ("span", "ins") and _is_inline_advert(attributes)):
+                muted = _Muted(tag, opened.innermost)
     end_block()
     return nodes, blocks

@@ -5,15 +5,14 @@
 3. Over all of a host's pages, a text that fills its slot on most of them is constant and belongs to the template.
    The other texts are the slot's content, weighed by their length and by how much they vary.
 4. With this wrapper, a page's article is the smallest element that holds most of the varying text, less what is
-   constant or is marked as furniture.
+   constant or is marked as furniture (:mod:`lanewatch.llm.article`).
 
 Induction shuffles only outlines. Wrappers are broadcast if they are small, and otherwise joined to a host's pages in
 parts. A wrapper with many slots is never put together: each page of its host is joined to just the slots that it fills.
 """
 
 import json
-import re
-from collections import Counter, defaultdict
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import require_columns
+from lanewatch.llm.article import Evidence, article_blocks, content_blocks
 from lanewatch.llm.corpus import broadcast_if_small, is_small, join_totals
-from lanewatch.llm.dom import HEADINGS, PROSE, Block, Node, parse
+from lanewatch.llm.dom import Block, parse
 from lanewatch.llm.text import chunks
 from lanewatch.llm.tree_matching import shape_of, slots_of
 from lanewatch.session import over_all_cores
@@ -36,20 +36,8 @@ CONSTANT_SHARE = 0.6
 MIN_SLOT_PAGES = 2
 # A wrapper with more slots is stored as one row per slot. This bounds the size of rows and changes no result.
 MAX_SLOTS_PER_ROW = 128
-# Inside an <article>, it takes this many pages to call a text template. Fewer may share a line by chance.
-MIN_PAGES_AGAINST_ARTICLE = 4
-# A slot rotates through stock texts, as adverts do, if its variety is below this share of the main slot's.
-MAX_ROTATING_VARIETY = 0.25
-ARTICLE_SHARE = 0.6
-MENU_LINK_SHARE = 0.8
 PAGES_PER_PART = 2000
 
-# Headings over readers' comments and lists of other articles, in English, German, French and Spanish.
-_APPENDIX_HEADING = re.compile(
-    r"[\W\d]*(comments?|\d replies|\d responses|leave a (comment|reply)|related (articles|posts|stories)"
-    r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
-    re.IGNORECASE,
-)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:\s]*)"
 _ARROW_BLOCKS = pa.list_(pa.struct({"place": pa.int64(), "value": pa.int64(), "chars": pa.float64()}))
 _BLOCKS = "blocks array<struct<place: long, value: long, chars: double>>"
@@ -63,20 +51,23 @@ def _value(block: Block) -> int:
     return xxhash.xxh3_64_intdigest(block.text.encode()) >> 1
 
 
-def _prose_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+def _version(content: list[Block]) -> int:
+    """A hash that the fetches of one page share, whatever furniture, times and counts they were served with."""
+    undated = "\n".join(block.text for block in content).encode().translate(None, string.digits.encode())
+    return xxhash.xxh3_64_intdigest(undated) >> 1
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["html"]):
-            shapes, outlines = [], []
+            versions, shapes, outlines = [], [], []
             for nodes, blocks in map(parse, batch["html"][rows].to_pylist()):
-                shape, positions = shape_of(nodes)
+                (shape, positions), content = shape_of(nodes), content_blocks(nodes, blocks)
+                versions.append(_version(content))
                 shapes.append(shape)
-                outlines.append([(positions[block.node], _value(block), _prose_chars(block)) for block in blocks])
+                outlines.append([(positions[block.node], _value(block), block.prose_chars) for block in content])
             outlines = pa.array(outlines, _ARROW_BLOCKS)
-            yield pa.record_batch({"host": batch["host"][rows], "shape": shapes, "blocks": outlines})
+            yield pa.record_batch({"host": batch["host"][rows], "version": versions, "shape": shapes, "blocks": outlines})
 
 
 def _slots(shapes: pa.Array, references: pa.Array) -> pa.Array:
@@ -126,7 +117,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One stored row per ``host`` of ``pages`` (``url``, ``html``): its ``reference`` shape and its ``slots``.
 
     Each slot has the number of ``pages`` that fill it, the hashes of its ``constants``, its ``variety`` (distinct texts
-    per text) and its ``mass`` (characters of distinct text per page). Pages with the same text count once.
+    per text) and its ``mass`` (characters of distinct text per page). Pages count once if their content
+    blocks differ in digits at most.
 
     A host with more than ``MAX_SLOTS_PER_ROW`` slots ``is_split``: in place of ``slots``, it has a further row for
     each ``slot``.
@@ -134,13 +126,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     require_columns(pages, ["url", "html"], "the pages")
     with intermediates() as keep:
         usable = over_all_cores(pages, "url").select(_host(), "html").dropna()
-        outlines = usable.mapInArrow(_outlines, f"host string, shape string, {_BLOCKS}")
-        outlines = materialize(outlines.withColumn("version", F.xxhash64("blocks.value")))
+        outlines = materialize(usable.mapInArrow(_outlines, f"host string, version long, shape string, {_BLOCKS}"))
         layouts = outlines.groupBy("host", "shape").count()
         commonest = F.max(F.struct("count", F.length("shape"), "shape"))["shape"]
         hosts = materialize(layouts.groupBy("host").agg(commonest.alias("reference"), F.sum("count").alias("rows")))
 
-        aligned = _join_hosts(outlines.distinct(), hosts, F.length("reference"), "version").select(
+        once = outlines.groupBy("host", "version").agg(F.min(F.struct("shape", "blocks")).alias("outline"))
+        aligned = _join_hosts(once.select("*", "outline.*"), hosts, F.length("reference"), "version").select(
             "host", "blocks", F.arrow_udf(_slots, "array<long>")("shape", "reference").alias("slots")
         )
         placed = F.transform("blocks", lambda block: block.withField("place", F.col("slots")[block["place"]]))
@@ -169,101 +161,17 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return keep(hosts.unionByName(slots.join(split, "host", "left_semi"), allowMissingColumns=True))
 
 
-def _totals(nodes: list[Node], own: dict[Node, float]) -> dict[Node, float]:
-    """Sums of ``own`` over every subtree."""
-    totals = defaultdict(float, own)
-    for node in reversed(nodes):
-        totals[node.parent] += totals[node]
-    return totals
-
-
-def _is_inside(node: Node | None, outer: Node) -> bool:
-    while node is not None and node is not outer:
-        node = node.parent
-    return node is outer
-
-
-def _without_furniture(nodes: list[Node], blocks: list[Block]) -> list[Block]:
-    """The blocks outside the elements that are marked, or headed, as something other than the article."""
-    sizes, titles, first_blocks = Counter(), Counter(), {}
-    for block in blocks:
-        sizes[block.node] += _prose_chars(block) * (block.node.tag != "h1")
-        titles[block.node] += block.node.tag == "h1"
-        node = block.node
-        while node and first_blocks.setdefault(node, block) is block:
-            node = node.parent
-    sizes, titles = _totals(nodes, sizes), _totals(nodes, titles)
-
-    marked_by = {nodes[0]: None}
-    for node in nodes[1:]:
-        first = first_blocks.get(node)
-        is_headed = first and first.node.tag in HEADINGS and _APPENDIX_HEADING.fullmatch(first.text)
-        # Some sites wrap the whole page in a form, or in an element named after the sidebar next to the article.
-        wraps_page = titles[node] and sizes[node] > ARTICLE_SHARE * sizes[nodes[0]]
-        is_marked = (node.is_furniture or (is_headed and not titles[node])) and not wraps_page
-        marked_by[node] = marked_by[node.parent] or (node if is_marked else None)
-
-    def is_article_title(block: Block, marked: Node) -> bool:
-        of_article = marked.parent.tag in ("article", "main") or re.search("article|entry|post", marked.label)
-        return block.node.tag in HEADINGS and "header" in marked.label and bool(of_article)
-
-    return [block for block in blocks if not (marked := marked_by[block.node]) or is_article_title(block, marked)]
-
-
-def _article(nodes: list[Node], weights: dict[Node, float], blocks: list[Block]) -> Node:
-    """Go down from the root while one element holds most of the weight, and no part of the article is left behind."""
-    totals, worded = _totals(nodes, weights), _totals(nodes, {block.node: 1 for block in blocks})
-    titles = _totals(nodes, {node: 1 for node, weight in weights.items() if weight and node.tag == "h1"})
-    if articles := [node for node in nodes if node.tag == "article" and worded[node]]:
-        best = max(articles, key=lambda node: (titles[node] > 0, totals[node]))
-        if titles[best] or totals[best] >= (1 - ARTICLE_SHARE) * totals[nodes[0]]:
-            return best
-
-    def belongs_with(other: Node, heaviest: Node) -> bool:
-        repeats = not heaviest.children if heaviest.label == "div" else heaviest.label not in ("tr", "td")
-        return other.tag in PROSE or titles[other] > titles[heaviest] or (repeats and other.label == heaviest.label)
-
-    node = next((node for node in nodes if node.tag == "main" and totals[node]), nodes[0])
-    while node.children:
-        heaviest, *others = sorted(node.children, key=totals.__getitem__, reverse=True)
-        if (
-            heaviest.tag in PROSE
-            or worded[heaviest] == titles[heaviest]
-            or totals[heaviest] <= ARTICLE_SHARE * totals[node]
-            or any(totals[other] and belongs_with(other, heaviest) for other in others)
-        ):
-            break
-        node = heaviest
-    return node
-
-
-def main_text(page: str, reference: str | None, wrapper: dict[int, dict], align=slots_of) -> str:
+def main_text(page: str, reference: str | None, wrapper: dict[int, dict], host: str | None = None, align=slots_of) -> str:
     """The article of one page, given its host's reference shape and slots. Without them, the page alone decides."""
-    nodes, blocks = parse(page)
-    shape, positions = shape_of(nodes)
+    nodes, blocks = parse(page, host)
+    (shape, positions), content = shape_of(nodes), content_blocks(nodes, blocks)
     places = align(shape, reference or shape)
-    blocks = _without_furniture(nodes, blocks)
-    slots = [wrapper.get(places[positions[block.node]]) for block in blocks]
-    is_constant = [slot is not None and _value(block) in slot["constants"] for block, slot in zip(blocks, slots)]
-
-    sharing, weights = Counter(slot["place"] for slot in slots if slot), Counter()
-    for block, slot, constant in zip(blocks, slots, is_constant):
-        if not constant:
-            weights[block.node] += slot["mass"] / sharing[slot["place"]] if slot else _prose_chars(block)
-    article = _article(nodes, weights, blocks)
-    main_slot = max(filter(None, slots), key=lambda slot: slot["mass"], default=None)
-    unlinked = _totals(nodes, {block.node: 1 for block in blocks if block.link_share < MENU_LINK_SHARE})
-
-    def is_template(block: Block, slot: dict | None, constant: bool) -> bool:
-        if block.node.tag not in PROSE and not unlinked[block.node.parent if block.node.tag == "li" else block.node]:
-            return block.node.tag not in ("td", "th")
-        if slot is None or (article.tag == "article" and slot["pages"] < MIN_PAGES_AGAINST_ARTICLE):
-            return False
-        rotates = slot["variety"] < MAX_ROTATING_VARIETY * main_slot["variety"]
-        return constant or (rotates and block.node.tag not in HEADINGS | {"td", "th"})
-
-    kept = (block for block, *facts in zip(blocks, slots, is_constant) if not is_template(block, *facts))
-    return "\n\n".join(block.text for block in kept if _is_inside(block.node, article))
+    evidence = {
+        block: Evidence(slot["place"], slot["pages"], slot["variety"], slot["mass"], _value(block) in slot["constants"])
+        for block in content
+        if (slot := wrapper.get(places[positions[block.node]]))
+    }
+    return "\n\n".join(block.text for block in article_blocks(nodes, content, evidence))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,8 +179,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrapper_of = lru_cache(lambda slots: {slot["place"]: slot for slot in json.loads(slots or "[]")})
     for batch in batches:
         for rows in chunks(batch["html"]):
-            pages = zip(*(batch[name][rows].to_pylist() for name in ("html", "reference", "slots")))
-            texts = [main_text(page or "", reference, wrapper_of(slots), align) for page, reference, slots in pages]
+            pages = zip(*(batch[name][rows].to_pylist() for name in ("html", "reference", "slots", "host")))
+            texts = [main_text(page or "", shape, wrapper_of(slots), host, align) for page, shape, slots, host in pages]
             yield batch[rows].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -2,47 +2,58 @@
 
 Trees are matched as *shapes*: nested ``(label, children)`` tuples in which siblings of equal shape appear once. Ten
 paragraphs and three then have the same shape, and all of them land in the same place of the reference.
+
+Unclosed tags can nest a page to any depth, so nothing here recurses.
 """
 
-import json
+from collections.abc import Generator
 
 import xxhash
 
 from lanewatch.llm.dom import Node
 
 Shape = tuple[str, tuple]
+# The size of a matching, and for the index of each matched child the index of its partner and their own pairs.
+Matching = tuple[int, dict]
 
 
 def shape_of(nodes: list[Node]) -> tuple[str, dict[Node, int]]:
-    """A tree's shape as JSON, and for each of its nodes the position in the shape, counted in document order."""
-    shapes, sizes, offsets = {}, {}, {}
+    """A tree's shape as text, and for each of its nodes the position in the shape, counted in document order.
+
+    The text has a word per position: its label and its number of children.
+    """
+    kinds, kind_of, words, sizes, offsets = {}, {}, {}, {}, {}
     for node in reversed(nodes):
         distinct, sizes[node] = {}, 1
         for child in node.children:
-            offsets[child] = distinct.setdefault(shapes[child], sizes[node])
+            offsets[child] = distinct.setdefault(kind_of[child], sizes[node])
             if offsets[child] == sizes[node]:
                 sizes[node] += sizes[child]
-        shapes[node] = f'["{node.label}",[{",".join(distinct)}]]'
+        kind_of[node], words[node] = kinds.setdefault((node.label, *distinct), len(kinds)), f"{node.label}/{len(distinct)}"
     positions = {nodes[0]: 0}
     for node in nodes[1:]:
         positions[node] = positions[node.parent] + offsets[node]
-    return shapes[nodes[0]], positions
-
+    return " ".join({position: words[node] for node, position in positions.items()}.values()), positions
 
-def _frozen(shape: list) -> Shape:
-    return shape[0], tuple(map(_frozen, shape[1]))
 
+def _nested(shape: str, known: dict[tuple, Shape]) -> Shape:
+    """A shape from its text. Equal subtrees become one object, also across the shapes that share ``known``."""
+    built = []
+    for word in reversed(shape.split()):
+        label, _, count = word.partition("/")
+        children = tuple(built.pop() for _ in range(int(count)))
+        built.append(known.setdefault((label, *map(id, children)), (label, children)))
+    return built[0]
 
-def match(tree: Shape, reference: Shape) -> tuple[int, dict]:
-    """The size of the largest top-down, order-keeping matching of equal labels, and the matching itself.
 
-    The matching maps the index of a child to the index of its partner and their own matching.
-    """
-    if tree[0] != reference[0]:
-        return 0, {}
-    if tree == reference:
-        own = [match(child, child) for child in tree[1]]
-        return 1 + sum(size for size, _ in own), {index: (index, inner) for index, (_, inner) in enumerate(own)}
+def _match_children(tree: Shape, reference: Shape) -> Generator[tuple[Shape, Shape], Matching, Matching]:
+    """The matching of two trees with equal labels. It yields the pairs of children whose matching it needs."""
+    if tree is reference:
+        size, pairs = 1, {}
+        for index, child in enumerate(tree[1]):
+            child_size, inner = yield child, child
+            size, pairs[index] = size + child_size, (index, inner)
+        return size, pairs
     common = {child[0] for child in tree[1]} & {child[0] for child in reference[1]}
     children, partners = ([item for item in enumerate(side[1]) if item[1][0] in common] for side in (tree, reference))
     # Each cell holds the best size for two prefixes of the children, and the last pair that it used.
@@ -51,9 +62,10 @@ def match(tree: Shape, reference: Shape) -> tuple[int, dict]:
         above, row = row, row[:1]
         for (partner_index, partner), (before, earlier_pairs), without in zip(partners, above, above[1:]):
             best = without if without[0] >= row[-1][0] else row[-1]
-            size, inner = match(child, partner)
-            if before + size > best[0]:
-                best = before + size, (index, partner_index, inner, earlier_pairs)
+            if child[0] == partner[0]:
+                size, inner = yield child, partner
+                if before + size > best[0]:
+                    best = before + size, (index, partner_index, inner, earlier_pairs)
             row.append(best)
     (size, last), pairs = row[-1], {}
     while last:
@@ -62,19 +74,33 @@ def match(tree: Shape, reference: Shape) -> tuple[int, dict]:
     return size + 1, pairs
 
 
+def match(tree: Shape, reference: Shape) -> Matching:
+    """The largest top-down, order-keeping matching of equal labels."""
+    if tree[0] != reference[0]:
+        return 0, {}
+    unfinished, answer = [_match_children(tree, reference)], None
+    while unfinished:
+        try:
+            unfinished.append(_match_children(*unfinished[-1].send(answer)))
+            answer = None
+        except StopIteration as finished:
+            unfinished.pop()
+            answer = finished.value
+    return answer
+
+
 def slots_of(shape: str, reference: str) -> list[int]:
     """For each position of a shape, a hash of its place in the reference, which is equal on all pages that have it.
 
     A node without a partner is placed by its parent and its label, so optional parts of a layout have slots too.
     """
-    slots = []
-
-    def visit(tree: Shape, pairs: dict, slot: int) -> None:
+    known, slots = {}, []
+    tree = _nested(shape, known)
+    waiting = [(tree, match(tree, _nested(reference, known))[1], 0)]
+    while waiting:
+        (_, children), pairs, slot = waiting.pop()
         slots.append(slot)
-        for index, child in enumerate(tree[1]):
+        for index, child in reversed(list(enumerate(children))):
             partner, inner = pairs.get(index, (None, {}))
-            visit(child, inner, xxhash.xxh3_64_intdigest(f"{partner} {child[0]}".encode(), slot) >> 1)
-
-    tree = _frozen(json.loads(shape))
-    visit(tree, match(tree, _frozen(json.loads(reference)))[1], 0)
+            waiting.append((child, inner, xxhash.xxh3_64_intdigest(f"{partner} {child[0]}".encode(), slot) >> 1))
     return slots

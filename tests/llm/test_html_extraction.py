@@ -1,7 +1,10 @@
 """The sites and their readers' comments are made up for the tests."""
 
 import html
+import json
 import re
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +66,112 @@ def test_matching_keeps_order_and_levels():
     assert match(tree("r", tree("d", "p", "q")), tree("r", "d", tree("d", "q"))) == (3, {0: (1, {1: (0, {})})})
 
 
+@cache
+def plain_matching_size(trees: tuple, references: tuple) -> int:
+    """Simple tree matching on two rows of trees: pair the first of each, or leave out either."""
+    if not trees or not references:
+        return 0
+    (label, children), (other_label, others) = trees[0], references[0]
+    paired = (1 + plain_matching_size(children, others)) * (label == other_label)
+    rests = (trees[1:], references[1:]), (trees[1:], references), (trees, references[1:])
+    return max(gain + plain_matching_size(*rest) for gain, rest in zip((paired, 0, 0), rests))
+
+
+def checked_size(tree: tuple, reference: tuple, pairs: dict) -> int:
+    partners = [pairs[index][0] for index in sorted(pairs)]
+    assert tree[0] == reference[0] and partners == sorted(set(partners))
+    return 1 + sum(checked_size(tree[1][n], reference[1][partner], inner) for n, (partner, inner) in pairs.items())
+
+
+FORESTS = st.recursive(st.just(()), lambda inner: st.lists(st.tuples(st.sampled_from("abc"), inner)).map(tuple))
+
+
+@settings(deadline=None, max_examples=300)
+@given(FORESTS, FORESTS)
+def test_matching_equals_its_plain_form_on_random_trees(children, others):
+    tree = "r", children
+    for reference in (("r", others), ("r", others + children), tree):
+        size, pairs = match(tree, reference)
+        assert size == checked_size(tree, reference, pairs) == plain_matching_size((tree,), (reference,))
+
+
+def test_induction_equals_a_plain_count_over_all_pages(spark):
+    pages, _ = site(UNMARKED, "news.example", 30)
+    (wrapper,) = induce_wrappers(pages_of(spark, pages * 2)).collect()
+    filled = defaultdict(set)
+    for page_id, _, page in pages:
+        nodes, blocks = parse(page)
+        shape, positions = shape_of(nodes)
+        for block in blocks:
+            filled[slots_of(shape, wrapper.reference)[positions[block.node]]].add((page_id, block.text))
+    expected = {}
+    for place, fillings in filled.items():
+        count, uses = len({page_id for page_id, _ in fillings}), Counter(text for _, text in fillings)
+        expected[place] = count, sum(used > 0.6 * count for used in uses.values()), len(uses) / len(fillings)
+    assert wrapper.reference == Counter(shape_of(parse(page)[0])[0] for *_, page in pages).most_common(1)[0][0]
+    assert {s["place"]: (s["pages"], len(s["constants"]), s["variety"]) for s in json.loads(wrapper.slots)} == expected
+
+
+def test_fetches_of_one_article_never_become_the_template(spark):
+    article = f"<article><h1>Title</h1><p>{prose(-1.5, 40, 40)}<p>{prose(-2.5, 40, 40)}</article>"
+    stamps = "<footer>Served at 12:0{n}</footer>", "<div>Served at 12:0{n}</div>", "<p>Served on {day}</p>"
+    pages, expected = [], {}
+    for number, (stamp, fetches, others) in enumerate((s, *sizes) for s in stamps for sizes in ((4, 0), (7, 3))):
+        layout, first = "<article><h1>{title}</h1>{body}</article>" + stamp.format(n=0, day="x"), 100 * (number + 1)
+        rows, articles = site(layout, f"{number}.example", others, first)
+        copies = {first + 50 + n: article + stamp.format(n=n, day=prose(n, 2)) for n in range(fetches)}
+        pages += rows + [(page_id, f"https://{number}.example/", page) for page_id, page in copies.items()]
+        expected |= articles | dict.fromkeys(copies, main_text(article, None, {}))
+    assert texts(extract_main_text(pages_of(spark, pages))) == expected
+
+
+def test_a_varying_slot_overrules_an_ambiguous_name(spark):
+    layout = "<article><h1>{title}</h1>{body}<div class=notice>{aside}</div><div class=share>Pass it on</div></article>"
+    pages, articles = site(layout, "court.example", 3, 1)
+    expected = {n: f"{text}\n\n{prose(n + 0.1, 8)}" for n, text in articles.items()}
+    assert texts(extract_main_text(pages_of(spark, pages))) == expected
+    assert main_text(pages[0][2], None, {}) == articles[1]
+
+
+def test_ties_go_to_the_larger_layout_and_to_the_first_article(spark):
+    small, large = "<div><p>one</div>", "<div><h1>two</h1><p>three</div>"
+    wrappers = induce_wrappers(pages_of(spark, [(1, "a.example", small), (2, "a.example", large)]))
+    assert wrappers.first().reference == shape_of(parse(large)[0])[0]
+    assert main_text("<article>one</article><article>two</article>", None, {}) == "one"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="social-policy"><p>kept</section>',
+        '<h2 id="related-work">kept</h2>',
+        '<h2 id="market-share">kept</h2>',
+        '<h2 id="advertising">kept</h2>',
+        '<table class="share-prices"><tr><td>kept</table>',
+        '<ul><li><a href="https://journal.example/1">kept</a></ul>',
+        '<p>kept<ul><li><a href="https://www.news.example/1">a menu</a></ul><div class="share-buttons">Share</div>',
+        '<p>kept<div id="site-footer">Imprint</div><div class="acme-comments">First!</div>',
+    ],
+)
+def test_only_whole_names_mark_furniture_and_sources_stay(part):
+    page = f"<article><h1>T</h1><p>a first paragraph{part}</article>"
+    assert main_text(page, None, {}, "news.example") == "T\n\na first paragraph\n\nkept"
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="content sidebar-right">{}</div>', "<form>{}</form>"])
+def test_an_element_that_holds_most_of_the_prose_is_not_furniture(wrapper):
+    body, remarks = prose(1, 60, 60), f"<div class=comments>{prose(2, 500)}</div>"
+    page = wrapper.format(f"<h2>Title</h2><p>{body}<div class=sidebar>About us</div>") + remarks
+    assert main_text(page, None, {}) == f"Title\n\n{body}"
+    assert main_text(f"<article>A brief note</article>{wrapper.format(body)}", None, {}) == "A brief note"
+
+
+@pytest.mark.parametrize("depth", [50, 100, 30_000])
+def test_furniture_is_known_at_any_depth(depth):
+    page = "<h1>T</h1><p>text<div class=comments><div><p>a remark</div></div><footer><p>Imprint</footer>"
+    assert main_text("<div>" * depth + page + "</section>" * depth, None, {}) == "T\n\ntext"
+
+
 def test_the_same_part_gets_the_same_slot_despite_insertions():
     def slots(page, reference):
         nodes, blocks = parse(page)
@@ -131,9 +240,10 @@ def test_stored_wrappers_serve_a_later_crawl(spark):
         ("<div><div>one</div><div>by far the longest</div></div>", ["one", "by far the longest"]),
         ("<p>one <span class=ad>BUY</span> <span class=comment>two</span> <span hidden>x</span>", ["one two"]),
         ("<article><p>one<section><h2>Related work</h2><p>two", ["one", "Related work", "two"]),
+        ("<article><p>one<h2>Sources</h2><ol><li><a href=/1>a</a><li><a href=/2>b</a>", ["one", "Sources", "a", "b"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["comments", "title", "plain divs", "inline advert", "section", "long references"],
+    ids=["comments", "title", "plain divs", "inline advert", "section", "sources", "long references"],
 )
 def test_a_page_on_its_own(page, blocks):
     assert main_text(page, None, {}).split("\n\n") == blocks
