@@ -70,14 +70,15 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 
 
 def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Per row, ``doc_id`` and ``log_weight``: the sum of ``log_ratios`` over its features, 0 if it has none."""
+    """Per row, ``doc_id`` and ``log_weight``: the sum of ``log_ratios`` over its features, null if it has none."""
     ratios = share(documents.sparkSession, log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.chunks(batch["text"]):
                 rows, features = hashed_ngrams(batch["text"][part], len(ratios.value))
-                weights = np.bincount(rows, ratios.value[features], part.stop - part.start).astype(float)
+                sums = np.bincount(rows, ratios.value[features], part.stop - part.start).astype(float)
+                weights = pa.array(sums, mask=np.bincount(rows, minlength=len(sums)) == 0)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "log_weight": weights})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, log_weight double")
@@ -104,8 +105,9 @@ def importance_resample(
     Exactly ``keep_share`` of the documents, rounded up, are selected; the smaller id wins a tie. ``target`` needs
     only a ``text`` column. The noise is fixed by ``seed`` and the id, so the sample is the same on any cluster.
 
-    A null or wordless text has the log weight 0, and so has every text if the target is empty. Rows without an id are
-    left out, rows that share one count once with their greatest text, and other columns are ignored.
+    A null or wordless text has no weight or key. It ranks last, and is not selected even if the share then falls short.
+    If the target is empty, every other text has the log weight 0. Rows without an id are left out, rows that share one
+    count once with their greatest text, and other columns are ignored.
     """
     if not 0 <= keep_share <= 1:
         raise InputError("The share to keep must lie from 0 to 1")
@@ -114,4 +116,4 @@ def importance_resample(
     with intermediates() as keep:
         scores = materialize(weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform(seed, "doc_id")))))
         wanted = math.ceil(round(keep_share * scores.count(), 6))
-        return keep(_ranked(scores).withColumn("selected", F.col("rank") <= wanted))
+        return keep(_ranked(scores).withColumn("selected", (F.col("rank") <= wanted) & F.col("key").isNotNull()))

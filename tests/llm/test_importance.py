@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lanewatch.llm import queries
+from lanewatch.llm import importance, queries
 from lanewatch.llm.importance import RAW_ADMIXTURE, hashed_ngrams, importance_resample
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, prose, table_of
 from tests.support import records_of
@@ -32,7 +32,7 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
         return math.log((1 - RAW_ADMIXTURE) * ratio + RAW_ADMIXTURE)
 
     rows = by_id(importance_resample(table_of(spark, texts), table_of(spark, texts[:1]), 0.5, buckets))
-    expected = [sum(map(log_ratio, ngrams(text))) for text in texts]
+    expected = [sum(map(log_ratio, ngrams(text))) if text else None for text in texts]
     assert [rows[n].log_weight for n in range(4)] == pytest.approx(expected)
 
 
@@ -62,10 +62,17 @@ def test_documents_are_drawn_in_proportion_to_their_weights_on_any_partitioning(
     assert np.mean([doc_id % 2 == 0 for doc_id in chosen]) == pytest.approx(0.74, abs=0.04)
 
 
+def test_the_smaller_id_wins_a_tie(spark, monkeypatch):
+    monkeypatch.setattr(importance, "uniform", lambda *_: F.lit(0.5))
+    documents = table_of(spark, ["the same text"] * 10)
+    assert sorted(by_id(importance_resample(documents, documents, 0.3).where("selected"))) == [0, 1, 2]
+
+
 def test_odd_rows_and_empty_tables(spark):
     documents, nothing = table_of(spark, [*ODD_TEXTS, prose(1, 300_000)]), table_of(spark, [])
     rows = by_id(importance_resample(awkward(documents), documents, 0.5))
     assert rows == by_id(importance_resample(documents, documents, 0.5))
-    assert [rows[doc_id].log_weight for doc_id in range(3)] == [0, 0, 0]
-    assert {row.log_weight for row in importance_resample(documents, nothing, 0.5).collect()} == {0}
+    assert [rows[doc_id][1:] for doc_id in range(3)] == [(None, None, rank, False) for rank in (7, 8, 9)]
+    untargeted = sorted(importance_resample(documents, nothing, 1).collect())
+    assert [(row.log_weight, row.selected) for row in untargeted] == [(None, False)] * 3 + [(0, True)] * 6
     assert importance_resample(nothing, documents, 0.5).count() == 0
