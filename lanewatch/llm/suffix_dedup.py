@@ -5,10 +5,11 @@ the strings of the least length that counts, are first divided into buckets that
 
 1. A window's bucket is a q-gram within it, chosen by its content alone, so equal windows get the same one. Neighbouring
    windows mostly choose the same place, and travel together as a *stretch*, at first only as hashes.
-2. A stretch that is alone in its bucket holds no repeat. Stretches with equal hashes are copies, and go on as one.
+2. A stretch that is alone in its bucket holds no repeat. Stretches with equal hashes form a class, and go on as one.
 3. The other stretches are fetched, and the suffixes of a block of buckets are sorted by bucket-pointer refinement.
    Equal windows are then neighbours in the suffix array.
 4. A bucket that is too large for a block is divided again by longer q-grams, in the end by the windows themselves.
+5. Two members of every class are sorted together too. Only if that finds them equal does the class go, by membership.
 """
 
 from collections.abc import Iterable, Iterator
@@ -155,28 +156,36 @@ def _sorted_out(stretches: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(search, _STRETCH_COLUMNS)
 
 
+def _confirmed_copies(members: DataFrame, classes: DataFrame, whole: DataFrame, length: int) -> DataFrame:
+    """The ``members`` of those stored ``classes`` in whose ``first`` member the sort finds every window repeated."""
+    pairs = classes.select(F.col("digest").alias("bucket"), F.inline(F.array("first", "last")))
+    repeated = _sorted_out(_with_bytes(pairs, whole), length)
+    confirmed = classes.select("bucket", "digest", "first.*").join(repeated, list(_STRETCH), "left_semi")
+    return join_totals(members, confirmed.drop(*_STRETCH), ["bucket", "digest"], "left_semi").select(*_STRETCH)
+
+
 def _repeats(whole: DataFrame, length: int, max_bucket_bytes: int) -> Iterator[DataFrame]:
     """Tables of byte ranges that together cover exactly the repeated windows."""
-    pieces = whole
+    pieces, members, classes = whole, [], []
     for reach in sorted({3 * length // 5, length // 25, 0}, reverse=True):
         stretches = _stretches(pieces, length, reach)
         stretches = _not_alone(stretches) if pieces is whole else materialize(stretches)
-        variants = materialize(
-            stretches.groupBy("bucket", "digest")
-            .agg(F.count("*").alias("copies"), F.min(F.struct(*_STRETCH)).alias("first"))
-            .select("bucket", "digest", "copies", "first.*")
-        )
-        copied = stretches.join(variants.where(F.col("copies") > 1), ["bucket", "digest"], "left_semi")
-        yield copied.select(*_STRETCH)
+        place = F.struct(*_STRETCH)
+        ends = stretches.groupBy("bucket", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        ends = materialize(ends)
+        members.append(stretches.select("bucket", "digest", *_STRETCH))
+        classes.append(ends.where(F.col("first") != F.col("last")))
 
+        variants = ends.select("bucket", "first.*")
         loads = variants.groupBy("bucket").agg(F.count("*").alias("variants"), F.sum("size").alias("load"))
         mixed = join_totals(variants, loads.where(F.col("variants") > 1), "bucket")
         mixed = materialize(mixed.select(*_STRETCH, "bucket", "load"))
         too_large = F.col("load") > (max_bucket_bytes if reach else MAX_BLOCK_BYTES)
         yield materialize(_sorted_out(_with_bytes(mixed.where(~too_large), whole), length))
         if not mixed.where(too_large).count():
-            return
+            break
         pieces = materialize(_with_bytes(mixed.where(too_large), whole))
+    yield _confirmed_copies(reduce(DataFrame.union, members), reduce(DataFrame.union, classes), whole, length)
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lanewatch.llm import queries
+from lanewatch.llm import queries, suffix_dedup
 from lanewatch.llm.suffix_dedup import remove_repeats
 from lanewatch.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, edited, prose, table_of, texts_of
@@ -74,5 +75,14 @@ def test_odd_rows_and_the_length_itself(spark):
     assert bytes(rows[7].kept) == "é".encode()[1:]
 
 
+def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
+    stretches = suffix_dedup._stretches
+    # A made-up hash that tells only sizes apart, so that all three texts fall into one class.
+    colliding = {"bucket": F.col("size"), "digest": F.col("size")}
+    monkeypatch.setattr(suffix_dedup, "_stretches", lambda *arguments: stretches(*arguments).withColumns(colliding))
+    rows = by_id(remove_repeats(table_of(spark, ["a" * 200, "b" * 200, "c" * 200])))
+    assert [row.spans for row in rows.values()] == [[]] * 3
+
+
 def test_empty_table(spark):
     assert remove_repeats(table_of(spark, [])).collect() == []
