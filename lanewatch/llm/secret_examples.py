@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.llm.secret_scan import FINDING, SEED, candidates_in, finding_at
 
-STARTER_FINDINGS = 4000
+STARTER_FINDINGS = 5000
 
 _HEX, _BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
 # Public formats of provider tokens: prefix, alphabet and length.
@@ -24,6 +24,8 @@ _PROVIDERS = (
     ("sk_live_", _BASE62, 24),
 )
 _SECRET_NAMES = "token api_key apiKey SECRET_KEY access_token client_secret password DB_PASSWORD auth secret".split()
+_PASSWORD_NAMES = "password passwd pwd DB_PASSWORD ADMIN_PASSWORD smtp_pass rootPassword".split()
+_SETTING_NAMES = "key sort_key primary_key cacheKey partition_key auth".split()
 _HARMLESS_NAMES = "commit revision sha256 md5 checksum digest etag request_id trace_id uuid integrity".split()
 _PATHS = ("", "", "{}", "src/{}.py", "config/{}.yaml", ".env", "docs/{}.md", "tests/test_{}.py", "{}.lock", "README.md")
 
@@ -33,7 +35,21 @@ def _random(draw: random.Random, alphabet: str, *lengths: int) -> str:
 
 
 def _assigned(draw: random.Random, name: str, value: str) -> str:
-    return draw.choice(('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}"', "{} = '{}'")).format(name, value)
+    return draw.choice(('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}"', "{} = '{}'", "{}    = {}")).format(name, value)
+
+
+def _connection(draw: random.Random, words: list[str], password: str) -> str:
+    scheme, user = draw.choice(("postgres", "mysql", "amqp", "https", "ftp")), draw.choice((words[2], "admin", "user"))
+    return f"{scheme}://{user}:{password}@{words[3]}{draw.choice(('', ':5432', '.example.com'))}/{words[4]}"
+
+
+def _chosen_password(draw: random.Random, words: list[str]) -> str:
+    """A password as people make them: a word or two, perhaps with a capital or look-alike digits, and a number."""
+    stem = "".join(map(draw.choice((str.lower, str.title)), words[: draw.randint(1, 2)]))
+    if draw.random() < 0.2:
+        stem = stem.translate(str.maketrans("aeio", "4310"))
+    number = draw.choice((draw.randrange(10), draw.randrange(100), draw.randint(1960, 2030), 123, 1234))
+    return draw.choice(("{}{}", "{}{}", "{}{}!", "{}#{}", "{}_{}")).format(stem, number)
 
 
 def _credential(draw: random.Random, words: list[str]) -> str:
@@ -45,7 +61,8 @@ def _credential(draw: random.Random, words: list[str]) -> str:
             issued,
             *(_assigned(draw, draw.choice(_SECRET_NAMES), value) for value in (issued, password, *[opaque] * 3)),
             f"Authorization: Bearer {opaque}",
-            f"postgres://{words[0]}:{password}@{words[1]}.example.com/db",
+            *(_connection(draw, words, value) for value in (password, _chosen_password(draw, words))),
+            *[_assigned(draw, draw.choice(_PASSWORD_NAMES), _chosen_password(draw, words))] * 2,
             f"-----BEGIN PRIVATE KEY-----\n{_random(draw, _BASE62 + '+/', 64, 256)}",
         )
     )
@@ -61,6 +78,8 @@ def _false_alarm(draw: random.Random, words: list[str]) -> str:
             f"${{{'_'.join(words[:2]).upper()}}}",
             f"<{words[0]}-{words[1]}>",
             f"{words[0]}.get{words[1].title()}()",
+            draw.choice(("{}.{}", "self._{}_{}", "{}[{}]", "{}({})", "%({}_{})s")).format(*words),
+            draw.choice(("password", "PASSWORD", "secret", "REDACTED", f"${words[0].upper()}", f"my_{words[0]}_token")),
             f"{words[0]}{words[1]}",
             prefix + draw.choice("xX0") * length,
             draw.choice(("x", "*", "0", "1234567890", "abcdef")) * draw.randint(6, 12),
@@ -68,7 +87,9 @@ def _false_alarm(draw: random.Random, words: list[str]) -> str:
     )
     return draw.choice(
         (
-            *[_assigned(draw, draw.choice(_SECRET_NAMES), placeholder)] * 3,
+            *[_assigned(draw, draw.choice(_SECRET_NAMES + _PASSWORD_NAMES), placeholder)] * 4,
+            _connection(draw, words, placeholder),
+            _assigned(draw, draw.choice(_SETTING_NAMES), f"{words[0]}{draw.choice(('', '_', '-'))}{draw.randrange(100)}"),
             _assigned(draw, draw.choice(_HARMLESS_NAMES), digest),
             f"{draw.choice(_HARMLESS_NAMES)} {digest}",
             _random(draw, _HEX, 32, 40, 64),

@@ -40,8 +40,8 @@ RULES = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s([A-Za-z0-9+/=\r\n]{16,})",
     "provider_token": r"\b((?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk-|sk_live_|eyJ)[\w.+/-]{15,}\w)",
     "url_password": r"://[\w.-]{1,64}:([^\s/@]{4,128})@",
-    "assignment": r"(?i:key|token|secret|password|passwd|pwd|auth|credentials?)"
-    r"""["']? ?(?:=>|:=|=|:) ?["']?([^\s"',;]{6,})""",
+    "assignment": r"(?i:key|token|secret|password|passwd|pwd|_pass|auth|credentials?)"
+    r"""["']?[ \t]*(?:=>|:=|=|:)[ \t]*["']?([^\s"',;]{6,})""",
     "long_token": r"([\w+/-]{20,}=*)",
 }
 # Words near a candidate, and in its path, that speak for or against a credential.
@@ -49,8 +49,15 @@ _NEIGHBOUR_CUES = (
     "key token secret password passwd pwd auth authorization bearer credential credentials private",
     "commit revision sha md hash checksum digest integrity etag uuid id request trace image",
     "example sample dummy fake placeholder public",
+    "password passwd pwd pass",
 )
 _PATH_CUES = ("test tests spec fixtures", "doc docs readme md example examples", "env config settings", "lock sum")
+# Words and signs within a value that make it a stand-in, or code that fetches the real one.
+_STAND_IN_WORDS = frozenset(
+    "your my the here insert enter replace example sample dummy placeholder redacted hidden todo none null required "
+    "optional string key token secret password passwd".split()
+)
+_CODE_SIGNS = re.compile(r"^[$%<{]|[(\[]|[A-Za-z][._][A-Za-z]")
 _CUE_SETS = [[frozenset(words.split()) for words in cues] for cues in (_NEIGHBOUR_CUES, _PATH_CUES)]
 _WORD_BUCKETS = 8
 _WORD_LENGTHS = range(4, 13)
@@ -136,6 +143,10 @@ def features_of(value: str, before: str, after: str, path: str, dictionary: froz
         sum(a != b for a, b in pairwise(classes)) / size,
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / size,
         dictionary_coverage(value, dictionary),
+        len(_STAND_IN_WORDS.intersection(map(str.lower, _WORD.findall(value)))),
+        len(_CODE_SIGNS.findall(value)),
+        before.endswith(("'", '"')),
+        after.startswith("@"),
         *_word_features(_WORD.findall(before)[-2:], _CUE_SETS[0]),
         *_word_features(_WORD.findall(after)[:2], _CUE_SETS[0]),
         *_word_features(_WORD.findall(path), _CUE_SETS[1]),
@@ -145,7 +156,8 @@ def features_of(value: str, before: str, after: str, path: str, dictionary: froz
 def _features(dictionary: Broadcast) -> Column:
     def describe(*columns: pa.Array) -> pa.Array:
         findings = zip(*(column.fill_null("").to_pylist() for column in columns))
-        return pa.array([features_of(*finding, dictionary.value) for finding in findings], pa.list_(pa.float64()))
+        rows = [list(map(float, features_of(*finding, dictionary.value))) for finding in findings]
+        return pa.array(rows, pa.list_(pa.float64()))
 
     return array_to_vector(F.arrow_udf(describe, "array<double>")(*FINDING)).alias("features")
 
