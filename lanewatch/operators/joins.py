@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.numeric import any_of
 from lanewatch.session import estimated_bytes, task_count
+from lanewatch.storage import materialize
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -59,3 +60,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if estimated_bytes(rows) <= MAX_BROADCAST_BYTES:
         return rows.join(lookup, keys, how)
     return join_salted(rows, lookup, keys, how)
+
+
+def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A lookup that is too large to broadcast, cut down to the keys that ``rows`` name; any other as it is.
+
+    For the price of a pass over those keys, a part of a table can then be joined where it lies, pictures and all.
+    """
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return lookup
+    return materialize(join_lookup(lookup, materialize(rows.select(key).distinct()), key, "left_semi"))

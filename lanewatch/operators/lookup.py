@@ -12,6 +12,7 @@ from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.ordered import with_neighbours
 from lanewatch.operators.recordings import with_window_time
 from lanewatch.schemas import MEASURES, RECORDING, WINDOW, WINDOW_START
+from lanewatch.storage import materialize
 
 # The moment assessed when the caller names none: three minutes into the video.
 TARGET_SEC = 180
@@ -48,7 +49,7 @@ def locate_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def answer_requests(located: DataFrame, windows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Give located requests the columns that ``describe`` gives their windows. Each window is described once."""
+    """Give stored, located requests the columns that ``describe`` gives their windows, each of which it sees once."""
     requested = windows.join(located.select(*WINDOW).distinct(), list(WINDOW), "left_semi")
     return join_lookup(located, describe(requested), WINDOW, "left")
 
@@ -61,7 +62,8 @@ def request_readings(requests: DataFrame, windows: DataFrame) -> DataFrame:
         "speed_text": format_metric(F.zeroifnull("speed_mean_kmh"), 2),
         "occ_text": format_metric(F.zeroifnull("occupancy_mean"), 3),
     }
-    answers = answer_requests(locate_requests(requests, windows), windows, lambda rows: rows.withColumns(texts))
+    located = materialize(locate_requests(requests, windows))
+    answers = answer_requests(located, windows, lambda rows: rows.withColumns(texts))
     return answers.select("request_id", WINDOW_START, *texts)
 
 

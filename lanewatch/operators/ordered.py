@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewatch.functions.numeric import ColumnOrName, as_column, named
+from lanewatch.operators.joins import join_lookup
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
 
@@ -21,6 +22,24 @@ def time_block(time_sec: ColumnOrName) -> Column:
     return F.floor(as_column(time_sec) / BLOCK_SEC)
 
 
+def _lags(window: WindowSpec, depth: int) -> dict[str, Column]:
+    return {f"previous_{n}": F.lag("_values", n).over(window) for n in range(1, depth + 1)}
+
+
+def with_previous_in_block(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], depth: int
+) -> DataFrame:
+    """As :func:`with_previous`, but looking back only within a block, and with a row's own ``_values``.
+
+    A row ``_opens`` its block if it lacks a predecessor there, and ``_closes`` it if a later block may need it.
+    """
+    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
+    local = rows.withColumns({"_block": time_block(time), "_values": F.struct(*values)}).withColumns(
+        {**_lags(in_block, depth), "_closes": F.lead(time, depth).over(in_block).isNull()}
+    )
+    return local.withColumn("_opens", F.col(f"previous_{depth}").isNull()).drop("_block")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], depth: int = 1
 ) -> DataFrame:
@@ -28,25 +47,11 @@ def with_previous(
 
     ``time`` must be unique within a series. Earlier rows are found however far back they lie.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
+    local = with_previous_in_block(rows, keys, time, values, depth)
     in_series = Window.partitionBy(*keys).orderBy(time)
-
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{n}": F.lag("_values", n).over(window) for n in range(1, depth + 1)}
-
-    local = rows.withColumns({"_block": time_block(time), "_values": F.struct(*values)}).withColumns(
-        {**lags(in_block), "_closes": F.lead(time, depth).over(in_block).isNull()}
-    )
-    local = local.withColumn("_opens", F.col(f"previous_{depth}").isNull())
-    edges = local.where(F.col("_opens") | F.col("_closes")).withColumns(lags(in_series))
+    edges = local.where(F.col("_opens") | F.col("_closes")).withColumns(_lags(in_series, depth))
     complete = local.where(~F.col("_opens")).unionByName(edges.where("_opens"))
-    return complete.drop("_block", "_values", "_opens", "_closes")
-
-
-def last_rows(rows: DataFrame, keys: Sequence[str], time: str, count: int) -> DataFrame:
-    """Each series' last few rows. Spark applies such a limit before the shuffle as well."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
-    return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+    return complete.drop("_values", "_opens", "_closes")
 
 
 def with_running_total(
@@ -93,7 +98,7 @@ def with_neighbours(probes: DataFrame, at: Column, marks: DataFrame, mark: str,
     """As-of join: add ``mark_before`` and ``mark_after``, the series' closest marks on each side of ``at``.
 
     Both sides include ``at`` itself and reach any distance. There must be at most one mark per second,
-    which bounds a block. Probes only join to their block, so a crowd of equal probes is ordinary join skew.
+    which bounds a block. Probes only join to their block, and a crowd of them in one block is spread over tasks.
     """
     asked = probes.withColumn("_block", time_block(at))
     blocks = (
@@ -108,7 +113,8 @@ def with_neighbours(probes: DataFrame, at: Column, marks: DataFrame, mark: str,
         F.min(F.array_min("_marks")).over(others.orderBy(F.desc("_block"))),
     )
     index = blocks.withColumn("_marks", F.sort_array(F.concat("_marks", F.array_compact(outside))))
-    found = asked.join(index, [*keys, "_block"], "left").withColumn("_passed", _count_up_to(F.col("_marks"), at))
+    found = join_lookup(asked, index, [*keys, "_block"], "left")
+    found = found.withColumn("_passed", _count_up_to(F.col("_marks"), at))
     before, beyond = F.get("_marks", F.col("_passed") - 1), F.get("_marks", "_passed")
     return found.select(
         *probes.columns, before.alias("mark_before"), F.when(before == at, before).otherwise(beyond).alias("mark_after")

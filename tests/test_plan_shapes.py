@@ -72,7 +72,9 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_dir, qu
 
 @pytest.mark.usefixtures("nothing_is_broadcast")
 @pytest.mark.parametrize("query", [tracks.window_speed, history.series_gaps, footage.vehicle_boxes])
-def test_large_lookups_do_not_partition_rows_by_camera_or_video(spark, small_dir, query):
+def test_large_lookups_do_not_partition_rows_by_camera_or_video(spark, small_dir, query, monkeypatch):
+    # With this many tasks, the busiest cameras and videos of the sample have more than one task's share.
+    monkeypatch.setattr("lanewatch.operators.joins.task_count", lambda _: 64)
     plan = final_plan(query(spark, small_dir))
     assert "_salt" in plan
     assert not re.search(r"hashpartitioning\((camera_id|video_path)#\d+, \d+\)", plan)
