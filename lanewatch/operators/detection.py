@@ -50,20 +50,11 @@ def _picture_or_fault(image: bytes | None, perception: Perception) -> np.ndarray
         return str(fault)
 
 
-def is_decodable(perception: Perception) -> Column:
-    """Whether a frame's ``image`` can be read. No network is run."""
-
-    def attempt(images: pa.Array) -> pa.Array:
-        return pa.array([not isinstance(_picture_or_fault(image.as_py(), perception), str) for image in images])
-
-    return F.arrow_udf(attempt, "boolean")("image")
-
-
 def _decode(frames: pa.RecordBatch, perception: Perception) -> tuple[list[dict[int, np.ndarray]], dict[int, str]]:
     """A batch's distinct frames by row: the pictures, grouped by their size, and the faults of the others."""
     pictures, faults = defaultdict(dict), {}
-    keys = zip(frames["video_path"].to_pylist(), frames["frame_idx"].to_pylist())
     images = frames["image"].to_pylist()
+    keys = zip(frames["video_path"].to_pylist(), frames["frame_idx"].to_pylist(), map(bool, images))
     for row in {key: row for row, key in enumerate(keys)}.values():
         if isinstance(outcome := _picture_or_fault(images[row], perception), str):
             faults[row] = outcome
@@ -75,10 +66,11 @@ def _decode(frames: pa.RecordBatch, perception: Perception) -> tuple[list[dict[i
 def scan_frames(
     frames: DataFrame, perception: Perception = Perception(), class_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """Run the models over every frame: one row per box, and one with a ``fault`` per unreadable frame.
+    """Run the models over every frame: one row per box, and one without a ``box_idx`` for each row that gave none.
 
-    Rows keep their frame's columns except ``image``. Pictures are processed where they lie, so copies of a frame in
-    different files are scanned twice. With ``class_ids``, other classes are dropped before embedding.
+    Such a row has a ``fault`` if it is the copy of an unreadable frame that was tried. All keep their frame's columns
+    except ``image``. Pictures are processed where they lie, so copies of a frame in different files are scanned twice.
+    With ``class_ids``, other classes are dropped before embedding.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +78,7 @@ def scan_frames(
         embed = perception.make_embedder() if perception.make_embedder else None
         for batch in batches:
             sizes, faults = _decode(batch, perception)
-            if faults:
-                yield _findings(batch, np.array(list(faults)), fault=list(faults.values()))
+            has_box = np.zeros(len(batch), dtype=bool)
             for pictures in sizes:
                 stack = np.stack(list(pictures.values()))
                 boxes = detect(stack)
@@ -96,9 +87,11 @@ def scan_frames(
                     order = order[np.isin(boxes.class_id[order], list(class_ids))]
                 boxes = Boxes(*(values[order] for values in boxes))
                 looks = {"embedding": list(embed(stack, boxes).astype(np.float32))} if embed and len(order) else {}
+                rows = np.array(list(pictures))[boxes.picture]
+                has_box[rows] = True
                 yield _findings(
                     batch,
-                    np.array(list(pictures))[boxes.picture],
+                    rows,
                     box_idx=np.arange(len(order)) - np.searchsorted(boxes.picture, boxes.picture),
                     image_width=np.full(len(order), stack.shape[2]),
                     **dict(zip(CORNERS, boxes.corners.T)),
@@ -106,13 +99,15 @@ def scan_frames(
                     confidence=boxes.confidence,
                     **looks,
                 )
+            others = np.flatnonzero(~has_box)
+            yield _findings(batch, others, fault=[faults.get(row) for row in others.tolist()])
 
     return frames.mapInArrow(scan, T.StructType([*frames.drop("image").schema, *from_arrow_schema(_FINDINGS)]))
 
 
 def unreadable_frames(findings: DataFrame) -> DataFrame:
     """The frames that :func:`scan_frames` could not decode, with the reason."""
-    return findings.where(F.col("fault").isNotNull()).select("video_path", "frame_idx", "fault")
+    return findings.where(F.col("fault").isNotNull()).select("video_path", "frame_idx", "fault").distinct()
 
 
 def placed_boxes(findings: DataFrame) -> DataFrame:
@@ -121,7 +116,7 @@ def placed_boxes(findings: DataFrame) -> DataFrame:
     ``detection_id`` is unique within a video and rises by frame, then by the corners.
     """
     corners = {corner: F.col(corner) * F.col("frame_width") / F.col("image_width") for corner in CORNERS}
-    boxes = findings.where(F.col("fault").isNull()).withColumns(corners)
+    boxes = findings.where(F.col("box_idx").isNotNull()).withColumns(corners)
     return boxes.withColumn("detection_id", F.shiftleft("frame_idx", _BOX_BITS) + F.col("box_idx"))
 
 

@@ -23,16 +23,17 @@ from lanewatch.vision.linking import TrackerSettings, apply_life_cycle, link_det
 
 BLOCK_FRAMES = 1_024
 
-MOTION_STATE = "x_velocity double, y_velocity double, coasting_frames long"
-_CARRIED = ("video_path", "detection_id", "frame_idx", "class_id", "confidence")
-_LINKED = f"""
-    video_path string, detection_id long, frame_idx long, class_id int, confidence double,
-    x_center double, y_center double, width double, height double, {MOTION_STATE},
-    piece long, opens boolean, continues long, bridges boolean, confirming_frame long
+_CARRIED = ("detection_id", "frame_idx", "class_id", "confidence")
+# The columns of :func:`link_block`.
+LINKED = """
+    detection_id long, frame_idx long, class_id int, confidence double,
+    x_center double, y_center double, width double, height double,
+    x_velocity double, y_velocity double, coasting_frames long,
+    piece long, opens boolean, continues long, bridges boolean, confirming_frame long, last_frame long
 """
 
 
-def centred_boxes(boxes: DataFrame) -> DataFrame:
+def _centred_boxes(boxes: DataFrame) -> DataFrame:
     """Vehicle boxes in the form that the tracker takes: by their centre, and with an ``embedding`` column."""
     embedding = F.col("embedding") if "embedding" in boxes.columns else F.lit(None)
     return boxes.withColumns(
@@ -44,44 +45,56 @@ def centred_boxes(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _link_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int) -> DataFrame:
-    """Group each block's detections into pieces of tracks, named after their last detection.
-
-    The detection that ``opens`` a piece says which piece it ``continues``, if any, whether that link ``bridges`` a
-    gap, and the piece's first ``confirming_frame``. Pieces end at the block's border, and at each bridge that the
-    block alone cannot vouch for.
-    """
-
-    def link_block(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by([("frame_idx", "ascending"), ("detection_id", "ascending")])
-        previous, confirms, motion = link_detections(stretch, settings)
-        ids, frames, own = (stretch[name].to_numpy() for name in ("detection_id", "frame_idx", "own"))
-        certain, _ = apply_life_cycle(frames, np.where(own & own[previous], previous, -1), confirms)
-        itself, never = np.arange(len(ids)), frames[-1] + 1
-        first = follow_to_root(np.where(certain < 0, itself, certain))
-        last, confirming = itself.copy(), np.full(len(ids), never)
-        np.maximum.at(last, first, itself)
-        np.minimum.at(confirming, first[confirms], frames[confirms])
-        pieces = {
-            "piece": ids[last[first]],
-            "opens": first == itself,
-            "continues": pa.array(ids[previous], mask=previous < 0),
-            "bridges": frames - frames[previous] > 1,
-            "confirming_frame": pa.array(confirming, mask=confirming == never),
-        }
-        return pa.table({name: stretch[name] for name in _CARRIED} | motion | pieces).filter(own)
-
+def in_overlapping_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int, *others: str) -> DataFrame:
+    """Each vehicle box in every ``block`` of its video that needs it for linking, and whether that is its ``own``."""
     frame = F.col("frame_idx")
     needed_by = F.sequence(
         F.floor((frame - settings.max_gap) / block_frames), F.floor((frame + settings.look_back) / block_frames)
     )
     return (
-        centred_boxes(boxes)
-        .select(F.explode(needed_by).alias("block"), *_CARRIED, *BOX, "embedding")
+        _centred_boxes(boxes)
+        .select(F.explode(needed_by).alias("block"), "video_path", *_CARRIED, *BOX, "embedding", *others)
         .withColumn("own", F.col("block") == F.floor(frame / block_frames))
+    )
+
+
+def link_block(stretch: pa.Table, settings: TrackerSettings) -> pa.Table:
+    """Group a block's ``own`` detections into pieces of tracks, named after their last detection.
+
+    The detection that ``opens`` a piece says which piece it ``continues``, if any, whether that link ``bridges`` a
+    gap, and the piece's first ``confirming_frame`` and its ``last_frame``. Pieces end at the block's border, and at
+    each bridge that the block alone cannot vouch for.
+    """
+    stretch = stretch.sort_by([("frame_idx", "ascending"), ("detection_id", "ascending")])
+    previous, confirms, motion = link_detections(stretch, settings)
+    ids, frames, own = (stretch[name].to_numpy() for name in ("detection_id", "frame_idx", "own"))
+    certain, _ = apply_life_cycle(frames, np.where(own & own[previous], previous, -1), confirms)
+    itself, never = np.arange(len(ids)), frames[-1] + 1
+    first = follow_to_root(np.where(certain < 0, itself, certain))
+    last, confirming = itself.copy(), np.full(len(ids), never)
+    np.maximum.at(last, first, itself)
+    np.minimum.at(confirming, first[confirms], frames[confirms])
+    pieces = {
+        "piece": ids[last[first]],
+        "opens": first == itself,
+        "continues": pa.array(ids[previous], mask=previous < 0),
+        "bridges": frames - frames[previous] > 1,
+        "confirming_frame": pa.array(confirming, mask=confirming == never),
+        "last_frame": frames[last[first]],
+    }
+    return pa.table({name: stretch[name] for name in _CARRIED} | motion | pieces).filter(own)
+
+
+def _link_blocks(boxes: DataFrame, settings: TrackerSettings, block_frames: int) -> DataFrame:
+    def link(stretch: pa.Table) -> pa.Table:
+        linked = link_block(stretch, settings)
+        return linked.append_column("video_path", stretch["video_path"][: len(linked)])
+
+    return (
+        in_overlapping_blocks(boxes, settings, block_frames)
         .repartition(task_count(boxes.sparkSession), "block", "video_path")
         .groupBy("block", "video_path")
-        .applyInArrow(link_block, _LINKED)
+        .applyInArrow(link, f"{LINKED}, video_path string")
     )
 
 
@@ -112,7 +125,7 @@ def associate_tracks(
         *piece, confirming, F.max("track_id").over(same_chain.orderBy(frame)).alias("track_id")
     )
     return (
-        linked.drop("opens", "continues", "bridges", "confirming_frame")
+        linked.drop("opens", "continues", "bridges", "confirming_frame", "last_frame")
         .join(numbers, piece)
         .withColumn("is_confirmed", F.coalesce(confirming <= frame, F.lit(False)))
         .drop("piece", "confirming_frame")

@@ -1,37 +1,50 @@
-"""Stage 1: from frames or stored detections to vehicle tracks."""
+"""Stage 1: from frames or stored detections to vehicle tracks.
 
-from collections.abc import Collection, Iterator
+These are the longest jobs, so both halves commit as they go: detection by groups of frame files, and tracking by groups
+of videos. A run that was stopped carries on with the unfinished groups, and one that got to its end is not reused.
+"""
+
+import math
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.operators import track_reports
 from lanewatch.operators.calibration import unusable_cameras
 from lanewatch.operators.detection import VEHICLE_CLASSES, placed_boxes, scan_frames, unreadable_frames, vehicle_boxes
+from lanewatch.operators.joins import join_lookup, narrowed_to
 from lanewatch.operators.ordered import with_rank
-from lanewatch.operators.recordings import frame_clock, is_readable, unreadable_videos
+from lanewatch.operators.recordings import frame_seconds, in_video, unreadable_videos
 from lanewatch.operators.tracking import associate_tracks, classified_track_records, confirmed_tracks, track_records
-from lanewatch.plans.receipts import Receipt, fingerprint
-from lanewatch.schemas import CORNERS
-from lanewatch.session import over_all_cores
+from lanewatch.plans.manifest import Manifest
+from lanewatch.plans.receipts import Receipt, fingerprint, resumable
+from lanewatch.schemas import CORNERS, TRACKS
+from lanewatch.session import estimated_bytes, over_all_cores
 from lanewatch.sources.readers import read_camera_config, read_detections, read_frames, read_videos
-from lanewatch.sources.writers import store, write_by_camera, write_table
-from lanewatch.storage import intermediates, materialize
+from lanewatch.sources.writers import store, write_by_camera, write_in_groups, write_table
+from lanewatch.storage import intermediates, matching, materialize
 from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 
-VIDEOS_PER_COMMIT = 20_000
+# Enough input to keep a large cluster busy, and what a stop costs at most.
+BYTES_PER_COMMIT = 2**39
 
 _DETECTED = ("detection_id", "video_path", "frame_idx", "time_sec", *CORNERS, "class_id", "confidence", "embedding")
 _TRACK_ORDER = ("video_path", "frame_idx", "track_id")
 
 
-def _video_groups(catalogue: DataFrame, size: int) -> list[Row]:
-    """The first and last path of each group of readable videos. Ranges let a scan skip the other groups' files."""
-    ranked = with_rank(catalogue.where(is_readable()).select("video_path"), "number", [], ["video_path"])
-    groups = ranked.groupBy(F.ceil(F.col("number") / size).alias("group")).agg(F.min("video_path"), F.max("video_path"))
-    return sorted(groups.drop("group").collect())
+def _findings(
+    catalogue: DataFrame, perception: Perception, class_ids: Collection[int] | None, pictures: DataFrame
+) -> DataFrame:
+    """The boxes and faults of some frames. A row outside any readable video is not decoded, and has no ``time_sec``."""
+    videos = narrowed_to(catalogue, pictures, "video_path")
+    listed = join_lookup(over_all_cores(pictures, "video_path", "frame_idx"), videos, "video_path", "left")
+    usable = {"image": F.when(in_video(), F.col("image")), "time_sec": F.when(in_video(), frame_seconds())}
+    frames = listed.withColumns(usable).select("video_path", "frame_idx", "frame_width", *usable)
+    return scan_frames(frames, perception, class_ids).dropna(how="all", subset=["box_idx", "fault"])
 
 
 @contextmanager
@@ -40,31 +53,33 @@ def _detected(
     frames: str,
     videos: str,
     output: str,
-    size: int,
+    bytes_per_commit: int,
     perception: Perception,
     class_ids: Collection[int] | None,
-) -> Iterator[DataFrame]:
-    """The stored detections. Finished groups of videos are reused until a run gets to the end of the block."""
+    finish: Callable[[DataFrame], DataFrame] = lambda boxes: boxes,
+) -> Iterator[tuple[DataFrame, str]]:
+    """The stored detections, and an id that stays the same for as long as they are reused."""
     perception.check()
-    pictures, catalogue = read_frames(spark, frames), read_videos(spark, videos)
-    origin, folders, receipts = fingerprint(spark, [frames, videos]), [], []
-    for number, paths in enumerate(_video_groups(catalogue, size) or [("", "")]):
-        folders.append(f"{output}/_findings/{number}")
-        receipts.append(receipt := Receipt(spark, f"{folders[-1]}.receipt", origin, *paths, perception, class_ids))
-        if not receipt.run_id():
-            receipt.void()
-            in_group = F.col("video_path").between(*paths)
-            spread = over_all_cores(pictures.where(in_group), "video_path", "frame_idx")
-            timed = frame_clock(spread, materialize(catalogue.where(in_group)))
-            findings = scan_frames(timed.select(*pictures.columns, "time_sec", "frame_width"), perception, class_ids)
-            write_table(findings.dropDuplicates(["frame_idx", "box_idx", "video_path"]), folders[-1])
-            receipt.issue()
-    findings = spark.read.parquet(*folders)
-    write_table(unreadable_frames(findings), f"{output}/unreadable_frames", "csv")
-    write_table(unreadable_videos(pictures, catalogue), f"{output}/unreadable_videos", "csv")
-    yield store(placed_boxes(findings).select(*_DETECTED), f"{output}/detections")
-    for receipt in receipts:
-        receipt.void()
+    pictures, catalogue, folder = read_frames(spark, frames), read_videos(spark, videos), f"{output}/_findings"
+    scan = partial(_findings, catalogue, perception, class_ids)
+    with resumable(spark, folder, fingerprint(spark, [videos]), perception, class_ids) as run_id:
+        commits = Manifest(spark, folder, run_id).work_through(frames, pictures, scan, bytes_per_commit)
+        findings = spark.read.schema(scan(pictures.limit(0)).schema).parquet(*commits)
+        boxes = placed_boxes(findings).dropDuplicates(["detection_id", "video_path"]).select(*_DETECTED)
+        is_timed = F.col("time_sec").isNotNull()
+
+        def assemble() -> None:
+            write_table(unreadable_frames(findings.where(is_timed)), f"{output}/unreadable_frames", "csv")
+            write_table(unreadable_videos(findings.where(~is_timed), catalogue), f"{output}/unreadable_videos", "csv")
+            write_table(finish(boxes), f"{output}/detections")
+
+        assembly_id = Receipt(spark, f"{folder}/_ASSEMBLED", run_id, commits).ensure(assemble)
+        yield spark.read.schema(boxes.schema).parquet(f"{output}/detections"), assembly_id
+
+
+def _numbered_across_videos(boxes: DataFrame) -> DataFrame:
+    ranked = with_rank(boxes, "number", [], ["video_path", "detection_id"])
+    return ranked.withColumn("detection_id", F.col("number")).drop("number")
 
 
 @intermediates()
@@ -75,24 +90,52 @@ def detect_objects(
     output: str,
     perception: Perception = Perception(),
     class_ids: Collection[int] | None = None,
-    videos_per_commit: int = VIDEOS_PER_COMMIT,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Run a detector, and an embedder if there is one, over every frame that lies within a readable video.
 
-    Writes ``detections`` (without the images), ``unreadable_frames`` and ``unreadable_videos``. Videos are finished in
-    groups, and a run that was stopped carries on after the last finished group.
+    Writes ``detections``, without the images and numbered by video, frame and corners, and ``unreadable_frames`` and
+    ``unreadable_videos``. Each frame file is read once, however videos are spread over the files. A run that was
+    stopped skips the files that it had finished.
     """
-    with _detected(spark, frames, videos, output, videos_per_commit, perception, class_ids) as detections:
+    settings = bytes_per_commit, perception, class_ids, _numbered_across_videos
+    with _detected(spark, frames, videos, output, *settings) as (detections, _):
         return detections
 
 
+def _video_groups(detections: DataFrame, folder: str, run_id: str, count: int) -> list[DataFrame]:
+    """The detections in up to ``count`` tables of whole videos, divided in one pass."""
+    if count <= 1:
+        return [detections]
+    spark, group = detections.sparkSession, F.pmod(F.xxhash64("video_path"), count)
+    Receipt(spark, f"{folder}/_DIVIDED", run_id).ensure(partial(write_in_groups, detections, f"{folder}/boxes", group))
+    reader = spark.read.schema(detections.schema)
+    return [reader.parquet(path) for path in matching(spark, f"{folder}/boxes/group=*")]
+
+
 def _follow_vehicles(
-    detections: DataFrame, catalogue: DataFrame, output: str, tracker: TrackerSettings, file_format: str
+    detections: DataFrame,
+    origin: object,
+    catalogue: DataFrame,
+    output: str,
+    tracker: TrackerSettings,
+    file_format: str,
+    bytes_per_commit: int,
 ) -> DataFrame:
-    with intermediates() as keep:
-        states = associate_tracks(vehicle_boxes(detections, catalogue), tracker)
-        tracks = keep(track_records(confirmed_tracks(states), catalogue))
-    write_by_camera(tracks, f"{output}/tracks", _TRACK_ORDER, file_format)
+    spark, folder = detections.sparkSession, f"{output}/_tracking"
+    count = math.ceil(estimated_bytes(detections) / bytes_per_commit)
+
+    @intermediates()
+    def follow(group: DataFrame, path: str) -> None:
+        states = associate_tracks(vehicle_boxes(group, catalogue), tracker)
+        write_table(track_records(confirmed_tracks(states), catalogue), path)
+
+    with resumable(spark, folder, origin, tracker, count) as run_id:
+        groups = {f"{folder}/{n}": group for n, group in enumerate(_video_groups(detections, folder, run_id, count))}
+        for path, group in groups.items():
+            Receipt(spark, f"{path}.receipt", run_id).ensure(partial(follow, group, path))
+        tracks = spark.read.schema(TRACKS).parquet(*groups)
+        write_by_camera(tracks, f"{output}/tracks", _TRACK_ORDER, file_format)
     return tracks
 
 
@@ -103,16 +146,19 @@ def tracks_from_detections(
     output: str,
     tracker: TrackerSettings = TrackerSettings(),
     file_format: str = "csv",
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Turn the boxes of a detector that ran elsewhere into confirmed vehicle tracks.
 
-    Writes ``tracks`` per camera and ``unreadable_videos``.
+    Writes ``tracks`` per camera and ``unreadable_videos``. A run that was stopped repeats only unfinished videos.
     """
     boxes, catalogue = read_detections(spark, detections), read_videos(spark, videos)
     write_table(unreadable_videos(boxes, catalogue), f"{output}/unreadable_videos", "csv")
-    return _follow_vehicles(boxes, catalogue, output, tracker, file_format)
+    origin = fingerprint(spark, [detections, videos])
+    return _follow_vehicles(boxes, origin, catalogue, output, tracker, file_format, bytes_per_commit)
 
 
+@intermediates()
 def extract_tracks(
     spark: SparkSession,
     frames: str,
@@ -121,15 +167,15 @@ def extract_tracks(
     perception: Perception = Perception(),
     tracker: TrackerSettings = TrackerSettings(),
     file_format: str = "csv",
-    videos_per_commit: int = VIDEOS_PER_COMMIT,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Detect the vehicles in every frame and follow them. A missing or unreadable frame counts as empty.
 
-    Writes ``tracks`` per camera, and everything that :func:`detect_objects` writes. Detection is by far the larger
-    cost, so a run that was stopped detects no finished group of videos again.
+    Writes ``tracks`` per camera, and everything that :func:`detect_objects` writes, but with detection ids that are
+    unique only within a video. A run that was stopped repeats no finished file and no finished video.
     """
-    with _detected(spark, frames, videos, output, videos_per_commit, perception, VEHICLE_CLASSES) as detections:
-        return _follow_vehicles(detections, read_videos(spark, videos), output, tracker, file_format)
+    with _detected(spark, frames, videos, output, bytes_per_commit, perception, VEHICLE_CLASSES) as detected:
+        return _follow_vehicles(*detected, read_videos(spark, videos), output, tracker, file_format, bytes_per_commit)
 
 
 @intermediates()

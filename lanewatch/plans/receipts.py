@@ -1,7 +1,8 @@
 """Receipts, by which a restarted job knows which of its steps need not run again."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,19 @@ class Receipt:
     def issue(self) -> None:
         """Record that the step has finished."""
         write_text(self._spark, self._path, f"{uuid.uuid4().hex}\n{self._origin}")
+
+    def ensure(self, step: Callable[[], object]) -> str:
+        """Run the step unless it has finished from the same origin, and return the id of the run that finished it."""
+        if not self.run_id():
+            self.void()
+            step()
+            self.issue()
+        return self.run_id()
+
+
+@contextmanager
+def resumable(spark: SparkSession, folder: str, *origin: object) -> Iterator[str]:
+    """The id of a stopped run of the same origin in ``folder``, or else a new one. The run ends with the block."""
+    receipt = Receipt(spark, f"{folder}/_RUN", *origin)
+    yield receipt.ensure(lambda: None)
+    receipt.void()

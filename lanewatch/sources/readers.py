@@ -66,7 +66,7 @@ def read_table(
     """
     name = any_data_file(spark, path)
     if name is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)
     extensions = name.lower().split(".")[1:]
     if "csv" in extensions:
         table = _read_csv(spark, path, schema, keep_others)

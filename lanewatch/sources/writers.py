@@ -35,6 +35,12 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def write_in_groups(table: DataFrame, path: str, group: Column) -> None:
+    """Write Parquet folders named ``group=<value>``, each to be read on its own. A large group gets several tasks."""
+    arranged = table.withColumn("group", group).hint("rebalance", "group")
+    _writer(arranged, path, "parquet").partitionBy("group").save(path)
+
+
 def _camera_folder() -> Column:
     """The camera's id where any file system accepts it as a name, otherwise its digest."""
     camera = F.col("camera_id")

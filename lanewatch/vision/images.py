@@ -26,11 +26,20 @@ def decode_pgm(data: bytes) -> np.ndarray:
     return decode_netpbm(data)
 
 
-def resample(image: np.ndarray, corners: np.ndarray, height: int, width: int) -> np.ndarray:
-    """The part of a picture within ``corners`` (x1, y1, x2, y2), scaled bilinearly to ``height`` by ``width``."""
-    x1, y1, x2, y2 = corners
-    for axis, low, high, size in ((0, y1, y2, height), (1, x1, x2, width)):
-        at = np.clip(low + (np.arange(size) + 0.5) * (high - low) / size - 0.5, 0, image.shape[axis] - 1)
-        share = (at % 1).astype(np.float32).reshape(-1, *[1] * (image.ndim - axis - 1))
-        image = image.take(at.astype(int), axis) * (1 - share) + image.take(np.ceil(at).astype(int), axis) * share
-    return image
+def crop(image: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """The pixels that a box with ``corners`` (x1, y1, x2, y2) touches, or the nearest one if it touches none."""
+    left, top = np.clip(np.floor(corners[:2]), 0, np.subtract(image.shape[1::-1], 1)).astype(int)
+    right, bottom = np.maximum(np.ceil(corners[2:]), (left + 1, top + 1)).astype(int)
+    return image[top:bottom, left:right]
+
+
+def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Scale a picture bilinearly between pixel centres, repeating its edges and rounding halves up."""
+    sums = image.astype(np.int64)
+    # Positions count in steps of 1 / (2 * size) pixels, which keeps every sum whole and so its rounding exact.
+    for axis, size in enumerate((height, width)):
+        steps, pixels = 2 * size, image.shape[axis]
+        low, share = np.divmod(np.clip(np.arange(1, steps, 2) * pixels - size, 0, steps * (pixels - 1)), steps)
+        weight = share.reshape(-1, *[1] * (image.ndim - axis - 1))
+        sums = sums.take(low, axis) * (steps - weight) + sums.take(low + (share > 0), axis) * weight
+    return ((sums + 2 * height * width) // (4 * height * width)).astype(image.dtype)

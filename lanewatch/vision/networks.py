@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewatch.errors import InputError
 from lanewatch.storage import exists, read_bytes
 from lanewatch.vision.detectors import Boxes, BrightBlobs, Perception
-from lanewatch.vision.images import decode_netpbm, decode_pgm, resample
+from lanewatch.vision.images import crop, decode_netpbm, decode_pgm, resize
 from lanewatch.vision.linking import overlap
 
 MAX_NETWORK_BYTES = 512 * 2**20
@@ -28,7 +28,11 @@ class _Network:
         options = onnxruntime.SessionOptions()
         # Spark already runs a task on every core.
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(body, options, onnxruntime.get_available_providers())
+        try:
+            self._session = onnxruntime.InferenceSession(body, options, onnxruntime.get_available_providers())
+        # ONNX Runtime's errors have no narrower base class.
+        except Exception as error:
+            raise InputError(f"A network cannot be loaded: {error}") from error
         (source,) = self._session.get_inputs()
         self._input = source.name
         self.batch_size, self._channels, self.height, self.width = (
@@ -51,7 +55,7 @@ class _Network:
 class OnnxDetector:
     """A single-shot detector. For each candidate its output has centre x, centre y, width, height and class scores.
 
-    The output's axes are picture, value and candidate. Candidates below ``min_confidence`` are background, and of
+    The output's axes are picture, value and candidate. Candidates up to ``min_confidence`` are background, and of
     two boxes of one class that overlap by more than ``max_overlap`` only the more confident one is an object.
     Pictures are fitted into the network's input size if it has one, and otherwise go in as they are.
     """
@@ -80,13 +84,13 @@ class OnnxDetector:
             return picture
         height, width = round(rows * scale), round(columns * scale)
         canvas = np.full((*size, *picture.shape[2:]), _LETTERBOX_GREY, np.float32)
-        canvas[:height, :width] = resample(picture, np.array([0, 0, columns, rows]), height, width)
+        canvas[:height, :width] = resize(picture, height, width)
         return canvas
 
     def _objects(self, picture: int, candidates: np.ndarray) -> Boxes:
+        candidates = candidates[candidates[:, 4:].max(1) > self._min_confidence].astype(float)
         boxes, class_id, confidence = candidates[:, :4], candidates[:, 4:].argmax(1), candidates[:, 4:].max(1)
-        left = np.flatnonzero(confidence >= self._min_confidence)
-        left = left[np.argsort(-confidence[left], kind="stable")]
+        left = np.argsort(-confidence, kind="stable")
         kept = []
         while len(left):
             best, left = left[0], left[1:]
@@ -106,10 +110,10 @@ class OnnxEmbedder:
     def __call__(self, pictures: np.ndarray, boxes: Boxes) -> np.ndarray:
         network = self._network
 
-        def crop(n: int) -> np.ndarray:
-            return resample(pictures[boxes.picture[n]], boxes.corners[n], network.height, network.width)
+        def look(n: int) -> np.ndarray:
+            return resize(crop(pictures[boxes.picture[n]], boxes.corners[n]), network.height, network.width)
 
-        vectors = [network.run([crop(n) for n in batch]) for batch in network.batches(len(boxes.picture))]
+        vectors = [network.run([look(n) for n in batch]) for batch in network.batches(len(boxes.picture))]
         return np.concatenate(vectors).reshape(len(boxes.picture), -1)
 
 

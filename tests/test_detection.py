@@ -1,13 +1,17 @@
+import math
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import onnxruntime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from lanewatch import cli
+from lanewatch.errors import InputError
 from lanewatch.plans.footage import detect_objects
 from lanewatch.queries import footage
 from lanewatch.schemas import FRAMES, VIDEOS
@@ -15,7 +19,7 @@ from lanewatch.vision.detectors import Boxes, BrightBlobs, BrightnessHistogram,
 from lanewatch.vision.networks import onnx_perception
 from tests.odd_tables import START, write_rows
 from tests.onnx_models import write_grid_detector, write_quadrant_embedder
-from tests.support import assert_same_rows, csv_rows, run_sql
+from tests.support import assert_same_rows, csv_rows, records_of, run_sql
 
 GREYS = [0, 127, 128, 250, 255]
 
@@ -47,23 +51,66 @@ def test_blobs_equal_a_flood_fill(pictures):
     assert sorted((n, *corners, class_id, confidence) for n, corners, class_id, confidence in found) == sorted(expected)
 
 
-def test_detections_of_the_sample_frames_equal_a_flood_fill(spark, sample_dir):
+def readable_frames(data_dir: str):
+    """The key and time of each frame that counts, its picture, and how many video pixels one of the picture's is."""
     frames = run_sql(
-        sample_dir,
+        data_dir,
         """SELECT DISTINCT video_path, frame_idx, frame_idx / fps, frame_width, image
         FROM frames JOIN videos USING (video_path)
         WHERE fps > 0 AND frame_width > 0 AND frame_idx BETWEEN 1 AND frame_count AND image IS NOT NULL""",
     )
-    expected = []
     for *frame, frame_width, image in zip(*frames.to_pydict().values()):
         _, size, _, pixels = image.split(b"\n", 3)
         width, height = map(int, size.split())
         if len(pixels) == width * height:
-            for *corners, class_id, confidence in flood_fill(np.frombuffer(pixels, np.uint8).reshape(height, width)):
-                expected.append((*frame, *(corner * frame_width / width for corner in corners), class_id, confidence))
+            yield frame, np.frombuffer(pixels, np.uint8).reshape(height, width), frame_width / width
+
+
+def test_detections_of_the_sample_frames_equal_a_flood_fill(spark, sample_dir):
+    expected = [
+        (*frame, *(corner * scale for corner in corners), class_id, confidence)
+        for frame, picture, scale in readable_frames(sample_dir)
+        for *corners, class_id, confidence in flood_fill(picture)
+    ]
     assert_same_rows(footage.detect_objects(spark, sample_dir), expected)
 
 
+def plain_overlap(a: tuple, b: tuple) -> float:
+    shared = math.prod(max(min(a[n + 2], b[n + 2]) - max(a[n], b[n]), 0) for n in (0, 1))
+    return shared / (sum((box[2] - box[0]) * (box[3] - box[1]) for box in (a, b)) - shared)
+
+
+def plain_thumbnail(pixels: np.ndarray) -> np.ndarray:
+    """Eight by eight bytes, each the mean of the four pixels around its centre, weighted by their nearness."""
+    thumbnail = np.zeros((8, 8))
+    for place in np.ndindex(8, 8):
+        y, x = (min(max((n + 0.5) * size / 8 - 0.5, 0), size - 1) for n, size in zip(place, pixels.shape))
+        around = product(*({math.floor(at), math.ceil(at)} for at in (y, x)))
+        thumbnail[place] = sum(int(pixels[r, c]) * (1 - abs(y - r)) * (1 - abs(x - c)) for r, c in around)
+    return np.floor(thumbnail + 0.5)
+
+
+def test_the_stored_networks_give_what_they_give_one_picture_and_box_at_a_time(spark, small_dir):
+    networks = {row["role"]: onnxruntime.InferenceSession(row["body"]) for row in records_of(small_dir, "networks")}
+
+    def run(role: str, picture: np.ndarray) -> np.ndarray:
+        return networks[role].run(None, {"images": (np.stack([[picture] * 3]) / 255).astype(np.float32)})[0][0]
+
+    expected = []
+    for frame, picture, scale in readable_frames(small_dir):
+        candidates, kept = run("detector", picture).T, []
+        likely = candidates[candidates[:, 4:].max(axis=1) > 0.25].tolist()
+        for x, y, width, height, *scores in sorted(likely, key=lambda candidate: -max(candidate[4:])):
+            box = x - width / 2, y - height / 2, x + width / 2, y + height / 2, scores.index(max(scores)), max(scores)
+            kept += [box] * all(other[4] != box[4] or plain_overlap(box, other) <= 0.7 for other in kept)
+        for x1, y1, x2, y2, *rating in (box for box in kept if box[4] in (2, 3, 5, 7)):
+            look = run("appearance", plain_thumbnail(picture[int(y1) : math.ceil(y2), int(x1) : math.ceil(x2)]))
+            expected.append((*frame, *(scale * corner for corner in (x1, y1, x2, y2)), *rating, look.tolist()))
+    found = footage.detect_and_embed_vehicles(spark, small_dir)
+    assert_same_rows(found.drop("detection_id"), expected, tolerance=1e-5)
+    assert found.select("detection_id").distinct().count() == len(expected) > 100
+
+
 def test_every_vehicle_gets_an_embedding(spark, small_dir):
     embedded = footage.detect_and_embed_vehicles(spark, small_dir, Perception(make_embedder=BrightnessHistogram))
     vehicles = footage.detect_objects(spark, small_dir).where("class_id IN (2, 3, 5, 7)")
@@ -138,6 +185,12 @@ def test_the_command_line_takes_a_decoder(spark, inputs, tmp_path):
         assert len(csv_rows(Path(inputs[2], "unreadable_frames"))) == unreadable
 
 
+def test_a_network_that_cannot_be_loaded_stops_the_job(spark, inputs, tmp_path):
+    (tmp_path / "cut.onnx").write_bytes(b"a made-up, broken file")
+    with pytest.raises(InputError, match="cannot be loaded"):
+        detect_objects(spark, *inputs, onnx_perception(spark, f"{tmp_path}/cut.onnx"))
+
+
 def test_onnx_networks_detect_and_embed(spark, inputs, tmp_path):
     networks = write_grid_detector(tmp_path / "grid.onnx"), write_quadrant_embedder(tmp_path / "quadrants.onnx")
     found = detect_objects(spark, *inputs, onnx_perception(spark, *networks))
