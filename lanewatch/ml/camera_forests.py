@@ -1,24 +1,21 @@
 """Fit a forest for every camera, each exactly as one would be fitted to that camera's rows alone."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewatch.ml.admission import Fit, run_within_budget
 from lanewatch.ml.forest import Forest
 from lanewatch.ml.splits import SEED, TEST_SHARE, label_counts, stratified_split
-from lanewatch.ml.training import ForestSettings, as_examples, grow_trees, read_trees
+from lanewatch.ml.training import ForestSettings, as_examples, planned_fits, read_trees
 from lanewatch.operators.features import select_features
 from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import FOREST_NODES, extended
 from lanewatch.storage import intermediates, materialize, scratch_folder
 
-# Each of these holds its growing trees in the submitting process.
-CONCURRENT_CAMERAS = 8
-
 _NODES = extended(FOREST_NODES, gain=T.DoubleType(), camera_id=T.StringType())
 
 
@@ -27,7 +24,8 @@ def fit_camera_forests(
 ) -> Forest:
     """Fit a forest to the labelled windows of each camera that has both labels. No camera affects another's model.
 
-    The rows are divided by camera once, so each fit reads only its own. Several fits run at a time, largest first.
+    The rows are divided by camera once, so each fit reads only its own. Fits start largest first, as many at a time as
+    ``fit_memory_mb`` allows, and their trees leave the driver as soon as they are grown.
     """
     spark, name = training.sparkSession, F.md5("camera_id").alias("folder")
     with intermediates() as keep:
@@ -36,14 +34,14 @@ def fit_camera_forests(
         counts = label_counts(training, ["camera_id"]).where(F.least("negatives", "positives") > 0)
         cameras = materialize(counts.select("*", name))
 
-        @inheritable_thread_target(spark)
-        def fit(camera: Row) -> None:
+        def fits_of(camera: Row) -> list[Fit]:
             own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/folder={camera.folder}")
-            grow_trees(own, (camera.negatives, camera.positives), features, settings, f"{folder}/trees/{camera.folder}")
+            trees = f"{folder}/trees/{camera.folder}"
+            return planned_fits(own, (camera.negatives, camera.positives), features, settings, trees)
 
-        with ThreadPoolExecutor(CONCURRENT_CAMERAS) as pool:
-            fitted = list(pool.map(fit, cameras.orderBy(F.desc("windows")).collect()))
-        if fitted:
+        largest_first = cameras.orderBy(F.desc("windows")).toLocalIterator()
+        run_within_budget(spark, chain.from_iterable(map(fits_of, largest_first)), settings.fit_memory_mb)
+        if not cameras.isEmpty():
             nodes = join_lookup(read_trees(spark, f"{folder}/trees/*", features), cameras, "folder")
         else:
             nodes = spark.createDataFrame([], _NODES)

@@ -2,21 +2,21 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError
+from lanewatch.ml.admission import Fit, run_within_budget
 from lanewatch.ml.forest import Forest
 from lanewatch.ml.splits import SEED, TEST_SHARE, require_both_labels, stratified_sample, stratified_split
 from lanewatch.operators.features import feature_array, select_features
 from lanewatch.schemas import LABEL, WINDOW
-from lanewatch.storage import cached, materialize, scratch_folder
+from lanewatch.storage import materialize, scratch_folder
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
@@ -24,8 +24,13 @@ MAX_DEPTH = 30
 # small fits side by side fill each other's pauses, and bagged trees are independent, so they add up to one forest.
 ROWS_TIMES_TREES_PER_FIT = 1_000_000
 MAX_FITS = 8
+# What a fit holds on the driver: a fixed part, and its nodes, which grow with its rows and trees.
+FIT_BASE_MB = 16
+BYTES_PER_ROW_AND_TREE = 200
 # Every task reports statistics for every open node, so small tasks cost more than they save.
 ROWS_PER_TASK = 50_000
+# With fewer rows, walking down the trees again at every level costs less than keeping each row's place in them.
+MIN_ROWS_TO_CACHE_NODES = 5_000
 # A node's id holds its tree in the upper bits.
 NODE_BITS = 32
 # Weights are snapped to this grid. Their sums are then exact, whatever order the tasks finish in.
@@ -41,6 +46,8 @@ class ForestSettings:
     # Fully grown trees grow with their training rows, and MLlib holds them in one process. Of more rows than this,
     # a seeded, stratified sample of this size is trained on. Held-out rows are all scored either way.
     max_training_rows: int = 100_000
+    # What all running fits together may hold on the driver; by default half of its heap. It changes no result.
+    fit_memory_mb: int | None = None
 
     def __post_init__(self):
         if self.trees < 1 or self.max_training_rows < 2:
@@ -53,7 +60,7 @@ def features_per_split(features: Sequence[str]) -> int:
 
 
 def read_trees(spark: SparkSession, folders: str, features: Sequence[str]) -> DataFrame:
-    """The nodes that :func:`grow_trees` left in the folders that match a pattern, with each one's ``folder`` name."""
+    """The nodes that :func:`planned_fits` left in the folders that match a pattern, with each one's ``folder``."""
     saved = spark.read.parquet(f"{folders}/*/data")
     node, path = F.col("nodeData"), F.split("_metadata.file_path", "/")
     tree = F.col("treeID") + F.element_at(path, -3).cast("long")
@@ -84,36 +91,38 @@ def as_examples(training: DataFrame, features: Sequence[str]) -> DataFrame:
     return training.select(*WINDOW, LABEL, array_to_vector(feature_array(features)).alias("features"))
 
 
-def grow_trees(
+def planned_fits(
     examples: DataFrame, counts: tuple[int, int], features: Sequence[str], settings: ForestSettings, folder: str
-) -> None:
-    """Fit a forest to examples, of which ``counts`` are safe and risky, and save its trees in ``folder``."""
-    spark = examples.sparkSession
+) -> list[Fit]:
+    """The fits that together grow a forest on examples, of which ``counts`` are safe and risky, into ``folder``."""
     examples, counts = stratified_sample(examples, counts, settings.max_training_rows, settings.seed)
     rows = sum(counts)
     safe, risky = (round(rows / (2 * count) / _WEIGHT_GRID) * _WEIGHT_GRID for count in counts)
     # MLlib seeds each partition, so their number and content must follow from the rows alone.
     arranged = examples.repartition(math.ceil(rows / ROWS_PER_TASK), *WINDOW).sortWithinPartitions(*WINDOW)
-    weighted = arranged.select("features", LABEL, F.when(F.col(LABEL) == 1, risky).otherwise(safe).alias("weight"))
+    # Told how many labels there are, MLlib spares the job that would count them.
+    label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(counts)}})
+    weighted = arranged.select("features", label, F.when(F.col(LABEL) == 1, risky).otherwise(safe).alias("weight"))
     parameters = {
         "maxDepth": MAX_DEPTH,
         "featureSubsetStrategy": str(features_per_split(features)),
         "labelCol": LABEL,
         "weightCol": "weight",
-        "cacheNodeIds": True,
+        "cacheNodeIds": rows >= MIN_ROWS_TO_CACHE_NODES,
     }
     fits = min(math.ceil(rows * settings.trees / ROWS_TIMES_TREES_PER_FIT), MAX_FITS)
     trees_per_fit = math.ceil(settings.trees / fits)
 
-    @inheritable_thread_target(spark)
-    def fit_from(first_tree: int) -> None:
-        trees = min(trees_per_fit, settings.trees + 1 - first_tree)
+    def grow(first_tree: int, trees: int) -> None:
         # MLlib adds the partition number to its seed, so the seeds of two fits must lie far apart.
         seed = settings.seed + (first_tree - 1) * 1_000_003
         RandomForestClassifier(numTrees=trees, seed=seed, **parameters).fit(weighted).save(f"{folder}/{first_tree}")
 
-    with cached(weighted), ThreadPoolExecutor(fits) as pool:
-        list(pool.map(fit_from, range(1, settings.trees + 1, trees_per_fit)))
+    def planned(first_tree: int) -> Fit:
+        trees = min(trees_per_fit, settings.trees + 1 - first_tree)
+        return Fit(FIT_BASE_MB + rows * trees * BYTES_PER_ROW_AND_TREE / 2**20, partial(grow, first_tree, trees))
+
+    return list(map(planned, range(1, settings.trees + 1, trees_per_fit)))
 
 
 def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()) -> Forest:
@@ -123,7 +132,8 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSet
     """
     spark = training.sparkSession
     counts, folder = require_both_labels(training, minimum=1), scratch_folder(spark, "trees")
-    grow_trees(as_examples(training, features), counts, features, settings, folder)
+    fits = planned_fits(as_examples(training, features), counts, features, settings, folder)
+    run_within_budget(spark, fits, settings.fit_memory_mb)
     return Forest(read_trees(spark, folder, features).drop("folder"), tuple(features))
 
 
