@@ -4,7 +4,8 @@ Whichever way it was trained, a model is ordinary data: Spark can store, inspect
 a forest for every camera, and no model is too large for that.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,14 @@ class Forest:
 
     ``nodes`` has the columns of ``FOREST_NODES``: a split sends a value at or below its threshold to the left,
     and a leaf has no feature. Forests trained here also have each split's ``gain`` in weighted Gini impurity.
-    With ``keys``, the table holds a separate forest for each value of those columns.
+    With ``keys``, the table holds a separate forest for each value of those columns. A published forest may say
+    from which moment on live services are to rate windows with it.
     """
 
     nodes: DataFrame
     features: tuple[str, ...] = FEATURES
     keys: tuple[str, ...] = ()
+    in_force_from: datetime | None = None
 
 
 def save_model(forest: Forest, path: str) -> None:
@@ -37,23 +40,33 @@ def save_model(forest: Forest, path: str) -> None:
 
     The feature list goes into the table's schema, so nodes and features are committed in one write.
     """
-    nodes = forest.nodes.withMetadata("feature", {"features": list(forest.features), "keys": list(forest.keys)})
+    described = {"features": list(forest.features), "keys": list(forest.keys)}
+    if forest.in_force_from:
+        described["in_force_from"] = forest.in_force_from.astimezone(UTC).isoformat()
+    nodes = forest.nodes.withMetadata("feature", described)
     if "camera_id" in forest.keys:
         write_by_camera(nodes, f"{path}/nodes", ["node_id"])
     else:
         write_table(nodes, f"{path}/nodes")
 
 
-def publish_model(forest: Forest, path: str) -> None:
+def publish_model(forest: Forest, path: str, in_force_from: datetime | None = None) -> None:
     """Add a forest as the next numbered version under ``path``. Readers get the one before until it is complete."""
     begun = matching(forest.nodes.sparkSession, f"{path}/{_VERSION}")
-    save_model(forest, f"{path}/version-{int(begun[-1][-6:]) + 1 if begun else 1:06d}")
+    number = int(begun[-1][-6:]) + 1 if begun else 1
+    save_model(replace(forest, in_force_from=in_force_from), f"{path}/version-{number:06d}")
+
+
+def published_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders of the complete versions under ``path``, by their number."""
+    markers = matching(spark, f"{path}/{_VERSION}/nodes/_SUCCESS")
+    return {int(folder[-6:]): folder for folder in (marker.removesuffix("/nodes/_SUCCESS") for marker in markers)}
 
 
 def load_model(spark: SparkSession, path: str) -> Forest:
     """Open the newest published forest, a saved one, or a plain table of nodes, which has the standard features."""
-    if versions := matching(spark, f"{path}/{_VERSION}/nodes/_SUCCESS"):
-        path = versions[-1].removesuffix("/nodes/_SUCCESS")
+    if versions := published_versions(spark, path):
+        path = versions[max(versions)]
     if exists(spark, f"{path}/nodes"):
         table, usable = f"{path}/nodes", is_complete(spark, f"{path}/nodes")
     else:
@@ -63,7 +76,8 @@ def load_model(spark: SparkSession, path: str) -> Forest:
     nodes = spark.read.parquet(table, recursiveFileLookup=True)
     require_columns(nodes, FOREST_NODES.names, f"the model at {path}")
     saved = nodes.schema["feature"].metadata
-    return Forest(nodes, tuple(saved.get("features", FEATURES)), tuple(saved.get("keys", ())))
+    in_force_from = datetime.fromisoformat(saved["in_force_from"]) if "in_force_from" in saved else None
+    return Forest(nodes, tuple(saved.get("features", FEATURES)), tuple(saved.get("keys", ())), in_force_from)
 
 
 def top_importances(forest: Forest, count: int = 15) -> DataFrame:

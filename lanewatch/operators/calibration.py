@@ -1,6 +1,6 @@
 """Camera calibrations: which are usable, and how newly delivered ones replace them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.numeric import any_of, nan_to_null
@@ -57,3 +57,18 @@ def newest_calibrations(parsed_files: DataFrame) -> DataFrame:
         .agg(F.max_by(values, F.struct("saved_at", "file_path")).alias("newest"))
         .select("camera_id", "newest.*")
     )
+
+
+def with_calibration_at_start(rows: DataFrame, camera_config: DataFrame, parsed_files: DataFrame) -> DataFrame:
+    """Add the calibration that each row's camera had at its ``started_at``, leaving out rows without a usable one.
+
+    That is the one of :func:`newest_calibrations` among the files saved by then, whose path is the ``config_file``, or
+    else the one in ``camera_config``.
+    """
+    settings, saved, started = ("camera_id", "roi", *CAMERA_SETTINGS), F.col("saved_at"), F.col("started_at")
+    delivered = parsed_files.where(F.col("status") == "ok").withColumnRenamed("file_path", "config_file")
+    known = delivered.select(*settings, "config_file", saved).unionByName(camera_config.select(*settings), True)
+    replaced = F.lead(saved).over(Window.partitionBy("camera_id").orderBy(saved.asc_nulls_first(), "config_file"))
+    periods = known.withColumn("replaced_at", replaced).where(calibration_status() == "ok")
+    in_force = F.coalesce(saved <= started, F.lit(True)) & F.coalesce(started < F.col("replaced_at"), F.lit(True))
+    return join_lookup(rows, periods, "camera_id").where(in_force).drop("saved_at", "replaced_at")

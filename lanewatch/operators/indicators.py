@@ -20,7 +20,7 @@ from lanewatch.operators.steps import (
     speed_between,
     track_segments,
 )
-from lanewatch.schemas import CAMERA_SETTINGS, MEASURES, RECORDING, TRACK, WINDOW, WINDOW_START
+from lanewatch.schemas import MEASURES, RECORDING, WINDOW, WINDOW_START
 
 FRAME = (*RECORDING, "frame_idx")
 
@@ -46,31 +46,37 @@ def frame_occupancy(kept: DataFrame) -> DataFrame:
     return _occupied_frames(_boxes(track_segments(kept))).select(*FRAME, "time_sec", "occupancy_ratio")
 
 
-def _segment_motion(segments: DataFrame) -> DataFrame:
-    """Reduce each segment to its speed total and crossing flag, then add the step that leads into it."""
+def summarised_segments(segments: DataFrame) -> DataFrame:
+    """Add each segment's ``first`` and ``last`` point, and the speed total and crossing flag of the steps within it."""
     points, speeds = F.col("points"), F.col("speeds")
     following = F.slice(points, 2, F.size(points))
-    summaries = segments.withColumn(
-        "speeds", F.filter(F.zip_with(points, following, speed_between), is_plausible)
-    ).select(
-        *TRACK,
-        *CAMERA_SETTINGS,
-        "segment_sec",
+    return segments.withColumn("speeds", F.filter(F.zip_with(points, following, speed_between), is_plausible)).select(
+        *segments.columns,
         points[0].alias("first"),
         F.element_at(points, -1).alias("last"),
         F.aggregate(speeds, F.lit(0.0), lambda so_far, speed: so_far + speed).alias("speed_sum"),
         F.size(speeds).alias("speed_samples"),
         F.array_contains(F.zip_with(points, following, crosses_between), True).alias("crosses"),
     )
+
+
+def with_entry_step(summaries: DataFrame) -> DataFrame:
+    """Count the step from a summarised segment's ``entry``, the point before it if there is one, as one of its own."""
     entry, first = F.col("entry"), F.col("first")
     speed = speed_between(entry, first)
-    entered = summaries.withColumn("entry", F.lag("last").over(segments_in_order())).withColumns(
+    return summaries.withColumns(
         {
             "speed_sum": F.col("speed_sum") + F.when(is_plausible(speed), speed).otherwise(0.0),
             "speed_samples": F.col("speed_samples") + F.when(is_plausible(speed), 1).otherwise(0),
             "crosses": F.col("crosses") | crosses_between(entry, first),
         }
     )
+
+
+def _segment_motion(segments: DataFrame) -> DataFrame:
+    """Reduce each segment to its speed total and crossing flag, then add the step that leads into it."""
+    summaries = summarised_segments(segments).drop("points")
+    entered = with_entry_step(summaries.withColumn("entry", F.lag("last").over(segments_in_order())))
     first_crossing = F.col("crosses") & (F.count_if("crosses").over(segments_in_order()) == 1)
     return in_windows(entered, "segment_sec").withColumn("crossings", first_crossing.cast("int"))
 

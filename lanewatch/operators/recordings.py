@@ -29,6 +29,11 @@ def frame_seconds() -> Column:
     return F.try_divide("frame_idx", F.when(is_positive("fps"), F.col("fps")))
 
 
+def video_seconds() -> Column:
+    """The length of a catalogue row's video, or null if it is not known."""
+    return F.when(is_positive("fps") & is_positive("frame_count"), F.try_divide("frame_count", "fps"))
+
+
 def frame_clock(rows: DataFrame, videos: DataFrame) -> DataFrame:
     """Add ``time_sec`` and the catalogue's columns to the rows that lie within a readable video."""
     return join_lookup(rows, videos, "video_path").where(in_video()).withColumn("time_sec", frame_seconds())

@@ -3,6 +3,8 @@
 The ROI filter comes first, so a vehicle that leaves the region and returns is paired across the gap.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,22 +43,31 @@ def box_area() -> Column:
     return F.coalesce(nan_to_null(F.col("width") * F.col("height")), F.lit(0.0))
 
 
+def track_points(kept: DataFrame, *others: Column) -> DataFrame:
+    """What the indicators need of the rows of :func:`filter_roi`, and any ``others``."""
+    areas = box_area().alias("box_area"), roi_area(F.col("roi")).alias("roi_area")
+    return kept.select(*TRACK, "frame_idx", "time_sec", "y_center", *CAMERA_SETTINGS, *areas, *others)
+
+
+def segment_start(max_sec: int) -> Column:
+    """The start of a row's segment, which spans at most ``max_sec`` and lies within one window."""
+    return F.greatest(window_start("time_sec", F.col("time_window_sec")), window_start("time_sec", max_sec))
+
+
+def gathered_in_segments(points: DataFrame, keys: Sequence[str] = (), max_sec: int = MAX_SEGMENT_SEC) -> DataFrame:
+    """One row per segment of :func:`track_points` and value of further ``keys``, with distinct ``points`` in order."""
+    point = F.struct("time_sec", "frame_idx", "y_center", "box_area")
+    segment = *_TRACK_SORT_KEY, segment_start(max_sec).alias("segment_sec"), *CAMERA_SETTINGS, "roi_area"
+    return points.groupBy(*segment, *keys).agg(F.sort_array(F.collect_set(point)).alias("points"))
+
+
 def track_segments(kept: DataFrame) -> DataFrame:
     """Gather the rows of :func:`filter_roi` into one row per track and window, with ``points`` in time order.
 
     This one shuffle does three jobs. Repeated rows collapse before it, the long keys travel once per segment
     and not once per row, and a vehicle that stands for days is spread over many tasks.
     """
-    segment_sec = F.greatest(
-        window_start("time_sec", F.col("time_window_sec")), window_start("time_sec", MAX_SEGMENT_SEC)
-    )
-    point = F.struct("time_sec", "frame_idx", "y_center", box_area().alias("box_area"))
-    return kept.groupBy(
-        *_TRACK_SORT_KEY,
-        segment_sec.alias("segment_sec"),
-        *CAMERA_SETTINGS,
-        roi_area(F.col("roi")).alias("roi_area"),
-    ).agg(F.sort_array(F.collect_set(point)).alias("points"))
+    return gathered_in_segments(track_points(kept))
 
 
 def segments_in_order() -> WindowSpec:

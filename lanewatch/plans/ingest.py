@@ -1,10 +1,9 @@
 """Load delivered files into typed tables. What cannot be used goes to ``quarantine`` with its reason."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewatch.schemas import CONFIG_FILES, INBOX_FILES, WINDOW_ORDER
-from lanewatch.sources.calibration_files import parse_calibration_files
+from lanewatch.sources.calibration_files import parse_calibration_files, rejected_calibration_files
 from lanewatch.sources.inbox import (
     ACCIDENT_FILES,
     TIMESERIES_FILES,
@@ -22,8 +21,7 @@ from lanewatch.storage import materialize
 def load_camera_configs(spark: SparkSession, config_files: str, output: str) -> DataFrame:
     """Read calibration JSON files. Writes all ``calibrations`` with their status, and the bad ones' text."""
     files = store(parse_calibration_files(read_table(spark, config_files, CONFIG_FILES)), f"{output}/calibrations")
-    rejected = files.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    write_table(rejected.select("file_path", "camera_id", "reason", "body"), f"{output}/quarantine")
+    write_table(rejected_calibration_files(files), f"{output}/quarantine")
     return files
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,17 @@ def validate_on_unseen_cameras(
     return predictions
 
 
+def publish_forest(spark: SparkSession, model: str, published: str, in_force_from: str | None = None) -> None:
+    """Check a saved forest or a table of nodes, and publish it as the next version for jobs and running services.
+
+    With ``in_force_from``, an ISO timestamp that is UTC unless it names a zone, services rate the windows that start
+    before that moment with the version before.
+    """
+    forest, moment = load_model(spark, model), datetime.fromisoformat(in_force_from) if in_force_from else None
+    make_scorer(forest)
+    publish_model(forest, published, moment and moment.replace(tzinfo=moment.tzinfo or UTC))
+
+
 @intermediates()
 def refresh_service_forest(
     spark: SparkSession,

@@ -39,3 +39,9 @@ def parse_calibration_files(files: DataFrame) -> DataFrame:
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in CALIBRATION.names})
         .drop("parsed")
     )
+
+
+def rejected_calibration_files(parsed_files: DataFrame) -> DataFrame:
+    """The files that cannot be used, each with its ``reason`` and text."""
+    rejected = parsed_files.where(F.col("status") != "ok")
+    return rejected.select("file_path", "camera_id", F.col("status").alias("reason"), "body")

@@ -84,6 +84,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into another folder of the same file system, in one step."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
+@contextmanager
+def drafted(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A new, hidden folder in which to prepare the entry ``name`` of ``folder``. It goes when the block ends.
+
+    If the block succeeds and has made that entry, it is first moved into place, unless ``folder`` already has one.
+    """
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+        if exists(spark, f"{draft}/{name}") and not exists(spark, f"{folder}/{name}"):
+            move(spark, f"{draft}/{name}", folder)
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,7 +1,13 @@
 """The stages as live services on Structured Streaming.
 
-Whether a row is late depends only on the row, never on when a micro-batch happens to start. On-time rows wait in
-the state store until nothing earlier can still arrive and then take effect in time order. So each service gives
-what its batch job gives for the on-time rows, however the feed is cut and however often it is restarted. A row
-whose file arrives only after the row's turn cannot take effect any more; it is set aside, and never dropped.
+A service is a chain of streaming queries, since Spark allows no further state after custom state in one query. Each
+reads what the one before it has stored.
+
+- The **intake** judges arriving rows against the current catalogue, sets aside those that cannot take effect, and
+  keeps the clock. It passes the clock on as *heartbeats*, rows with nothing else, and only those move a watermark.
+- **Waiting state** holds rows, in many small groups, until the clock says that nothing earlier can still come.
+- **Memory** is one small entry per track or recording. It is asked only what came before a summarised piece of rows.
+
+So each service gives what its batch job gives for the on-time rows, however the feed is cut and however often it is
+restarted, and no query brings a busy recording's rows into one task.
 """

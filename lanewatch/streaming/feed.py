@@ -1,6 +1,8 @@
 """Feeds: folders into which Parquet files are delivered in about the order their rows were sent."""
 
 import math
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.session import estimated_bytes
-from lanewatch.storage import intermediates, scratch_folder
+from lanewatch.storage import exists, move
 
 REPLAY_FILE_BYTES = 64 * 2**20
+# A slice is cut into files down to this size if that gives more cores one to read.
+_SMALLEST_FILE_BYTES = 2**20
 END_OF_TIME = "2200-01-01 00:00:00Z"
+# The only column of a heartbeat, which says that all rows sent before that moment have come.
+HEARTBEAT = "heartbeat"
 
 
 @dataclass(frozen=True)
@@ -19,66 +25,81 @@ class Feed:
     """Where a service reads from, at what pace, and how long it waits for and remembers rows."""
 
     path: str
-    # This bounds a micro-batch, and with it the rows that any one key brings to a task.
-    bytes_per_batch: int = 2**30
+    # This bounds a micro-batch.
+    bytes_per_batch: int | None = 2**30
     # For a feed whose files are of bounded size, a number of files can take the place of that bound.
     files_per_batch: int | None = None
     # Results wait this much longer, so that files may overtake each other by this much of their rows' ``sent_at``.
     # A row that still misses its turn is set aside as overdue.
     disorder_sec: int = 10
-    # A recording's state is forgotten this long after its end. By default it is kept for good.
+    # A recording's state is forgotten this long after its end. By default it is kept for good. A service keeps to
+    # whichever of the two it was first started with.
     retention_sec: int | None = None
-    # Stop once the files that are there now have been processed, in place of waiting for more.
+    # Stop once no file is left to process, in place of waiting for more.
     stop_when_drained: bool = False
 
     def open(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The feed as a stream."""
-        files = self.files_per_batch
-        pace = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": self.bytes_per_batch}
-        return spark.readStream.schema(schema).options(**pace).parquet(self.path)
+        files, size = self.files_per_batch, self.bytes_per_batch
+        pace = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": size} if size else {}
+        return spark.readStream.schema(schema).options(**pace).parquet(self.path, recursiveFileLookup=True)
 
-    def with_clock(self, stream: DataFrame) -> DataFrame:
-        """Let ``sent_at`` drive the watermark. That includes heartbeats: rows with a ``sent_at`` and nothing else."""
-        # Filters are not pushed through an observation, so every row reaches the watermark.
-        clocked = stream.withWatermark("sent_at", f"{self.disorder_sec} seconds")
-        return clocked.observe("feed", F.count("video_path").alias("rows"))
+    def deliver_more(self, spark: SparkSession) -> bool:
+        """Deliver files that were held back until the others had been taken in, and say whether there were any."""
+        return False
 
 
-def _last_heartbeat(spark: SparkSession, column: str, kind: T.DataType) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast(kind).alias(column))
+@dataclass(frozen=True, kw_only=True)
+class Replay(Feed):
+    """A feed of recorded rows, whose ``pending`` slices are delivered one by one as a service takes them in."""
+
+    pending: deque[str]
+    before_slice: Callable[[DataFrame], object] | None
+
+    def deliver_more(self, spark: SparkSession) -> bool:
+        if not self.pending:
+            return False
+        if self.before_slice:
+            self.before_slice(spark.read.parquet(self.pending[0], mergeSchema=True))
+        move(spark, self.pending.popleft(), self.path)
+        return True
+
+
+def send_heartbeat(spark: SparkSession, path: str, complete_until: str) -> None:
+    """Tell a feed's services that all rows sent before a timestamp have come, so that a lull delays nothing."""
+    beat = spark.range(1, numPartitions=1).select(F.lit(complete_until).cast("timestamp").alias(HEARTBEAT))
+    beat.write.parquet(path, mode="append")
 
 
 def close_feed(spark: SparkSession, path: str) -> None:
     """Deliver a last heartbeat, from the far future, so that services emit everything they still hold."""
-    _last_heartbeat(spark, "sent_at", T.TimestampType()).write.parquet(path, mode="append")
+    send_heartbeat(spark, path, END_OF_TIME)
 
 
-@intermediates()
 def replay(
-    table: DataFrame, path: str, order: str = "sent_at", batches: int = 3, file_bytes: int = REPLAY_FILE_BYTES
-) -> Feed:
-    """Lay out a stored table's rows, unchanged, as a closed feed in a new folder: for backfills and for rehearsals.
-
-    The rows are cut into at least ``batches`` slices of time, each a micro-batch of files of about ``file_bytes``, and
-    of no more files than there are cores. Slices are delivered one after another, which is what orders them.
+    table: DataFrame,
+    path: str,
+    order: str = "sent_at",
+    batches: int = 3,
+    file_bytes: int = REPLAY_FILE_BYTES,
+    before_slice: Callable[[DataFrame], object] | None = None,
+) -> Replay:
+    """Make a stored table's rows, unchanged, a feed in a new folder: for backfills and for rehearsals.
+
+    The rows are written once, in at least ``batches`` slices of time. Each is a micro-batch of files of up to about
+    ``file_bytes``, and of no more files than there are cores. The last closes the feed. ``before_slice`` is shown each
+    slice just before its delivery, and can deliver whatever else was known by then.
     """
-    spark, files = table.sparkSession, math.ceil(estimated_bytes(table) / file_bytes)
-    files_per_batch = min(max(files // batches, 1), spark.sparkContext.defaultParallelism)
+    spark, size = table.sparkSession, estimated_bytes(table)
+    files = math.ceil(size / file_bytes)
+    wanted_per_batch = max(files, size // _SMALLEST_FILE_BYTES, batches) // batches
+    files_per_batch = min(wanted_per_batch, spark.sparkContext.defaultParallelism)
     batches = max(batches, math.ceil(files / files_per_batch))
     # The hash lets a crowd of rows sent at the same moment be cut into several files.
     ranges = table.repartitionByRange(batches * files_per_batch, order, F.xxhash64(*table.columns))
     sliced = ranges.withColumn("slice", F.floor(F.spark_partition_id() / files_per_batch))
-    staging = f"{scratch_folder(spark, 'replay')}/rows"
-    sliced.write.parquet(staging, partitionBy="slice")
-    staged = spark.read.schema(sliced.schema).parquet(staging)
-    for number in range(batches):
-        rows = staged.where(F.col("slice") == number).drop("slice")
-        if number == batches - 1:
-            heartbeat = _last_heartbeat(spark, order, table.schema[order].dataType)
-            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-        # A blank row for each file keeps the count of files exact, so that no micro-batch reaches into the next slice.
-        blanks = spark.range(files_per_batch).select(F.col("id").cast("int").alias("file"))
-        dealt = rows.withColumn("file", F.pmod(F.hash(*table.columns), files_per_batch))
-        dealt = dealt.unionByName(blanks, allowMissingColumns=True).repartitionById(files_per_batch, "file")
-        dealt.drop("file").write.parquet(path, mode="append")
-    return Feed(path, files_per_batch=files_per_batch, stop_when_drained=True)
+    sliced.write.parquet(f"{path}/_pending", partitionBy="slice")
+    slices = [f"{path}/_pending/slice={number}" for number in range(batches)]
+    close_feed(spark, slices[-1])
+    pending = deque(folder for folder in slices if exists(spark, folder))
+    return Replay(path, bytes_per_batch=None, stop_when_drained=True, pending=pending, before_slice=before_slice)

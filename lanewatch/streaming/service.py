@@ -1,103 +1,217 @@
-"""A running streaming query, and the tables that its micro-batches append to."""
+"""A chain of streaming queries, and the tables that their micro-batches append to."""
 
-import json
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanewatch.errors import InputError
+from lanewatch.operators.joins import narrowed_to
+from lanewatch.schemas import extended
 from lanewatch.session import setting, task_count
-from lanewatch.sources.writers import store
-from lanewatch.storage import intermediates, matching, read_text
-from lanewatch.streaming.feed import Feed
+from lanewatch.sources.readers import read_videos
+from lanewatch.storage import cached, drafted, exists, intermediates, make_folder, matching
+from lanewatch.streaming.feed import HEARTBEAT, Feed
 
-Handler = Callable[["Batch", DataFrame], object]
+Transform = Callable[[DataFrame], DataFrame]
+
+# A query waits for the next one after this many micro-batches, which bounds what that one takes in at a time.
+MAX_BATCHES_AHEAD = 4
+
+# Each applies unless the session has a value of its own. State lies off the heap, and a batch stores only its changes.
+_QUERY_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+    "spark.sql.unionOutputPartitioning": "false",
+    # A micro-batch is cached for too short a time to repay its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+
+def heartbeats(rows: DataFrame) -> DataFrame:
+    """The heartbeats among the rows that a query was passed."""
+    return rows.select(HEARTBEAT).where(F.col(HEARTBEAT).isNotNull())
+
+
+def without_heartbeats(rows: DataFrame) -> DataFrame:
+    """All other rows."""
+    return rows.where(F.col(HEARTBEAT).isNull()).drop(HEARTBEAT)
+
+
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """A micro-batch without rows, from which to learn the columns of what is made of one."""
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One query of a service: a stream with heartbeats, and the batch operations that finish each micro-batch."""
+
+    name: str
+    stream: DataFrame
+    # Transforms, and the names of tables to which the rows are appended as they are at that point.
+    actions: tuple[Transform | str, ...] = ()
+
+    def then(self, transform: Transform) -> "Stage":
+        """This stage with a further operation."""
+        return replace(self, actions=(*self.actions, transform))
+
+    def appended_to(self, table: str) -> "Stage":
+        """This stage, which also appends its rows to one of the service's tables."""
+        return replace(self, actions=(*self.actions, table))
+
+    def finish(self, rows: DataFrame, append: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+        """What the actions make of a micro-batch."""
+        rows = without_heartbeats(rows)
+        for action in self.actions:
+            rows = append(action, rows) if isinstance(action, str) else action(rows)
+        return rows
 
 
 class Service:
-    """A streaming query that writes tables under ``output``. Started again on that folder, it carries on."""
+    """Streaming queries that write tables under ``output``. Started again on that folder, they carry on.
 
-    def __init__(self, spark: SparkSession, feed: Feed, output: str):
-        self.spark, self.feed, self.output = spark, feed, output
-        self.checkpoint = f"{output}/_checkpoint"
-        self.query = None
+    As for any streaming checkpoint, the folder's file system must rename in one step.
+    """
 
-    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> "Service":
-        """Hand each micro-batch to ``handle``. After a stop the last one may be handed over again."""
+    def __init__(self, spark: SparkSession, feed: Feed, output: str, videos: str | None = None):
+        if not exists(spark, f"{output}/_stages") and matching(spark, f"{output}/*/batch=0"):
+            raise InputError(f"{output} holds the tables of a service, but not its checkpoints. Choose another folder")
+        self.spark, self.feed, self.output, self._videos = spark, feed, output, videos
+        self.queries: dict[str, StreamingQuery] = {}
+        self._writers: dict[str, DataStreamWriter] = {}
+
+    def catalogue(self, rows: DataFrame) -> DataFrame:
+        """The catalogue as it is at this moment, or at least its part for the rows of a micro-batch."""
+        return narrowed_to(read_videos(self.spark, self._videos), rows, "video_path")
+
+    def folder(self, stage: str, part: str) -> str:
+        """Where a query keeps its ``checkpoint``, or the ``rows`` that it passes on."""
+        return f"{self.output}/_stages/{stage}/{part}"
+
+    def add(
+        self, name: str, stream: DataFrame, handle: Callable[["Batch", DataFrame], object], mode: str = "append"
+    ) -> "Service":
+        """Add a query that hands each micro-batch to ``handle``. After a stop the last one may be handed over again."""
 
         @intermediates()
         def handle_batch(rows: DataFrame, number: int) -> None:
-            handle(Batch(self, number), rows)
+            handle(Batch(self, name, number), rows)
+
+        self._writers[name] = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+        return self
+
+    def passed_on(self, name: str, schema: T.StructType) -> DataFrame:
+        """What a query passes on, heartbeats included, as a stream for the query that is added next."""
+        make_folder(self.spark, self.folder(name, "rows"))
+        plain = T.StructType([T.StructField(field.name, field.dataType) for field in schema])
+        reader = self.spark.readStream.schema(extended(plain, **{HEARTBEAT: T.TimestampType()}))
+        return reader.parquet(self.folder(name, "rows"), recursiveFileLookup=True)
+
+    def relay(self, stage: Stage) -> DataFrame:
+        """Add a stage that is not the last, and return its finished rows and its heartbeats as a stream."""
+
+        def handle(batch: Batch, rows: DataFrame) -> None:
+            with cached(rows):
+                batch.pass_on(stage.finish(rows, batch.append).unionByName(heartbeats(rows), allowMissingColumns=True))
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-        if self.feed.stop_when_drained:
-            writer = writer.trigger(availableNow=True)
+        self.add(stage.name, stage.stream, handle if stage.actions else Batch.pass_on)
+        return self.passed_on(stage.name, stage.finish(empty_batch(stage.stream), lambda _, rows: rows).schema)
+
+    def end_with(self, stage: Stage) -> "Service":
+        """Add the last stage of the chain."""
+
+        def handle(batch: Batch, rows: DataFrame) -> None:
+            with cached(rows):
+                stage.finish(rows, batch.append)
+
+        return self.add(stage.name, stage.stream, handle)
+
+    def start(self) -> "Service":
+        """Start all queries, each before the one that feeds it."""
         # Adaptive execution cannot resize state, so a query keeps the partition count that it first starts with.
-        with setting(self.spark, "spark.sql.shuffle.partitions", str(task_count(self.spark))):
-            self.query = writer.start(checkpointLocation=self.checkpoint)
+        settings = _QUERY_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with ExitStack() as chosen, ExitStack() as on_failure:
+            on_failure.callback(self.stop)
+            for name, value in settings.items():
+                chosen.enter_context(setting(self.spark, name, value))
+            for name, writer in reversed(self._writers.items()):
+                self.queries = {name: writer.start(checkpointLocation=self.folder(name, "checkpoint"))} | self.queries
+            on_failure.pop_all()
         return self
 
+    def query_after(self, name: str) -> StreamingQuery:
+        """The query that reads what the named one passes on."""
+        names = list(self._writers)
+        return self.queries[names[names.index(name) + 1]]
+
     def read(self, table: str) -> DataFrame:
-        """What the finished micro-batches have appended to a table."""
-        # Spark keeps only the latest entries of its commit log, so this listing stays short.
-        commits = [int(path.rpartition("/")[2]) for path in matching(self.spark, f"{self.checkpoint}/commits/[0-9]*")]
-        rows = self.spark.read.parquet(f"{self.output}/{table}")
-        return rows.where(F.col("batch") <= max(commits, default=-1)).drop("batch")
+        """What has been appended to a table so far."""
+        return self.spark.read.parquet(f"{self.output}/{table}", recursiveFileLookup=True)
+
+    def drain(self) -> "Service":
+        """Block until all that the feed has to deliver for now has gone through every query."""
+        first, *others = self.queries.values()
+        first.processAllAvailable()
+        while first.isActive and self.feed.deliver_more(self.spark):
+            first.processAllAvailable()
+        for query in others:
+            query.processAllAvailable()
+        return self
 
     def wait(self) -> "Service":
-        """Block until the feed is drained, the service is stopped, or it fails."""
+        """Block until the feed is drained, the service is stopped, or a query fails. Then stop all queries."""
         try:
-            while not self.query.awaitTermination(1):
+            if self.feed.stop_when_drained:
+                return self.drain()
+            while not any(query.awaitTermination(1) for query in self.queries.values()):
                 pass
+            return self
         finally:
             self.stop()
-        return self
 
     def stop(self) -> None:
-        """Stop the query. What it has not committed is done again on the next start."""
-        self.query.stop()
+        """Stop the queries. What they have not committed is done again on the next start."""
+        for query in self.queries.values():
+            query.stop()
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of a service. Whatever it writes replaces what an earlier attempt at it wrote."""
+    """One micro-batch of a query. What it writes appears whole, and once: a repeated batch leaves it alone."""
 
     service: Service
+    stage: str
     number: int
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to one of the service's tables, and return the written copy."""
-        return store(rows, f"{self.service.output}/{table}/batch={self.number}")
-
-    def hand_on(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows for the next batch, and return the written copy."""
-        return store(rows, self._hand_over_folder(name, self.number))
-
-    def handed_in(self, name: str) -> DataFrame | None:
-        """What the batch before handed on; None for the first."""
-        return self.service.spark.read.parquet(self._hand_over_folder(name, self.number - 1)) if self.number else None
-
-    @cached_property
-    def clock_ms(self) -> int:
-        """The feed's clock during this batch. All rows that were due before it have left the state."""
-        return self._watermark_ms(self.number)
-
-    @cached_property
-    def previous_clock_ms(self) -> int:
-        """The clock during the batch before."""
-        return self._watermark_ms(max(self.number - 1, 0))
-
-    def passes(self, moment_ms: Column) -> Column:
-        """Whether this is the one batch in which the clock goes past a moment."""
-        return (moment_ms >= self.previous_clock_ms) & (moment_ms < self.clock_ms)
-
-    def _hand_over_folder(self, name: str, number: int) -> str:
-        # Two folders take turns: a repeated batch still finds the one that its predecessor wrote.
-        return f"{self.service.output}/_unfinished/{name}/{number % 2}"
-
-    def _watermark_ms(self, number: int) -> int:
-        # The offset log has it before the batch runs, and keeps it unchanged for a repeat.
-        entry = read_text(self.service.spark, f"{self.service.checkpoint}/offsets/{number}")
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+        folder, name = f"{self.service.output}/{table}", f"batch={self.number}"
+        with drafted(rows.sparkSession, folder, name) as draft:
+            rows.write.parquet(f"{draft}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    def pass_on(self, rows: DataFrame) -> None:
+        """Store rows and heartbeats for the next query, which is not woken for a batch that has neither."""
+        label = _in_listing_order(self.number)
+        with drafted(rows.sparkSession, self.service.folder(self.stage, "rows"), f"batch={label}") as draft:
+            rows.withColumn("batch", F.lit(label)).write.parquet(draft, partitionBy="batch")
+            if self.number and self.number % MAX_BATCHES_AHEAD == 0:
+                self.service.query_after(self.stage).processAllAvailable()
+
+    def passed_on_before(self, schema: str) -> DataFrame:
+        """Some columns of what the batch before this one passed on."""
+        folder = f"{self.service.folder(self.stage, 'rows')}/batch={_in_listing_order(self.number - 1)}"
+        return self.service.spark.read.schema(schema).parquet(folder)
+
+
+def _in_listing_order(number: int) -> str:
+    """A name for a batch such that a listing, however slow, never shows it without those before it."""
+    return f"{number:012d}"

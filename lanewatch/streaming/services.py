@@ -1,164 +1,112 @@
 """Start the live services. Each returns a running :class:`Service`, to be waited for or stopped.
 
-Rows that cannot take effect go to the table ``late_rows``, from where a batch correction can take them. Their
-``reason`` is ``not_on_time`` if they were sent too late or too early, and ``overdue`` if they were sent on time but
-their file came after their turn, as a second delivery of a file also does.
+All of them take up newly listed recordings and newly published forests as they run. Rows that cannot take effect go to
+the table ``late_rows`` with a ``reason``, as :mod:`lanewatch.streaming.intake` describes.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lanewatch import schemas
 from lanewatch.errors import InputError
-from lanewatch.ml.forest import load_model
-from lanewatch.ml.scoring import make_scorer
 from lanewatch.operators import detection
 from lanewatch.operators.alerts import raises_alert
-from lanewatch.operators.calibration import usable_cameras
-from lanewatch.operators.recordings import (
-    TRACK_LATENESS_SEC,
-    WINDOW_LATENESS_SEC,
-    frame_seconds,
-    in_video,
-    with_punctuality,
-    with_window_time,
-)
+from lanewatch.operators.calibration import usable_cameras, with_calibration_at_start
+from lanewatch.operators.joins import join_lookup
+from lanewatch.operators.recordings import in_video, with_window_time
+from lanewatch.operators.steps import filter_roi, in_view
 from lanewatch.operators.tracking import confirmed_tracks, track_records
-from lanewatch.schemas import MEASURES, RATING, RECORDING, SIGNALS, TRACK, WINDOW, WINDOW_START
+from lanewatch.schemas import MEASURES, RATING, SIGNALS, WINDOW
 from lanewatch.sources import inbox
+from lanewatch.sources.calibration_files import parse_calibration_files, rejected_calibration_files
 from lanewatch.sources.keyed_table import KeyedTable
-from lanewatch.sources.readers import read_camera_config, read_videos
+from lanewatch.sources.readers import read_camera_config, read_table
 from lanewatch.storage import cached
-from lanewatch.streaming import operators, windows
+from lanewatch.streaming import history, intake, tracking, windows
 from lanewatch.streaming.feed import Feed
-from lanewatch.streaming.service import Batch, Handler, Service
+from lanewatch.streaming.forests import ServiceForests
+from lanewatch.streaming.service import Batch, Service, Stage, Transform
 from lanewatch.vision.detectors import Perception
 from lanewatch.vision.linking import TrackerSettings
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _RowKind:
-    """What a feed delivers, which moment of its video a row reports, and how long after that it may be sent."""
-
-    schema: T.StructType
-    time_sec: Callable[[], Column]
-    lateness_sec: int = TRACK_LATENESS_SEC
-
+def _checked_calibrations(spark: SparkSession, camera_config: str) -> DataFrame:
+    calibrations = read_camera_config(spark, camera_config)
+    usable = usable_cameras(calibrations).count()
+    if not usable:
+        raise InputError(f"No camera in {camera_config} has a usable calibration")
+    log.info("%d cameras have a usable calibration", usable)
+    return calibrations
 
-_FRAMES = _RowKind(schemas.FRAMES, frame_seconds)
-_DETECTIONS = _RowKind(schemas.DETECTIONS, frame_seconds)
-_TRACKS = _RowKind(schemas.TRACKS, partial(F.col, "time_sec"))
-_WINDOWS = _RowKind(schemas.TIMESERIES, partial(F.col, WINDOW_START), WINDOW_LATENESS_SEC)
 
+def _with_timing(service: Service, rows: DataFrame) -> DataFrame:
+    return join_lookup(rows, service.catalogue(rows).select("video_path", "started_at", "fps"), "video_path")
 
-def _serve(
-    service: Service,
-    kind: _RowKind,
-    videos: DataFrame,
-    operator: Callable[..., DataFrame],
-    handle: Handler,
-    fault: Column | None = None,
-) -> Service:
-    """Start a stateful ``operator`` on the feed's on-time rows, and set the others aside, without their pictures.
 
-    On-time rows are set aside too where ``fault`` gives a reason.
-    """
-    schema = schemas.with_sent_at(kind.schema)
-    keys = [name for name in RECORDING if name in schema.names]
-    delivered = F.struct(*(name for name in schema.names if name not in (*keys, "image")))
+def _tracks(service: Service, boxes: DataFrame, tracker: TrackerSettings) -> Stage:
+    confirmed = tracking.live_track_states(service, boxes, tracker).then(confirmed_tracks)
+    return confirmed.then(lambda rows: track_records(rows, service.catalogue(rows))).appended_to("tracks")
 
-    def judged(stream: DataFrame) -> DataFrame:
-        rows = stream.where(F.col("video_path").isNotNull()).withColumn("delivered", delivered)
-        return with_punctuality(rows, videos, kind.time_sec(), kind.lateness_sec)
 
-    arriving, reason = service.feed.open(service.spark, schema), F.col("reason")
-    on_time = judged(service.feed.with_clock(arriving)).where("on_time")
-    results = operator(on_time, retention_sec=service.feed.retention_sec)
-    results = results.withColumn("reason", F.when(F.col("delivered").isNotNull(), "overdue"))
-    refused = judged(arriving).withColumn("reason", F.when(~F.col("on_time"), "not_on_time").otherwise(fault))
-    refused = refused.where(reason.isNotNull()).select(*keys, "delivered", reason)
+def _admit_in_roi(service: Service, calibrations: DataFrame, prepare: Transform) -> DataFrame:
+    return intake.admit(service, intake.TRACKS, lambda rows: prepare(filter_roi(rows, calibrations)))
 
-    def divide(batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            batch.append("late_rows", rows.where(reason.isNotNull()).select(*keys, "delivered.*", reason).distinct())
-            handle(batch, rows.where(reason.isNull()).drop("delivered", "reason"))
 
-    return service.start(results.unionByName(refused, allowMissingColumns=True), divide)
+def _timeseries(service: Service, calibrations: DataFrame) -> Stage:
+    points = _admit_in_roi(service, calibrations, windows.points_for_windows)
+    return windows.live_timeseries(service, points).appended_to("timeseries")
 
 
-def _checked_calibrations(spark: SparkSession, camera_config: str) -> DataFrame:
-    calibrations = read_camera_config(spark, camera_config)
-    usable = usable_cameras(calibrations).count()
-    if not usable:
-        raise InputError(f"No camera in {camera_config} has a usable calibration")
-    log.info("%d cameras have a usable calibration", usable)
-    return calibrations
+def _rated(service: Service, timeseries: Stage, forests: ServiceForests) -> Stage:
+    features = history.live_window_features(service, timeseries)
+    return features.then(lambda rows: forests.score(with_window_time(rows, service.catalogue(rows))))
 
 
-def _publish(batch: Batch, rated: DataFrame) -> None:
-    batch.append("alerts", batch.append("scores", rated).where(raises_alert()))
+def _published(rated: Stage, columns: Sequence[str]) -> Stage:
+    scores = rated.then(lambda rows: rows.select(*WINDOW, *columns, *RATING)).appended_to("scores")
+    return scores.then(lambda rows: rows.where(raises_alert())).appended_to("alerts")
 
 
 def stream_tracks(
     spark: SparkSession, detections: Feed, videos: str, output: str, tracker: TrackerSettings = TrackerSettings()
 ) -> Service:
     """Follow vehicles as detections arrive. Appends to ``tracks``."""
-    catalogue = read_videos(spark, videos)
-
-    def record(batch: Batch, states: DataFrame) -> None:
-        batch.append("tracks", track_records(confirmed_tracks(states), catalogue))
-
-    follow = partial(operators.live_track_states, settings=tracker)
-    return _serve(Service(spark, detections, output), _DETECTIONS, catalogue, follow, record)
+    service = Service(spark, detections, output, videos)
+    boxes = intake.admit(service, intake.DETECTIONS, partial(tracking.boxes_to_link, settings=tracker))
+    return service.end_with(_tracks(service, boxes, tracker)).start()
 
 
 def stream_track_events(spark: SparkSession, tracks: Feed, videos: str, camera_config: str, output: str) -> Service:
     """Give each track row its speed and flag each vehicle's first crossing. Appends to ``events``."""
-
-    def record(batch: Batch, events: DataFrame) -> None:
-        batch.append("events", events.select(*TRACK, "frame_idx", "time_sec", "speed_mps", "first_crossing"))
-
-    pair = partial(operators.live_track_events, camera_config=read_camera_config(spark, camera_config))
-    return _serve(Service(spark, tracks, output), _TRACKS, read_videos(spark, videos), pair, record)
+    service, calibrations = Service(spark, tracks, output, videos), read_camera_config(spark, camera_config)
+    points = _admit_in_roi(service, calibrations, windows.points_for_events)
+    return service.end_with(windows.live_track_events(service, points).appended_to("events")).start()
 
 
 def stream_timeseries(spark: SparkSession, tracks: Feed, videos: str, camera_config: str, output: str) -> Service:
     """Emit flow, speed and occupancy for each window once it has closed. Appends to ``timeseries``."""
-    catalogue = read_videos(spark, videos)
-
-    def close(batch: Batch, events: DataFrame) -> None:
-        batch.append("timeseries", windows.windows_of_events(batch, events, catalogue))
-
-    pair = partial(operators.live_track_events, camera_config=read_camera_config(spark, camera_config))
-    return _serve(Service(spark, tracks, output), _TRACKS, catalogue, pair, close)
+    service = Service(spark, tracks, output, videos)
+    return service.end_with(_timeseries(service, read_camera_config(spark, camera_config))).start()
 
 
 def stream_rolling_features(spark: SparkSession, timeseries: Feed, videos: str, output: str) -> Service:
     """Add rolling features to each arriving window. Appends to ``features``."""
-
-    def record(batch: Batch, features: DataFrame) -> None:
-        batch.append("features", features)
-
-    service = Service(spark, timeseries, output)
-    return _serve(service, _WINDOWS, read_videos(spark, videos), operators.live_window_features, record)
+    service = Service(spark, timeseries, output, videos)
+    features = history.live_window_features(service, history.arriving_windows(service))
+    return service.end_with(features.appended_to("features")).start()
 
 
 def stream_risk_alerts(spark: SparkSession, timeseries: Feed, videos: str, model: str, output: str) -> Service:
     """Score each arriving window. Appends all to ``scores``, and the Medium and High ones to ``alerts``."""
-    service, score = Service(spark, timeseries, output), make_scorer(load_model(spark, model))
-
-    def rate(batch: Batch, features: DataFrame) -> None:
-        _publish(batch, score(features).select(*WINDOW, *SIGNALS, *RATING))
-
-    return _serve(service, _WINDOWS, read_videos(spark, videos), operators.live_window_features, rate)
+    forests, service = ServiceForests(spark, model), Service(spark, timeseries, output, videos)
+    rated = _rated(service, history.arriving_windows(service), forests)
+    return service.end_with(_published(rated, SIGNALS)).start()
 
 
 def stream_tracks_to_alerts(
@@ -168,16 +116,41 @@ def stream_tracks_to_alerts(
 
     Appends to ``timeseries``, ``scores`` and ``alerts``. The calibration and the model are checked before it starts.
     """
-    calibrations, score = _checked_calibrations(spark, camera_config), make_scorer(load_model(spark, model))
-    catalogue = read_videos(spark, videos)
+    calibrations, forests = _checked_calibrations(spark, camera_config), ServiceForests(spark, model)
+    service = Service(spark, tracks, output, videos)
+    rated = _rated(service, _timeseries(service, calibrations), forests)
+    return service.end_with(_published(rated, ["window_time", *SIGNALS])).start()
+
 
-    def rate(batch: Batch, events: DataFrame) -> None:
-        closed = batch.append("timeseries", windows.windows_of_events(batch, events, catalogue))
-        rated = score(with_window_time(windows.features_of_closed(batch, closed, catalogue), catalogue))
-        _publish(batch, rated.select(*WINDOW, "window_time", *SIGNALS, *RATING))
+def stream_alerts_with_updates(
+    spark: SparkSession, tracks: Feed, videos: str, camera_config: str, config_files: str, model: str, output: str
+) -> Service:
+    """The alerting service for a network that changes: it also takes up the calibration files delivered to a folder.
+
+    A recording keeps the calibration that its camera had when it started, and rows sent before that are set aside.
+    Recordings, files and forests must be delivered before the rows sent after them. Appends to ``timeseries``, to
+    ``scores`` and ``alerts``, which name the ``config_file`` and ``forest_version``, and bad files to ``quarantine``.
+    """
+    calibrations, forests = read_camera_config(spark, camera_config), ServiceForests(spark, model)
+    service = Service(spark, tracks, output, videos)
 
-    pair = partial(operators.live_track_events, camera_config=calibrations)
-    return _serve(Service(spark, tracks, output), _TRACKS, catalogue, pair, rate)
+    def calibrated(rows: DataFrame) -> DataFrame:
+        files = parse_calibration_files(read_table(spark, config_files, schemas.CONFIG_FILES))
+        return with_calibration_at_start(rows, calibrations, files)
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return windows.points_for_windows(calibrated(rows).where(in_view()))
+
+    def refuse_early(rows: DataFrame) -> DataFrame:
+        is_early = F.col("sent_at") < F.col("started_at")
+        return rows.withColumn("reason", F.when(is_early, "not_on_time").otherwise(F.col("reason")))
+
+    points = intake.admit(service, intake.TRACKS, prepare, refuse_early)
+    rated = _rated(service, windows.live_timeseries(service, points).appended_to("timeseries"), forests)
+    rated = rated.then(lambda rows: calibrated(_with_timing(service, rows)))
+    service.end_with(_published(rated, ["window_time", "config_file", "forest_version", *SIGNALS]))
+    rejected = rejected_calibration_files(parse_calibration_files(Feed(config_files).open(spark, schemas.CONFIG_FILES)))
+    return service.add("calibration_files", rejected, lambda batch, files: batch.append("quarantine", files)).start()
 
 
 def stream_footage_to_alerts(
@@ -196,24 +169,27 @@ def stream_footage_to_alerts(
     empty and are listed in ``late_rows``. The networks, the calibration and the model are checked before it starts.
     """
     perception.check()
-    calibrations, score = _checked_calibrations(spark, camera_config), make_scorer(load_model(spark, model))
-    catalogue = read_videos(spark, videos)
+    calibrations, forests = _checked_calibrations(spark, camera_config), ServiceForests(spark, model)
+    service = Service(spark, frames, output, videos)
+
+    def detect(rows: DataFrame) -> DataFrame:
+        is_wanted = F.col("reason").isNull() & in_video()
+        pictures = rows.withColumn("image", F.when(is_wanted, F.col("image")))
+        reason = F.when(is_wanted & F.col("fault").isNotNull(), "unreadable").otherwise(F.col("reason"))
+        return detection.scan_frames(pictures, perception, detection.VEHICLE_CLASSES).withColumn("reason", reason)
 
-    def follow(on_time: DataFrame, retention_sec: int | None) -> DataFrame:
-        pictures = on_time.where(in_video()).drop("on_time")
-        boxes = detection.placed_boxes(detection.scan_frames(pictures, perception, detection.VEHICLE_CLASSES))
-        return operators.live_track_states(boxes, tracker, retention_sec)
+    def boxes_of(findings: DataFrame) -> DataFrame:
+        return tracking.boxes_to_link(detection.placed_boxes(findings), tracker)
 
-    def rate(batch: Batch, states: DataFrame) -> None:
-        tracks = batch.append("tracks", track_records(confirmed_tracks(states), catalogue))
-        closed = windows.windows_of_tracks(batch, tracks, catalogue, calibrations, tracker.max_gap)
-        closed = batch.append("timeseries", closed)
-        ratings = score(windows.features_of_closed(batch, closed, catalogue)).select(*WINDOW, *RATING)
-        rated = with_window_time(closed, catalogue).join(ratings, list(WINDOW))
-        _publish(batch, rated.select(*WINDOW, "window_time", *MEASURES, *RATING))
+    def points_of(tracks: DataFrame) -> DataFrame:
+        kept = filter_roi(_with_timing(service, tracks), calibrations)
+        return windows.points_for_windows(kept, wait_sec=F.ceil(tracker.max_gap / F.col("fps")))
 
-    unreadable = F.when(~detection.is_decodable(perception), "unreadable")
-    return _serve(Service(spark, frames, output), _FRAMES, catalogue, follow, rate, unreadable)
+    tracks = _tracks(service, intake.admit(service, intake.FRAMES, boxes_of, detect), tracker)
+    timeseries = windows.live_timeseries(service, service.relay(tracks.then(points_of))).appended_to("timeseries")
+    # Inside a struct, the measures keep their nulls when the features are filled.
+    rated = _rated(service, timeseries.then(lambda rows: rows.withColumn("measured", F.struct(*MEASURES))), forests)
+    return service.end_with(_published(rated, ["window_time", "measured.*"])).start()
 
 
 def camera_status_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -226,14 +202,13 @@ def stream_camera_status(spark: SparkSession, timeseries: Feed, videos: str, out
 
     Totals live in the state store and replace the stored ones, so a repeated batch adds nothing.
     """
-    table = camera_status_table(spark, output)
+    service, table = Service(spark, timeseries, output, videos), camera_status_table(spark, output)
 
     def upsert(batch: Batch, changed: DataFrame) -> None:
         logged = batch.append("changes", changed)
         table.replace(logged, logged)
 
-    status = operators.live_camera_status(timeseries.open(spark, schemas.TIMESERIES), read_videos(spark, videos))
-    return Service(spark, timeseries, output).start(status, upsert, mode="update")
+    return service.add("status", history.live_camera_status(service), upsert, mode="update").start()
 
 
 def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Service:
@@ -249,4 +224,5 @@ def stream_inbox_ingest(spark: SparkSession, files: Feed, output: str) -> Servic
             batch.append("quarantine", inbox.quarantined(parsed))
             batch.append("ledger", inbox.ledger(parsed))
 
-    return Service(spark, files, output).start(inbox.parse_all_files(files.open(spark, schemas.INBOX_FILES)), load)
+    parsed_files = inbox.parse_all_files(files.open(spark, schemas.INBOX_FILES))
+    return Service(spark, files, output).add("loading", parsed_files, load).start()

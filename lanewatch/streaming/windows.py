@@ -1,133 +1,152 @@
-"""Closing live windows, and giving them their predecessors.
+"""Track events and indicator windows on a stream.
 
-A window draws on all tracks of a recording, and Spark allows no further state after that of the tracks. So these steps
-run as ordinary jobs on each micro-batch, spread over all tasks, and hand what is unfinished to the next in a table.
+Rows gather in the same segments as in the batch job, here by a streaming aggregation. A second query gives each
+finished segment the row before it, from one small entry per track. Speeds and crossings are then computed by the batch
+job's own column expressions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions.clock import wall_clock
-from lanewatch.functions.traffic import window_start
-from lanewatch.operators.calibration import with_window_length
-from lanewatch.operators.features import ROLLING_ROWS, window_features
-from lanewatch.operators.indicators import FRAME, in_windows, traffic_timeseries, window_measures, window_totals
-from lanewatch.operators.joins import join_lookup
-from lanewatch.operators.ordered import last_rows
+from lanewatch.functions.traffic import is_plausible, occupancy_ratio, window_start
+from lanewatch.operators.indicators import in_windows, summarised_segments, window_measures, with_entry_step
 from lanewatch.operators.recordings import TRACK_LATENESS_SEC
-from lanewatch.operators.steps import filter_roi, track_steps
-from lanewatch.schemas import RECORDING, TRACK, TRACKS, WINDOW_START
-from lanewatch.streaming.service import Batch
+from lanewatch.operators.steps import crosses_between, gathered_in_segments, segment_start, speed_between, track_points
+from lanewatch.schemas import RECORDING, TRACK, WINDOW
+from lanewatch.streaming.feed import HEARTBEAT
+from lanewatch.streaming.intake import due_after
+from lanewatch.streaming.service import Service, Stage
+from lanewatch.streaming.state import WHEN_DUE, clocked, in_blocks, with_memory
 
 # Rows of one frame count together if they lie within this many seconds of its earliest.
 FRAME_SPREAD_SEC = 120
-# A recording that has closed no window for this long is put away until it closes another.
-IDLE_SEC = 3_600
-_IDLE_TABLE = "_unfinished/idle"
-
-
-def _closing_ms(time_sec: Column | str, wait_sec: Column | int) -> Column:
-    """The moment ``wait_sec`` after the end of the window that holds a time."""
-    length = F.col("time_window_sec")
-    return F.unix_millis(wall_clock("started_at", window_start(time_sec, length) + length + wait_sec))
-
-
-def _with_frame_times(moments: DataFrame) -> DataFrame:
-    """Add the ``first_sec``, ``mean_sec`` and ``last_sec`` of each frame. Rows spread too far form further frames."""
-    time = F.col("time_sec")
-
-    def advance(first: Column, other: Column) -> Column:
-        return F.when((other <= time) & (other - first > FRAME_SPREAD_SEC), other).otherwise(first)
-
-    same_frame = Window.partitionBy(*FRAME, "first_sec")
-    mean = F.sum(time * F.col("boxes")).over(same_frame) / F.sum("boxes").over(same_frame)
+# The boxes of this many frames share a state entry until their windows close.
+BLOCK_FRAMES = 1_024
+# Events wait for the end of their segment, so theirs are short.
+EVENT_SEGMENT_SEC = 10
+
+_TRACK_MEMORY = "entry struct<time_sec: double, y_center: double>, crossed boolean"
+_OCCUPIED = "segment_sec long, time_window_sec long, roi_area double, box_area double, frames long"
+_TOTALS = ("crossings", "speed_sum", "speed_samples", "occupancy_sum", "frames")
+
+
+def _recall_track(memory: dict | None, segments: list[dict]) -> tuple[dict, dict]:
+    """A track remembers its last position, and whether it has crossed the counting line."""
+    answers = {}
+    for segment in segments:
+        crossed = segment["crosses"]
+        if memory:
+            answers[segment["piece"]] = memory
+            before, line, after = map(float, (memory["entry"]["y_center"], segment["line"], segment["first_y"]))
+            crossed = crossed or memory["crossed"] or before > line >= after
+        memory = {"entry": segment["last"], "crossed": crossed}
+    return memory, answers
+
+
+def _with_track_memory(service: Service, segments: Stage) -> Stage:
+    """Give summarised segments their ``entry``, the track's row before them, and whether it had ``crossed`` by then."""
+    last = F.col("last").dropFields("frame_idx", "box_area").alias("last")
+    first_y, line = F.col("first.y_center").alias("first_y"), F.col("counting_line_y").alias("line")
+    summary = F.when(F.col("last").isNotNull(), F.struct(last, first_y, line, "crosses"))
+    recalled = {"entry": F.col("before.entry"), "crossed": F.col("before.crossed").eqNullSafe(True)}
+    stage = with_memory(service, segments, "tracks", TRACK, "segment_sec", summary, _recall_track, _TRACK_MEMORY)
+    return stage.then(lambda rows: rows.withColumns(recalled))
+
+
+def points_for_events(kept: DataFrame) -> DataFrame:
+    """Admitted rows inside their ROI, due once their short segment is complete."""
+    end = segment_start(EVENT_SEGMENT_SEC) + EVENT_SEGMENT_SEC
+    return track_points(kept, due_after(end + TRACK_LATENESS_SEC).alias("due_at"))
+
+
+def _events(segments: DataFrame) -> DataFrame:
+    points = F.col("points")
+
+    def step(end: Column, at: Column) -> Column:
+        start = F.when(at > 0, points[at - 1].dropFields("frame_idx", "box_area")).otherwise(F.col("entry"))
+        return end.withField("speed", speed_between(start, end)).withField("crosses", crosses_between(start, end))
+
+    first_crossing = F.when(~F.col("crossed"), F.array_position("steps.crosses", True) - 1).alias("crossing_at")
+    speed = F.col("step.speed")
     return (
-        moments.withColumn("times", F.sort_array(F.collect_list(time).over(Window.partitionBy(*FRAME))))
-        .withColumn("first_sec", F.aggregate("times", F.col("times")[0], advance))
-        .drop("times")
-        .withColumns({"mean_sec": mean, "last_sec": F.max(time).over(same_frame)})
+        segments.withColumn("steps", F.transform(points, step))
+        .select(*TRACK, first_crossing, "steps")
+        .select(*TRACK, "crossing_at", F.posexplode("steps").alias("at", "step"))
+        .select(
+            *TRACK,
+            "step.frame_idx",
+            "step.time_sec",
+            F.when(is_plausible(speed), speed).alias("speed_mps"),
+            F.col("at").eqNullSafe(F.col("crossing_at")).alias("first_crossing"),
+        )
     )
 
 
-def windows_of_events(batch: Batch, events: DataFrame, videos: DataFrame) -> DataFrame:
-    """The indicators of the windows that close with this batch of live track events.
+def live_track_events(service: Service, points: DataFrame) -> Stage:
+    """Each of a stream of :func:`points_for_events` with its ``speed_mps``, and whether it is a ``first_crossing``."""
+    segments = summarised_segments(gathered_in_segments(clocked(points), WHEN_DUE, EVENT_SEGMENT_SEC))
+    return _with_track_memory(service, Stage("segments", segments.drop("speed_sum", "speed_samples"))).then(_events)
 
-    A frame is placed by the mean time of its rows, so a window waits until every frame that may fall in it is whole.
-    """
-    wait_sec = FRAME_SPREAD_SEC + TRACK_LATENESS_SEC
-    fresh = events.groupBy(*FRAME, "time_sec", "time_window_sec", "roi_area").agg(
-        F.count("*").alias("boxes"),
-        F.sum("box_area").alias("box_area"),
-        F.count_if("first_crossing").alias("crossings"),
-        F.sum("speed_mps").alias("speed_sum"),
-        F.count("speed_mps").alias("speed_samples"),
-    )
-    moments = join_lookup(fresh, videos.select("video_path", "started_at"), "video_path")
-    if (earlier := batch.handed_in("frames")) is not None:
-        unfinished = earlier.where(_closing_ms("last_sec", wait_sec) >= batch.previous_clock_ms)
-        moments = moments.union(unfinished.select(moments.columns))
-    moments = batch.hand_on("frames", _with_frame_times(moments))
 
-    motion = in_windows(moments.where(batch.passes(_closing_ms("time_sec", wait_sec))), "time_sec")
-    boxes = moments.where(batch.passes(_closing_ms("mean_sec", wait_sec)))
-    boxes = boxes.withColumns({"frame_idx": F.xxhash64("frame_idx", "first_sec"), "time_sec": F.col("mean_sec")})
-    return window_measures(window_totals(motion, boxes))
+def points_for_windows(kept: DataFrame, wait_sec: Column | int = FRAME_SPREAD_SEC) -> DataFrame:
+    """Rows inside their ROI, due once the rows up to ``wait_sec``, a whole number, past their window's end have come.
 
-
-def windows_of_tracks(
-    batch: Batch, tracks: DataFrame, videos: DataFrame, camera_config: DataFrame, wait_frames: int
-) -> DataFrame:
-    """The indicators of the windows that close with this batch of the live tracker's rows.
-
-    The tracker emits a frame's rows ``wait_frames`` frames after it is complete. Of a closed window, only the rows that
-    later windows depend on are handed on: the last one, and the first crossing, of each track that may go on.
+    A frame is placed by the mean time of its rows, so by default a window waits for every frame that may fall in it.
     """
-    if (earlier := batch.handed_in("tracks")) is not None:
-        tracks = tracks.union(earlier)
-    timing = videos.select("video_path", "started_at", "fps")
-
-    def timed(rows: DataFrame) -> DataFrame:
-        return join_lookup(with_window_length(rows, camera_config), timing, "video_path")
-
-    time, fps = F.col("time_sec"), F.col("fps")
-    wait_sec = wait_frames / fps + TRACK_LATENESS_SEC
-    steps = join_lookup(track_steps(filter_roi(tracks, camera_config)), timing, "video_path")
-    crossing = [F.min(F.when(F.col("crosses"), moment)) for moment in (F.col("prev_t"), time)]
-    marks = (
-        steps.where(_closing_ms(time, wait_sec) < batch.clock_ms)
-        .groupBy(*TRACK)
-        .agg(F.array(F.max(time), *crossing).alias("times"))
-        .select(*TRACK, F.explode("times").alias("time_sec"))
-    )
-    is_current = _closing_ms((F.col("frame_idx") + 1) / fps, wait_sec) >= batch.clock_ms
-    current = timed(tracks).where(is_current).select(*TRACKS.names)
-    needed = tracks.join(marks.join(current.select(*TRACK).distinct(), list(TRACK)), [*TRACK, "time_sec"], "left_semi")
-    batch.hand_on("tracks", current.unionByName(needed).distinct())
-
-    series = traffic_timeseries(tracks, camera_config)
-    return timed(series).where(batch.passes(_closing_ms(WINDOW_START, wait_sec))).select(series.columns)
-
-
-def features_of_closed(batch: Batch, closed: DataFrame, videos: DataFrame) -> DataFrame:
-    """This batch's ``closed`` windows with their rolling features.
-
-    Only the last windows of active recordings are handed on. Those of an idle one are put away once, and are looked
-    for only if a recording that is old enough to be among them closes a window.
+    length = F.col("time_window_sec")
+    closing = due_after(window_start("time_sec", length) + length + wait_sec + TRACK_LATENESS_SEC)
+    return track_points(kept, closing.alias("due_at"))
+
+
+def _frame_starts(frame: np.ndarray, time: np.ndarray) -> np.ndarray:
+    """A mask of the first of each frame's rows, which are sorted by time. Rows spread too far form further frames."""
+    starts = np.append(True, frame[1:] != frame[:-1])
+    while (beyond := time - time[starts][np.cumsum(starts) - 1] > FRAME_SPREAD_SEC).any():
+        starts |= beyond & ~np.roll(beyond, 1)
+    return starts
+
+
+def _fold_closed_frames(boxes: pa.Table, now_ms: int) -> tuple[pa.Table, pa.Table, int | None]:
+    """Add up a block's frames for each window that has closed, and keep the boxes of the others."""
+    frame, time, area = (boxes[name].to_numpy() for name in ("frame_idx", "time_sec", "box_area"))
+    length, roi_area, first_due_ms = (boxes[name][0].as_py() for name in ("time_window_sec", "roi_area", "due_ms"))
+    number = np.cumsum(_frame_starts(frame, time)) - 1
+    window = np.floor(np.bincount(number, time) / np.bincount(number) / length).astype(np.int64)
+    due_ms = first_due_ms + 1000 * length * (window - int(np.floor(time[0] / length)))
+    is_closed = due_ms <= now_ms
+    closed, place = np.unique(window[is_closed], return_inverse=True)
+    sums = {
+        "segment_sec": closed * length,
+        "time_window_sec": np.full(len(closed), length),
+        "roi_area": np.full(len(closed), roi_area),
+        "box_area": np.bincount(place, np.bincount(number, area)[is_closed]),
+        "frames": np.bincount(place),
+    }
+    return pa.table(sums), boxes.filter(~is_closed[number]), None if is_closed.all() else due_ms[~is_closed].min()
+
+
+def _occupied_frames(points: DataFrame) -> DataFrame:
+    """Each block's part of a window's ``occupancy_sum`` and ``frames``, in the micro-batch in which it closes."""
+    order = ["frame_idx", "time_sec", "track_id"]
+    block, due_ms = F.floor(F.col("frame_idx") / BLOCK_FRAMES).alias("block"), F.unix_millis("due_at").alias("due_ms")
+    boxes = points.select(block, *RECORDING, *order, "box_area", "time_window_sec", "roi_area", due_ms, HEARTBEAT)
+    sums = in_blocks(boxes, ["block", *RECORDING], order, _fold_closed_frames, _OCCUPIED)
+    return sums.withColumn("occupancy_sum", occupancy_ratio("box_area", "roi_area")).drop("block", "box_area")
+
+
+def _closed_windows(parts: DataFrame) -> DataFrame:
+    crossings = (F.col("crosses") & ~F.col("crossed")).cast("int")
+    entered = in_windows(with_entry_step(parts), "segment_sec").withColumn("crossings", crossings)
+    return window_measures(entered.groupBy(*WINDOW).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
+
+
+def live_timeseries(service: Service, points: DataFrame) -> Stage:
+    """The indicators of each window of a stream of :func:`points_for_windows`, once, when the window closes.
+
+    All of a window's segments and frames leave the state together, so a micro-batch has only to add them up.
     """
-    recording, idle_ms = list(RECORDING), batch.previous_clock_ms - 1000 * IDLE_SEC
-    starts = videos.select("video_path", F.unix_millis("started_at").alias("started_ms"))
-    windows = join_lookup(closed, starts, "video_path").withColumn("closed_ms", F.lit(batch.clock_ms).cast("long"))
-    if (recent := batch.handed_in("recent")) is not None:
-        active = windows.select(*recording, "started_ms").distinct()
-        returning = active.where(F.col("started_ms") < idle_ms).join(recent, recording, "left_anti")
-        windows = windows.union(recent)
-        if not returning.isEmpty():
-            put_away = batch.service.read(_IDLE_TABLE).join(returning, recording, "left_semi")
-            windows = windows.unionByName(put_away.distinct())
-
-    latest = last_rows(windows, RECORDING, WINDOW_START, ROLLING_ROWS - 1)
-    is_idle = F.max(F.greatest("closed_ms", "started_ms")).over(Window.partitionBy(*recording)) < idle_ms
-    latest = latest.withColumn("is_idle", is_idle)
-    batch.append(_IDLE_TABLE, latest.where("is_idle").drop("is_idle"))
-    batch.hand_on("recent", latest.where(~F.col("is_idle")).drop("is_idle"))
-    return window_features(windows).where(batch.passes(F.col("closed_ms") - 1)).drop("started_ms", "closed_ms")
+    motion = summarised_segments(gathered_in_segments(clocked(points), WHEN_DUE)).drop("points", "due_at")
+    parts = motion.unionByName(_occupied_frames(points), allowMissingColumns=True)
+    return _with_track_memory(service, Stage("segments", parts)).then(_closed_windows)

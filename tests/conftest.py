@@ -12,6 +12,7 @@ SMALL_JOB_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -61,6 +62,16 @@ def nothing_is_broadcast(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def live_session(spark):
+    """Give services few state partitions, each of which costs time in every batch, and leave none of them running."""
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for query in spark.streams.active:
+        query.stop()
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

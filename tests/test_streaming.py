@@ -1,10 +1,8 @@
 """The live services give their batch results, however the feed is cut and wherever they are stopped."""
 
-import os
 import shutil
 from dataclasses import replace
-from datetime import timedelta
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,16 +17,18 @@ from lanewatch.operators.indicators import traffic_timeseries
 from lanewatch.plans.footage import extract_tracks
 from lanewatch.queries import footage, history_sql, live, live_sql
 from lanewatch.queries.folder import DataFolder
-from lanewatch.schemas import CAMERA_CONFIG, MEASURES, RATING, TIMESERIES, TRACKS, VIDEOS, WINDOW, with_sent_at
+from lanewatch.schemas import CAMERA_CONFIG, MEASURES, RATING, WINDOW
 from lanewatch.sources.inbox import LAYOUTS
 from lanewatch.streaming import services
-from lanewatch.streaming.feed import Feed, close_feed, replay
+from lanewatch.streaming.feed import Feed, close_feed, replay, send_heartbeat
 from lanewatch.streaming.service import Batch, Service
 from tests.csv_rules import read_file
-from tests.odd_tables import START, write_rows
+from tests.odd_tables import write_rows
 from tests.scenes import crowded_road, vehicle, write_scene
 from tests.support import assert_same_rows, records_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("live_session")
+
 
 def deliveries(spark, data_dir: str, table: str, folder: str, parts: int):
     """Deliver a table in order, yielding after each part. Every part is delivered again along with the next."""
@@ -50,6 +50,8 @@ def replayed(spark, data_dir: str, table: str, folder: str, order: str = "sent_a
 def crash_and_restart(monkeypatch):
     """Run a service until its third batch has written ``table`` but is not yet committed, then run it again."""
     append = Batch.append
+    # With its queries in step, none of them merges two slices of the feed into one batch.
+    monkeypatch.setattr("lanewatch.streaming.service.MAX_BATCHES_AHEAD", 1)
 
     def run(start, table: str) -> Service:
         def append_and_crash(batch, name, rows):
@@ -116,7 +118,12 @@ def test_windows_and_alerts_come_out_while_running_and_once_despite_a_crash(spar
 
 
 def test_the_alert_table_holds_the_medium_and_high_scores_once(spark, odd_dir, folder, crash_and_restart):
-    feed = replayed(spark, odd_dir, "traffic_windows", folder)
+    def beat_before(rows) -> None:
+        # Most of these windows lie beyond the end of their video, and so do not move the clock themselves.
+        send_heartbeat(spark, feed.path, rows.selectExpr("string(min(sent_at))").first()[0])
+
+    windows = spark.read.parquet(f"{odd_dir}/traffic_windows.parquet")
+    feed = replay(windows, f"{folder}/feed", batches=4, before_slice=beat_before)
     lookups = f"{odd_dir}/videos.parquet", f"{odd_dir}/forest_nodes.parquet"
     service = crash_and_restart(lambda: services.stream_risk_alerts(spark, feed, *lookups, f"{folder}/out"), "scores")
     assert service.read("scores").count() == run_sql(odd_dir, live_sql.ON_TIME_WINDOW_FEATURES).num_rows
@@ -131,75 +138,16 @@ def test_a_repeated_batch_does_not_change_the_camera_status(spark, odd_dir, fold
     assert_same_rows(services.camera_status_table(spark, folder).read(), run_sql(odd_dir, history_sql.CAMERA_STATUS))
 
 
-def feed_of(folder: str, schema, files: list[list[tuple]], **settings) -> Feed:
-    """A feed with one micro-batch per file. A row ends in the second at which it was sent."""
-    Path(folder, "feed").mkdir()
-    videos = [(video, "north", START, 4.0, 100_000, 1280) for video in "abc"]
-    write_rows(f"{folder}/videos.parquet", VIDEOS, videos)
-    write_rows(f"{folder}/camera_config.parquet", CAMERA_CONFIG, [("north", (0.0, 100.0, 0.0, 100.0), 0.5, 50.0, 60)])
-    heartbeat = [(*[None] * len(schema), 10**9)]
-    for number, rows in enumerate([*files, heartbeat]):
-        sent = [(*row[:-1], START + timedelta(seconds=row[-1])) for row in rows]
-        os.utime(write_rows(f"{folder}/feed/{number}.parquet", with_sent_at(schema), sent), (number, number))
-    return Feed(f"{folder}/feed", files_per_batch=1, stop_when_drained=True, **settings)
-
-
-def test_rows_behind_a_fast_clock_take_effect_or_are_set_aside(spark, folder):
-    def window(video, start, sent):
-        return "north", video, start, 3, 10.0, 0.1, 36.0, sent
-
-    feed = feed_of(folder, TIMESERIES, [[window("a", 960, 1_020)], [], [window("b", 600, 700), window("c", 0, 100)]])
-    service = services.stream_rolling_features(spark, feed, f"{folder}/videos.parquet", f"{folder}/out").wait()
-    assert_same_rows(service.read("features").select("video_path"), [("a",), ("b",)])
-    assert_same_rows(service.read("late_rows"), [(*window("c", 0, START + timedelta(seconds=100)), "overdue")])
-    services.stream_camera_status(spark, feed, f"{folder}/videos.parquet", folder).wait()
-    assert services.camera_status_table(spark, folder).read().select("windows", "vehicles").collect() == [(3, 9)]
-
-
-def box(video: str, frame: int, time: float, track: int, delay: float = 0) -> tuple:
-    """A track row that covers a hundredth of the ROI."""
-    return "north", video, frame, time, track, 5.0, 5.0, 10.0, 10.0, time + delay
-
-
-def test_a_frame_is_placed_by_its_mean_time_across_batches(spark, folder):
-    early = [box("a", 1, 59.5, 1), box("b", 1, 10.0, 1), box("c", 1, 0.0, 1)]
-    later = [box("a", 1, 60.5, 2, 120), box("a", 2, 70.0, 2, 120), box("c", 1, 110.0, 2, 120)]
-    feed = feed_of(folder, TRACKS, [early, later, [box("b", 1, 130.0, 2, 120), box("b", 1, 130.5, 3, 120)]])
-    lookups = f"{folder}/videos.parquet", f"{folder}/camera_config.parquet"
-    series = services.stream_timeseries(spark, feed, *lookups, f"{folder}/out").wait().read("timeseries")
-    expected = [("a", 60, 0.015), ("b", 60, 0.02), ("b", 120, 0.01), ("c", 0, 0.02)]
-    assert_same_rows(series.select("video_path", "window_start_sec", "occupancy_mean"), expected)
-
-
-def test_an_idle_recording_is_put_away_and_still_found_when_it_returns(spark, small_dir, folder, monkeypatch):
-    handed_on, hand_on = [], Batch.hand_on
-
-    def watch(batch, name, rows):
-        written = hand_on(batch, name, rows)
-        handed_on.extend([{row.video_path for row in written.collect()}] if name == "recent" else [])
-        return written
-
-    monkeypatch.setattr(Batch, "hand_on", watch)
-    first = [box("a", 1, 1.0, 1), box("a", 1, 1.0, 2), box("b", 1, 500.0, 1)]
-    files = [first, [box("b", 2, 9e3, 1)], [], [box("a", 2, 2e4, 1)]]
-    feed, model = feed_of(folder, TRACKS, files), f"{small_dir}/forest_nodes.parquet"
-    data = DataFolder(spark, folder)
-    service = services.stream_tracks_to_alerts(spark, feed, *data.paths("videos", "camera_config"), model, data.output)
-    series = traffic_timeseries(spark.read.parquet(feed.path), data.camera_config)
-    expected = predict_risk(load_model(spark, model), window_features(series)).select(*WINDOW, *RATING)
-    assert_same_rows(service.wait().read("scores").select(*WINDOW, *RATING), expected)
-    assert handed_on[1] == {"a"} and handed_on[3] == {"b"}
-
-
 def test_a_replay_has_as_many_files_as_its_size_calls_for(spark, small_dir, folder):
     tracks, size = spark.read.parquet(f"{small_dir}/tracks.parquet"), Path(small_dir, "tracks.parquet").stat().st_size
     for file_bytes, expected in ((size, 3), (size // 6 + 1, 6)):
         feed = replay(tracks.repartition(50), f"{folder}/{expected}", file_bytes=file_bytes)
-        files = sorted(Path(feed.path).glob("part-*"), key=lambda file: file.stat().st_mtime_ns)
-        assert (len(files), feed.files_per_batch) == (expected, expected // 3)
-        slices = [pq.read_table(list(part))["sent_at"].drop_null().sort() for part in batched(files, expected // 3)]
+        files = [Path(part).glob("part-*") for part in feed.pending]
+        parts = [[file for file in part if "sent_at" in pq.read_schema(file).names] for part in files]
+        assert list(map(len, parts)) == [expected // 3] * 3
+        slices = [pq.read_table(part)["sent_at"].sort() for part in parts]
         assert all(a[-1].as_py() <= b[0].as_py() for a, b in pairwise(slices))
-        assert sum(map(len, slices)) == tracks.count() + 1
+        assert sum(map(len, slices)) == tracks.count()
 
 
 def test_live_footage_gives_the_batch_result_despite_a_crash(spark, small_dir, folder, crash_and_restart):
@@ -246,12 +194,11 @@ def test_a_crash_loads_no_file_twice_and_skips_none(spark, odd_dir, folder, cras
 
 
 def test_a_waiting_service_runs_until_it_is_stopped(spark, small_dir, folder):
-    feed = replace(replayed(spark, small_dir, "tracks", folder), files_per_batch=None, stop_when_drained=False)
+    feed = replace(replayed(spark, small_dir, "tracks", folder), stop_when_drained=False)
     lookups = f"{small_dir}/videos.parquet", f"{small_dir}/camera_config.parquet"
     service = services.stream_timeseries(spark, feed, *lookups, f"{folder}/out")
     try:
-        service.query.processAllAvailable()
-        assert service.query.isActive
+        assert all(query.isActive for query in service.drain().queries.values())
         assert_same_rows(service.read("timeseries"), run_sql(small_dir, live_sql.ON_TIME_TIMESERIES))
     finally:
         service.stop()
