@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.errors import InputError
-from lanewatch.plans import assessment, corrections, end_to_end, footage, ingest, series, training
+from lanewatch.plans import assessment, corrections, end_to_end, footage, ingest, nightly, series, training
 from lanewatch.schemas import RECORDING
 from lanewatch.session import build_session
 from lanewatch.streaming import services
-from lanewatch.streaming.feed import Feed, close_feed
+from lanewatch.streaming.feed import Feed, close_feed, send_heartbeat
 from lanewatch.streaming.service import Service
 from lanewatch.vision.networks import onnx_perception
 
@@ -35,10 +35,12 @@ JOBS = (
     training.validate_on_later_recordings,
     training.validate_on_unseen_cameras,
     training.refresh_service_forest,
+    training.publish_forest,
     assessment.assess_risk,
     assessment.assess_requests,
     assessment.assess_with_camera_models,
     assessment.score_windows,
+    assessment.explain_risk_scores,
     assessment.log_alerts,
     end_to_end.tracks_to_assessment,
     end_to_end.footage_to_assessment,
@@ -55,15 +57,19 @@ JOBS = (
     corrections.merge_late_tracks,
     corrections.merge_timeseries_files,
     corrections.relabel_from_accident_files,
+    nightly.store_ratings,
+    nightly.inbox_to_risk_scores,
     services.stream_tracks,
     services.stream_track_events,
     services.stream_timeseries,
     services.stream_rolling_features,
     services.stream_risk_alerts,
     services.stream_tracks_to_alerts,
+    services.stream_alerts_with_updates,
     services.stream_footage_to_alerts,
     services.stream_camera_status,
     services.stream_inbox_ingest,
+    send_heartbeat,
     close_feed,
 )
 

@@ -32,7 +32,7 @@ Trees = dict[str, np.ndarray]
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def _pack(nodes: pa.Table, features: Sequence[str]) -> Trees:
+def pack_trees(nodes: pa.Table, features: Sequence[str]) -> Trees:
     """Check some trees' nodes and lay them out as arrays. A leaf is its own child on both sides."""
     nodes = nodes.sort_by("node_id")
     ids, tree, is_root = (nodes[name].to_numpy() for name in ("node_id", "tree_id", "is_root"))
@@ -95,7 +95,7 @@ def _leaf_sum(trees: Trees, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _broadcast_scorer(forest: Forest) -> Scorer:
-    trees = _pack(forest.nodes.select(*FOREST_NODES.names).toArrow(), forest.features)
+    trees = pack_trees(forest.nodes.select(*FOREST_NODES.names).toArrow(), forest.features)
     shared = forest.nodes.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("double")
@@ -120,7 +120,7 @@ def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: in
     cell = ("model", "row_part", "tree_part")
 
     def score_cell(rows: pa.Table, part: pa.Table) -> pa.Table:
-        trees = _pack(part, features) if len(rows) and len(part) else None
+        trees = pack_trees(part, features) if len(rows) and len(part) else None
         votes = _leaf_sum(trees, rows["features"]) if trees else np.zeros(len(rows))
         voters = np.full(len(rows), len(trees["roots"]) if trees else 0)
         return rows.select(WINDOW).append_column("votes", [votes]).append_column("voters", [voters])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.formatting import format_mmss
+from lanewatch.ml.explanation import explain_risk
 from lanewatch.ml.forest import load_model
 from lanewatch.ml.scoring import predict_risk
 from lanewatch.operators.alerts import alert_episodes
@@ -15,10 +16,11 @@ from lanewatch.operators.lookup import (
     locate_requests,
     nearest_window,
 )
-from lanewatch.schemas import LABEL, RATING, SIGNALS, WINDOW, WINDOW_ORDER, WINDOW_START
+from lanewatch.schemas import LABEL, RATING, SIGNAL_NAMES, SIGNALS, WINDOW, WINDOW_ORDER, WINDOW_START
+from lanewatch.session import over_all_cores
 from lanewatch.sources.readers import RecordingKeys, read_requests, read_risk_windows
 from lanewatch.sources.writers import store, write_by_camera, write_table
-from lanewatch.storage import materialize
+from lanewatch.storage import intermediates, materialize
 
 
 def _rate(windows: DataFrame, model: str) -> DataFrame:
@@ -73,6 +75,14 @@ def score_windows(spark: SparkSession, risk_windows: str, model: str, output: st
     return scores
 
 
+@intermediates()
+def explain_risk_scores(spark: SparkSession, risk_windows: str, model: str, output: str) -> DataFrame:
+    """Rate every window, and split its risk into the mean and what each signal adds. Writes ``explanations``."""
+    explained = explain_risk(load_model(spark, model), over_all_cores(read_risk_windows(spark, risk_windows), *WINDOW))
+    effects = [f"{signal}_effect" for signal in SIGNAL_NAMES]
+    return store(explained.select(*WINDOW, *RATING, "base_prob", *effects), f"{output}/explanations")
+
+
 def log_alerts(spark: SparkSession, risk_windows: str, model: str, output: str) -> DataFrame:
     """Rate labelled windows and merge the Medium and High ones into episodes. Writes ``alert_log``."""
     rated = _rate(read_risk_windows(spark, risk_windows), model)

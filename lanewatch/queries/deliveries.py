@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.operators.features import window_features
-from lanewatch.plans import corrections, ingest, series
+from lanewatch.plans import corrections, ingest, nightly, series
 from lanewatch.queries.folder import DataFolder
 from lanewatch.schemas import CAMERA_SETTINGS, ROLLING, SIGNALS, WINDOW_START
 from lanewatch.sources.inbox import TIMESERIES_FILES, accepted_records, file_windows
@@ -87,3 +87,14 @@ def relabel_from_accident_files(spark: SparkSession, data_dir: str) -> DataFrame
     data = DataFolder(spark, data_dir)
     corrections.store_risk_windows(spark, *data.paths("traffic_windows", "accidents"), data.warehouse)
     return corrections.relabel_from_accident_files(spark, data.path("inbox_files"), data.warehouse, data.output)
+
+
+def inbox_to_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings of the history after the nightly run has applied all delivered files."""
+    data = DataFolder(spark, data_dir)
+    corrections.store_calibrations(spark, data.path("camera_config"), data.warehouse)
+    corrections.store_history(spark, data.path("traffic_windows"), data.warehouse)
+    corrections.store_risk_windows(spark, *data.paths("traffic_windows", "accidents"), data.warehouse)
+    nightly.store_ratings(spark, data.path("forest_nodes"), data.warehouse)
+    inputs = data.paths("inbox_files", "config_files", "forest_nodes")
+    return nightly.inbox_to_risk_scores(spark, *inputs, data.warehouse, data.output)

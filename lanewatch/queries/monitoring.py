@@ -28,6 +28,13 @@ def score_with_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.score_windows(spark, unlabelled, data.path("forest_nodes"), data.output).drop(*SIGNALS)
 
 
+def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history's ratings, each with what flow, speed and occupancy contribute to it."""
+    data = DataFolder(spark, data_dir)
+    unlabelled = data.hand_over(window_features(data.windows), "features")
+    return assessment.explain_risk_scores(spark, unlabelled, data.path("forest_nodes"), data.output)
+
+
 def stored_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classification report for every camera."""
     return classification_report(_scored_and_labelled(DataFolder(spark, data_dir)), by=["camera_id"])

@@ -86,6 +86,15 @@ _MEASURE_TYPES = dict.fromkeys(MEASURES, _DOUBLE) | {"flow_count": _LONG}
 TIMESERIES = extended(_WINDOW_KEY, **_MEASURE_TYPES)
 LABELLED_KEYS = extended(_WINDOW_KEY, risk_label=_INT)
 RISK_WINDOWS = extended(TIMESERIES, risk_label=_INT, **dict.fromkeys((*SIGNALS, *ROLLING), _DOUBLE))
+RATINGS = extended(
+    _WINDOW_KEY,
+    source_file=_STRING,
+    risk_label=_INT,
+    **dict.fromkeys(SIGNALS, _DOUBLE),
+    risk_prob=_DOUBLE,
+    risk_class=_STRING,
+)
+APPLIED_FILES = _struct(camera_id=_STRING, video_path=_STRING, subject=_STRING, saved_at=_TIMESTAMP, file_path=_STRING)
 ACCIDENTS = _struct(
     camera_id=_STRING,
     video_path=_STRING,

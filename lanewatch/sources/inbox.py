@@ -181,10 +181,15 @@ def ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
+def loaded_files(parsed: DataFrame) -> DataFrame:
+    """One row per file that was not refused."""
+    return parsed.where((F.col("record_no") == 0) & F.col("reason").isNull())
+
+
 def newest_files(parsed: DataFrame) -> DataFrame:
     """The ``file_path`` of each recording's newest file that was not refused; ties go to the greatest path."""
-    loaded = parsed.where((F.col("record_no") == 0) & F.col("reason").isNull())
-    return loaded.groupBy(*RECORDING).agg(F.max_by("file_path", F.struct("saved_at", "file_path")).alias("file_path"))
+    newest = F.max_by("file_path", F.struct("saved_at", "file_path")).alias("file_path")
+    return loaded_files(parsed).groupBy(*RECORDING).agg(newest)
 
 
 def file_windows(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Parquet table whose rows can be replaced by key, all or nothing."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from lanewatch.operators.joins import join_lookup
 from lanewatch.sources.writers import write_by_camera, write_table
-from lanewatch.storage import matching
+from lanewatch.storage import exists, matching, write_text
 
 # Each correction adds an anti join to every read, so after this many they are folded into a new snapshot.
 MAX_CORRECTIONS = 8
@@ -55,17 +56,33 @@ class KeyedTable:
         if not self.exists():
             self.overwrite(rows)
             return
+        self._write_correction(keys, rows)
+        self._fold_if_long()
+
+    def _write_correction(self, keys: DataFrame, rows: DataFrame, commit: str | None = None) -> None:
         version = self._next_version()
+        if commit:
+            write_text(self.spark, self._folder(version, f"awaits-{commit}"), "")
         self._write(rows, self._folder(version, "rows"))
         write_table(keys.select(*self.keys).distinct(), self._folder(version, "keys"))
+
+    def _fold_if_long(self) -> None:
         if len(self._history()[1]) > MAX_CORRECTIONS:
             self.overwrite(self.read())
 
+    def _commit_marker(self, commit: str) -> str:
+        return f"{self.path.rpartition('/')[0]}/_commits/{commit}"
+
+    def _is_committed(self, version: int) -> bool:
+        awaited = matching(self.spark, self._folder(version, "awaits-*"))
+        return all(exists(self.spark, self._commit_marker(path.rpartition("-")[2])) for path in awaited)
+
     def _history(self) -> tuple[int, list[int]]:
         snapshots = self._complete("snapshot")
         if not snapshots:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return snapshots[-1], [version for version in self._complete("keys") if version > snapshots[-1]]
+        later = [version for version in self._complete("keys") if version > snapshots[-1]]
+        return snapshots[-1], list(filter(self._is_committed, later))
 
     def _complete(self, part: str) -> list[int]:
         markers = matching(self.spark, f"{self.path}/[0-9]*/{part}/_SUCCESS")
@@ -89,3 +106,16 @@ class KeyedTable:
             write_table(rows, folder)
         else:
             write_by_camera(rows, folder, self.camera_order)
+
+
+def replace_together(*changes: tuple[KeyedTable, DataFrame, DataFrame]) -> None:
+    """Replace keys by rows in several existing tables of one folder, in all of them or in none.
+
+    Each correction waits for the same marker beside the tables, which is written last.
+    """
+    commit, tables = uuid.uuid4().hex, [table for table, _, _ in changes]
+    for table, keys, rows in changes:
+        table._write_correction(keys, rows, commit)
+    write_text(tables[0].spark, tables[0]._commit_marker(commit), "")
+    for table in tables:
+        table._fold_if_long()

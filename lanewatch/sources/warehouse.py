@@ -22,3 +22,6 @@ class Warehouse:
         self.history = KeyedTable(spark, f"{path}/history", history, RECORDING)
         self.accidents = KeyedTable(spark, f"{path}/accidents", schemas.ACCIDENTS, RECORDING)
         self.risk_windows = KeyedTable(spark, f"{path}/risk_windows", schemas.RISK_WINDOWS, RECORDING)
+        self.ratings = KeyedTable(spark, f"{path}/ratings", schemas.RATINGS, RECORDING)
+        # The newest file that the nightly run has applied to each recording's series, and to its accidents.
+        self.applied_files = KeyedTable(spark, f"{path}/applied_files", schemas.APPLIED_FILES, (*RECORDING, "subject"))

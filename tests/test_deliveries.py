@@ -117,7 +117,8 @@ def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, folder):
         corrections.recalibrate_timeseries(spark, tracks, files, warehouse, f"{folder}/calibrating")
         corrections.merge_timeseries_files(spark, inbox, warehouse, f"{folder}/merging")
         corrections.relabel_from_accident_files(spark, inbox, warehouse, f"{folder}/labelling")
-        return [rows_of(table.read()) for table in vars(tables).values()]
+        corrected = tables.calibrations, tables.timeseries, tables.history, tables.accidents, tables.risk_windows
+        return [rows_of(table.read()) for table in corrected]
 
     for once, twice in zip(apply_everything(), apply_everything()):
         assert_same_rows(twice, once)
