@@ -15,10 +15,9 @@ from lanewatch.llm.decontamination import decontaminate
 from lanewatch.llm.jaccard_join import drop_near_duplicates
 from lanewatch.llm.near_copies import sketched_families
 from lanewatch.llm.packing import pack_documents
-from lanewatch.llm.pii import mask_pii, train_tagger
-from lanewatch.llm.pii_examples import starter_examples
+from lanewatch.llm.pii import mask_pii
 from lanewatch.llm.quality_rules import filter_by_quality
-from lanewatch.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table, with_checksums
+from lanewatch.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table, tagger_for, with_checksums
 from lanewatch.llm.tokens import tokenizer_file
 from lanewatch.storage import intermediates
 
@@ -46,8 +45,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every row stays."""
-    return _recounted(mask_pii(docs, train_tagger(starter_examples(docs))))
+    """Replace personal data by its kind, with the folder's saved tagger if it has one. Every row stays."""
+    return _recounted(mask_pii(docs, tagger_for(docs, sf_dir)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ a text's length. Each window is decoded on its own. The windows' spans are then
 of one value are joined, and of rival readings the set with the most evidence wins. Nothing is shuffled.
 """
 
+import json
 import re
 from bisect import bisect_right
 from collections import defaultdict
@@ -14,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.arrays import expand_ranges
@@ -24,6 +25,7 @@ from lanewatch.llm.corpus import bounded_sample, uniform
 from lanewatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from lanewatch.llm.text import CHUNK_BYTES, bounds_of, chunks, starts_of_runs
 from lanewatch.session import over_all_cores
+from lanewatch.storage import read_text, write_text
 
 KINDS = (*PATTERN_KINDS, "account", "name", "address")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -41,7 +43,15 @@ MIN_EVIDENCE = 12.0
 _LANES = 800
 
 # The least that a value of each kind has. It guards against slips on text unlike any that the tagger has seen.
-_PLAUSIBLE = dict.fromkeys(KINDS, re.compile(r"\d")) | {"email": re.compile(".@."), "name": re.compile(r"\w\s\w")}
+_PLAUSIBLE = {
+    "email": re.compile(r"\w@\w"),
+    "ip": re.compile(r"\d(\.\d{1,3}){3}"),
+    "card": re.compile(r"(\d\D?){12}"),
+    "phone": re.compile(r"(\d\D{0,2}){7}"),
+    "account": re.compile(r"(\d\D?){9}"),
+    "name": re.compile(r"\w\s[^\Wa-z]"),
+    "address": re.compile(r"\d [^\W\d]+ \w|[^\W\d]{4} \d"),
+}
 
 Span = tuple[str, int, int]
 
@@ -76,6 +86,20 @@ def train_tagger(
     return CharTagger.untrained(1 + len(KINDS), random).fit(symbols, tags, updates, random)
 
 
+def save_tagger(spark: SparkSession, tagger: CharTagger, path: str) -> None:
+    """Store a tagger's weights, exactly, as one small JSON file."""
+    weights = {name: values.tolist() for name, values in vars(tagger).items()}
+    write_text(spark, path, json.dumps({"kinds": KINDS, "weights": weights}))
+
+
+def load_tagger(spark: SparkSession, path: str) -> CharTagger:
+    """Read a tagger that :func:`save_tagger` stored."""
+    stored = json.loads(read_text(spark, path))
+    if tuple(stored["kinds"]) != KINDS:
+        raise InputError(f"The tagger in {path} was trained for other kinds: {', '.join(stored['kinds'])}")
+    return CharTagger(**{name: np.array(values, np.float32) for name, values in stored["weights"].items()})
+
+
 def _decoded(tagger: CharTagger, windows: np.ndarray, min_evidence: float) -> Iterator[tuple]:
     """``(lane, kind, start, end, evidence)`` for the spans with enough evidence in windows (step, lane)."""
     emissions, is_text = tagger.emissions(windows), windows != PADDING
@@ -99,7 +123,10 @@ def _decoded(tagger: CharTagger, windows: np.ndarray, min_evidence: float) -> It
 
 
 def reconcile(readings: list[tuple[str, int, int, float]]) -> list[Span]:
-    """Join overlapping readings of one kind, then choose the non-overlapping spans with the most evidence in all."""
+    """Join overlapping readings of one kind, then choose the non-overlapping spans with the most evidence in all.
+
+    Of rivals with equal evidence, the one that ends first wins, and then the kind that comes first in the alphabet.
+    """
     joined = []
     for kind, start, end, evidence in sorted(readings):
         if joined and joined[-1][0] == kind and start < joined[-1][2]:

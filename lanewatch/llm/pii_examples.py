@@ -20,10 +20,15 @@ _SHAPES = {
     "email": ("~(|.~|_~|.##|##|+~)@(~|~#|mail.~|~#.~|~-~).(com|org|net|de|fr|co.uk)",),
     "ip": ("N.N.N.N",),
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####"),
-    "phone": ("(|+1 )<###> ###-####", "(|1-|+1-)###-###-####", "+## (##|###) ### ####", "+###########"),
-    "account": ("###-##-####", "%%##(%%%%|####)##############"),
+    "phone": (
+        "(|+1 )<###> ###-####",
+        "(###-###-|1-###-###-|+1-###-###-|###.###.)####",
+        "(+## ## ###|+## ### ###|0## ####|0### ###) ####",
+        "(+###########|0##/#######|0#### ######|0# ## ## ## ##)",
+    ),
+    "account": ("###-##-####", "%%##(%%%%|####)##############", "%%## (%%%%|####) #### #### #### ##"),
     "name": ("(Mr|Mrs|Ms|Dr|Prof). ^ ^",),
-    "address": ("(#|##|###|####) ^ (Street|Road|Avenue|Lane|Drive)",),
+    "address": ("(#|##|###|####) ^ (Street|Road|Avenue|Lane|Drive|Boulevard)",),
 }
 _HARMLESS_SHAPES = (
     "(#|##|###|####|#####|#,###|##.##)",
@@ -32,6 +37,7 @@ _HARMLESS_SHAPES = (
     "(@~|~.com|www.~.org/~|%%%|%%% %%|^ ^|^ ^ ^|## ^|#### ^ ~)",
     "(M|D|P|%)(a|e|i|f|h|s|t|as|or|re). ^ (^|~|~)",
     "(Ar|Er|Or|Rr|Der|For|Par|Of). ^ (^|~|~)",
+    "(%+#|~[~-#]|#**##|~<#, ###, #>|0x########|#,###,###|###-###|## x ## x ##|#.####e-##)",
     '~ = "' + "(#|#|#|a|b|c|d|e|f|#|#|#|#)" * 40 + '"',
 )
 _PLAIN_PROSE = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm import fill_in_middle as fim
 from lanewatch.llm import pii, secret_scan, token_files, warc
+from lanewatch.llm.char_tagger import CharTagger
 from lanewatch.llm.corpus import WORD, broadcast_if_small, distinct_texts
 from lanewatch.llm.decontamination import find_contamination
 from lanewatch.llm.html_extraction import extract_main_text
@@ -22,11 +23,12 @@ from lanewatch.llm.quality_rules import judge_quality
 from lanewatch.llm.secret_examples import starter_findings
 from lanewatch.llm.suffix_dedup import remove_repeats
 from lanewatch.llm.tokens import tokenizer_file
-from lanewatch.storage import materialize, scratch_folder
+from lanewatch.storage import exists, materialize, scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
 DICTIONARY_TOKENIZER = "word_bpe_49k.json"
+TAGGER_FILE = "pii_tagger.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def tagger_for(documents: DataFrame, data_dir: str) -> CharTagger:
+    """The tagger that is saved in a data folder as ``TAGGER_FILE``, or else one trained on starter examples."""
+    spark, path = documents.sparkSession, f"{str(data_dir).rstrip('/')}/{TAGGER_FILE}"
+    return pii.load_tagger(spark, path) if exists(spark, path) else pii.train_tagger(starter_examples(documents))
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
@@ -88,7 +96,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return _count(F.filter("pattern_spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
     documents = read_table(spark, data_dir, "documents")
-    return pii.find_pii(documents, pii.train_tagger(starter_examples(documents))).select(
+    return pii.find_pii(documents, tagger_for(documents, data_dir)).select(
         "doc_id",
         *map(count_of, PATTERN_KINDS),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
@@ -166,7 +174,7 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document is cut and how it is rearranged, with checksums of the example and of the text it restores."""
+    """Where each document is cut and how it is rearranged, with checksums of the example and of its restored text."""
     framed = materialize(fim.frame_texts(read_table(spark, data_dir, "documents")))
     return fim.fill_in_middle(framed).select(
         "doc_id",

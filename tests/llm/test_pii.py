@@ -17,6 +17,7 @@ from lanewatch.llm.char_tagger import PADDING, CharTagger
 from lanewatch.llm.pii_examples import starter_examples
 from lanewatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tests.llm.corpora import ODD_TEXTS, awkward, by_id, table_of, texts_of
+from tests.llm.pii_cases import CASES
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -87,6 +88,7 @@ def test_decoding_finds_the_most_likely_of_all_paths():
 def test_readings_are_joined_and_rivals_weighed():
     readings = [("email", 0, 30, 9), ("email", 20, 50, 8), ("card", 60, 80, 10), ("ip", 55, 65, 6), ("ip", 70, 90, 6)]
     assert pii.reconcile(readings) == [("email", 0, 50), ("ip", 55, 65), ("ip", 70, 90)]
+    assert pii.reconcile([("card", 0, 20, 5), ("phone", 2, 18, 5), ("ip", 4, 18, 5)]) == [("ip", 4, 18)]
 
 
 def test_held_out_spans_are_found_exactly(documents, tagger):
@@ -98,6 +100,20 @@ def test_held_out_spans_are_found_exactly(documents, tagger):
     assert {kind for kind, found in exact.items() if np.mean(found) > 0.85} == set(pii.KINDS)
 
 
+def test_precision_and_recall_on_hand_written_sentences(spark, tagger):
+    rows = by_id(pii.find_pii(table_of(spark, [text for text, _ in CASES]), tagger))
+    found = {(doc_id, *span) for doc_id, row in rows.items() for span in row.spans}
+    marked = {(doc_id, *span) for doc_id, (_, spans) in enumerate(CASES) for span in spans}
+    assert len(found & marked) >= 0.9 * len(found) and len(found & marked) >= 0.6 * len(marked)
+
+
+def test_a_saved_tagger_is_used_in_place_of_training_one(spark, tagger, folder):
+    pii.save_tagger(spark, tagger, f"{folder}/{queries.TAGGER_FILE}")
+    loaded = queries.tagger_for(table_of(spark, []), folder)
+    for weights, stored in zip(astuple(tagger), astuple(loaded)):
+        np.testing.assert_array_equal(stored, weights, strict=True)
+
+
 def test_a_value_is_found_once_wherever_the_windows_cut_it(tagger):
     starts = range(300, 760, 3)
     texts = [f"{(FILLER * 20)[-start:]}4000123412341235 {FILLER * 9}" for start in starts]

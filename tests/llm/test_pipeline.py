@@ -43,6 +43,14 @@ def test_each_cleaning_stage_takes_odd_rows_on_its_own(spark, data_folder, stage
     assert (result.dtypes, len(result.collect())) == (documents.dtypes, rows)
 
 
+def test_packing_takes_odd_rows_on_its_own(spark, data_folder):
+    texts, ids = [*ODD_TEXTS, prose(1, 5_000)], {}
+    for piece in sorted(corpus_pipeline.pack_sequences(spark, documents_of(spark, texts), data_folder).collect()):
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER).removeprefix("file://"))
+    assert list(ids.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+
+
 def test_empty_corpus(spark, data_folder):
     documents_of(spark, []).write.parquet(f"{data_folder}/documents.parquet")
     assert corpus_pipeline.run(spark, data_folder).collect() == []
