@@ -11,6 +11,7 @@ empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.llm.corpus import use_small_batches
 from lanewatch.llm.decontamination import decontaminate
 from lanewatch.llm.jaccard_join import drop_near_duplicates
 from lanewatch.llm.near_copies import sketched_families
@@ -36,21 +37,25 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies. Wordless texts all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents with 5% or more of their words in passages of the folder's ``benchmark``."""
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, with the folder's saved tagger if it has one. Every row stays."""
+    use_small_batches(spark)
     return _recounted(mask_pii(docs, tagger_for(docs, sf_dir)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    use_small_batches(spark)
     return with_checksums(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 

@@ -19,6 +19,8 @@ _SYMBOLS = np.array(
     ],
     dtype=np.uint8,
 )
+# A lookup takes twelve bytes per character, so a long text is done in parts.
+_LOOKUP_CHARS = 2**18
 _HIDDEN, _EMBEDDING = 12, 10
 _ZERO, _ONE = np.float32(0), np.float32(1)
 _BATCH, _LEARNING_RATE, _MAX_GRADIENT_NORM = 64, 0.03, 5.0
@@ -26,7 +28,8 @@ _BATCH, _LEARNING_RATE, _MAX_GRADIENT_NORM = 64, 0.03, 5.0
 
 def symbols_of(text: str) -> np.ndarray:
     """The tagger's symbol for each code point."""
-    return _SYMBOLS.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
+    parts = (text[at : at + _LOOKUP_CHARS].encode("utf-32-le") for at in range(0, len(text) + 1, _LOOKUP_CHARS))
+    return np.concatenate([_SYMBOLS.take(np.frombuffer(part, np.int32), mode="clip") for part in parts])
 
 
 def _both_ways(values: np.ndarray) -> np.ndarray:

@@ -15,6 +15,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The driver holds several copies of a broadcast until they are collected as garbage, and one operator makes many.
 MAX_BROADCAST_BYTES = 8 * 2**20
 _ROW_OVERHEAD_BYTES = 48
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, batch_bytes: int = 4 * 2**20) -> None:
+    """Have a session hand rows to Python a few megabytes at a time, unless it has a size of its own.
+
+    Spark's usual batch holds up to 64 MB of texts, of which an executor and its Python worker keep several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
 
 
 def is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:

@@ -23,7 +23,7 @@ from lanewatch.errors import InputError, require_columns
 from lanewatch.llm.char_tagger import OUTSIDE, PADDING, CharTagger, symbols_of
 from lanewatch.llm.corpus import bounded_sample, uniform
 from lanewatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from lanewatch.llm.text import CHUNK_BYTES, bounds_of, chunks, starts_of_runs
+from lanewatch.llm.text import bounds_of, chunks, starts_of_runs
 from lanewatch.session import over_all_cores
 from lanewatch.storage import read_text, write_text
 
@@ -40,7 +40,7 @@ WINDOW_CHARS = 384
 OVERLAP_CHARS = 48
 # How much higher, in natural log units, a span must score under its kind than as plain text.
 MIN_EVIDENCE = 12.0
-_LANES = 800
+_LANES = 512
 
 # The least that a value of each kind has. It guards against slips on text unlike any that the tagger has seen.
 _PLAUSIBLE = {
@@ -187,7 +187,7 @@ def _combined(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
 
 def _scan(tagger: CharTagger, batch: pa.Array, min_evidence: float) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with its pattern spans and all its spans."""
-    for rows in chunks(batch, 4 * CHUNK_BYTES):
+    for rows in chunks(batch):
         texts = batch[rows].fill_null("").to_pylist()
         for text, tagged in zip(texts, tagged_spans(tagger, texts, min_evidence)):
             certain = pattern_spans(text)
