@@ -101,8 +101,9 @@ def content_blocks(nodes: list[Node], blocks: list[Block]) -> list[Block]:
     if len(unmarked) == len(blocks):
         return blocks
     (prose, titles), articles = _prose_and_titles(nodes, blocks), _outermost(nodes, lambda node: node.tag == "article")
-    is_titled, is_declared = (any(map(test, (block.node for block in unmarked))) for test in (_is_heading, articles.get))
-    rival_chars = is_titled * sum(block.prose_chars for block in unmarked if not _is_heading(block.node))
+    is_titled = any(block.node.tag in HEADINGS for block in unmarked)
+    is_declared = any(articles[block.node] for block in unmarked)
+    rival_chars = is_titled * sum(block.prose_chars for block in unmarked if block.node.tag not in HEADINGS)
 
     def wraps_article(node: Node) -> bool:
         has_rival = is_declared or rival_chars >= RIVAL_SHARE * prose[node]
@@ -111,10 +112,6 @@ def content_blocks(nodes: list[Node], blocks: list[Block]) -> list[Block]:
     return _outside(nodes, blocks, lambda node: node.mark == Mark.LIKELY and not wraps_article(node))
 
 
-def _is_heading(node: Node) -> bool:
-    return node.tag in HEADINGS
-
-
 def _article(nodes: list[Node], weights: dict[Node, float], blocks: list[Block]) -> Node:
     """Go down from the root while one element holds most of the weight, and no part of the article is left behind."""
     totals, worded = _totals(nodes, weights.items()), _totals(nodes, {block.node: 1 for block in blocks}.items())
@@ -150,7 +147,7 @@ def _without_menus(nodes: list[Node], blocks: list[Block]) -> list[Block]:
         node, is_item = block.node, block.node.tag == "li"
         if node.tag in PROSE | _CELLS or unlinked[node.parent if is_item else node]:
             kept.append(block)
-            is_announced = block.text.endswith(":") or (_is_heading(node) and len(kept) > 1)
+            is_announced = block.text.endswith(":") or (node.tag in HEADINGS and len(kept) > 1)
         elif is_item and (is_announced or block.cites):
             kept.append(block)
     return kept
@@ -189,6 +186,6 @@ def article_blocks(nodes: list[Node], blocks: list[Block], evidence: dict[Block,
     """
     chosen = _chosen(nodes, blocks, evidence)
     is_stamp = sum(len(block.text) for block in chosen) <= MAX_STAMP_CHARS
-    if evidence and is_stamp and not any(_is_heading(block.node) for block in chosen):
+    if evidence and is_stamp and not any(block.node.tag in HEADINGS for block in chosen):
         return _chosen(nodes, blocks, {})
     return chosen

@@ -37,9 +37,10 @@ _AMBIGUOUS_WORDS = frozenset(
 )
 # Words that only place or qualify the others in a name such as site-footer or share-buttons.
 _QUALIFIERS = frozenset(
-    "area article articles bar block body bottom box btn button buttons col column container content desktop entry form "
-    "global icons inner item items js left link links list main mobile outer page panel post posts primary reader right "
-    "row secondary section side signup site slot sticky stories text thread tools top unit user wrap wrapper".split()
+    "area article articles bar block body bottom box btn button buttons col column container content desktop entry "
+    "form global icons inner item items js left link links list main mobile outer page panel post posts primary reader "
+    "right row secondary section side signup site slot sticky stories text thread tools top unit user wrap "
+    "wrapper".split()
 )
 _NAME_WORDS = _FOREIGN_WORDS | _LAYOUT_WORDS | _AMBIGUOUS_WORDS | _QUALIFIERS
 

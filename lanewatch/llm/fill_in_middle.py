@@ -73,7 +73,7 @@ class _Cut(NamedTuple):
 
 
 def _unit_starts(content: bytes) -> np.ndarray:
-    """Where the units of some text begin. A leading letter counts, though its word may have begun in an earlier frame."""
+    """Where the units of some text begin. A leading letter counts, even if its word began in an earlier frame."""
     classes = np.frombuffer(content.translate(_BYTE_CLASSES), np.uint8)
     is_start = classes != _CONTINUATION
     is_start[1:] &= (classes[1:] != _LETTER) | (classes[:-1] != _LETTER)
@@ -184,7 +184,8 @@ def fill_in_middle(framed: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     units = F.coalesce(F.try_element_at("frames", F.lit(-1))["units"], F.lit(0))
     first, second, fim_draw, spm_draw = _draws(mixture.seed)
     is_rearranged = (units > 0) & ~F.col("has_sentinel") & (fim_draw % 100 < mixture.fim_percent)
-    form = F.when(is_rearranged, F.when(spm_draw % 100 < mixture.spm_percent, "spm").otherwise("psm")).otherwise("plain")
+    order = F.when(spm_draw % 100 < mixture.spm_percent, "spm").otherwise("psm")
+    form = F.when(is_rearranged, order).otherwise("plain")
     cuts = F.sort_array(F.array(first % (units + 1), second % (units + 1)))
     return (
         framed.select("doc_id", "frames", units.alias("n_units"), form.alias("form"), cuts.alias("cuts"))

@@ -66,8 +66,8 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 versions.append(_version(content))
                 shapes.append(shape)
                 outlines.append([(positions[block.node], _value(block), block.prose_chars) for block in content])
-            outlines = pa.array(outlines, _ARROW_BLOCKS)
-            yield pa.record_batch({"host": batch["host"][rows], "version": versions, "shape": shapes, "blocks": outlines})
+            hosts, outlines = batch["host"][rows], pa.array(outlines, _ARROW_BLOCKS)
+            yield pa.record_batch({"host": hosts, "version": versions, "shape": shapes, "blocks": outlines})
 
 
 def _slots(shapes: pa.Array, references: pa.Array) -> pa.Array:
@@ -161,7 +161,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return keep(hosts.unionByName(slots.join(split, "host", "left_semi"), allowMissingColumns=True))
 
 
-def main_text(page: str, reference: str | None, wrapper: dict[int, dict], host: str | None = None, align=slots_of) -> str:
+def main_text(
+    page: str, reference: str | None, wrapper: dict[int, dict], host: str | None = None, align=slots_of
+) -> str:
     """The article of one page, given its host's reference shape and slots. Without them, the page alone decides."""
     nodes, blocks = parse(page, host)
     (shape, positions), content = shape_of(nodes), content_blocks(nodes, blocks)

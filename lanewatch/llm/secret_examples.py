@@ -70,7 +70,7 @@ def _credential(draw: random.Random, words: list[str]) -> str:
 
 def _false_alarm(draw: random.Random, words: list[str]) -> str:
     prefix, _, length = draw.choice(_PROVIDERS)
-    identifier = str(uuid.UUID(int=draw.getrandbits(128)))
+    identifier, number = str(uuid.UUID(int=draw.getrandbits(128))), draw.randrange(100)
     digest = draw.choice((_random(draw, _HEX, 32, 40, 64), identifier, _random(draw, _BASE62, 44)))
     placeholder = draw.choice(
         (
@@ -89,7 +89,7 @@ def _false_alarm(draw: random.Random, words: list[str]) -> str:
         (
             *[_assigned(draw, draw.choice(_SECRET_NAMES + _PASSWORD_NAMES), placeholder)] * 4,
             _connection(draw, words, placeholder),
-            _assigned(draw, draw.choice(_SETTING_NAMES), f"{words[0]}{draw.choice(('', '_', '-'))}{draw.randrange(100)}"),
+            _assigned(draw, draw.choice(_SETTING_NAMES), draw.choice(("", "_", "-")).join([words[0], str(number)])),
             _assigned(draw, draw.choice(_HARMLESS_NAMES), digest),
             f"{draw.choice(_HARMLESS_NAMES)} {digest}",
             _random(draw, _HEX, 32, 40, 64),

@@ -29,7 +29,8 @@ def shape_of(nodes: list[Node]) -> tuple[str, dict[Node, int]]:
             offsets[child] = distinct.setdefault(kind_of[child], sizes[node])
             if offsets[child] == sizes[node]:
                 sizes[node] += sizes[child]
-        kind_of[node], words[node] = kinds.setdefault((node.label, *distinct), len(kinds)), f"{node.label}/{len(distinct)}"
+        kind_of[node] = kinds.setdefault((node.label, *distinct), len(kinds))
+        words[node] = f"{node.label}/{len(distinct)}"
     positions = {nodes[0]: 0}
     for node in nodes[1:]:
         positions[node] = positions[node.parent] + offsets[node]

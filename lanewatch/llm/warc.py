@@ -48,7 +48,8 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 
 _DESCRIPTION = {"record_id": pa.string(), "record_type": pa.string(), "page_id": pa.int64(), "url": pa.string()}
 _INDEX = pa.schema(_DESCRIPTION | {"bundle": pa.string()} | dict.fromkeys(("frame", "offset", "length"), pa.int64()))
-_RECORDS = pa.schema(_DESCRIPTION | {"revisited_id": pa.string(), "payload_digest": pa.string(), "payload": pa.binary()})
+_CONTENT = {"revisited_id": pa.string(), "payload_digest": pa.string(), "payload": pa.binary()}
+_RECORDS = pa.schema(_DESCRIPTION | _CONTENT)
 
 # What the index says of a record, and the record's bytes.
 _Record = tuple[dict, bytes]
@@ -161,8 +162,8 @@ def write_archive(
     default now, and their ids follow from that date and the page. A folder that already holds an archive is refused.
 
     Null html is an empty payload, and no pages give an empty archive. A page larger than a frame stays whole. A null or
-    ill-formed URL is made fit for the target header, and is kept exactly in a ``Page-URL`` field. Rows without an id are
-    left out, rows that share one count once with their greatest html, and other columns are ignored.
+    ill-formed URL is made fit for the target header, and is kept exactly in a ``Page-URL`` field. Rows without an id
+    are left out, rows that share one count once with their greatest html, and other columns are ignored.
     """
     require_columns(pages, ["page_id", "url", "html"], "the pages")
     spark, date = pages.sparkSession, (fetched_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -66,7 +66,7 @@ def test_odd_pages_and_a_crowd_of_copies_come_back_exactly(spark, folder, no_bro
 
 def test_bundles_unpack_to_plain_warc_files(spark, folder, archive):
     bundles = list(Path(folder).glob("*.warc.zst"))
-    records = {headers["WARC-Record-ID"]: (headers, block) for each in bundles for headers, block in read_in_sequence(each)}
+    records = {record[0]["WARC-Record-ID"]: record for bundle in bundles for record in read_in_sequence(bundle)}
     assert len(bundles) > spark.sparkContext.defaultParallelism and len(records) == len(archive)
     for headers, block in records.values():
         page_id, url, html = archive[int(headers["Page-ID"])]
