@@ -10,6 +10,7 @@ from bisect import insort
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,8 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         count += max(1, overflow // capacity, count // 300)
 
 
-def _pack_block(doc_ids: np.ndarray, encoded: pa.Array, capacity: int, max_piece: int) -> dict[str, np.ndarray]:
-    packed, byte_bounds = text.concatenated(encoded)
-    doc_tokens = np.diff(byte_bounds) // 4
+def _place_pieces(doc_tokens: np.ndarray, capacity: int, max_piece: int) -> dict[str, np.ndarray]:
+    """Cut documents of these sizes into pieces, and give each piece's ``owner``, its extent there, and its place."""
     full, rest = np.divmod(doc_tokens, capacity)
     owner, number = expand_ranges(np.zeros_like(full), full - (-rest // max_piece))
     is_full = number < full[owner]
@@ -78,16 +78,19 @@ def _pack_block(doc_ids: np.ndarray, encoded: pa.Array, capacity: int, max_piece
     before = text.bounds_of(lengths[order])[:-1]
     offsets = np.empty_like(before)
     offsets[order] = before - before[text.starts_of_runs(windows[order])][windows[order]]
-    ids = text.binary_array(packed, 4 * text.bounds_of(lengths))
-    return dict(
-        doc_id=doc_ids[owner],
-        start=starts,
-        length=lengths,
-        doc_tokens=doc_tokens[owner],
-        sequence_id=windows,
-        offset=offsets,
-        ids=ids,
-    )
+    return dict(owner=owner, start=starts, length=lengths, sequence_id=windows, offset=offsets)
+
+
+def _pack_block(doc_ids: np.ndarray, encoded: list[pa.Array], capacity: int, max_piece: int) -> dict[str, np.ndarray]:
+    """Pack in order of ``doc_ids``. The ``encoded`` documents, which come in parts, are neither moved nor copied."""
+    doc_tokens, by_id = pc.binary_length(pa.chunked_array(encoded)).to_numpy().astype(int) // 4, np.argsort(doc_ids)
+    pieces = _place_pieces(doc_tokens[by_id], capacity, max_piece)
+    rows = by_id[pieces.pop("owner")]
+    as_given = np.argsort(rows, kind="stable")
+    rows, pieces = rows[as_given], {name: values[as_given] for name, values in pieces.items()}
+    lengths = np.split(pieces["length"], np.searchsorted(rows, np.cumsum(list(map(len, encoded)))))
+    ids = [text.binary_array(part.buffers()[2], 4 * text.bounds_of(sizes)) for part, sizes in zip(encoded, lengths)]
+    return pieces | {"doc_id": doc_ids[rows], "doc_tokens": doc_tokens[rows], "ids": pa.chunked_array(ids)}
 
 
 def pack_documents(
@@ -119,8 +122,7 @@ def pack_documents(
     blocks = math.ceil((load or 1) / block_bytes)
 
     def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by("doc_id")
-        encoded = encoder.value.encode(block["text"].combine_chunks())
+        encoded = [encoder.value.encode(part[rows]) for part in block["text"].chunks for rows in text.chunks(part)]
         pieces = _pack_block(block["doc_id"].to_numpy(), encoded, capacity, max_piece)
         return pa.table(pieces | {"sequence_id": pieces["sequence_id"] * blocks + block["block"][0].as_py()})
 

@@ -19,7 +19,7 @@ from lanewatch.storage import read_text
 
 # A worker remembers words in a table of 2 ** SLOT_BITS places, and starts afresh once they have this many ids.
 SLOT_BITS = 21
-MAX_REMEMBERED_IDS = 8_000_000
+MAX_REMEMBERED_IDS = 4_000_000
 # Latin, Greek and Cyrillic end here. Their letters do not affect their neighbours under normalisation.
 _SIMPLE_SCRIPTS_END = 0x500
 
