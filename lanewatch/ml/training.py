@@ -29,8 +29,6 @@ FIT_BASE_MB = 16
 BYTES_PER_ROW_AND_TREE = 200
 # Every task reports statistics for every open node, so small tasks cost more than they save.
 ROWS_PER_TASK = 50_000
-# With fewer rows, walking down the trees again at every level costs less than keeping each row's place in them.
-MIN_ROWS_TO_CACHE_NODES = 5_000
 # A node's id holds its tree in the upper bits.
 NODE_BITS = 32
 # Weights are snapped to this grid. Their sums are then exact, whatever order the tasks finish in.
@@ -108,7 +106,7 @@ def planned_fits(
         "featureSubsetStrategy": str(features_per_split(features)),
         "labelCol": LABEL,
         "weightCol": "weight",
-        "cacheNodeIds": rows >= MIN_ROWS_TO_CACHE_NODES,
+        "cacheNodeIds": True,
     }
     fits = min(math.ceil(rows * settings.trees / ROWS_TIMES_TREES_PER_FIT), MAX_FITS)
     trees_per_fit = math.ceil(settings.trees / fits)
@@ -116,7 +114,9 @@ def planned_fits(
     def grow(first_tree: int, trees: int) -> None:
         # MLlib adds the partition number to its seed, so the seeds of two fits must lie far apart.
         seed = settings.seed + (first_tree - 1) * 1_000_003
-        RandomForestClassifier(numTrees=trees, seed=seed, **parameters).fit(weighted).save(f"{folder}/{first_tree}")
+        learner = RandomForestClassifier(numTrees=trees, seed=seed, **parameters)
+        # ``fit`` would also mirror every tree in Python, which takes a second during which no other thread can run.
+        learner._fit_java(weighted).save(f"{folder}/{first_tree}")
 
     def planned(first_tree: int) -> Fit:
         trees = min(trees_per_fit, settings.trees + 1 - first_tree)
