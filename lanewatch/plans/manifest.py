@@ -47,7 +47,8 @@ class Manifest:
         listing = self._spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("_metadata.*")
         files = listing.withColumn("modified_ms", F.unix_millis("file_modification_time")).select(_FILE)
         pending, commits = self._sorted_out(files)
-        for number, group in enumerate(_groups(pending.toLocalIterator(), bytes_per_commit), len(commits)):
+        groups = _groups(pending.orderBy("file_path").toLocalIterator(), bytes_per_commit)
+        for number, group in enumerate(groups, len(commits)):
             # Spark settles this condition from its listing, and opens no other file.
             part = table.where(F.col("_metadata.file_path").isin([file.file_path for file in group]))
             write_table(process(part), f"{self._folder}/{number}/rows")
