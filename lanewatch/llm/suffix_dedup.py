@@ -33,6 +33,8 @@ from lanewatch.storage import intermediates, materialize
 MIN_BYTES = 200
 MAX_BUCKET_BYTES = 2**16
 _BLOCK_BYTES = 2**17
+# Neighbouring classes are sorted together within parts of a document of this size.
+_PASSAGE_BYTES = 2**14
 _WINDOWS_PER_STEP = 2**15
 _POSITION_BITS = np.uint64(24)
 _STRETCH = ("doc_id", "start", "size")
@@ -156,12 +158,40 @@ def _sorted_out(stretches: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(search, _STRETCH_COLUMNS)
 
 
+def _in_passages(classes: DataFrame, length: int) -> DataFrame:
+    """Each class with its *passage*: the neighbouring classes whose ``first`` and ``last`` members run in step.
+
+    Stretches overlap by most of their bytes, so a passage is several times shorter than its stretches together. It lies
+    at ``doc_id``, ``start`` and ``size``, and ``shift`` bytes further on in ``other_id``. One class ``opens`` it.
+    """
+    at, end = F.col("at"), F.col("end")
+    placed = classes.selectExpr(
+        "bucket",
+        "digest",
+        "first.doc_id",
+        "first.start AS at",
+        "first.start + first.size AS end",
+        "last.doc_id AS other_id",
+        "last.start - first.start AS shift",
+        f"first.start div {_PASSAGE_BYTES} AS part",
+    )
+    in_step = ["doc_id", "other_id", "shift", "part"]
+    in_order = Window.partitionBy(*in_step).orderBy(at, end)
+    return (
+        placed.withColumn("opens", ~F.lag(end - length + 1).over(in_order).eqNullSafe(at))
+        .withColumn("start", F.max(F.when(F.col("opens"), at)).over(in_order))
+        .withColumn("size", F.max(end).over(Window.partitionBy(*in_step, "start")) - F.col("start"))
+    )
+
+
 def _confirmed_copies(members: DataFrame, classes: DataFrame, whole: DataFrame, length: int) -> DataFrame:
-    """The ``members`` of those stored ``classes`` in whose ``first`` member the sort finds every window repeated."""
-    pairs = classes.select(F.col("digest").alias("bucket"), F.inline(F.array("first", "last")))
-    repeated = _sorted_out(_with_bytes(pairs, whole), length)
-    confirmed = classes.select("bucket", "digest", "first.*").join(repeated, list(_STRETCH), "left_semi")
-    return join_totals(members, confirmed.drop(*_STRETCH), ["bucket", "digest"], "left_semi").select(*_STRETCH)
+    """The ``members`` of those ``classes`` in whose passage the sort finds every window repeated."""
+    passages = materialize(_in_passages(classes, length))
+    twins = F.array(F.struct(*_STRETCH), F.expr("struct(other_id AS doc_id, start + shift AS start, size)"))
+    pairs = passages.where("opens").select(F.col("digest").alias("bucket"), F.inline(twins))
+    confirmed = passages.join(_sorted_out(_with_bytes(pairs, whole), length), list(_STRETCH), "left_semi")
+    key = ["bucket", "digest"]
+    return join_totals(members, confirmed.select(key), key, "left_semi").select(*_STRETCH)
 
 
 def _repeats(whole: DataFrame, length: int, max_bucket_bytes: int) -> Iterator[DataFrame]:
