@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewatch.errors import InputError
 from lanewatch.session import estimated_bytes
 from lanewatch.storage import exists, move
 
@@ -37,6 +38,13 @@ class Feed:
     retention_sec: int | None = None
     # Stop once no file is left to process, in place of waiting for more.
     stop_when_drained: bool = False
+    # The clock goes only as far as this many cameras have got, so that fewer cannot run away with it. That is for old
+    # files that were copied without their dates. While fewer cameras send, results wait for a heartbeat.
+    clock_quorum: int = 1
+
+    def __post_init__(self):
+        if self.clock_quorum < 1:
+            raise InputError("The clock needs a quorum of at least one camera")
 
     def open(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The feed as a stream."""

@@ -1,8 +1,9 @@
 """The first query of a service, which judges arriving rows and keeps the clock.
 
 The clock says which rows are still waited for, and it never goes back. So only rows that can be believed advance it:
-those that were sent on time, lie within a listed video of known length, and do not claim to come from the future.
-Beside them, a heartbeat does. Other on-time rows take effect as usual, once the clock has got to them.
+those that were sent on time, lie within a listed video of known length, and do not claim to have been sent after their
+file was delivered. A feed's ``clock_quorum`` can also ask that several cameras agree. A heartbeat always advances it.
+Other on-time rows take effect as usual, once the clock has got to them.
 
 Rows that cannot take effect go to the table ``late_rows``, from where a batch correction can take them. Their
 ``reason`` is ``not_on_time`` if their video is not listed or they were sent too late or too early, and ``overdue`` if
@@ -27,9 +28,13 @@ from lanewatch.operators.recordings import (
     with_punctuality,
 )
 from lanewatch.storage import cached
+from lanewatch.streaming.clock import Clock, latest_ticks
 from lanewatch.streaming.feed import HEARTBEAT
 from lanewatch.streaming.service import Batch, Service, Transform, empty_batch, without_heartbeats
 
+# A camera whose time is at most this far ahead of the file system's still advances the clock, up to its file's date.
+CLOCK_SKEW_SEC = 60
+
 _STAGE = "intake"
 
 
@@ -59,22 +64,23 @@ def forgotten_after(retention_sec: int) -> Column:
 
 
 def _judged(arrived: DataFrame, kind: RowKind, service: Service, clock_ms: int) -> DataFrame:
-    """Add the catalogue's timing, the ``clock`` so far, any ``reason`` to refuse a row, and its ``tick_ms``."""
+    """Add the catalogue's timing, the ``clock`` so far, and any ``reason`` to refuse a row.
+
+    A row that is believed also gets ``tick_ms``, how far its camera, the ``witness``, has got.
+    """
     time, sent, clock = kind.time_sec(), F.col("sent_at"), F.timestamp_millis(F.lit(clock_ms))
     reason = F.when(~F.col("on_time"), "not_on_time").when(due_after(time + kind.lateness_sec) <= clock, "overdue")
-    is_believed = F.col("on_time") & (time <= video_seconds()) & (sent <= F.current_timestamp())
-    tick_ms = F.when(is_believed, F.unix_millis(sent) - 1000 * service.feed.disorder_sec)
-    return with_punctuality(arrived, service.catalogue(arrived), time, kind.lateness_sec).withColumns(
-        {"clock": clock, "reason": reason, "tick_ms": F.coalesce(F.unix_millis(HEARTBEAT), tick_ms)}
+    sent_ms, delivered_ms = F.unix_millis(sent), F.unix_millis(F.least("delivered_at", F.current_timestamp()))
+    is_believed = F.col("on_time") & (time <= video_seconds()) & (sent_ms <= delivered_ms + 1000 * CLOCK_SKEW_SEC)
+    tick_ms = F.when(is_believed, F.least(sent_ms, delivered_ms) - 1000 * service.feed.disorder_sec)
+    catalogue = service.catalogue(arrived).withColumn("witness", F.coalesce("camera_id", F.lit("")))
+    return (
+        with_punctuality(arrived, catalogue, time, kind.lateness_sec)
+        .withColumns({"clock": clock, "reason": reason, "tick_ms": F.coalesce(F.unix_millis(HEARTBEAT), tick_ms)})
+        .drop("delivered_at")
     )
 
 
-def _clock_before(batch: Batch) -> int:
-    if not batch.number:
-        return 0
-    return batch.passed_on_before(f"{HEARTBEAT} timestamp").dropna().select(F.unix_millis(HEARTBEAT)).collect()[0][0]
-
-
 def admit(service: Service, kind: RowKind, prepare: Transform, examine: Transform = lambda rows: rows) -> DataFrame:
     """Add the intake to a service, and return the stream of what ``prepare`` makes of the rows that it admits.
 
@@ -83,17 +89,18 @@ def admit(service: Service, kind: RowKind, prepare: Transform, examine: Transfor
     """
     delivered = schemas.with_sent_at(kind.schema)
     arriving = service.feed.open(service.spark, schemas.extended(delivered, **{HEARTBEAT: T.TimestampType()}))
+    arriving = arriving.withColumn("delivered_at", F.col("_metadata.file_modification_time"))
     reported, is_refused = [name for name in delivered.names if name != "image"], F.col("reason").isNotNull()
 
     def admitted(rows: DataFrame) -> DataFrame:
         return prepare(without_heartbeats(rows).where(~is_refused))
 
     def vet(batch: Batch, arrived: DataFrame) -> None:
-        clock_ms = _clock_before(batch)
-        with cached(examine(_judged(arrived, kind, service, clock_ms))) as rows:
+        clock, quorum = Clock.before(batch), service.feed.clock_quorum
+        with cached(examine(_judged(arrived, kind, service, clock.now_ms))) as rows:
             # These go first. If a video is listed before the batch is repeated, its rows then still take effect.
             batch.append("late_rows", without_heartbeats(rows).where(is_refused).select(*reported, "reason").distinct())
-            beat = rows.agg(F.timestamp_millis(F.greatest(F.max("tick_ms"), F.lit(clock_ms))).alias(HEARTBEAT))
+            beat = clock.after(latest_ticks(rows, quorum), quorum).as_heartbeat(rows.sparkSession)
             batch.pass_on(admitted(rows).unionByName(beat, allowMissingColumns=True))
 
     service.add(_STAGE, arriving, vet)

@@ -1,5 +1,6 @@
 """Made-up rows for the live services, delivered by hand."""
 
+import os
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -23,9 +24,9 @@ def video(path: str, start_sec: float = 0, camera: str = "north") -> tuple:
     return path, camera, at(start_sec), 4.0, 100_000, 1280
 
 
-def window(path: str | None, start: int, sent: float, flow: int = 3) -> tuple:
+def window(path: str | None, start: int, sent: float, flow: int = 3, camera: str = "north") -> tuple:
     """An indicator window that was sent at a given second."""
-    return "north", path, start, flow, 10.0, 0.1, 36.0, at(sent)
+    return camera, path, start, flow, 10.0, 0.1, 36.0, at(sent)
 
 
 def box(path: str, frame: int, time: float, track: int, delay: float = 0, y: float = 5.0) -> tuple:
@@ -44,18 +45,21 @@ class Roadside:
         self.camera_config = write_rows(f"{folder}/camera_config.parquet", CAMERA_CONFIG, [CALIBRATION])
         self.list(*map(video, "abc"))
 
-    def deliver(self, folder: str, schema, rows) -> None:
+    def deliver(self, folder: str, schema, rows, delivered: float | None = None) -> None:
         """Add a file to a folder in one step, since a service may be watching."""
         Path(folder).mkdir(exist_ok=True)
-        Path(write_rows(f"{folder}/.incoming", schema, rows)).rename(f"{folder}/{next(self._numbers)}.parquet")
+        file = Path(write_rows(f"{folder}/.incoming", schema, rows))
+        if delivered is not None:
+            os.utime(file, (at(delivered).timestamp(),) * 2)
+        file.rename(f"{folder}/{next(self._numbers)}.parquet")
 
     def list(self, *videos: tuple) -> None:
         """Add recordings to the catalogue."""
         self.deliver(self.videos, VIDEOS, videos)
 
-    def send(self, *rows: tuple) -> None:
-        """Deliver one file to the feed."""
-        self.deliver(self.feed.path, self._schema, rows)
+    def send(self, *rows: tuple, delivered: float | None = None) -> None:
+        """Deliver one file to the feed, dated now or at a given second."""
+        self.deliver(self.feed.path, self._schema, rows, delivered)
 
     def beat(self, seconds: float) -> None:
         """Say that everything sent before a given second has come."""
