@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from lanewatch.session import setting
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Removal = Callable[[], object]
+
 # The removals that are due when the innermost ``intermediates`` block ends.
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
@@ -97,20 +100,28 @@ def move(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Could not move {path} into {folder}")
 
 
+def _removal(spark: SparkSession, path: str) -> Removal:
+    file_system, location = _locate(spark, path)
+    return partial(file_system.delete, location, True)
+
+
 @contextmanager
-def drafted(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+def drafted(
+    spark: SparkSession, folder: str, name: str, on_placed: Callable[[Removal], object] = lambda removal: None
+) -> Iterator[str]:
     """A new, hidden folder in which to prepare the entry ``name`` of ``folder``. It goes when the block ends.
 
     If the block succeeds and has made that entry, it is first moved into place, unless ``folder`` already has one.
+    Only then is ``on_placed`` handed the means to remove it again, so no entry that was there before can be removed.
     """
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     try:
         yield draft
         if exists(spark, f"{draft}/{name}") and not exists(spark, f"{folder}/{name}"):
             move(spark, f"{draft}/{name}", folder)
+            on_placed(_removal(spark, f"{folder}/{name}"))
     finally:
-        file_system, location = _locate(spark, draft)
-        file_system.delete(location, True)
+        _removal(spark, draft)()
 
 
 def _shared_folder(spark: SparkSession) -> str:

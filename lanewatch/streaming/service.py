@@ -1,5 +1,6 @@
 """A chain of streaming queries, and the tables that their micro-batches append to."""
 
+from collections import defaultdict, deque
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -14,12 +15,13 @@ from lanewatch.operators.joins import narrowed_to
 from lanewatch.schemas import extended
 from lanewatch.session import setting, task_count
 from lanewatch.sources.readers import read_videos
-from lanewatch.storage import cached, drafted, exists, intermediates, make_folder, matching
+from lanewatch.storage import Removal, cached, drafted, exists, intermediates, make_folder, matching
 from lanewatch.streaming.feed import HEARTBEAT, Feed
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A query waits for the next one after this many micro-batches, which bounds what that one takes in at a time.
+# A query waits for the next one after this many micro-batches, which bounds what that one takes in at a time, and
+# what lies stored between the two.
 MAX_BATCHES_AHEAD = 4
 
 # Each applies unless the session has a value of its own. State lies off the heap, and a batch stores only its changes.
@@ -87,6 +89,8 @@ class Service:
         self.spark, self.feed, self.output, self._videos = spark, feed, output, videos
         self.queries: dict[str, StreamingQuery] = {}
         self._writers: dict[str, DataStreamWriter] = {}
+        # For each query, the batches that it has passed on since this start and that are still stored, oldest first.
+        self.in_transit: dict[str, deque[Removal]] = defaultdict(deque)
 
     def catalogue(self, rows: DataFrame) -> DataFrame:
         """The catalogue as it is at this moment, or at least its part for the rows of a micro-batch."""
@@ -113,7 +117,8 @@ class Service:
         make_folder(self.spark, self.folder(name, "rows"))
         plain = T.StructType([T.StructField(field.name, field.dataType) for field in schema])
         reader = self.spark.readStream.schema(extended(plain, **{HEARTBEAT: T.TimestampType()}))
-        return reader.parquet(self.folder(name, "rows"), recursiveFileLookup=True)
+        # A folder that a pattern matches may vanish while it is listed. One that lies below a named folder may not.
+        return reader.parquet(f"{self.folder(name, 'rows')}/batch=*", recursiveFileLookup=True)
 
     def relay(self, stage: Stage) -> DataFrame:
         """Add a stage that is not the last, and return its finished rows and its heartbeats as a stream."""
@@ -147,10 +152,18 @@ class Service:
             on_failure.pop_all()
         return self
 
-    def query_after(self, name: str) -> StreamingQuery:
-        """The query that reads what the named one passes on."""
+    def catch_up_with(self, name: str) -> None:
+        """Wait until the next query has committed all that the named one has passed on, and then let go of that.
+
+        So neither the stored rows nor the time to list them grows with a service's age. The newest batch stays, since
+        the clock is read from it, and so do the few that an earlier run left.
+        """
         names = list(self._writers)
-        return self.queries[names[names.index(name) + 1]]
+        reader, stored = self.queries[names[names.index(name) + 1]], self.in_transit[name]
+        reader.processAllAvailable()
+        # The wait also ends when the reader is stopped, and then it may have rows still to read.
+        while reader.isActive and len(stored) > 1:
+            stored.popleft()()
 
     def read(self, table: str) -> DataFrame:
         """What has been appended to a table so far."""
@@ -200,11 +213,11 @@ class Batch:
 
     def pass_on(self, rows: DataFrame) -> None:
         """Store rows and heartbeats for the next query, which is not woken for a batch that has neither."""
-        label = _in_listing_order(self.number)
-        with drafted(rows.sparkSession, self.service.folder(self.stage, "rows"), f"batch={label}") as draft:
+        folder, label = self.service.folder(self.stage, "rows"), _in_listing_order(self.number)
+        with drafted(rows.sparkSession, folder, f"batch={label}", self.service.in_transit[self.stage].append) as draft:
             rows.withColumn("batch", F.lit(label)).write.parquet(draft, partitionBy="batch")
             if self.number and self.number % MAX_BATCHES_AHEAD == 0:
-                self.service.query_after(self.stage).processAllAvailable()
+                self.service.catch_up_with(self.stage)
 
     def passed_on_before(self, schema: str) -> DataFrame:
         """Some columns of what the batch before this one passed on."""
