@@ -34,6 +34,8 @@ from lanewatch.storage import intermediates, materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
+# With more buckets, a chunk of text has only a few marks for each. They then go through relays, which repack them.
+MAX_DIRECT_BUCKETS = 2**17
 POSTINGS_PER_BLOCK = 256
 MAX_TRIALS = 16
 # Each round of the search visits this many times more blocks of a posting list than the one before.
@@ -77,7 +79,20 @@ def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema)
 
 
-def _messages(ids: np.ndarray, texts: pa.Array, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _numbers(packed: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(text.concatenated(packed)[0], kind)
+
+
+def _addressed(hashes: np.ndarray, owners: np.ndarray | None, buckets: int, to_relays: bool = False) -> pa.RecordBatch:
+    """Sorted hashes as one message per bucket. A relay gets them whole, since it has to divide them further."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = np.append(np.flatnonzero(text.starts_of_runs(bucket)), len(hashes))
+    marks = hashes if to_relays else (hashes >> _ROW_BITS).astype(np.uint32)
+    owned = {} if owners is None else {"owners": text.binary_array(owners, owners.itemsize * cuts)}
+    return _rows(_MESSAGE, bucket=bucket[cuts[:-1]], marks=text.binary_array(marks, marks.itemsize * cuts), **owned)
+
+
+def _messages(ids: np.ndarray, texts: pa.Array, width: int, buckets: int, to_relays: bool) -> Iterator[pa.RecordBatch]:
     """One tally per document, and per bucket the 32-bit marks of its shingles with the documents that own them.
 
     A shingle that repeats within these documents is tallied here and sent once, without an owner, so that common
@@ -98,20 +113,39 @@ def _messages(ids: np.ndarray, texts: pa.Array, width: int, buckets: int) -> Ite
         n_shingles=np.diff(bounds),
         **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
     )
-    for chosen, has_owner in ((is_alone, True), (is_first & ~is_alone, False)):
-        sent = entries[chosen]
-        bucket = ((sent >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        cuts = np.append(np.flatnonzero(text.starts_of_runs(bucket)), len(sent))
-        owners = {"owners": text.binary_array(ids[rows[chosen]], 8 * cuts)} if has_owner else {}
-        marks = text.binary_array((sent >> _ROW_BITS).astype(np.uint32), 4 * cuts)
-        yield _rows(_MESSAGE, bucket=bucket[cuts[:-1]], marks=marks, **owners)
+    yield _addressed(entries[is_alone], ids[rows[is_alone]], buckets, to_relays)
+    yield _addressed(entries[is_first & ~is_alone], None, buckets, to_relays)
+
+
+def _repacked(messages: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The content of many messages to a relay, as few to the buckets behind it."""
+    tallies = messages.select(_TALLY.names).drop_null()
+    yield _rows(_MESSAGE, bucket=tallies["doc_id"].to_numpy() % buckets, **dict(zip(_TALLY.names, tallies.columns)))
+    owned, common = messages.filter(messages["owners"].is_valid()), messages.filter(messages["owners"].is_null())
+    hashes = _numbers(owned["marks"], np.uint64)
+    order = np.argsort(hashes)
+    yield _addressed(hashes[order], _numbers(owned["owners"], np.int64)[order], buckets)
+    yield _addressed(np.sort(_numbers(common["marks"], np.uint64)), None, buckets)
+
+
+def _relayed(messages: DataFrame, relays: int, buckets: int) -> DataFrame:
+    """Bring messages together by relay and repack them. A relay keeps nothing, so several tasks can share one."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _repacked(batch, buckets)
+
+    tasks = task_count(messages.sparkSession)
+    salt = F.pmod(F.xxhash64("marks", "doc_id"), math.ceil(4 * tasks / relays))
+    gathered = messages.repartition(tasks, "bucket", salt).sortWithinPartitions("bucket")
+    return gathered.mapInArrow(repack, messages.schema)
 
 
 def _tally_bucket(messages: pa.Table) -> pa.Table:
     """Hand on a bucket's tallies, and add one for every owner of a mark that arrived more than once."""
     messages = messages.take(np.argsort(messages["owners"].is_null().to_numpy(), kind="stable"))
-    marks = np.frombuffer(text.concatenated(messages["marks"].combine_chunks())[0], np.uint32)
-    owners = np.frombuffer(text.concatenated(messages["owners"].combine_chunks())[0], np.int64)
+    marks = _numbers(messages["marks"].combine_chunks(), np.uint32)
+    owners = _numbers(messages["owners"].combine_chunks(), np.int64)
     entries = np.sort(marks.astype(np.uint64) << np.uint64(32) | np.arange(len(marks), dtype=np.uint64))
     shared = entries[~text.alone_in_run(text.starts_of_runs(entries >> np.uint64(32)))].astype(np.uint32)
     sharers = np.sort(owners[shared[shared < len(owners)]])
@@ -124,17 +158,19 @@ def _screen(texts: DataFrame, width: int) -> DataFrame:
     tasks = task_count(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * tasks, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    to_relays = buckets > MAX_DIRECT_BUCKETS
+    addresses = math.isqrt(buckets) if to_relays else buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text.chunks(batch["text"], TEXT_BYTES_PER_BUCKET):
-                yield from _messages(batch["doc_id"][rows].to_numpy(), batch["text"][rows], width, buckets)
+                yield from _messages(batch["doc_id"][rows].to_numpy(), batch["text"][rows], width, addresses, to_relays)
 
     # The sort makes a repeated task form the same chunks, so that its messages fit those already fetched.
+    in_order = over_all_cores(texts, "doc_id").sortWithinPartitions("doc_id")
+    sent = in_order.mapInArrow(send, f"bucket long, marks binary, owners binary, {_TALLY_COLUMNS}")
     return (
-        over_all_cores(texts, "doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(send, f"bucket long, marks binary, owners binary, {_TALLY_COLUMNS}")
+        (_relayed(sent, addresses, buckets) if to_relays else sent)
         .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_tally_bucket, _TALLY_COLUMNS)

@@ -63,6 +63,15 @@ def test_families_with_posting_lists_cut_into_blocks(spark, families, monkeypatc
     assert_as_by_brute_force(jaccard_components(table_of(spark, families)), families)
 
 
+def test_relays_change_no_count_of_the_screen(spark, families, monkeypatch, small_batches):
+    monkeypatch.setattr(jaccard_join, "TEXT_BYTES_PER_BUCKET", 2_000)
+    texts = families | dict(enumerate(ODD_TEXTS, 1_000))
+    direct = by_id(jaccard_join._screen(table_of(spark, texts), 5))
+    monkeypatch.setattr(jaccard_join, "MAX_DIRECT_BUCKETS", 1)
+    assert by_id(jaccard_join._screen(table_of(spark, texts), 5)) == direct
+    assert_as_by_brute_force(jaccard_components(table_of(spark, texts)), texts)
+
+
 def test_tiny_vocabulary_where_many_sets_share_size_and_prefix(spark):
     draw = random.Random(1)
     texts = {n: " ".join(draw.choices("abcdefghijklmnopqr", range(1, 19), k=draw.randint(1, 9))) for n in range(300)}
