@@ -5,7 +5,7 @@ several whole records, so that similar pages compress together, and ``zstd -d``
 
 The folder's ``index`` table maps each record id to a bundle, a frame, and an offset within that frame's content. Where
 the frame lies is up to the bundle's own seek table. The index is committed last and names only the bundles of tasks
-that finished, so a reader never meets one from a lost executor.
+that finished, so a reader never meets one from a lost executor. Without it, :func:`recover_index` finds the records.
 
 A payload is stored once. Its other pages get ``revisit`` records, which refer to the ``response`` that has it.
 """
@@ -98,11 +98,16 @@ def _record(page_id: int, url: str | None, payload: bytes, original: int | None,
     return description, _BLANK_LINE.join([head, block, b""])
 
 
+def _header(head: bytes) -> tuple[str, dict[str, str]]:
+    """A record's version and named fields."""
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    return version, dict(line.partition(": ")[::2] for line in lines)
+
+
 def _parse(record: bytes, record_id: str) -> dict:
     """The fields and payload of a record, which must be whole and have the expected id."""
     head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = dict(line.partition(": ")[::2] for line in lines)
+    version, fields = _header(head)
     block = rest.removesuffix(_BLANK_LINE)
     if (version, fields.get("WARC-Record-ID"), fields.get("Content-Length")) != (_VERSION, record_id, str(len(block))):
         raise InputError(f"Record {record_id} is not where the index says")
@@ -203,6 +208,57 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.withColumn("bundle", F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), "bundle"))
 
 
+def _places(content: bytes) -> Iterator[dict]:
+    """The description, offset and length of each record in a frame. Lengths lead from one to the next."""
+    offset = 0
+    while offset < len(content):
+        head = content[offset : content.index(_BLANK_LINE, offset)]
+        _, fields = _header(head)
+        length = len(head) + int(fields["Content-Length"]) + 2 * len(_BLANK_LINE)
+        record = _parse(content[offset : offset + length], fields["WARC-Record-ID"])
+        yield {name: record[name] for name in _DESCRIPTION} | {"offset": offset, "length": length}
+        offset += length
+
+
+def _scan_bundle(uri: str) -> Iterator[list[dict]]:
+    """A bundle's rows of the index, frame by frame, with a fault in the place of whatever cannot be read."""
+    decompressor = zstandard.ZstdDecompressor()
+    with seekable.open_file(uri) as file:
+        try:
+            entries, frames_end = seekable.read_seek_table(file, uri)
+        except InputError:
+            yield [{"bundle": uri, "fault": "no_seek_table"}]
+            return
+        positions = text.bounds_of(entries[:, 0])
+        if positions[-1] != frames_end:
+            yield [{"bundle": uri, "fault": "damaged_seek_table"}]
+            return
+        for number, (size, _, checksum) in enumerate(entries.tolist()):
+            content = seekable.unpack(decompressor, file.read_at(size, positions[number]), checksum)
+            found = [{"fault": "damaged_frame"}] if content is None else _places(content)
+            yield [row | {"bundle": uri, "frame": number} for row in found]
+
+
+def recover_index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`read_index` as the bundles alone give them, and a table of what is damaged.
+
+    This reads and verifies every frame, a bundle per task, and changes nothing in ``folder``. A record that a repeated
+    task wrote twice is listed once. The second table has a ``bundle`` and its ``fault``: ``damaged_frame`` with the
+    ``frame``, ``damaged_seek_table``, or ``no_seek_table`` for a file that was cut off. No bundles give empty tables.
+    """
+    schema = _INDEX.append(pa.field("fault", pa.string()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            yield from (pa.RecordBatch.from_pylist(rows, schema) for rows in _scan_bundle(uri))
+
+    bundles = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.zst").select("path")
+    found = storage.materialize(bundles.mapInArrow(scan, from_arrow_schema(schema)))
+    copies = found.where(F.col("fault").isNull()).groupBy("record_id")
+    index = copies.agg(F.min(F.struct(*_INDEX.names)).alias("first")).select("first.*")
+    return index, found.dropna(subset="fault").select("bundle", "frame", "fault")
+
+
 def _read_bundle(uri: str, wanted: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """The records that some index rows of one bundle name, a batch per frame."""
     decompressor = zstandard.ZstdDecompressor()

@@ -62,6 +62,9 @@ def test_odd_pages_and_a_crowd_of_copies_come_back_exactly(spark, folder, no_bro
     settings = warc.ArchiveSettings(frame_bytes=3_000, min_revisit_bytes=min_revisit_bytes)
     warc.write_archive(awkward(spark.createDataFrame(pages, SCHEMA), "page_id", "html"), folder, settings)
     assert_same_rows(warc.read_pages(spark, folder), expected_pages(pages, min_revisit_bytes))
+    recovered, faults = warc.recover_index(spark, folder)
+    assert_same_rows(recovered, warc.read_index(spark, folder))
+    assert faults.isEmpty()
 
 
 def test_bundles_unpack_to_plain_warc_files(spark, folder, archive):
@@ -107,10 +110,34 @@ def test_a_wrong_index_or_a_cut_off_bundle_stops_the_job(spark, folder, archive)
         warc.read_records(index).collect()
 
 
+def test_recovery_lists_each_sound_record_once_and_reports_the_rest(spark, folder, archive):
+    index = warc.read_index(spark, folder).collect()
+    repeated, cut_off, bad_frame, bad_table, *_ = sorted({row.bundle for row in index if row.frame})
+
+    def file_of(bundle: str) -> Path:
+        return Path(bundle.removeprefix("file:"))
+
+    Path(folder, "pages-of-a-repeated-task.warc.zst").write_bytes(file_of(repeated).read_bytes())
+    file_of(cut_off).write_bytes(file_of(cut_off).read_bytes()[:-1])
+    # The last frame's size stands 21 bytes before the end of a bundle.
+    for bundle, position in ((bad_frame, 100), (bad_table, -21)):
+        content = bytearray(file_of(bundle).read_bytes())
+        content[position] ^= 1
+        file_of(bundle).write_bytes(content)
+
+    recovered, faults = warc.recover_index(spark, folder)
+    lost = {(cut_off, None): "no_seek_table", (bad_table, None): "damaged_seek_table", (bad_frame, 0): "damaged_frame"}
+    sound = [row for row in index if lost.keys().isdisjoint({(row.bundle, None), (row.bundle, row.frame)})]
+    assert_same_rows(faults, [(*place, fault) for place, fault in lost.items()])
+    assert_same_rows(recovered, sound)
+    assert warc.read_records(recovered).count() == len(sound)
+
+
 def test_empty_unfinished_and_taken_folders(spark, folder):
     nothing = spark.createDataFrame([], SCHEMA)
     with pytest.raises(InputError, match="no finished archive"):
         warc.read_pages(spark, folder)
     assert warc.write_archive(nothing, folder).collect() == warc.read_pages(spark, folder).collect() == []
+    assert [table.count() for table in warc.recover_index(spark, folder)] == [0, 0]
     with pytest.raises(InputError, match="already holds"):
         warc.write_archive(nothing, folder)
