@@ -79,6 +79,20 @@ def stratified_sample(
     return chosen.select(*map(named, rows.columns)), (max_rows - positives, positives)
 
 
+def stratified_shares(rows: DataFrame, plan: DataFrame, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
+    """Deal rows out to random shares of one size that may overlap. Adds each copy's ``share`` and its row's ``place``.
+
+    ``plan`` says for each label how many of its ``rows`` to use, which are those of :func:`stratified_sample`, how many
+    ``shares`` there are, and the ``quota`` of each. The quotas must add up to those rows at least. Shares are evenly
+    spaced arcs of a circle of the rows, so none is left out.
+    """
+    place, count, shares = F.col("place"), F.col("rows"), F.col("shares")
+    placed = join_lookup(_with_draw(rows, seed + 1, by).withColumnRenamed("_drawn", "place"), plan, [*by, LABEL])
+    arcs = F.sequence(_div(place * shares, count), _div((place + F.col("quota")) * shares, count) - 1)
+    copies = placed.where(place <= count).withColumn("share", F.explode(arcs))
+    return copies.withColumn("share", F.col("share") % shares)
+
+
 def stratified_split(
     rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,25 +1,44 @@
-"""Fit one forest to a table of any size with MLlib."""
+"""Fit one forest to a table of any size.
+
+MLlib passes every node through the driver, so it grows only small forests. For the others, Spark deals the rows out to
+groups of trees, and tasks grow and store them.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanewatch.errors import InputError
 from lanewatch.ml.admission import Fit, run_within_budget
 from lanewatch.ml.forest import Forest
-from lanewatch.ml.splits import SEED, TEST_SHARE, require_both_labels, stratified_sample, stratified_split
+from lanewatch.ml.splits import (
+    SEED,
+    TEST_SHARE,
+    label_counts,
+    require_both_labels,
+    stratified_sample,
+    stratified_shares,
+    stratified_split,
+)
+from lanewatch.ml.trees import MAX_DEPTH, NODE_BITS, grow_trees
 from lanewatch.operators.features import feature_array, select_features
-from lanewatch.schemas import LABEL, WINDOW
-from lanewatch.storage import materialize, scratch_folder
+from lanewatch.schemas import FOREST_NODES, LABEL, WINDOW, extended
+from lanewatch.storage import intermediates, materialize, scratch_folder
 
-# The deepest tree that MLlib can grow.
-MAX_DEPTH = 30
+# The most training rows that are left to MLlib.
+MLLIB_ROWS = 5_000
+# A few seconds of growing, which repays shuffling and binning the rows for a group of trees.
+ROWS_TIMES_TREES_PER_SHARE = 5_000_000
 # A fit alternates between a Spark job and single-threaded bookkeeping that grows with its rows and trees. Several
 # small fits side by side fill each other's pauses, and bagged trees are independent, so they add up to one forest.
 ROWS_TIMES_TREES_PER_FIT = 1_000_000
@@ -27,10 +46,6 @@ MAX_FITS = 8
 # What a fit holds on the driver: a fixed part, and its nodes, which grow with its rows and trees.
 FIT_BASE_MB = 16
 BYTES_PER_ROW_AND_TREE = 200
-# Every task reports statistics for every open node, so small tasks cost more than they save.
-ROWS_PER_TASK = 50_000
-# A node's id holds its tree in the upper bits.
-NODE_BITS = 32
 # Weights are snapped to this grid. Their sums are then exact, whatever order the tasks finish in.
 _WEIGHT_GRID = 2.0**-16
 
@@ -41,16 +56,22 @@ class ForestSettings:
 
     trees: int = 200
     seed: int = SEED
-    # Fully grown trees grow with their training rows, and MLlib holds them in one process. Of more rows than this,
-    # a seeded, stratified sample of this size is trained on. Held-out rows are all scored either way.
-    max_training_rows: int = 100_000
-    # What all running fits together may hold on the driver; by default half of its heap. It changes no result.
+    # For a quick trial: train on a seeded, stratified sample of this size. By default every training row is used.
+    max_training_rows: int | None = None
+    # What all running MLlib fits together may hold on the driver; by default half of its heap. It changes no result.
     fit_memory_mb: int | None = None
+    # A fully grown tree grows with its rows. More rows than this are shared out among the trees, this many to each, or
+    # as many as it takes for every row to be used.
+    rows_per_tree: int = 100_000
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_training_rows < 2:
+        if self.trees < 1 or self.rows_used(self.rows_per_tree) < 2:
             raise InputError("A forest needs at least one tree, and at least two rows to train on")
 
+    def rows_used(self, rows: int) -> int:
+        """How many of so many training rows a forest learns from."""
+        return rows if self.max_training_rows is None else min(rows, self.max_training_rows)
+
 
 def features_per_split(features: Sequence[str]) -> int:
     """How many features each split may choose from: the square root of their number, rounded down."""
@@ -83,21 +104,21 @@ def read_trees(spark: SparkSession, folders: str, features: Sequence[str]) -> Da
 
 
 def as_examples(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Labelled windows with their features as one vector."""
+    """Labelled windows with their features as one array."""
     if not features:
         raise InputError("The risk windows have no numeric column to learn from")
-    return training.select(*WINDOW, LABEL, array_to_vector(feature_array(features)).alias("features"))
+    return training.select(*WINDOW, LABEL, feature_array(features).alias("features"))
 
 
 def planned_fits(
     examples: DataFrame, counts: tuple[int, int], features: Sequence[str], settings: ForestSettings, folder: str
 ) -> list[Fit]:
-    """The fits that together grow a forest on examples, of which ``counts`` are safe and risky, into ``folder``."""
-    examples, counts = stratified_sample(examples, counts, settings.max_training_rows, settings.seed)
+    """The MLlib fits that grow a forest on a few examples, of which ``counts`` are safe and risky, into ``folder``."""
+    examples, counts = stratified_sample(examples, counts, settings.rows_used(sum(counts)), settings.seed)
     rows = sum(counts)
     safe, risky = (round(rows / (2 * count) / _WEIGHT_GRID) * _WEIGHT_GRID for count in counts)
     # MLlib seeds each partition, so their number and content must follow from the rows alone.
-    arranged = examples.repartition(math.ceil(rows / ROWS_PER_TASK), *WINDOW).sortWithinPartitions(*WINDOW)
+    arranged = examples.repartition(1).sortWithinPartitions(*WINDOW).withColumn("features", array_to_vector("features"))
     # Told how many labels there are, MLlib spares the job that would count them.
     label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(counts)}})
     weighted = arranged.select("features", label, F.when(F.col(LABEL) == 1, risky).otherwise(safe).alias("weight"))
@@ -125,14 +146,64 @@ def planned_fits(
     return list(map(planned, range(1, settings.trees + 1, trees_per_fit)))
 
 
+def used_counts(examples: DataFrame, settings: ForestSettings, keys: Sequence[str] = ()) -> DataFrame:
+    """How many ``windows`` each forest that has both labels learns from, and how many of them are ``positives``."""
+    rows, positives = F.col("negatives") + F.col("positives"), F.col("positives")
+    used = F.least(rows, F.lit(settings.max_training_rows))
+    risky = F.least(F.greatest(F.bround(used / rows * positives).cast("long"), F.lit(1)), used - 1)
+    counts = label_counts(examples, keys).where(F.least("negatives", positives) > 0)
+    return counts.select(*keys, used.alias("windows"), risky.alias("positives"))
+
+
+def _dealt_to_trees(examples: DataFrame, counts: DataFrame, settings: ForestSettings, keys: Sequence[str]) -> DataFrame:
+    """The examples in a ``share`` for each group of trees, with their label's ``weight``, partitioned by ``task``."""
+    windows, rows, shares = F.col("windows"), F.col("rows"), F.col("shares")
+    per_tree = F.least(windows, F.lit(settings.rows_per_tree))
+    wanted = F.ceil(F.greatest(per_tree * settings.trees / ROWS_TIMES_TREES_PER_SHARE, windows / per_tree))
+    forests = counts.withColumn("shares", F.least(wanted, F.lit(settings.trees)))
+    labels = forests.select("*", F.posexplode(F.array(windows - F.col("positives"), "positives")).alias(LABEL, "rows"))
+    quota = F.ceil(F.greatest(per_tree / windows * rows, rows / shares)).alias("quota")
+    plan = materialize(labels.select(*keys, LABEL, rows, shares, quota, (windows / (2 * rows)).alias("weight")))
+    dealt = stratified_shares(examples, plan, settings.seed, keys)
+    # Growing costs time, not bytes, so there are as many tasks as groups, and no two of a forest's groups meet in one.
+    tasks = plan.where(F.col(LABEL) == 1).agg(F.sum(shares)).first()[0] or 1
+    task = F.pmod(F.hash(F.lit(0), *keys) + F.col("share"), tasks).cast("int").alias("task")
+    columns = *keys, task, "share", shares, LABEL, "place", "weight", "features"
+    return dealt.select(*columns).repartitionById(tasks, "task")
+
+
+def grow_in_tasks(
+    examples: DataFrame, counts: DataFrame, features: Sequence[str], settings: ForestSettings, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The nodes and ``keys`` of a forest for each row of :func:`used_counts`. Store them: reading grows them anew."""
+
+    def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([(LABEL, "ascending"), ("place", "ascending")])
+        values = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
+        labels, weight = rows[LABEL].to_numpy(), (rows["weight"][0].as_py(), rows["weight"][-1].as_py())
+        trees = np.array_split(np.arange(1, settings.trees + 1), rows["shares"][0].as_py())[key[-1].as_py()]
+        for nodes in grow_trees(values, labels, weight, features, features_per_split(features), trees, settings.seed):
+            for name, value in zip(keys, key):
+                nodes = nodes.append_column(name, pa.repeat(value, len(nodes)))
+            yield nodes
+
+    schema = T.StructType([*extended(FOREST_NODES, gain=T.DoubleType()), *examples.select(*keys).schema])
+    return _dealt_to_trees(examples, counts, settings, keys).groupBy(*keys, "task", "share").applyInArrow(grow, schema)
+
+
 def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a forest to labelled windows, giving both labels equal total weight.
 
     Neither the order and partitioning of the rows nor the size of the cluster affects the result.
     """
     spark = training.sparkSession
-    counts, folder = require_both_labels(training, minimum=1), scratch_folder(spark, "trees")
-    fits = planned_fits(as_examples(training, features), counts, features, settings, folder)
+    counts, examples = require_both_labels(training, minimum=1), as_examples(training, features)
+    if settings.rows_used(sum(counts)) > min(MLLIB_ROWS, settings.rows_per_tree):
+        with intermediates() as keep:
+            nodes = grow_in_tasks(examples, used_counts(examples, settings), features, settings)
+            return Forest(keep(nodes), tuple(features))
+    folder = scratch_folder(spark, "trees")
+    fits = planned_fits(examples, counts, features, settings, folder)
     run_within_budget(spark, fits, settings.fit_memory_mb)
     return Forest(read_trees(spark, folder, features).drop("folder"), tuple(features))
 
