@@ -1,22 +1,44 @@
-"""Fit a forest for every camera, each exactly as one would be fitted to that camera's rows alone."""
+"""Fit a forest for every camera, each to that camera's rows alone and by the rules of a single forest."""
 
 from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lanewatch.ml.admission import Fit, run_within_budget
 from lanewatch.ml.forest import Forest
 from lanewatch.ml.splits import SEED, TEST_SHARE, label_counts, stratified_split
-from lanewatch.ml.training import ForestSettings, as_examples, planned_fits, read_trees
+from lanewatch.ml.training import ForestSettings, as_examples, grow_in_tasks, planned_fits, read_trees, used_counts
 from lanewatch.operators.features import select_features
 from lanewatch.operators.joins import join_lookup
-from lanewatch.schemas import FOREST_NODES, extended
 from lanewatch.storage import intermediates, materialize, scratch_folder
 
-_NODES = extended(FOREST_NODES, gain=T.DoubleType(), camera_id=T.StringType())
+# The most training rows of a camera that are left to MLlib: fewer than for one forest, since all share the driver.
+MLLIB_ROWS_PER_CAMERA = 1_000
+
+
+def _grow_with_mllib(
+    examples: DataFrame, cameras: DataFrame, features: Sequence[str], settings: ForestSettings
+) -> DataFrame:
+    """The nodes of some cameras' forests.
+
+    The rows are divided by camera once, so each fit reads only its own. Fits start largest first, as many at a time as
+    ``fit_memory_mb`` allows, and their trees leave the driver as soon as they are grown.
+    """
+    spark, cameras = examples.sparkSession, cameras.withColumn("folder", F.md5("camera_id"))
+    folder, names = scratch_folder(spark, "cameras"), cameras.select("camera_id", "folder")
+    divided = join_lookup(examples, names, "camera_id").hint("rebalance", "folder")
+    divided.write.parquet(f"{folder}/rows", partitionBy="folder")
+
+    def fits_of(camera: Row) -> list[Fit]:
+        own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/folder={camera.folder}")
+        counts = camera.windows - camera.positives, camera.positives
+        return planned_fits(own, counts, features, settings, f"{folder}/trees/{camera.folder}")
+
+    largest_first = cameras.orderBy(F.desc("windows")).toLocalIterator()
+    run_within_budget(spark, chain.from_iterable(map(fits_of, largest_first)), settings.fit_memory_mb)
+    return join_lookup(read_trees(spark, f"{folder}/trees/*", features), names, "folder").drop("folder")
 
 
 def fit_camera_forests(
@@ -24,28 +46,16 @@ def fit_camera_forests(
 ) -> Forest:
     """Fit a forest to the labelled windows of each camera that has both labels. No camera affects another's model.
 
-    The rows are divided by camera once, so each fit reads only its own. Fits start largest first, as many at a time as
-    ``fit_memory_mb`` allows, and their trees leave the driver as soon as they are grown.
+    All but the smallest are grown in the tasks of one job, a busy camera's in many.
     """
-    spark, name = training.sparkSession, F.md5("camera_id").alias("folder")
+    keys, examples = ("camera_id",), as_examples(training, features)
+    is_small = F.col("windows") <= min(MLLIB_ROWS_PER_CAMERA, settings.rows_per_tree)
     with intermediates() as keep:
-        folder, examples = scratch_folder(spark, "cameras"), as_examples(training, features)
-        examples.select("*", name).hint("rebalance", "folder").write.parquet(f"{folder}/rows", partitionBy="folder")
-        counts = label_counts(training, ["camera_id"]).where(F.least("negatives", "positives") > 0)
-        cameras = materialize(counts.select("*", name))
-
-        def fits_of(camera: Row) -> list[Fit]:
-            own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/folder={camera.folder}")
-            trees = f"{folder}/trees/{camera.folder}"
-            return planned_fits(own, (camera.negatives, camera.positives), features, settings, trees)
-
-        largest_first = cameras.orderBy(F.desc("windows")).toLocalIterator()
-        run_within_budget(spark, chain.from_iterable(map(fits_of, largest_first)), settings.fit_memory_mb)
-        if not cameras.isEmpty():
-            nodes = join_lookup(read_trees(spark, f"{folder}/trees/*", features), cameras, "folder")
-        else:
-            nodes = spark.createDataFrame([], _NODES)
-        return Forest(keep(nodes.select(*_NODES.names)), tuple(features), ("camera_id",))
+        cameras = materialize(used_counts(examples, settings, keys))
+        nodes = grow_in_tasks(examples, cameras.where(~is_small), features, settings, keys)
+        if not cameras.where(is_small).isEmpty():
+            nodes = nodes.unionByName(_grow_with_mllib(examples, cameras.where(is_small), features, settings))
+        return Forest(keep(nodes), tuple(features), keys)
 
 
 def camera_label_counts(rows: DataFrame) -> DataFrame:
