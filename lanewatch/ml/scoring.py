@@ -4,20 +4,22 @@ A forest of checked size is broadcast and applied without a shuffle, to streams
 with a forest per camera, stays distributed: bounded groups of rows meet bounded groups of trees.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lanewatch.arrays import pack_rows, unpack_rows
 from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.risk import classify_risk, predict_label
 from lanewatch.ml.forest import Forest
 from lanewatch.operators.features import feature_array
 from lanewatch.operators.joins import join_lookup
-from lanewatch.schemas import FOREST_NODES, WINDOW
+from lanewatch.schemas import FOREST_NODES, WINDOW, extended
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
 
@@ -105,30 +107,49 @@ def _broadcast_scorer(forest: Forest) -> Scorer:
     return lambda windows: windows.withColumn("risk_prob", risk_prob(feature_array(forest.features)))
 
 
-def _parts(table: DataFrame, name: str, rows_per_part: int) -> DataFrame:
-    return table.groupBy("model").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+def _model(keys: Sequence[str]) -> Column:
+    return F.to_json(F.array(*keys)).alias("model")
+
+
+def _parts(table: DataFrame, name: str, size: Column, size_per_part: int) -> DataFrame:
+    return table.groupBy("model").agg(F.ceil(size / size_per_part).alias(name))
 
 
 def _every(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
+def _bundled_trees(forest: Forest) -> DataFrame:
+    """Bundle each tree's nodes where they are read, so that Spark moves a row or a few per tree, not one per node."""
+    tree = [*forest.keys, "tree_id"]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            nodes, numbered = table.select(FOREST_NODES.names), table.append_column("at", [np.arange(len(table))])
+            groups = numbered.group_by(tree, use_threads=False).aggregate([("at", "list")])
+            bundles = [pack_rows(nodes.take(at.values)) for at in groups["at_list"]]
+            yield from groups.select(tree).append_column("bundle", pa.array(bundles, pa.binary())).to_batches()
+
+    nodes = forest.nodes.select(*forest.keys, *FOREST_NODES.names)
+    bundled = nodes.mapInArrow(bundle, extended(nodes.select(tree).schema, bundle=T.BinaryType()))
+    return bundled.select(_model(forest.keys), "tree_id", "bundle")
+
+
 def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: int) -> Scorer:
-    features = forest.features
-    model = F.to_json(F.array(*forest.keys)).alias("model")
-    nodes = forest.nodes.select(model, *FOREST_NODES.names)
+    features, model, bundles = forest.features, _model(forest.keys), _bundled_trees(forest)
+    sizes = forest.nodes.groupBy(*forest.keys).count().select(model, "count")
     cell = ("model", "row_part", "tree_part")
 
     def score_cell(rows: pa.Table, part: pa.Table) -> pa.Table:
-        trees = pack_trees(part, features) if len(rows) and len(part) else None
+        trees = pack_trees(unpack_rows(part["bundle"].to_pylist()), features) if len(rows) and len(part) else None
         votes = _leaf_sum(trees, rows["features"]) if trees else np.zeros(len(rows))
         voters = np.full(len(rows), len(trees["roots"]) if trees else 0)
         return rows.select(WINDOW).append_column("votes", [votes]).append_column("voters", [voters])
 
     def score(windows: DataFrame) -> DataFrame:
         rows = windows.select(model, *WINDOW, feature_array(features).alias("features"))
-        row_parts, tree_parts = _parts(rows, "row_parts", rows_per_group), _parts(nodes, "tree_parts", nodes_per_group)
-        grid = materialize(row_parts.join(tree_parts, "model"))
+        row_parts = _parts(rows, "row_parts", F.count("*"), rows_per_group)
+        grid = materialize(row_parts.join(_parts(sizes, "tree_parts", F.sum("count"), nodes_per_group), "model"))
         row_cells = (
             join_lookup(rows, grid, "model")
             .withColumn("row_part", F.pmod(F.xxhash64(*WINDOW), F.col("row_parts")))
@@ -136,10 +157,10 @@ def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: in
             .select(*cell, *WINDOW, "features")
         )
         node_cells = (
-            join_lookup(nodes, grid, "model")
+            join_lookup(bundles, grid, "model")
             .withColumn("tree_part", F.pmod(F.xxhash64("tree_id"), F.col("tree_parts")))
             .withColumn("row_part", _every("row_parts"))
-            .select(*cell, *FOREST_NODES.names)
+            .select(*cell, "bundle")
         )
         tasks = task_count(windows.sparkSession)
         partial = windows.select(*WINDOW).schema.add("votes", "double").add("voters", "long")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lanewatch.arrays import pack_rows, unpack_rows
 from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import extended
 from lanewatch.streaming.feed import HEARTBEAT
@@ -38,17 +39,6 @@ def clocked(stream: DataFrame) -> DataFrame:
     return beats.unionByName(without_heartbeats(stream), allowMissingColumns=True)
 
 
-def _pack(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(bundles: Sequence[bytes]) -> pa.Table:
-    return pa.concat_tables(pa.ipc.open_stream(bundle).read_all() for bundle in bundles)
-
-
 def _distinct_in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     columns = [rows[name].to_numpy() for name in reversed(order)]
     at = np.lexsort(columns)
@@ -68,7 +58,7 @@ def _bundled(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
             payload = table.drop_columns([*keys, *WHEN_DUE])
             groups = table.append_column("at", [np.arange(len(table))]).group_by([*keys, "due_at"], use_threads=False)
             groups = groups.aggregate([("at", "list")])
-            bundles = [_pack(_distinct_in_order(payload.take(at.values), order)) for at in groups["at_list"]]
+            bundles = [pack_rows(_distinct_in_order(payload.take(at.values), order)) for at in groups["at_list"]]
             labels = groups.drop_columns("at_list")
             yield from labels.append_column("bundle", pa.array(bundles, pa.binary())).to_batches()
 
@@ -88,12 +78,12 @@ def in_blocks(stream: DataFrame, keys: Sequence[str], order: Sequence[str], step
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = [] if state.hasTimedOut else [bundle for chunk in arrivals for bundle in chunk["bundle"]]
-        rows = _distinct_in_order(_unpack([*(state.getOption or ()), *arrived]), order)
+        rows = _distinct_in_order(unpack_rows([*(state.getOption or ()), *arrived]), order)
         results, kept, wake_ms = step(rows, state.getCurrentWatermarkMs())
         if wake_ms is None:
             state.remove()
         else:
-            state.update((_pack(kept),))
+            state.update((pack_rows(kept),))
             # A timeout fires once the watermark is beyond it.
             state.setTimeoutTimestamp(int(wake_ms) - 1)
         if results:
