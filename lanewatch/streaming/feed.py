@@ -34,7 +34,7 @@ class Feed:
     # A row that still misses its turn is set aside as overdue.
     disorder_sec: int = 10
     # A recording's state is forgotten this long after its end. By default it is kept for good. A service keeps to
-    # whichever of the two it was first started with.
+    # whichever of the two it was first started with. With a retention, a recording's listed end must not change.
     retention_sec: int | None = None
     # Stop once no file is left to process, in place of waiting for more.
     stop_when_drained: bool = False

@@ -5,7 +5,7 @@ one moment leaves all groups in the same micro-batch, and Spark never has a late
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -21,7 +21,7 @@ from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import extended
 from lanewatch.streaming.feed import HEARTBEAT
 from lanewatch.streaming.intake import forgotten_after
-from lanewatch.streaming.service import Service, Stage, heartbeats, without_heartbeats
+from lanewatch.streaming.service import Service, Stage, Transform, heartbeats, without_heartbeats
 
 # An aggregation of a :func:`clocked` stream that groups by these emits each group when it is due. Heartbeats come out
 # as groups of their own, in the micro-batch in which they take effect.
@@ -119,6 +119,53 @@ def _recalled(questions: DataFrame, recall: Recall, forgets: bool) -> DataFrame:
     return asked.groupBy("series").applyInPandasWithState(update, answer, "memory string", "append", timeout)
 
 
+def _in_series(service: Service, pieces: Stage, keys: Sequence[str]) -> DataFrame:
+    """What ``pieces`` passes on, with a digest of the keys as ``series``, and ``forget_ms`` if there is a retention."""
+    retention_sec = service.feed.retention_sec
+
+    def with_expiry(rows: DataFrame) -> DataFrame:
+        forget_ms = F.unix_millis(forgotten_after(retention_sec)).alias("forget_ms")
+        return join_lookup(rows, service.catalogue(rows).select("video_path", forget_ms), "video_path", "left")
+
+    stream = service.relay(pieces if retention_sec is None else pieces.then(with_expiry))
+    return stream.withColumn("series", F.when(F.col(HEARTBEAT).isNull(), F.md5(F.to_json(F.struct(*keys)))))
+
+
+def with_aggregate_so_far(
+    service: Service,
+    pieces: Stage,
+    name: str,
+    keys: Sequence[str],
+    asks: Column,
+    aggregates: Mapping[str, Column],
+    look_back: Transform,
+) -> Stage:
+    """As :func:`with_memory`, for series too many for a Python call each: their memory is a streaming aggregation.
+
+    ``aggregates`` reduce columns of ``pieces`` to columns of the same name. ``look_back`` gets a micro-batch's rows
+    with their ``series``. Where one of them ``asks``, there is a further row with only the series' aggregates over all
+    earlier micro-batches. What ``look_back`` leaves in those columns is noted, and joins the state one batch later.
+    """
+    rows, forgets = _in_series(service, pieces, keys), service.feed.retention_sec is not None
+    entry = ["series", "forget_ms"] if forgets else ["series"]
+    reduced = [aggregate.alias(column) for column, aggregate in aggregates.items()]
+    questions = rows.where(asks | F.col(HEARTBEAT).isNotNull()).select(*entry, HEARTBEAT)
+    notes = service.noted(name, rows.select(*entry, *aggregates).schema)
+    both = questions.unionByName(notes, allowMissingColumns=True)
+    if forgets:
+        entries = clocked(both.withColumn("due_at", F.timestamp_millis("forget_ms"))).groupBy("series", "due_at")
+    else:
+        entries = without_heartbeats(both).groupBy("series")
+    recalled = entries.agg(*reduced).select("series", *aggregates, F.lit(True).alias("recalled"))
+
+    def answered(batch: DataFrame) -> DataFrame:
+        return look_back(batch).where(F.col("recalled").isNull())
+
+    together = rows.unionByName(recalled, allowMissingColumns=True)
+    stage = Stage(name, together, notes=lambda batch: answered(batch).where(asks).groupBy(*entry).agg(*reduced))
+    return stage.then(lambda batch: answered(batch).drop("recalled", *entry, *aggregates))
+
+
 def with_memory(
     service: Service,
     pieces: Stage,
@@ -136,20 +183,12 @@ def with_memory(
     meet the series' state entry. ``recall`` gets them with their ``piece``, sorted by that or else by their ``order``.
     ``before`` has the type ``answers``, and is null for the rows of a piece that got no answer.
     """
-    retention_sec, question = service.feed.retention_sec, summary.withField("piece", F.col(piece))
-
-    def with_expiry(rows: DataFrame) -> DataFrame:
-        forget_ms = F.unix_millis(forgotten_after(retention_sec)).alias("forget_ms")
-        return join_lookup(rows, service.catalogue(rows).select("video_path", forget_ms), "video_path", "left")
-
-    if retention_sec is not None:
-        pieces, question = pieces.then(with_expiry), question.withField("forget_ms", F.col("forget_ms"))
-    stream = service.relay(pieces)
-    rows = stream.withColumn("series", F.when(F.col(HEARTBEAT).isNull(), F.md5(F.to_json(F.struct(*keys)))))
+    rows, forgets = _in_series(service, pieces, keys), service.feed.retention_sec is not None
+    question = summary.withField("piece", F.col(piece))
+    if forgets:
+        question = question.withField("forget_ms", F.col("forget_ms"))
     questions = rows.where(summary.isNotNull() | F.col(HEARTBEAT).isNotNull())
-    recalled = _recalled(
-        questions.select("series", F.to_json(question).alias("summary"), HEARTBEAT), recall, retention_sec is not None
-    )
+    recalled = _recalled(questions.select("series", F.to_json(question).alias("summary"), HEARTBEAT), recall, forgets)
 
     def answered(both: DataFrame) -> DataFrame:
         before = F.first("before", ignorenulls=True).over(Window.partitionBy("series", piece))

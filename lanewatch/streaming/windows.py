@@ -7,7 +7,7 @@ job's own column expressions.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.traffic import is_plausible, occupancy_ratio, window_start
@@ -18,7 +18,7 @@ from lanewatch.schemas import RECORDING, TRACK, WINDOW
 from lanewatch.streaming.feed import HEARTBEAT
 from lanewatch.streaming.intake import due_after
 from lanewatch.streaming.service import Service, Stage
-from lanewatch.streaming.state import WHEN_DUE, clocked, in_blocks, with_memory
+from lanewatch.streaming.state import WHEN_DUE, clocked, in_blocks, with_aggregate_so_far
 
 # Rows of one frame count together if they lie within this many seconds of its earliest.
 FRAME_SPREAD_SEC = 120
@@ -27,32 +27,34 @@ BLOCK_FRAMES = 1_024
 # Events wait for the end of their segment, so theirs are short.
 EVENT_SEGMENT_SEC = 10
 
-_TRACK_MEMORY = "entry struct<time_sec: double, y_center: double>, crossed boolean"
 _OCCUPIED = "segment_sec long, time_window_sec long, roi_area double, box_area double, frames long"
 _TOTALS = ("crossings", "speed_sum", "speed_samples", "occupancy_sum", "frames")
 
 
-def _recall_track(memory: dict | None, segments: list[dict]) -> tuple[dict, dict]:
-    """A track remembers its last position, and whether it has crossed the counting line."""
-    answers = {}
-    for segment in segments:
-        crossed = segment["crosses"]
-        if memory:
-            answers[segment["piece"]] = memory
-            before, line, after = map(float, (memory["entry"]["y_center"], segment["line"], segment["first_y"]))
-            crossed = crossed or memory["crossed"] or before > line >= after
-        memory = {"entry": segment["last"], "crossed": crossed}
-    return memory, answers
+def _after_earlier_segments(segments: DataFrame) -> DataFrame:
+    """Look back along each track. What is remembered of it has no ``segment_sec``, and so comes first."""
+    earlier = Window.partitionBy("series").orderBy("segment_sec").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.struct(F.col("last_sec").alias("time_sec"), F.col("last_y").alias("y_center"))
+    return (
+        segments.withColumn("entry", F.last(F.when(F.col("last_sec").isNotNull(), end), ignorenulls=True).over(earlier))
+        .withColumn("has_crossing", F.col("has_crossing") | crosses_between(F.col("entry"), F.col("first")))
+        .withColumn("crossed", F.bool_or("has_crossing").over(earlier).eqNullSafe(True))
+    )
+
 
+def _with_track_memory(service: Service, segments: DataFrame) -> Stage:
+    """Give summarised segments their ``entry``, the track's row before them, and whether it had ``crossed`` by then.
 
-def _with_track_memory(service: Service, segments: Stage) -> Stage:
-    """Give summarised segments their ``entry``, the track's row before them, and whether it had ``crossed`` by then."""
-    last = F.col("last").dropFields("frame_idx", "box_area").alias("last")
-    first_y, line = F.col("first.y_center").alias("first_y"), F.col("counting_line_y").alias("line")
-    summary = F.when(F.col("last").isNotNull(), F.struct(last, first_y, line, "crosses"))
-    recalled = {"entry": F.col("before.entry"), "crossed": F.col("before.crossed").eqNullSafe(True)}
-    stage = with_memory(service, segments, "tracks", TRACK, "segment_sec", summary, _recall_track, _TRACK_MEMORY)
-    return stage.then(lambda rows: rows.withColumns(recalled))
+    A track remembers its last position, and whether it has crossed the counting line.
+    """
+    own = {"last_sec": F.col("last.time_sec"), "last_y": F.col("last.y_center"), "has_crossing": F.col("crosses")}
+    memory = {
+        "last_sec": F.max("last_sec"),
+        "last_y": F.max_by("last_y", "last_sec"),
+        "has_crossing": F.bool_or("has_crossing"),
+    }
+    pieces, is_segment = Stage("segments", segments.withColumns(own)), F.col("last").isNotNull()
+    return with_aggregate_so_far(service, pieces, "tracks", TRACK, is_segment, memory, _after_earlier_segments)
 
 
 def points_for_events(kept: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def _events(segments: DataFrame) -> DataFrame:
 def live_track_events(service: Service, points: DataFrame) -> Stage:
     """Each of a stream of :func:`points_for_events` with its ``speed_mps``, and whether it is a ``first_crossing``."""
     segments = summarised_segments(gathered_in_segments(clocked(points), WHEN_DUE, EVENT_SEGMENT_SEC))
-    return _with_track_memory(service, Stage("segments", segments.drop("speed_sum", "speed_samples"))).then(_events)
+    return _with_track_memory(service, segments.drop("speed_sum", "speed_samples")).then(_events)
 
 
 def points_for_windows(kept: DataFrame, wait_sec: Column | int = FRAME_SPREAD_SEC) -> DataFrame:
@@ -149,4 +151,4 @@ def live_timeseries(service: Service, points: DataFrame) -> Stage:
     """
     motion = summarised_segments(gathered_in_segments(clocked(points), WHEN_DUE)).drop("points", "due_at")
     parts = motion.unionByName(_occupied_frames(points), allowMissingColumns=True)
-    return _with_track_memory(service, Stage("segments", parts)).then(_closed_windows)
+    return _with_track_memory(service, parts).then(_closed_windows)
