@@ -6,6 +6,7 @@ one moment leaves all groups in the same micro-batch, and Spark never has a late
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -27,6 +28,13 @@ from lanewatch.streaming.service import Service, Stage, Transform, heartbeats, w
 # as groups of their own, in the micro-batch in which they take effect.
 WHEN_DUE = ("due_at", HEARTBEAT)
 
+# A Python worker hands its blocks' new state to Spark whenever it holds this much.
+MAX_UNSENT_BYTES = 8 * 2**20
+# About what PySpark holds for a state entry besides its value.
+_ENTRY_BYTES = 8_192
+# A service's Arrow batches are short, so this many are bundled together.
+_BATCHES_BUNDLED = 32
+
 # (a block's rows, the clock) -> (results or None, the rows to keep, when to be called again or None if never)
 BlockStep = Callable[[pa.Table, int], tuple[pa.Table | None, pa.Table, int | None]]
 # (a series' memory or None, the summaries of its new pieces in order) -> (new memory, what came before, by piece)
@@ -53,7 +61,7 @@ def _bundled(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, batched(batches, _BATCHES_BUNDLED)):
             table = pa.table(batch.filter(batch[HEARTBEAT].is_null()))
             payload = table.drop_columns([*keys, *WHEN_DUE])
             groups = table.append_column("at", [np.arange(len(table))]).group_by([*keys, "due_at"], use_threads=False)
@@ -75,15 +83,25 @@ def in_blocks(stream: DataFrame, keys: Sequence[str], order: Sequence[str], step
     """
     returned = T.StructType.fromDDL(returns)
     schema = T.StructType([*stream.select(*keys).schema, *returned])
+    batch_rows = max(int(stream.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 0)
+    unsent_bytes = 0
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        nonlocal unsent_bytes
+        if unsent_bytes > MAX_UNSENT_BYTES:
+            # PySpark sends state back only along with an overfull batch of results, so blank rows make one.
+            yield pd.DataFrame(dict.fromkeys(schema.names) | dict(zip(keys, key)), range(batch_rows + 1), dtype=object)
+            unsent_bytes = 0
+        unsent_bytes += _ENTRY_BYTES
         arrived = [] if state.hasTimedOut else [bundle for chunk in arrivals for bundle in chunk["bundle"]]
         rows = _distinct_in_order(unpack_rows([*(state.getOption or ()), *arrived]), order)
         results, kept, wake_ms = step(rows, state.getCurrentWatermarkMs())
         if wake_ms is None:
             state.remove()
         else:
-            state.update((pack_rows(kept),))
+            held = pack_rows(kept)
+            state.update((held,))
+            unsent_bytes += len(held)
             # A timeout fires once the watermark is beyond it.
             state.setTimeoutTimestamp(int(wake_ms) - 1)
         if results:
@@ -92,7 +110,8 @@ def in_blocks(stream: DataFrame, keys: Sequence[str], order: Sequence[str], step
             yield pd.DataFrame(columns, dtype=object)
 
     blocks = _bundled(stream, keys, order).groupBy(*keys)
-    return blocks.applyInPandasWithState(update, schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
+    padded = blocks.applyInPandasWithState(update, schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
+    return padded.dropna(how="all", subset=returned.names)
 
 
 def _recalled(questions: DataFrame, recall: Recall, forgets: bool) -> DataFrame:
