@@ -52,3 +52,15 @@ def test_a_repeated_batch_does_not_see_its_own_notes_and_old_notes_go(spark, fol
     assert_same_rows(events_of(service), EVENTS)
     # The first run's notes, and the last two of the second run's three.
     assert len(list(Path(service.folder("tracks", "notes")).glob("batch=*"))) == 3
+
+
+def test_a_track_is_remembered_until_its_recordings_retention_is_over(spark, folder):
+    road = Roadside(spark, folder, TRACKS, retention_sec=3_600)
+    road.list(video("next day", 86_400))
+    service = services.stream_track_events(spark, road.feed, road.videos, road.camera_config, road.output)
+    today = [box("next day", n, 1_000.0 * n, 1, delay=86_400) for n in range(2)]
+    for rows in (VISITS[:3], VISITS[3:] + today):
+        road.send(*rows)
+        service.drain()
+    assert_same_rows(events_of(service), EVENTS)
+    assert (track_state(service).operatorName, track_state(service).numRowsTotal) == ("stateStoreSave", 1)
