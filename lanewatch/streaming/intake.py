@@ -11,6 +11,7 @@ they were sent on time but their file came after their turn, as a second deliver
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,20 +85,22 @@ def _judged(arrived: DataFrame, kind: RowKind, service: Service, clock_ms: int)
 def admit(service: Service, kind: RowKind, prepare: Transform, examine: Transform = lambda rows: rows) -> DataFrame:
     """Add the intake to a service, and return the stream of what ``prepare`` makes of the rows that it admits.
 
-    Each micro-batch is read once, and judged against the catalogue as it is then. ``examine`` may change a row's
-    ``reason`` before that counts; it must return every row at least once, heartbeats included.
+    Each micro-batch is judged against the catalogue as it is then. ``examine`` may change a row's ``reason`` before
+    that counts; it must return every row at least once, heartbeats included. Pictures are read and examined once.
     """
     delivered = schemas.with_sent_at(kind.schema)
     arriving = service.feed.open(service.spark, schemas.extended(delivered, **{HEARTBEAT: T.TimestampType()}))
     arriving = arriving.withColumn("delivered_at", F.col("_metadata.file_modification_time"))
     reported, is_refused = [name for name in delivered.names if name != "image"], F.col("reason").isNotNull()
+    # Other rows are read again faster than they are cached, and would take many times their files' size in memory.
+    held = cached if "image" in delivered.names else nullcontext
 
     def admitted(rows: DataFrame) -> DataFrame:
         return prepare(without_heartbeats(rows).where(~is_refused))
 
     def vet(batch: Batch, arrived: DataFrame) -> None:
         clock, quorum = Clock.before(batch), service.feed.clock_quorum
-        with cached(examine(_judged(arrived, kind, service, clock.now_ms))) as rows:
+        with held(examine(_judged(arrived, kind, service, clock.now_ms))) as rows:
             # These go first. If a video is listed before the batch is repeated, its rows then still take effect.
             batch.append("late_rows", without_heartbeats(rows).where(is_refused).select(*reported, "reason").distinct())
             beat = clock.after(latest_ticks(rows, quorum), quorum).as_heartbeat(rows.sparkSession)
