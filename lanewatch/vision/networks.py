@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from lanewatch.errors import InputError
 from lanewatch.storage import exists, read_bytes
 from lanewatch.vision.detectors import Boxes, BrightBlobs, Perception
-from lanewatch.vision.images import crop, decode_netpbm, decode_pgm, resize
+from lanewatch.vision.images import decode_netpbm, decode_pgm, resize, resized_crops
 from lanewatch.vision.linking import overlap
 
 MAX_NETWORK_BYTES = 512 * 2**20
 _LETTERBOX_GREY = 114
+# So many pixels of crops are made together: enough to hide NumPy's overhead, few enough to stay in cache.
+_CROP_PIXELS = 16_384
 
 
 class _Network:
@@ -40,11 +42,12 @@ class _Network:
             for stated, default in zip(source.shape, (batch_size, 3, *default_size))
         )
 
-    def run(self, pictures: list[np.ndarray]) -> np.ndarray:
-        """The first output for at most ``batch_size`` pictures of the input size."""
-        planes = np.stack([np.atleast_3d(picture) for picture in pictures]).transpose(0, 3, 1, 2) / 255
+    def run(self, pictures: np.ndarray) -> np.ndarray:
+        """The first output for a stack of at most ``batch_size`` pictures of the input size."""
+        planes = np.ascontiguousarray(pictures.reshape(*pictures.shape[:3], -1).transpose(0, 3, 1, 2))
         batch = np.zeros((self.batch_size, self._channels, *planes.shape[2:]), np.float32)
-        batch[: len(planes)] = planes.mean(axis=1, keepdims=True) if self._channels == 1 else planes
+        is_grey = self._channels == 1
+        batch[: len(planes)] = (planes / 255).mean(axis=1, keepdims=True) if is_grey else planes / np.float32(255)
         return self._session.run(None, {self._input: batch})[0][: len(planes)]
 
     def batches(self, count: int) -> list[range]:
@@ -70,9 +73,10 @@ class OnnxDetector:
         scale = min(size[0] / pictures.shape[1], size[1] / pictures.shape[2])
         found = []
         for batch in network.batches(len(pictures)):
-            outputs = network.run([self._letterbox(pictures[n], size, scale) for n in batch])
-            found += [self._objects(n, output.T) for n, output in zip(batch, outputs)]
-        boxes = Boxes(*map(np.concatenate, zip(*found)))
+            outputs = network.run(np.stack([self._letterbox(pictures[n], size, scale) for n in batch]))
+            picture, candidate = np.nonzero(outputs[:, 4:].max(1) > self._min_confidence)
+            found.append((batch.start + picture, outputs[picture, :, candidate]))
+        boxes = self._objects(*map(np.concatenate, zip(*found)))
         corners = np.clip(boxes.corners / scale, 0, [pictures.shape[2], pictures.shape[1]] * 2)
         in_picture = (corners[:, 2:] > corners[:, :2]).all(axis=1)
         return Boxes(*(values[in_picture] for values in boxes._replace(corners=corners)))
@@ -87,18 +91,20 @@ class OnnxDetector:
         canvas[:height, :width] = resize(picture, height, width)
         return canvas
 
-    def _objects(self, picture: int, candidates: np.ndarray) -> Boxes:
-        candidates = candidates[candidates[:, 4:].max(1) > self._min_confidence].astype(float)
-        boxes, class_id, confidence = candidates[:, :4], candidates[:, 4:].argmax(1), candidates[:, 4:].max(1)
-        left = np.argsort(-confidence, kind="stable")
-        kept = []
+    def _objects(self, picture: np.ndarray, candidates: np.ndarray) -> Boxes:
+        """Suppress overlaps in all pictures at once: each pass keeps every picture's most confident candidate."""
+        boxes, scores = candidates[:, :4].astype(float), candidates[:, 4:]
+        class_id, confidence = scores.argmax(1), scores.max(1).astype(float)
+        left = ranked = np.lexsort((-confidence, picture))
+        is_kept = np.zeros(len(picture), dtype=bool)
         while len(left):
-            best, left = left[0], left[1:]
-            kept.append(best)
-            left = left[(class_id[left] != class_id[best]) | (overlap(boxes[left], boxes[[best]]) <= self._max_overlap)]
+            leads = np.diff(picture[left], prepend=-1) > 0
+            is_kept[left[leads]] = True
+            best, left = left[leads][np.cumsum(leads)[~leads] - 1], left[~leads]
+            left = left[(class_id[left] != class_id[best]) | (overlap(boxes[left], boxes[best]) <= self._max_overlap)]
+        kept = ranked[is_kept[ranked]]
         centre, half = boxes[kept, :2], boxes[kept, 2:] / 2
-        corners = np.hstack([centre - half, centre + half])
-        return Boxes(np.full(len(kept), picture), corners, class_id[kept], confidence[kept])
+        return Boxes(picture[kept], np.hstack([centre - half, centre + half]), class_id[kept], confidence[kept])
 
 
 class OnnxEmbedder:
@@ -108,12 +114,12 @@ class OnnxEmbedder:
         self._network = _Network(body, default_size=(128, 128))
 
     def __call__(self, pictures: np.ndarray, boxes: Boxes) -> np.ndarray:
-        network = self._network
-
-        def look(n: int) -> np.ndarray:
-            return resize(crop(pictures[boxes.picture[n]], boxes.corners[n]), network.height, network.width)
-
-        vectors = [network.run([look(n) for n in batch]) for batch in network.batches(len(boxes.picture))]
+        network, vectors = self._network, []
+        together = network.batch_size * max(1, _CROP_PIXELS // (network.batch_size * network.height * network.width))
+        for first in range(0, len(boxes.picture), together):
+            part = slice(first, first + together)
+            crops = resized_crops(pictures, boxes.picture[part], boxes.corners[part], network.height, network.width)
+            vectors += [network.run(crops[batch.start : batch.stop]) for batch in network.batches(len(crops))]
         return np.concatenate(vectors).reshape(len(boxes.picture), -1)
 
 
