@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError, require_columns
@@ -58,10 +58,13 @@ def shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *WINDOW)
 
 
+def _draw_range(seed: int) -> Column:
+    return F.shiftright(shuffle_key(seed), 64 - _HASH_BITS)
+
+
 def _with_draw(rows: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``_drawn``, which numbers the rows of each label from 1 in a seeded random order."""
-    draw = shuffle_key(seed)
-    return with_rank(rows, "_drawn", [*by, LABEL], [draw, *WINDOW], block=F.shiftright(draw, 64 - _HASH_BITS))
+    return with_rank(rows, "_drawn", [*by, LABEL], [shuffle_key(seed), *WINDOW], block=_draw_range(seed))
 
 
 def stratified_sample(
@@ -93,23 +96,42 @@ def stratified_shares(rows: DataFrame, plan: DataFrame, seed: int = SEED, by: Se
     return copies.withColumn("share", F.col("share") % shares)
 
 
+def _split_borders(rows: DataFrame, test_share: float, seed: int, by: Sequence[str]) -> DataFrame:
+    """For each label, the range of the draw in which its held-out places run out, and how many are left for it."""
+    count, group = F.col("count"), Window.partitionBy(*by)
+    windows, positives = F.col("windows"), F.col("positives")
+    places = _held_out(windows, test_share)
+    claim = places.cast("decimal(19, 0)") * positives.cast("decimal(18, 0)")
+    positive_places = _div(claim, windows) + (2 * (claim % windows) > windows).cast("int")
+    quota = F.when(F.col(LABEL) == 1, positive_places).when(F.col(LABEL) == 0, places - positive_places)
+    earlier = F.sum(count).over(Window.partitionBy(*by, LABEL).orderBy("_border")) - count
+    totals = {"windows": F.sum(count), "positives": F.sum(F.when(F.col(LABEL) == 1, count).otherwise(0))}
+    require_columns(rows, [LABEL], "the risk windows")
+    return (
+        rows.groupBy(*by, LABEL, _draw_range(seed).alias("_border"))
+        .count()
+        .withColumns({name: total.over(group) for name, total in totals.items()})
+        .withColumn("_left", quota - earlier)
+        .where(F.col("_left") >= 0)
+        .groupBy(*by, LABEL)
+        .agg(F.max("_border").alias("_border"), F.min("_left").alias("_left"))
+    )
+
+
 def stratified_split(
     rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``is_test`` for exactly ``test_share`` of the rows, rounded up, keeping the ratio of the labels.
 
     The labels share the places by largest remainder, a tie going to label 0. The choice is the same however the
-    rows are ordered or partitioned. With ``by``, each group is split on its own.
+    rows are ordered or partitioned. With ``by``, each group is split on its own. Only the rows in the range of the draw
+    that holds a label's last place are ranked; all others stay where they are.
     """
-    windows = F.col("windows")
-    places = _held_out(windows, test_share)
-    claim = places.cast("decimal(19, 0)") * F.col("positives").cast("decimal(18, 0)")
-    positive_places = _div(claim, windows) + (2 * (claim % windows) > windows).cast("int")
-    quotas = label_counts(rows, by).select(
-        *by, F.posexplode(F.array(places - positive_places, positive_places)).alias(LABEL, "_quota")
-    )
-    drawn, is_test = _with_draw(rows, seed, by), F.col("_drawn") <= F.col("_quota")
-    return join_lookup(drawn, quotas, [*by, LABEL]).select(*map(named, rows.columns), is_test.alias("is_test"))
+    placed = join_lookup(rows, materialize(_split_borders(rows, test_share, seed, by)), [*by, LABEL])
+    columns, own, border = list(map(named, rows.columns)), _draw_range(seed), F.col("_border")
+    drawn = F.row_number().over(Window.partitionBy(*by, LABEL).orderBy(shuffle_key(seed), *WINDOW))
+    clear = placed.where(own != border).select(*columns, (own < border).alias("is_test"))
+    return clear.union(placed.where(own == border).select(*columns, (drawn <= F.col("_left")).alias("is_test")))
 
 
 def class_weights(split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
