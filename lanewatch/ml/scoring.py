@@ -17,18 +17,17 @@ from lanewatch.arrays import pack_rows, unpack_rows
 from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.risk import classify_risk, predict_label
 from lanewatch.ml.forest import Forest
+from lanewatch.ml.routes import Routes
 from lanewatch.operators.features import feature_array
 from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import FOREST_NODES, WINDOW, extended
 from lanewatch.session import task_count
 from lanewatch.storage import materialize
 
-# A packed node takes 29 bytes, so a broadcast forest takes at most about 90 MB.
+# A packed node takes 29 bytes, so a forest takes at most about 90 MB while it is prepared for broadcast.
 MAX_BROADCAST_NODES = 3_000_000
 NODES_PER_GROUP = 500_000
 ROWS_PER_GROUP = 50_000
-# How many (row, tree) pairs descend together: enough to hide NumPy's overhead, few enough to stay in cache.
-_WALKERS = 32_768
 
 Trees = dict[str, np.ndarray]
 Scorer = Callable[[DataFrame], DataFrame]
@@ -76,33 +75,18 @@ def pack_trees(nodes: pa.Table, features: Sequence[str]) -> Trees:
     }
 
 
-def _leaf_sum(trees: Trees, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each row's sum of the leaves it reaches. Trees are added in order, so batching never changes a bit of it."""
-    count, values = len(features), pc.list_flatten(features).to_numpy(zero_copy_only=False)
-    total = np.zeros(count)
-    for roots in np.array_split(trees["roots"], min(1 + count * len(trees["roots"]) // _WALKERS, len(trees["roots"]))):
-        reached = np.repeat(roots, count)
-        walking, node = np.arange(len(reached)), reached
-        offset = np.tile(np.arange(count) * (len(values) // max(count, 1)), len(roots))
-        while len(node):
-            for _ in range(3):
-                goes_right = values.take(offset + trees["feature"].take(node)) > trees["threshold"].take(node)
-                node = trees["children"].take(2 * node + goes_right)
-            reached[walking] = node
-            going = np.flatnonzero(~trees["is_leaf"].take(node))
-            walking, node, offset = walking.take(going), node.take(going), offset.take(going)
-        for leaves in reached.reshape(len(roots), count):
-            total += trees["leaf_prob"].take(leaves)
-    return total
+def _matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy(zero_copy_only=False).reshape(len(features), width)
 
 
 def _broadcast_scorer(forest: Forest) -> Scorer:
-    trees = pack_trees(forest.nodes.select(*FOREST_NODES.names).toArrow(), forest.features)
-    shared = forest.nodes.sparkSession.sparkContext.broadcast(trees)
+    width = len(forest.features)
+    routes = Routes(pack_trees(forest.nodes.select(*FOREST_NODES.names).toArrow(), forest.features), width)
+    shared = forest.nodes.sparkSession.sparkContext.broadcast(routes)
 
     @F.arrow_udf("double")
     def risk_prob(features: pa.Array) -> pa.Array:
-        return pa.array(_leaf_sum(shared.value, features) / len(shared.value["roots"]))
+        return pa.array(shared.value.leaf_sum(_matrix(features, width)) / len(shared.value.roots))
 
     return lambda windows: windows.withColumn("risk_prob", risk_prob(feature_array(forest.features)))
 
@@ -141,9 +125,10 @@ def _distributed_scorer(forest: Forest, nodes_per_group: int, rows_per_group: in
     cell = ("model", "row_part", "tree_part")
 
     def score_cell(rows: pa.Table, part: pa.Table) -> pa.Table:
-        trees = pack_trees(unpack_rows(part["bundle"].to_pylist()), features) if len(rows) and len(part) else None
-        votes = _leaf_sum(trees, rows["features"]) if trees else np.zeros(len(rows))
-        voters = np.full(len(rows), len(trees["roots"]) if trees else 0)
+        votes, voters = np.zeros(len(rows)), np.full(len(rows), 0)
+        if len(rows) and len(part):
+            routes = Routes(pack_trees(unpack_rows(part["bundle"].to_pylist()), features), len(features))
+            votes, voters = routes.leaf_sum(_matrix(rows["features"], len(features))), voters + len(routes.roots)
         return rows.select(WINDOW).append_column("votes", [votes]).append_column("voters", [voters])
 
     def score(windows: DataFrame) -> DataFrame:
