@@ -4,7 +4,7 @@ A forest of checked size is broadcast and applied without a shuffle, to streams
 with a forest per camera, stays distributed: bounded groups of rows meet bounded groups of trees.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from lanewatch.arrays import pack_rows, unpack_rows
 from lanewatch.errors import ModelError, require_columns
 from lanewatch.functions.risk import classify_risk, predict_label
 from lanewatch.ml.forest import Forest
-from lanewatch.ml.routes import Routes
+from lanewatch.ml.routes import ROWS_AT_A_TIME, Routes
 from lanewatch.operators.features import feature_array
 from lanewatch.operators.joins import join_lookup
 from lanewatch.schemas import FOREST_NODES, WINDOW, extended
@@ -79,14 +79,29 @@ def _matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(features).to_numpy(zero_copy_only=False).reshape(len(features), width)
 
 
+def gathered(batches: Iterable[pa.Array], rows: int) -> Iterator[pa.ChunkedArray]:
+    """Join consecutive batches until they hold at least so many rows, or none is left."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.chunked_array(held)
+            held, count = [], 0
+    if held:
+        yield pa.chunked_array(held)
+
+
 def _broadcast_scorer(forest: Forest) -> Scorer:
     width = len(forest.features)
     routes = Routes(pack_trees(forest.nodes.select(*FOREST_NODES.names).toArrow(), forest.features), width)
     shared = forest.nodes.sparkSession.sparkContext.broadcast(routes)
 
     @F.arrow_udf("double")
-    def risk_prob(features: pa.Array) -> pa.Array:
-        return pa.array(shared.value.leaf_sum(_matrix(features, width)) / len(shared.value.roots))
+    def risk_prob(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A live service's batches are too short to repay bringing every tree into the cache.
+        for features in gathered(batches, ROWS_AT_A_TIME):
+            yield pa.array(shared.value.leaf_sum(_matrix(features, width)) / len(shared.value.roots))
 
     return lambda windows: windows.withColumn("risk_prob", risk_prob(feature_array(forest.features)))
 
