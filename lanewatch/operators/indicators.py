@@ -8,7 +8,7 @@ operators at the end give the same numbers to callers who need only one of them.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError
@@ -24,21 +24,49 @@ from lanewatch.schemas import MEASURES, RECORDING, WINDOW, WINDOW_START
 
 FRAME = (*RECORDING, "frame_idx")
 
+# The boxes of 2 ** _BLOCK_BITS consecutive frames of a recording meet in one task.
+_BLOCK_BITS = 12
+
 
 def in_windows(rows: DataFrame, time: str) -> DataFrame:
     """Add ``window_start_sec`` to rows that carry their camera's ``time_window_sec``."""
     return rows.withColumn(WINDOW_START, window_start(time, F.col("time_window_sec")))
 
 
+def _per_frame(boxes: DataFrame, *figures: Column, carried: Sequence[str] = ()) -> DataFrame:
+    """Aggregate each frame's boxes. Those of :func:`_boxes` lie together already, and are not shuffled again."""
+    block = ["_block"] if "_block" in boxes.columns else []
+    return boxes.groupBy(*block, *FRAME, *carried).agg(*figures).drop("_block")
+
+
 def _occupied_frames(boxes: DataFrame) -> DataFrame:
-    return boxes.groupBy(*FRAME, "time_window_sec", "roi_area").agg(
+    return _per_frame(
+        boxes,
         F.avg("time_sec").alias("time_sec"),
         occupancy_ratio(F.sum("box_area"), "roi_area").alias("occupancy_ratio"),
+        carried=("time_window_sec", "roi_area"),
     )
 
 
 def _boxes(segments: DataFrame) -> DataFrame:
-    return segments.select(*RECORDING, "time_window_sec", "roi_area", F.inline("points"))
+    """The segments' points, partitioned by ``_block``, a digest of their recording and stretch of frames.
+
+    They are shuffled as whole segments, which are cut only where they reach into another block.
+    """
+    points, stretch = F.col("points"), F.col("stretch")
+    stretches = F.array_distinct(F.transform("points.frame_idx", lambda frame: F.shiftright(frame, _BLOCK_BITS)))
+    within = F.filter(points, lambda point: F.shiftright(point["frame_idx"], _BLOCK_BITS).eqNullSafe(stretch))
+    carried = *RECORDING, "time_window_sec", "roi_area"
+    return (
+        segments.withColumn("stretches", stretches)
+        # No segment is empty, but for a plain explode Spark would compute the array again to check that.
+        .withColumn("stretch", F.explode_outer("stretches"))
+        .withColumn("points", F.when(F.size("stretches") == 1, points).otherwise(within))
+        .select(F.xxhash64(*RECORDING, stretch).alias("_block"), *carried, "track_id", "segment_sec", points)
+        .repartition("_block")
+        .sortWithinPartitions("_block", "track_id", "segment_sec")
+        .select("_block", *carried, F.inline(points))
+    )
 
 
 def frame_occupancy(kept: DataFrame) -> DataFrame:
@@ -141,12 +169,12 @@ def multi_resolution_timeseries(
 
 def frame_box_area(kept: DataFrame) -> DataFrame:
     """The summed box area of each frame, in pixels."""
-    return _boxes(track_segments(kept)).groupBy(*FRAME).agg(F.sum("box_area").alias("bbox_area"))
+    return _per_frame(_boxes(track_segments(kept)), F.sum("box_area").alias("bbox_area"))
 
 
 def frame_time(kept: DataFrame) -> DataFrame:
     """The mean time of each frame's rows."""
-    return _boxes(track_segments(kept)).groupBy(*FRAME).agg(F.avg("time_sec").alias("time_sec"))
+    return _per_frame(_boxes(track_segments(kept)), F.avg("time_sec").alias("time_sec"))
 
 
 def attach_frame_time(per_frame: DataFrame, times: DataFrame) -> DataFrame:
