@@ -8,7 +8,7 @@ operators at the end give the same numbers to callers who need only one of them.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.errors import InputError
@@ -18,14 +18,22 @@ from lanewatch.operators.steps import (
     filter_roi,
     segments_in_order,
     speed_between,
+    track_points,
     track_segments,
+    unordered_segments,
 )
 from lanewatch.schemas import MEASURES, RECORDING, WINDOW, WINDOW_START
+from lanewatch.session import setting
+from lanewatch.storage import materialize
 
 FRAME = (*RECORDING, "frame_idx")
 
 # The boxes of 2 ** _BLOCK_BITS consecutive frames of a recording meet in one task.
 _BLOCK_BITS = 12
+# A 64-bit word has one bit for each of 2 ** _WORD_BITS consecutive frames.
+_WORD_BITS = 6
+# A task sorts its track rows to gather them into segments, and they take many times the room that they have in Parquet.
+_SPLIT_BYTES = 16 * 2**20
 
 
 def in_windows(rows: DataFrame, time: str) -> DataFrame:
@@ -48,10 +56,10 @@ def _occupied_frames(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _boxes(segments: DataFrame) -> DataFrame:
-    """The segments' points, partitioned by ``_block``, a digest of their recording and stretch of frames.
+def _in_blocks(segments: DataFrame) -> DataFrame:
+    """The segments, partitioned by ``_block``, a digest of their recording and stretch of frames.
 
-    They are shuffled as whole segments, which are cut only where they reach into another block.
+    They are shuffled whole, and cut only where they reach into another block.
     """
     points, stretch = F.col("points"), F.col("stretch")
     stretches = F.array_distinct(F.transform("points.frame_idx", lambda frame: F.shiftright(frame, _BLOCK_BITS)))
@@ -64,8 +72,48 @@ def _boxes(segments: DataFrame) -> DataFrame:
         .withColumn("points", F.when(F.size("stretches") == 1, points).otherwise(within))
         .select(F.xxhash64(*RECORDING, stretch).alias("_block"), *carried, "track_id", "segment_sec", points)
         .repartition("_block")
-        .sortWithinPartitions("_block", "track_id", "segment_sec")
-        .select("_block", *carried, F.inline(points))
+    )
+
+
+def _unpacked(blocks: DataFrame) -> DataFrame:
+    """A row for each point of :func:`_in_blocks`, in an order that does not depend on the shuffle."""
+    ordered = blocks.sortWithinPartitions("_block", "track_id", "segment_sec")
+    return ordered.select(*blocks.drop("points").columns, F.inline("points"))
+
+
+def _boxes(segments: DataFrame) -> DataFrame:
+    """The segments' points, with those of one frame in one partition."""
+    return _unpacked(_in_blocks(segments))
+
+
+def _block_occupancy(segments: DataFrame) -> DataFrame:
+    """Each block's part of a window's ``occupancy_sum`` and occupied ``frames``.
+
+    A frame that comes after all frames of earlier windows and before all of later ones has its boxes in one window, so
+    it needs no group of its own: such frames are added up a word at a time, and counted by their bits. Any other frame
+    is gathered singly and placed by the mean time of its boxes.
+    """
+    frame, block = F.col("frame_idx"), ("_block", *RECORDING, "time_window_sec", "roi_area")
+    others = Window.partitionBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    neighbours = {
+        "last_earlier": F.max(F.array_max("points.frame_idx")).over(others.orderBy(WINDOW_START)),
+        "first_later": F.min(F.array_min("points.frame_idx")).over(others.orderBy(F.desc(WINDOW_START))),
+    }
+    may_straddle = frame.isNull() | (frame <= F.col("last_earlier")) | (frame >= F.col("first_later"))
+    sure_window = F.when(may_straddle, None).otherwise(F.col(WINDOW_START)).alias("sure_window")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.zeroifnull(frame), 2**_WORD_BITS).cast("int"))
+    groups = (
+        _unpacked(in_windows(_in_blocks(segments), "segment_sec").withColumns(neighbours))
+        .groupBy(*block, sure_window, F.when(may_straddle, frame).otherwise(F.shiftright(frame, _WORD_BITS)))
+        .agg(F.avg("time_sec").alias("time_sec"), F.sum("box_area").alias("box_area"), F.bit_or(bit).alias("bits"))
+    )
+    return (
+        in_windows(groups, "time_sec")
+        .groupBy(*block, F.coalesce("sure_window", WINDOW_START).alias(WINDOW_START))
+        .agg(
+            occupancy_ratio(F.sum("box_area"), "roi_area").alias("occupancy_sum"),
+            F.sum(F.bit_count("bits")).alias("frames"),
+        )
     )
 
 
@@ -101,31 +149,52 @@ def with_entry_step(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _segment_summaries(segments: DataFrame) -> DataFrame:
+    """As :func:`summarised_segments`, without ``points``, for segments that are not a stream.
+
+    Spark compiles this aggregation, which needs no further shuffle, but only interprets functions over arrays.
+    """
+    keys, start, end, speed = segments.drop("points").columns, F.col("start"), F.col("end"), F.col("speed")
+    time, y, sample = end["time_sec"], end["y_center"], F.when(is_plausible(speed), speed)
+    return (
+        segments.select("*", F.posexplode_outer("points").alias("place", "end"))
+        .withColumn("start", F.get("points", F.col("place") - 1))
+        .withColumn("speed", speed_between(start, end))
+        .groupBy(*keys)
+        .agg(
+            F.struct(F.min(time).alias("time_sec"), F.min_by(y, "place").alias("y_center")).alias("first"),
+            F.struct(F.max(time).alias("time_sec"), F.max_by(y, "place").alias("y_center")).alias("last"),
+            F.sum(F.zeroifnull(sample)).alias("speed_sum"),
+            F.count(sample).alias("speed_samples"),
+            F.bool_or(crosses_between(start, end)).alias("crosses"),
+        )
+    )
+
+
 def _segment_motion(segments: DataFrame) -> DataFrame:
     """Reduce each segment to its speed total and crossing flag, then add the step that leads into it."""
-    summaries = summarised_segments(segments).drop("points")
+    summaries = _segment_summaries(segments)
     entered = with_entry_step(summaries.withColumn("entry", F.lag("last").over(segments_in_order())))
     first_crossing = F.col("crosses") & (F.count_if("crosses").over(segments_in_order()) == 1)
     return in_windows(entered, "segment_sec").withColumn("crossings", first_crossing.cast("int"))
 
 
-def window_totals(motion: DataFrame, boxes: DataFrame) -> DataFrame:
+def window_totals(motion: DataFrame, occupancy: DataFrame) -> DataFrame:
     """Sums and counts per window, which unlike means can be added up into longer windows.
 
-    ``motion`` has a window key with first ``crossings``, ``speed_sum`` and ``speed_samples``. ``boxes`` has one
-    row per vehicle and frame with ``time_sec``, ``box_area``, ``roi_area`` and ``time_window_sec``.
+    Both tables have a window key, and any number of rows for it: ``motion`` with first ``crossings``, ``speed_sum`` and
+    ``speed_samples``, and ``occupancy`` with a number of occupied ``frames`` and their ``occupancy_sum``.
     """
-    frames = in_windows(_occupied_frames(boxes), "time_sec").select(*WINDOW, "occupancy_ratio")
     return (
         motion.select(*WINDOW, "crossings", "speed_sum", "speed_samples")
-        .unionByName(frames, allowMissingColumns=True)
+        .unionByName(occupancy.select(*WINDOW, "occupancy_sum", "frames"), allowMissingColumns=True)
         .groupBy(*WINDOW)
         .agg(
             F.sum("crossings").alias("crossings"),
             F.sum("speed_sum").alias("speed_sum"),
             F.sum("speed_samples").alias("speed_samples"),
-            F.sum("occupancy_ratio").alias("occupancy_sum"),
-            F.count("occupancy_ratio").alias("frames"),
+            F.sum("occupancy_sum").alias("occupancy_sum"),
+            F.sum("frames").alias("frames"),
         )
     )
 
@@ -143,8 +212,9 @@ def window_measures(totals: DataFrame, keys: Sequence[str] = WINDOW) -> DataFram
 
 
 def _track_totals(kept: DataFrame) -> DataFrame:
-    segments = track_segments(kept)
-    return window_totals(_segment_motion(segments), _boxes(segments))
+    # Both sides read the same shuffle of segments, and only the motion needs their points in order.
+    occupancy = _block_occupancy(unordered_segments(track_points(kept)))
+    return window_totals(_segment_motion(track_segments(kept)), occupancy)
 
 
 def traffic_timeseries(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
@@ -152,6 +222,12 @@ def traffic_timeseries(tracks: DataFrame, camera_config: DataFrame) -> DataFrame
     return window_measures(_track_totals(filter_roi(tracks, camera_config)))
 
 
+def stored_timeseries(tracks: DataFrame, camera_config: DataFrame) -> DataFrame:
+    """A stored :func:`traffic_timeseries`, read in splits that sort without spilling unless the session sets a size."""
+    with setting(tracks.sparkSession, "spark.sql.files.maxPartitionBytes", str(_SPLIT_BYTES)):
+        return materialize(traffic_timeseries(tracks, camera_config))
+
+
 def multi_resolution_timeseries(
     tracks: DataFrame, camera_config: DataFrame, lengths_sec: Sequence[int] = (10, 60, 300)
 ) -> DataFrame:

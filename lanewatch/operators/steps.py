@@ -54,11 +54,16 @@ def segment_start(max_sec: int) -> Column:
     return F.greatest(window_start("time_sec", F.col("time_window_sec")), window_start("time_sec", max_sec))
 
 
-def gathered_in_segments(points: DataFrame, keys: Sequence[str] = (), max_sec: int = MAX_SEGMENT_SEC) -> DataFrame:
-    """One row per segment of :func:`track_points` and value of further ``keys``, with distinct ``points`` in order."""
+def unordered_segments(points: DataFrame, keys: Sequence[str] = (), max_sec: int = MAX_SEGMENT_SEC) -> DataFrame:
+    """One row per segment of :func:`track_points` and value of further ``keys``, with its distinct ``points``."""
     point = F.struct("time_sec", "frame_idx", "y_center", "box_area")
     segment = *_TRACK_SORT_KEY, segment_start(max_sec).alias("segment_sec"), *CAMERA_SETTINGS, "roi_area"
-    return points.groupBy(*segment, *keys).agg(F.sort_array(F.collect_set(point)).alias("points"))
+    return points.groupBy(*segment, *keys).agg(F.collect_set(point).alias("points"))
+
+
+def gathered_in_segments(points: DataFrame, keys: Sequence[str] = (), max_sec: int = MAX_SEGMENT_SEC) -> DataFrame:
+    """The :func:`unordered_segments` with their ``points`` in time order."""
+    return unordered_segments(points, keys, max_sec).withColumn("points", F.sort_array("points"))
 
 
 def track_segments(kept: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators import features
 from lanewatch.operators.calibration import newest_calibrations
-from lanewatch.operators.indicators import traffic_timeseries
+from lanewatch.operators.indicators import stored_timeseries
 from lanewatch.operators.joins import join_lookup
 from lanewatch.operators.labels import LEAD_TIME_SEC, label_risky_windows
 from lanewatch.operators.recordings import TRACK_LATENESS_SEC, with_punctuality
@@ -49,12 +49,12 @@ def store_timeseries(
     """
     tables, calibrations = Warehouse(spark, warehouse), read_camera_config(spark, camera_config)
     if videos is None:
-        tables.timeseries.overwrite(materialize(traffic_timeseries(read_tracks(spark, tracks), calibrations)))
+        tables.timeseries.overwrite(stored_timeseries(read_tracks(spark, tracks), calibrations))
         return
     # A video's late rows go through the computation as if they were a video of their own.
     rows = _tracks_by_punctuality(spark, tracks, videos)
     rows = rows.withColumn("video_path", F.concat(F.when(F.col("on_time"), "+").otherwise("-"), "video_path"))
-    series, marked = materialize(traffic_timeseries(rows, calibrations)), F.col("video_path")
+    series, marked = stored_timeseries(rows, calibrations), F.col("video_path")
     series = series.withColumns({"on_time": marked.startswith("+"), "video_path": F.substr(marked, F.lit(2))})
     write_table(series.where(~F.col("on_time")).select(*RECORDING).distinct(), f"{warehouse}/late_recordings")
     tables.timeseries.overwrite(series.where("on_time"))
@@ -99,7 +99,7 @@ def recalibrate_timeseries(
     cameras = upsert_camera_configs(spark, config_files, warehouse, output)
     cameras = materialize(cameras.withColumn("recalibrated", F.col("action") != "kept"))
     changed = cameras.where("recalibrated")
-    rebuilt = materialize(traffic_timeseries(read_tracks(spark, tracks), changed))
+    rebuilt = stored_timeseries(read_tracks(spark, tracks), changed)
     table.replace(join_lookup(table.read(), changed, "camera_id", "left_semi"), rebuilt)
     return join_lookup(table.read(), cameras.select("camera_id", "time_window_sec", "recalibrated"), "camera_id")
 
@@ -127,7 +127,7 @@ def merge_late_tracks(
         late = spark.read.parquet(late_rows)
     affected = materialize(late.select(*RECORDING).distinct())
     rows = join_lookup(read_tracks(spark, tracks), affected, RECORDING, "left_semi")
-    table.replace(affected, materialize(traffic_timeseries(rows, read_camera_config(spark, camera_config))))
+    table.replace(affected, stored_timeseries(rows, read_camera_config(spark, camera_config)))
     return table.read().join(before, list(WINDOW), "left").fillna({"is_new": True})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.operators import features, recordings, track_reports
 from lanewatch.operators.calibration import unusable_cameras
-from lanewatch.operators.indicators import traffic_timeseries
+from lanewatch.operators.indicators import stored_timeseries
 from lanewatch.operators.labels import LEAD_TIME_SEC
 from lanewatch.schemas import WINDOW_ORDER
 from lanewatch.sources.readers import (
@@ -55,7 +55,7 @@ def build_timeseries(
     """
     rows, calibrations = read_tracks(spark, tracks, recording), read_camera_config(spark, camera_config, recording)
     write_table(unusable_cameras(rows, calibrations), f"{output}/unusable_cameras", "csv")
-    series = materialize(traffic_timeseries(rows, calibrations))
+    series = stored_timeseries(rows, calibrations)
     write_by_camera(series, f"{output}/timeseries", WINDOW_ORDER, file_format)
     return series
 
@@ -97,7 +97,7 @@ def tracks_to_risk_windows(
     lead_time_sec: int = LEAD_TIME_SEC,
 ) -> DataFrame:
     """Go from tracks straight to labelled training rows. Writes ``risk_windows`` as Parquet per camera."""
-    series = materialize(traffic_timeseries(read_tracks(spark, tracks), read_camera_config(spark, camera_config)))
+    series = stored_timeseries(read_tracks(spark, tracks), read_camera_config(spark, camera_config))
     rows = features.risk_windows(series, read_accidents(spark, accidents), lead_time_sec)
     return _write_risk_windows(rows, output, "parquet")
 

@@ -6,12 +6,11 @@ from lanewatch.ml import evaluation, forest, splits
 from lanewatch.ml.camera_forests import fit_balanced_camera_forests, hold_out_by_camera
 from lanewatch.ml.scoring import predict_risk
 from lanewatch.operators.features import window_features
-from lanewatch.operators.indicators import traffic_timeseries
+from lanewatch.operators.indicators import stored_timeseries
 from lanewatch.plans import assessment, end_to_end, training
 from lanewatch.queries.folder import DataFolder
 from lanewatch.schemas import LABEL, WINDOW
 from lanewatch.sources.readers import read_risk_windows
-from lanewatch.storage import materialize
 from lanewatch.vision.detectors import Perception
 
 
@@ -100,7 +99,7 @@ def assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window of the tracks, rated by a forest that learned from the history only."""
     data = DataFolder(spark, data_dir)
-    series = materialize(traffic_timeseries(data.tracks, data.camera_config))
+    series = stored_timeseries(data.tracks, data.camera_config)
     unlabelled = data.hand_over(window_features(series), "features")
     return assessment.score_windows(spark, unlabelled, data.saved_model, data.output).drop("prediction")
 
